@@ -1,0 +1,31 @@
+"""Scratch space that outlives any executor: the shared folder named by `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """This application's own folder under `spark.checkpoint.dir`.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="keelson-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the scratch space that nothing else uses."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the scratch space, for results that several steps read."""
+    scratch_root(rows.sparkSession)
+    return rows.checkpoint()
