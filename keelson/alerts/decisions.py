@@ -110,11 +110,13 @@ def sent_alerts(alarming: DataFrame, policy: AlertPolicy, readings_per_task: int
         sent = _replay(*(ship[name].to_pylist() for name in ("time", "level", "is_rise")), window, cap)
         return ship.take(pa.array(sent, pa.int64()))
 
-    thinned = _thin_crowded_ships(alarming.select(*_CANDIDATE_COLUMNS), policy, readings_per_task)
+    thinned = thin_crowded_ships(alarming, policy, readings_per_task)
     return thinned.groupBy("ship_id").applyInArrow(replay, _CANDIDATE_SCHEMA)
 
 
-def _thin_crowded_ships(alarming: DataFrame, policy: AlertPolicy, readings_per_task: int) -> DataFrame:
+def thin_crowded_ships(alarming: DataFrame, policy: AlertPolicy, readings_per_task: int) -> DataFrame:
+    """The `candidates` less those of crowded ships that provably cannot be sent."""
+    alarming = alarming.select(*_CANDIDATE_COLUMNS)
     sizes = alarming.groupBy("ship_id").count()
     slices = math.ceil((sizes.agg(F.max("count")).first()[0] or 0) / readings_per_task)
     if slices <= 1:

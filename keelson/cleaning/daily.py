@@ -10,8 +10,8 @@ from keelson.cleaning.impute import fleet_offset, impute_displacement, impute_se
 from keelson.cleaning.reports import parse_reports
 from keelson.cleaning.scrub import scrub
 from keelson.maintenance.history import with_maintenance_history
+from keelson.sources.formats import reader
 from keelson.sources.schemas import MEASUREMENTS
-from keelson.sources.store import FORMAT_OPTIONS
 
 CLEAN_COLUMNS = {
     "ship_id": "string",
@@ -71,4 +71,4 @@ def clean_daily(reports: DataFrame, events: DataFrame, ships: DataFrame) -> Data
 
 def read_clean_daily(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """A clean daily table stored as Parquet or CSV."""
-    return spark.read.schema(CLEAN_SCHEMA).format(file_format).options(**FORMAT_OPTIONS[file_format]).load(path)
+    return reader(spark, CLEAN_SCHEMA, file_format).load(path)

@@ -37,24 +37,26 @@ def ship_profile(reports: DataFrame) -> DataFrame:
 
 def sensor_profile(reports: DataFrame) -> DataFrame:
     """For each measurement of the raw reports, its counts, exact extremes and sketched quantiles."""
-    cells = reports.unpivot([], list(MEASUREMENTS), "column_name", "cell")
-    values = cells.withColumn("value", to_number(F.col("cell")))
-    profile = values.groupBy("column_name").agg(
-        F.count("*").alias("n_cells"),
-        F.count("value").alias("n_values"),
-        F.count_if(F.col("cell").isin(HIDDEN, PREDICT)).alias("n_markers"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.percentile_approx("value", list(SENSOR_QUANTILES.values()), SENSOR_SKETCH_ACCURACY).alias("quantiles"),
-    )
-    return profile.select(
-        "column_name",
-        "n_values",
-        "n_markers",
-        (F.col("n_cells") - F.col("n_values") - F.col("n_markers")).alias("n_missing"),
-        "min_value",
-        "max_value",
-        *[F.col("quantiles")[place].alias(name) for place, name in enumerate(SENSOR_QUANTILES)],
+
+    def profile(name: str) -> Column:
+        value = F.col(f"{name}_value")
+        n_values, n_markers = F.count(value), F.count_if(F.col(name).isin(HIDDEN, PREDICT))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            n_values.alias("n_values"),
+            n_markers.alias("n_markers"),
+            (F.count("*") - n_values - n_markers).alias("n_missing"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.percentile_approx(value, list(SENSOR_QUANTILES.values()), SENSOR_SKETCH_ACCURACY).alias("quantiles"),
+        )
+
+    return (
+        reports.withColumns({f"{name}_value": to_number(F.col(name)) for name in MEASUREMENTS})
+        .agg(F.array(*map(profile, MEASUREMENTS)).alias("profiles"))
+        .select(F.inline("profiles"))
+        .withColumns({label: F.get("quantiles", place) for place, label in enumerate(SENSOR_QUANTILES)})
+        .drop("quantiles")
     )
 
 

@@ -13,28 +13,17 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelson.session import side_by_side
 from keelson.sources.files import Folder
+from keelson.sources.formats import reader, writer
 from keelson.sources.scratch import scratch_folder
 
 _COMMITS = "_commits"
 _BUCKET = "bucket"
 
-# Options under which text formats give back exactly what was written.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false"},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
 
 class Store:
     """The named tables under one folder. Without a folder, a new one in the scratch space is taken."""
@@ -64,9 +53,8 @@ class Store:
         folders = [part for part in table["folders"] if buckets is None or _bucket_of(part) in buckets]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).format(table["format"]).options(**FORMAT_OPTIONS[table["format"]])
-        reader = reader.option("basePath", self.folder.path_of(name))
-        return reader.load([self.folder.path_of(part) for part in folders]).select(*schema.names)
+        source = reader(self.spark, schema, table["format"]).option("basePath", self.folder.path_of(name))
+        return source.load([self.folder.path_of(part) for part in folders]).select(*schema.names)
 
     def has_applied(self, step: str, batch_id: int) -> bool:
         """Whether this step of a stream has already committed the micro-batch."""
@@ -112,6 +100,19 @@ class Commit:
         """Add the rows to the table."""
         self.writes.append(partial(self._write, name, rows, file_format, folder_by, kept=self._folders(name)))
 
+    def append_csv_per_folder(self, name: str, rows: DataFrame, folders: DataFrame) -> None:
+        """Add the rows as CSV in one subfolder for each row of `folders`; one without rows gets just the header."""
+        (folder_by,), kept = folders.columns, self._folders(name)
+        header = [F.lit(column).alias(column) for column in rows.columns if column != folder_by]
+        bare_headers = writer(folders.join(rows, folder_by, "anti").select(*header, folder_by), "csv")
+
+        def write() -> None:
+            folder = self._save(name, rows, "csv", folder_by)
+            bare_headers.save(self._store.folder.path_of(folder), mode="append", partitionBy=folder_by, header=False)
+            self._record(name, rows.schema, "csv", [*kept, folder])
+
+        self.writes.append(write)
+
     def upsert(
         self, name: str, changes: DataFrame, bucket: Column, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
@@ -143,8 +144,8 @@ class Commit:
     def _save(self, name: str, rows: DataFrame, file_format: str, folder_by: str | None) -> str:
         folder = _new_folder(name)
         # Rebalancing gathers a small subfolder into one file and splits a large one over many tasks.
-        writer = rows.hint("rebalance", folder_by).write.partitionBy(folder_by) if folder_by else rows.write
-        writer.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(self._store.folder.path_of(folder))
+        arranged = rows.hint("rebalance", folder_by) if folder_by else rows
+        writer(arranged, file_format).save(self._store.folder.path_of(folder), partitionBy=folder_by)
         return folder
 
     def _record(self, name: str, schema: StructType, file_format: str, folders: list[str]) -> None:

@@ -32,11 +32,11 @@ def start_upload_cleaning(
         clean = enrich_days(parsed, events, ships, [FILE]).select(FILE, *CLEAN_COLUMNS)
         sizes = with_report_key(batch).groupBy(FILE)
         sizes = sizes.agg(F.count("*").alias("input_records"), F.count_if(F.isnull("day")).alias("rejected_records"))
-        folder = folder_name(F.col(FILE))
+        folder = folder_name(F.col(FILE)).alias(FILE_FOLDER)
         with store.commit("clean", batch_id) as commit:
-            commit.append(CLEAN, clean.withColumn(FILE_FOLDER, folder), "parquet", FILE_FOLDER)
-            commit.append(AUDIT, audit(parsed, [FILE]).withColumn(FILE_FOLDER, folder), "csv", FILE_FOLDER)
-            commit.append(UPLOADS, sizes.withColumn(FILE_FOLDER, folder))
+            commit.append(CLEAN, clean.select("*", folder), "parquet", FILE_FOLDER)
+            commit.append_csv_per_folder(AUDIT, audit(parsed, [FILE]).select("*", folder), sizes.select(folder))
+            commit.append(UPLOADS, sizes.select("*", folder))
 
     return start_stream(reports, store, apply, every)
 
