@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.cleaning.features import with_physics, with_ship_type
 from keelson.cleaning.fuel import with_fuel_target
-from keelson.cleaning.impute import fleet_offset, impute_displacement, impute_sea_temp
+from keelson.cleaning.impute import impute_displacement, impute_sea_temp, ship_offsets
 from keelson.cleaning.reports import parse_reports
 from keelson.cleaning.scrub import scrub
 from keelson.maintenance.history import with_maintenance_history
@@ -45,20 +45,19 @@ CLEAN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CLEAN_COLUMNS.items(
 
 
 def enrich_days(
-    parsed: DataFrame, events: DataFrame, ships: DataFrame, scope: Sequence[str] = (), offset: DataFrame | None = None
+    parsed: DataFrame, events: DataFrame, ships: DataFrame, scope: Sequence[str] = (), offsets: DataFrame | None = None
 ) -> DataFrame:
     """Scrub, fill and enrich parsed reports, keeping the working columns as well as `CLEAN_COLUMNS`.
 
     Scrubbing comes before filling so that no impossible value is spread, and filling before the physics so
     that days without a displacement are not lost to it. All windows share one shuffle by ship. When only
-    some ships are cleaned, `offset` is the `fleet_offset` of the whole fleet.
+    some ships are cleaned, `offsets` are the `ship_offsets` of the whole fleet.
     """
-    scrubbed = scrub(parsed)
     return (
-        with_fuel_target(scrubbed)
+        with_fuel_target(scrub(parsed))
         .transform(with_maintenance_history, events, scope)
         .transform(impute_sea_temp, scope)
-        .transform(impute_displacement, fleet_offset(scrubbed, scope) if offset is None else offset, scope)
+        .transform(impute_displacement, ship_offsets(parsed, scope) if offsets is None else offsets, scope)
         .transform(with_physics)
         .transform(with_ship_type, ships)
     )

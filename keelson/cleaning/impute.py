@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.cleaning.scrub import if_possible
+from keelson.functions.statistics import median_of
 from keelson.operators.interpolate import interpolate
 from keelson.operators.joins import attach_summary
 from keelson.operators.quantiles import exact_median
@@ -22,27 +24,28 @@ def impute_sea_temp(days: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return interpolated.withColumn("sea_water_temp", F.coalesce("sea_water_temp", typical))
 
 
-def non_cargo_weight() -> Column:
-    """What a scrubbed row's ship weighs besides its cargo: hull, ballast, fuel and stores."""
-    return F.col("displacement") - F.col("cargo_on_board")
-
-
-def fleet_offset(scrubbed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The median non-cargo weight over all ships, as `fleet_offset`."""
-    return exact_median(scrubbed.withColumn("offset", non_cargo_weight()), scope, "offset", "fleet_offset")
+def ship_offsets(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each ship's `offset_used`: the median of what it weighs besides its cargo, in hull, ballast, fuel and stores.
+
+    A ship that never reports both weights takes the median over all ships' days, and `is_borrowed` says so.
+    """
+    offset = if_possible("displacement") - F.col("cargo_on_board")
+    # A ship has at most one offset per day. Gathering them lets the three passes below share one shuffle.
+    ships = parsed.groupBy(*scope, "ship_id").agg(F.collect_list(offset).alias("offsets"))
+    fleet = exact_median(ships.withColumn("offset", F.explode_outer("offsets")), scope, "offset", "fleet_offset")
+    return attach_summary(ships, fleet, scope).select(
+        *scope,
+        "ship_id",
+        F.coalesce(median_of(F.col("offsets")), "fleet_offset").alias("offset_used"),
+        (F.size("offsets") == 0).alias("is_borrowed"),
+    )
 
 
-def impute_displacement(days: DataFrame, fleet: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Fill `displacement` as cargo plus the ship's median non-cargo weight, or else that of `fleet_offset`."""
-    own = F.median(non_cargo_weight()).over(Window.partitionBy(*scope, "ship_id"))
+def impute_displacement(scrubbed: DataFrame, offsets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Fill `displacement` as cargo plus the ship's entry in `ship_offsets`, and add `disp_imputed`."""
     estimate = F.col("cargo_on_board") + F.col("offset_used")
     filled = {
         "disp_imputed": F.isnull("displacement") & estimate.isNotNull(),
         "displacement": F.coalesce("displacement", estimate),
     }
-    return (
-        attach_summary(days.withColumn("offset_used", own), fleet, scope)
-        .withColumn("offset_used", F.coalesce("offset_used", "fleet_offset"))
-        .withColumns(filled)
-        .drop("fleet_offset")
-    )
+    return scrubbed.join(offsets, [*scope, "ship_id"], "left").withColumns(filled)

@@ -8,6 +8,7 @@ from keelson.cleaning.fuel import with_fuel_target
 from keelson.cleaning.reports import keyed_reports, parse_reports
 from keelson.cleaning.scrub import findings
 from keelson.functions.cells import to_number
+from keelson.operators.shaping import spread
 from keelson.sources.schemas import HIDDEN, MEASUREMENTS, PREDICT
 
 SENSOR_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -52,7 +53,8 @@ def sensor_profile(reports: DataFrame) -> DataFrame:
         )
 
     return (
-        reports.withColumns({f"{name}_value": to_number(F.col(name)) for name in MEASUREMENTS})
+        spread(reports.select(*MEASUREMENTS))
+        .withColumns({f"{name}_value": to_number(F.col(name)) for name in MEASUREMENTS})
         .agg(F.array(*map(profile, MEASUREMENTS)).alias("profiles"))
         .select(F.inline("profiles"))
         .withColumns({label: F.get("quantiles", place) for place, label in enumerate(SENSOR_QUANTILES)})

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.cells import holds, is_whole, to_number, truncate_to_int
+from keelson.functions.cells import holds, is_whole, to_int, to_number
 from keelson.operators.top import first_per_key
 from keelson.sources.schemas import FUEL_COLUMNS, HIDDEN, MEASUREMENTS, PREDICT, REPORT_CELLS
 
@@ -18,9 +18,9 @@ DAY_KEY = ("ship_id", "day")
 
 def report_day(ship_id: Column, noon_utc: Column) -> Column:
     """The day index of a report; null if it names no ship or no whole day, which rejects the report."""
-    plain, number = noon_utc.try_cast("int"), to_number(noon_utc)
+    plain = noon_utc.try_cast("int")
     # Nearly every day is written as plain digits, which are several times cheaper to read.
-    day = F.when(plain.cast("string") == noon_utc, plain).when(is_whole(number), truncate_to_int(number))
+    day = F.when(plain.cast("string") == noon_utc, plain).when(is_whole(noon_utc.try_cast("double")), to_int(noon_utc))
     return F.when(F.trim(ship_id) != "", day)
 
 
@@ -32,7 +32,8 @@ def with_report_key(reports: DataFrame) -> DataFrame:
 
 def keyed_reports(reports: DataFrame) -> DataFrame:
     """The reports that name a ship and a day."""
-    return with_report_key(reports).where(F.col("day").isNotNull())
+    # Joins by ship would add the first test to some scans only, which keeps them from sharing a shuffle.
+    return with_report_key(reports).where("ship_id IS NOT NULL AND day IS NOT NULL")
 
 
 def keep_one_per_day(keyed: DataFrame, scope: Sequence[str] = (), arrival: Sequence[str] = ("report_id",)) -> DataFrame:

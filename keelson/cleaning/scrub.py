@@ -36,10 +36,15 @@ SCRUBBED, FLAGGED = "scrubbed_to_nan", "flagged_excluded_from_training"
 def scrub(parsed: DataFrame) -> DataFrame:
     """Null the impossible cells, never dropping a row, and add `stw_sog_gap` and `speed_suspect`."""
     gap, suspect = _speed_check()
-    scrubbed = {name: _if_possible(name) for name in SCRUBBED_COLUMNS}
+    scrubbed = {name: if_possible(name) for name in SCRUBBED_COLUMNS}
     return parsed.withColumns({**scrubbed, "stw_sog_gap": gap, "speed_suspect": suspect})
 
 
+def if_possible(name: str) -> Column:
+    """One of `SCRUBBED_COLUMNS`, null where its value is impossible."""
+    return F.when(~_is_impossible(name), F.col(name))
+
+
 def findings() -> Column:
     """Everything that cleaning objects to in a parsed, not yet scrubbed row, as an array of audit records."""
     gap, suspect = _speed_check()
@@ -81,14 +86,10 @@ def _why_impossible(name: str) -> tuple[str, str]:
     return "OUT_OF_RANGE", f"must be above {low} and at most {high}"
 
 
-def _if_possible(name: str) -> Column:
-    return F.when(~_is_impossible(name), F.col(name))
-
-
 def _speed_check() -> tuple[Column, Column]:
     """The gap between a row's two possible speeds, and whether it is suspect."""
-    gap = _if_possible("speed_through_water") - _if_possible("avg_speed")
-    explained = holds(F.abs(_if_possible("diff_stw_sog_slip") - gap) <= CURRENT_TOLERANCE_KN)
+    gap = if_possible("speed_through_water") - if_possible("avg_speed")
+    explained = holds(F.abs(if_possible("diff_stw_sog_slip") - gap) <= CURRENT_TOLERANCE_KN)
     return gap, holds(F.abs(gap) > MAX_SPEED_GAP_KN) & ~explained
 
 

@@ -6,8 +6,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-
 # An ASCII decimal with optional sign and exponent. Spark's own cast is laxer: it also takes
 # '12d', '0x1p3', 'NaN' and 'inf'.
 _DECIMAL = "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -19,9 +17,14 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def is_decimal(cell: Column) -> Column:
+    """Whether the cell, spaces aside, is nothing but a decimal."""
+    return F.rlike(cell, F.lit(rf"\A *{_DECIMAL} *\z"))
+
+
 def to_number(cell: Column) -> Column:
-    """The cell as a double if, spaces aside, it is nothing but a finite decimal; otherwise null."""
-    return _unless_overflowed(F.when(F.rlike(cell, F.lit(rf"\A *{_DECIMAL} *\z")), cell.cast("double")))
+    """The cell as a double if it is a decimal of finite size; otherwise null."""
+    return _unless_overflowed(F.when(is_decimal(cell), cell.cast("double")))
 
 
 def leading_number(cell: Column) -> Column:
@@ -34,9 +37,9 @@ def is_whole(number: Column) -> Column:
     return holds(number % 1 == 0)
 
 
-def truncate_to_int(number: Column) -> Column:
-    """The number cut toward zero, or null where that does not fit an int."""
-    return F.when((number > INT_MIN - 1) & (number < INT_MAX + 1), number.cast("int"))
+def to_int(cell: Column) -> Column:
+    """The cell's decimal cut toward zero; null if there is none or it does not fit an int."""
+    return F.when(is_decimal(cell), cell.cast("double").try_cast("int"))
 
 
 def holds(condition: Column) -> Column:

@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def median_of(values: Column) -> Column:
+    """An array's median, the mean of the middle two for an even count; null if it is empty."""
+    return (F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1)) + upper_median_of(values)) / 2
+
+
 def upper_median_of(values: Column) -> Column:
     """Of an array's k sorted values, the one at zero-based position floor(k / 2)."""
     return F.get(F.sort_array(values), F.shiftright(F.size(values), 1))

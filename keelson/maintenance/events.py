@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.calendar import day_index, iso_date
-from keelson.functions.cells import holds, lookup, strip, to_number, truncate_to_int
+from keelson.functions.cells import holds, lookup, strip, to_int, to_number
 from keelson.sources.schemas import MAINTENANCE_CELLS
 
 # Event types: DD dry dock, UWC underwater hull cleaning, PP propeller polish, UWI underwater inspection.
@@ -57,7 +57,7 @@ def align_events(log: DataFrame) -> DataFrame:
     severity = F.aggregate(kinds, F.lit(0), lambda total, kind: total + lookup(kind, FOULING_WEIGHTS, 0))
     aligned = log.withColumns(
         {
-            "event_day": day.otherwise(truncate_to_int(to_number(written_day))),
+            "event_day": day.otherwise(to_int(written_day)),
             "draft_fwd_m": to_number(F.col("draft_fwd_m")),
             "draft_aft_m": to_number(F.col("draft_aft_m")),
             "fouling_types": kinds,

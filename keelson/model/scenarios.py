@@ -9,6 +9,7 @@ from keelson.functions.cells import lookup, to_number
 from keelson.functions.strict_json import as_number, as_string, parse_object
 from keelson.model.fuel_model import FuelModel
 from keelson.model.training import NUMERIC_FEATURES
+from keelson.operators.shaping import with_costly_column
 from keelson.sources.schemas import HEATING_VALUES, MEASUREMENTS
 
 # The text fields of a request with the values that stand in when they are absent.
@@ -30,7 +31,7 @@ def parse_scenarios(scenarios: DataFrame) -> DataFrame:
     power_term = 3 * F.log(speed) + DISPLACEMENT_EXPONENT * F.log(displacement)
     heating_value = F.when(F.isnotnull("fuel_type"), lookup(F.col("fuel_type"), HEATING_VALUES, BASE_HEATING_VALUE))
     return (
-        scenarios.withColumn("request", parse_object(_request_text(), list(keys.values())))
+        with_costly_column(scenarios, "request", parse_object(_request_text(), list(keys.values())))
         .select(
             "scenario_id",
             F.when(is_ok, "ok").otherwise("bad_request").alias("status"),

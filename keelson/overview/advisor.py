@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keelson.functions.cells import finite, holds, lookup, strip
 from keelson.functions.strict_json import as_number, as_object, as_string, parse_object
 from keelson.maintenance.history import last_propeller_condition
+from keelson.operators.shaping import with_costly_column
 from keelson.overview.advice import RECENT_TREND_STEPS, is_worn_out, next_step
 from keelson.overview.cards import MODELLED
 from keelson.speed_loss.state import ATTRIBUTION_COLUMNS
@@ -83,6 +84,7 @@ def parse_replies(consults: DataFrame) -> DataFrame:
     """Split each detailed reply into its first fenced JSON block's fields and the prose around it."""
     reply, block, parsed = F.col("reply"), F.col("block"), F.col("parsed")
     asked = holds(F.col("want_detailed"))
+    first_block = F.nullif(F.when(asked, F.regexp_extract(reply, _FENCED_OBJECT, 1)), F.lit(""))
     prose = F.when(block.isNotNull(), strip(F.array_join(F.split(reply, _FENCED_OBJECT, 2), "")))
     status = (
         F.when(reply.isNull(), "no_reply")
@@ -92,9 +94,9 @@ def parse_replies(consults: DataFrame) -> DataFrame:
         .otherwise("parsed")
     )
     return (
-        consults.withColumn("block", F.nullif(F.when(asked, F.regexp_extract(reply, _FENCED_OBJECT, 1)), F.lit("")))
-        .withColumn("parsed", parse_object(block, ["recommendation", "confidence", "details"]))
-        .withColumn("details", as_object(parsed["details"], DETAIL_KEYS))
+        with_costly_column(consults, "block", first_block)
+        .transform(with_costly_column, "parsed", parse_object(block, ["recommendation", "confidence", "details"]))
+        .transform(with_costly_column, "details", as_object(parsed["details"], DETAIL_KEYS))
         .select(
             "consult_id",
             status.alias("status"),

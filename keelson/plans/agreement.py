@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.agreement import statistics, tolerance
 from keelson.agreement.comparisons import COMPARISON_LOG, compare_checks, import_pasted
+from keelson.plans.fleet import Fleet
 from keelson.sources.store import Store
-from keelson.sources.tables import read_table
 
 
 def check_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def check_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
 def pasted_check_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the pasted batches not seen before into the stored comparison log, and return the log."""
     store = Store(spark, output_dir)
-    import_pasted(read_table(spark, data_dir, "pasted_checks"), store)
+    import_pasted(Fleet(spark, data_dir).table("pasted_checks"), store)
     figures = ("system_foc", "manual_foc", "diff_pct", "gap_pct")
     return store.read(COMPARISON_LOG).select("batch_id", "line_no", "ship_name", *figures, "agree")
 
@@ -49,13 +49,13 @@ def agreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dynamic_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship's tolerance for manual checks, from its class, age and recent record."""
-    return tolerance.current_tolerances(_comparisons(spark, data_dir), read_table(spark, data_dir, "ships"))
+    return tolerance.current_tolerances(_comparisons(spark, data_dir), Fleet(spark, data_dir).table("ships"))
 
 
 def adaptive_tolerance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check log judged again with the tolerance adapting to each verdict along the way."""
-    return tolerance.replay_tolerances(_comparisons(spark, data_dir), read_table(spark, data_dir, "ships"))
+    return tolerance.replay_tolerances(_comparisons(spark, data_dir), Fleet(spark, data_dir).table("ships"))
 
 
 def _comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compare_checks(read_table(spark, data_dir, "fuel_checks"))
+    return compare_checks(Fleet(spark, data_dir).table("fuel_checks"))

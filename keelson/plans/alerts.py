@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.alerts.decisions import decide_alerts
 from keelson.alerts.readings import AlertPolicy, monthly_percentiles
-from keelson.sources.tables import read_table
+from keelson.plans.fleet import Fleet
 
 
 def alert_decisions(spark: SparkSession, data_dir: str, policy: AlertPolicy = AlertPolicy()) -> DataFrame:
     """For every reading, whether it raises an alert or why it is held back."""
-    return decide_alerts(read_table(spark, data_dir, "loss_readings"), policy)
+    return decide_alerts(Fleet(spark, data_dir).table("loss_readings"), policy)
 
 
 def fleet_loss_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the fleet's typical and high loss and how many ships reached alert level."""
-    return monthly_percentiles(read_table(spark, data_dir, "loss_readings"))
+    return monthly_percentiles(Fleet(spark, data_dir).table("loss_readings"))

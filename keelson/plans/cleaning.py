@@ -11,7 +11,6 @@ from keelson.plans.fleet import Fleet
 from keelson.publishing.results import CLEAN_DAILY
 from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
-from keelson.sources.tables import read_table
 
 AUDIT = "audit"
 _AUDIT_ORDER = (*DAY_KEY, "column_name")
@@ -19,7 +18,7 @@ _AUDIT_ORDER = (*DAY_KEY, "column_name")
 
 def noon_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report kept for each ship and day, and how many copies and versions of it were sent."""
-    return count_repeats(read_table(spark, data_dir, "noon_reports"))
+    return count_repeats(Fleet(spark, data_dir).table("noon_reports"))
 
 
 def noon_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +83,13 @@ def clean_daily_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each ship's reporting is repeated, missing, masked, scrubbed and usable."""
-    return profile.ship_profile(read_table(spark, data_dir, "noon_reports"))
+    return profile.ship_profile(Fleet(spark, data_dir).table("noon_reports"))
 
 
 def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sketched distribution of every raw measurement, for reviewing the plausibility limits."""
-    return profile.sensor_profile(read_table(spark, data_dir, "noon_reports"))
+    return profile.sensor_profile(Fleet(spark, data_dir).table("noon_reports"))
 
 
 def _with_displacement(fleet: Fleet) -> DataFrame:
-    scrubbed = scrub(fleet.parsed)
-    return impute.impute_displacement(scrubbed, impute.fleet_offset(scrubbed))
+    return impute.impute_displacement(scrub(fleet.parsed), impute.ship_offsets(fleet.parsed))

@@ -11,6 +11,7 @@ from keelson.model.training import FEATURES, training_rows
 from keelson.model.validation import holdout_events
 from keelson.overview.advice import assessed
 from keelson.overview.cards import fallback_cards, modelled_cards
+from keelson.session import tune_for_wide_rows
 from keelson.sources.scratch import materialize
 from keelson.sources.tables import read_table
 from keelson.speed_loss.series import SERIES_COLUMNS, speed_loss_days
@@ -21,7 +22,7 @@ class Fleet:
     """A fleet's data. Stages are lazy DataFrames; those named `stored_` are computed once, on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        self.spark = tune_for_wide_rows(spark)
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:

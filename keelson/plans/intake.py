@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.intake import noon_files, register, report_table, submissions
+from keelson.plans.fleet import Fleet
 from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
-from keelson.sources.tables import read_table
 
 
 def noon_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each inbox file is a noon-report file with the 40 expected columns, and what is wrong if not."""
-    checked = noon_files.check_files(read_table(spark, data_dir, "noon_files"))
+    checked = noon_files.check_files(Fleet(spark, data_dir).table("noon_files"))
     return checked.select(*noon_files.VERDICT_COLUMNS).distinct()
 
 
 def noon_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load new inbox files into the raw report table, quarantine bad files and lines, and return the lines read."""
-    lines = noon_files.ingest(read_table(spark, data_dir, "noon_files"), Store(spark, output_dir))
+    lines = noon_files.ingest(Fleet(spark, data_dir).table("noon_files"), Store(spark, output_dir))
     return lines.select("file_id", "line_no", "status", "ship_id", "day", "cells")
 
 
@@ -24,8 +24,8 @@ def noon_file_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge late and resent inbox reports into the stored table of one report per ship and day."""
     store = Store(spark, output_dir)
     if not store.has(report_table.REPORTS):
-        report_table.merge_reports(read_table(spark, data_dir, "noon_reports"), store)
-    files = noon_files.check_files(read_table(spark, data_dir, "noon_files").dropDuplicates(["file_id"]))
+        report_table.merge_reports(Fleet(spark, data_dir).table("noon_reports"), store)
+    files = noon_files.check_files(Fleet(spark, data_dir).table("noon_files").dropDuplicates(["file_id"]))
     incoming = materialize(noon_files.loaded_reports(noon_files.read_lines(files)))
     before = store.read(report_table.REPORTS)
     report_table.merge_reports(incoming, store)
@@ -35,13 +35,13 @@ def noon_file_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ship_registry_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply operators' additions and threshold changes to a stored copy of the register, and return it."""
     store = Store(spark, output_dir)
-    register.merge_edits(read_table(spark, data_dir, "ships"), read_table(spark, data_dir, "ship_edits"), store)
+    register.merge_edits(Fleet(spark, data_dir).table("ships"), Fleet(spark, data_dir).table("ship_edits"), store)
     return store.read(register.REGISTER).select("ship_id", "ship_type", "threshold_pct", "is_new", "last_edit_id")
 
 
 def submission_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The format checks of every file of estimates; the failed ones are written with offending values."""
-    checks = submissions.validate(read_table(spark, data_dir, "submission_files"), read_table(spark, data_dir, "ships"))
+    checks = submissions.validate(Fleet(spark, data_dir).table("submission_files"), Fleet(spark, data_dir).table("ships"))
     checks = materialize(checks)
     with Store(spark, output_dir).commit() as commit:
         commit.replace("failed_checks", checks.where("NOT passed"), "json")
@@ -50,10 +50,10 @@ def submission_validation(spark: SparkSession, data_dir: str, output_dir: str |
 
 def submission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and range of estimates per ship in every file that passes the format checks."""
-    files = read_table(spark, data_dir, "submission_files")
-    return submissions.summarise_passing(files, read_table(spark, data_dir, "ships"))
+    files = Fleet(spark, data_dir).table("submission_files")
+    return submissions.summarise_passing(files, Fleet(spark, data_dir).table("ships"))
 
 
 def submission_regression_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revised file of estimates against its baseline, to detect drift or prove an identical replay."""
-    return submissions.compare_with_baselines(read_table(spark, data_dir, "submission_files"))
+    return submissions.compare_with_baselines(Fleet(spark, data_dir).table("submission_files"))

@@ -12,7 +12,6 @@ from keelson.plans.fleet import Fleet
 from keelson.publishing.documents import generation_time
 from keelson.sources.scratch import materialize, scratch_folder
 from keelson.sources.store import Store
-from keelson.sources.tables import read_table
 
 _BACKBONE_INPUTS = (*DAY_KEY, "steady", "foc_eq24", "log_v3d23", "log_target")
 
@@ -125,7 +124,7 @@ def clean_hull_counterfactual(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if requests checked and turned into the model's main inputs, with the standard defaults."""
     numbers = ("speed_through_water", "displacement", "me_avg_rpm", "days_since_hull", "log_v3d23")
-    requests = scenarios.parse_scenarios(read_table(spark, data_dir, "scenarios"))
+    requests = scenarios.parse_scenarios(Fleet(spark, data_dir).table("scenarios"))
     return requests.select("scenario_id", "status", *scenarios.TEXT_DEFAULTS, *numbers, "fuel_type", "heating_value")
 
 

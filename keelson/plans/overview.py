@@ -9,7 +9,6 @@ from keelson.plans.fleet import Fleet
 from keelson.sources.files import Folder
 from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
-from keelson.sources.tables import read_table
 from keelson.speed_loss.state import ship_states
 
 
@@ -117,9 +116,9 @@ def advisor_context(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def consult_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each advisor request is valid, and the action that its ship facts call for."""
-    return advisor.suggested_actions(read_table(spark, data_dir, "consults"))
+    return advisor.suggested_actions(Fleet(spark, data_dir).table("consults"))
 
 
 def advisor_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The structured recommendation in each advisor reply, and the readable text around it."""
-    return advisor.parse_replies(read_table(spark, data_dir, "consults"))
+    return advisor.parse_replies(Fleet(spark, data_dir).table("consults"))

@@ -15,13 +15,25 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# The JVM only ever interprets a method of more than 8000 bytes, which Spark readily generates for a report's 40
+# columns. This makes Spark split such methods instead, and wide stages run several times faster.
+_METHOD_LIMIT_SETTING, _METHOD_LIMIT_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session tuned for this library. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("keelson").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tune_for_wide_rows((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Limit the size of generated methods in a running session, unless its owner has chosen a limit."""
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, _METHOD_LIMIT_BYTES)
+    return spark
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

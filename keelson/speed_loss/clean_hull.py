@@ -1,6 +1,6 @@
 """How each ship performs when clean, and how far every steady day departs from that."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.cleaning.features import weather_components
@@ -57,41 +57,33 @@ def compare_with_clean_hull(clean: DataFrame) -> DataFrame:
     `residual` is fuel at a given speed, load and weather; `hull_resid` is thrust at a given speed and load;
     `prop_resid` is fuel per thrust at given revolutions. Days of suspect speed help to fit but are not judged.
     """
-    return _with_thrust_residuals(_with_fuel_residual(mark_reference_days(clean))).where(~F.col("speed_suspect"))
-
-
-def _with_fuel_residual(days: DataFrame) -> DataFrame:
     ship, is_reference = Window.partitionBy("ship_id"), F.col("is_reference")
-    weather = {"fit_wind_head": weather_components("wind")["wind_head"], "fit_sea_height": F.col("sea_height")}
-    filled = {
-        name: F.coalesce(value, F.median(F.when(is_reference, value)).over(ship), F.lit(0.0))
-        for name, value in weather.items()
-    }
-    regressors = [F.col(name) for name in ("log_v3d23", *weather)]
-    expected = fitted_value(F.col("fuel_curve"), regressors)
-    return (
-        days.withColumns(
-            {**filled, "reference_displacement": F.median(F.when(is_reference, F.col("displacement"))).over(ship)}
-        )
-        .withColumn("fuel_curve", least_squares(F.log("foc_eq24"), regressors, ship, is_reference))
-        .withColumns({"reference_foc": F.exp(expected), "residual": F.log("foc_eq24") - expected})
-    )
 
+    def usual(value: Column) -> Column:
+        return F.median(F.when(is_reference, value)).over(ship)
 
-def _with_thrust_residuals(days: DataFrame) -> DataFrame:
-    ship, is_reference = Window.partitionBy("ship_id"), F.col("is_reference")
-    thrust = F.when(F.col("thrust") > 0, F.col("thrust"))
+    weather = {"fit_wind_head": weather_components("wind")["wind_head"], "fit_sea_height": F.col("sea_height")}
+    conditions = {name: F.coalesce(value, usual(value), F.lit(0.0)) for name, value in weather.items()}
+    # The logarithm of a thrust of zero or less is null, which leaves the day out of both thrust curves.
+    fuel, thrust = F.log("foc_eq24"), F.log("thrust")
     laws = {
-        "hull": (F.log(thrust), [F.log("speed_through_water"), F.log("displacement")]),
-        "prop": (F.log(F.col("foc_eq24") / thrust), [F.log("me_avg_rpm")]),
-    }
-    curves = {
-        f"{part}_curve": least_squares(response, regressors, ship, is_reference, MIN_REFERENCE_DAYS)
-        for part, (response, regressors) in laws.items()
+        "fuel_curve": (fuel, [F.col(name) for name in ("log_v3d23", *weather)], 1),
+        "hull_curve": (thrust, [F.log("speed_through_water"), F.log("displacement")], MIN_REFERENCE_DAYS),
+        "prop_curve": (fuel - thrust, [F.log("me_avg_rpm")], MIN_REFERENCE_DAYS),
     }
-    residuals = {
-        f"{part}_resid": response - fitted_value(F.col(f"{part}_curve"), regressors)
-        for part, (response, regressors) in laws.items()
+    curves = {name: least_squares(y, xs, ship, is_reference, min_days) for name, (y, xs, min_days) in laws.items()}
+    expected = {name: fitted_value(F.col(name), xs) for name, (_, xs, _) in laws.items()}
+    departures = {
+        "reference_foc": F.exp(expected["fuel_curve"]),
+        "residual": fuel - expected["fuel_curve"],
+        "hull_resid": thrust - expected["hull_curve"],
+        "prop_resid": fuel - thrust - expected["prop_curve"],
+        "has_thrust_model": F.isnotnull("hull_curve"),
     }
-    has_model = F.col("hull_curve").isNotNull()
-    return days.withColumns(curves).withColumns({**residuals, "has_thrust_model": has_model}).drop(*curves)
+    return (
+        mark_reference_days(clean)
+        .withColumns({**conditions, "reference_displacement": usual(F.col("displacement"))})
+        .withColumns(curves)
+        .withColumns(departures)
+        .where(~F.col("speed_suspect"))
+    )
