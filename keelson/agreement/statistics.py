@@ -1,7 +1,7 @@
 """Method-comparison statistics over the rows of `compare_checks`.
 
 A ship may have any number of checks, so nothing here uses a window: each statistic is a partial aggregate,
-joined back to the checks where they are judged against it.
+joined back to the checks with salt where they are judged against it.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keelson.agreement.comparisons import DEFAULT_TOLERANCE_PCT, within
 from keelson.functions.statistics import correlation, varies
+from keelson.operators.joins import salted_join
 from keelson.operators.quantiles import exact_quantiles
 
 BY_SHIP = ("ship_id",)
@@ -28,7 +29,7 @@ MIN_FOR_LINE, MIN_FOR_LIMITS, MIN_FOR_QUARTILES = 2, 3, 4
 def bland_altman(comparisons: DataFrame, by: Sequence[str] = BY_SHIP) -> DataFrame:
     """Each check's difference and pair mean, against its group's limits of agreement."""
     limits = _summarise(comparisons, by, MIN_FOR_LIMITS, _limits_of_agreement())
-    return comparisons.join(limits, list(by)).select(
+    return salted_join(comparisons, limits, by, "check_id").select(
         "check_id",
         *by,
         ((F.col("system_foc") + F.col("manual_foc")) / 2).alias("pair_mean"),
@@ -54,7 +55,7 @@ def regressions(comparisons: DataFrame, by: Sequence[str] = BY_SHIP) -> DataFram
 
 def gap_outliers(comparisons: DataFrame, by: Sequence[str] = BY_SHIP) -> DataFrame:
     """The checks whose gap lies outside their group's interquartile fences."""
-    judged = comparisons.join(_quartiles(comparisons, by), list(by))
+    judged = salted_join(comparisons, _quartiles(comparisons, by), by, "check_id")
     return judged.select("check_id", *by, "gap_pct", "q1", "q3", _outlier_side().alias("side")).dropna(subset="side")
 
 
@@ -62,7 +63,7 @@ def agreement_report(comparisons: DataFrame, tolerance_pct: float = DEFAULT_TOLE
     """All of the statistics for each ship and for the fleet, judging every check by the tolerance now in force."""
     by = ["scope", "ship_id"]
     scopes = F.expr("stack(2, 'ship', ship_id, 'fleet', 'ALL') AS (scope, ship_id)")
-    rows = comparisons.select(scopes, "system_foc", "manual_foc", "gap_pct")
+    rows = comparisons.select(scopes, "check_id", "system_foc", "manual_foc", "gap_pct")
     limits = {name: value for name, value in _limits_of_agreement().items() if name != "sd_diff"}
     figures = {
         "agreement_rate": F.avg(within(tolerance_pct).cast("int")),
@@ -77,7 +78,7 @@ def agreement_report(comparisons: DataFrame, tolerance_pct: float = DEFAULT_TOLE
         **limits,
     }
     summary = _summarise(rows, by, MIN_FOR_LIMITS, figures)
-    judged = rows.join(summary.join(_quartiles(rows, by), by, "left"), by)
+    judged = salted_join(rows, summary.join(_quartiles(rows, by), by, "left"), by, "check_id")
     return judged.groupBy(*by).agg(
         *[F.first(name).alias(name) for name in ("n_checks", *figures)],
         F.avg(_is_within_limits().cast("int")).alias("within_limits_rate"),

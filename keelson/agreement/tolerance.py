@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from keelson.agreement.comparisons import DEFAULT_TOLERANCE_PCT, within
 from keelson.functions.cells import lookup
 from keelson.operators.automaton import with_state
+from keelson.operators.joins import salted_join
 from keelson.operators.top import first_per_key
 
 # The base tolerance of the vessel classes that depart from the default.
@@ -43,7 +44,7 @@ def replay_tolerances(comparisons: DataFrame, ships: DataFrame) -> DataFrame:
     ladders = ships.select("ship_id", _tolerances().alias("tolerances"))
     unregistered = _tolerances(vessel_class=F.lit(None), age_years=F.lit(None))
     checks = (
-        comparisons.join(ladders, "ship_id", "left")
+        salted_join(comparisons, ladders, ["ship_id"], "check_id", "left")
         .select("check_id", "ship_id", "checked_at", "gap_pct", F.coalesce("tolerances", unregistered).alias("ladder"))
         .withColumn("n_exceeded", F.size(F.filter("ladder", lambda tolerance: ~within(tolerance))))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from keelson.alerts.readings import LEVELS, AlertPolicy, level_name, usable_readings
 from keelson.functions.calendar import microseconds
 from keelson.functions.cells import holds
+from keelson.operators.joins import salted_join
 from keelson.operators.ordered import with_greatest_before
 from keelson.sources.scratch import materialize
 
@@ -44,10 +45,11 @@ def decide_alerts(
 
     # An alert can only hold back readings in its own period of the resend window's length and in the next.
     period = F.expr(f"(time - pmod(time, {_period_micros(policy)})) DIV {_period_micros(policy)}")
+    neighbourhood = ["ship_id", "level", "period"]
     nearby_alerts = (
         sent_alerts(candidates(feed), policy, readings_per_task)
         .withColumn("period", F.explode(F.array(period, period + 1)))
-        .groupBy("ship_id", "level", "period")
+        .groupBy(*neighbourhood)
         .agg(F.collect_list(F.struct(*_TIME_ORDER)).alias("alerts"))
     )
 
@@ -61,16 +63,12 @@ def decide_alerts(
         .when((level == previous) & F.exists("alerts", holds_back), "repeat")
         .otherwise("capped")
     )
-    return (
-        feed.withColumn("period", period)
-        .join(nearby_alerts, ["ship_id", "level", "period"], "left")
-        .select(
-            "reading_id",
-            "ship_id",
-            level_name(level).alias("alert_level"),
-            level_name(previous).alias("previous_level"),
-            decision.alias("decision"),
-        )
+    return salted_join(feed.withColumn("period", period), nearby_alerts, neighbourhood, "reading_id", "left").select(
+        "reading_id",
+        "ship_id",
+        level_name(level).alias("alert_level"),
+        level_name(previous).alias("previous_level"),
+        decision.alias("decision"),
     )
 
 
@@ -127,13 +125,13 @@ def thin_crowded_ships(alarming: DataFrame, policy: AlertPolicy, readings_per_ta
         piece = _in_time_order(piece).select(_CANDIDATE_COLUMNS)
         return piece.filter(_reachable(piece["time"].to_numpy(), piece["is_rise"].to_numpy(), period, window, cap))
 
-    crowded_ships = sizes.where(F.col("count") > readings_per_task)
-    crowded = alarming.join(crowded_ships, "ship_id", "semi")
+    sized, is_crowded = salted_join(alarming, sizes, ["ship_id"], "reading_id"), F.col("count") > readings_per_task
+    crowded = sized.where(is_crowded)
     while slices > 1:
         sliced = crowded.withColumn("slice", F.floor(F.pmod("time", F.lit(period)) / period * slices))
         crowded = sliced.groupBy("ship_id", "level", "slice").applyInArrow(thin, _CANDIDATE_SCHEMA)
         slices //= _SLICE_FAN_IN
-    return alarming.join(crowded_ships, "ship_id", "anti").unionByName(crowded)
+    return sized.where(~is_crowded).drop("count").unionByName(crowded)
 
 
 def _replay(times: list[int], levels: list[int], rises: list[bool], window: int, cap: int) -> list[int]:

@@ -13,6 +13,8 @@ from keelson.maintenance.history import with_maintenance_history
 from keelson.sources.formats import reader
 from keelson.sources.schemas import MEASUREMENTS
 
+CLEAN_DAILY = "clean_daily"
+
 CLEAN_COLUMNS = {
     "ship_id": "string",
     "day": "int",
@@ -53,13 +55,13 @@ def enrich_days(
     that days without a displacement are not lost to it. All windows share one shuffle by ship. When only
     some ships are cleaned, `offsets` are the `ship_offsets` of the whole fleet.
     """
+    ship_facts = with_ship_type(ship_offsets(parsed, scope) if offsets is None else offsets, ships)
     return (
         with_fuel_target(scrub(parsed))
         .transform(with_maintenance_history, events, scope)
         .transform(impute_sea_temp, scope)
-        .transform(impute_displacement, ship_offsets(parsed, scope) if offsets is None else offsets, scope)
+        .transform(impute_displacement, ship_facts, scope)
         .transform(with_physics)
-        .transform(with_ship_type, ships)
     )
 
 

@@ -65,12 +65,12 @@ def with_physics(days: DataFrame) -> DataFrame:
     )
 
 
-def with_ship_type(days: DataFrame, ships: DataFrame) -> DataFrame:
+def with_ship_type(rows: DataFrame, ships: DataFrame) -> DataFrame:
     """Add `ship_type`: W1 where the register says so, and W2 for every other ship, registered or not."""
     # Grouping tells the optimizer that ids are unique, so the join disappears when the type is not used.
     registered = ships.groupBy("ship_id").agg(F.max(F.col("ship_type") == "W1").alias("_is_w1"))
     ship_type = F.when(F.col("_is_w1"), "W1").otherwise("W2")
-    return days.join(registered, "ship_id", "left").withColumn("ship_type", ship_type).drop("_is_w1")
+    return rows.join(registered, "ship_id", "left").withColumn("ship_type", ship_type).drop("_is_w1")
 
 
 def steady_features(days: DataFrame) -> DataFrame:

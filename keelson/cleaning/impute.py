@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelson.cleaning.scrub import if_possible
 from keelson.functions.statistics import median_of
 from keelson.operators.interpolate import interpolate
-from keelson.operators.joins import attach_summary
+from keelson.operators.joins import attach_summary, salted_join
 from keelson.operators.quantiles import exact_median
 
 # A reading says little about the sea more than this many reports away.
@@ -33,7 +33,8 @@ def ship_offsets(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     # A ship has at most one offset per day. Gathering them lets the three passes below share one shuffle.
     ships = parsed.groupBy(*scope, "ship_id").agg(F.collect_list(offset).alias("offsets"))
     fleet = exact_median(ships.withColumn("offset", F.explode_outer("offsets")), scope, "offset", "fleet_offset")
-    return attach_summary(ships, fleet, scope).select(
+    with_fleet = salted_join(ships, fleet, scope, "ship_id") if scope else attach_summary(ships, fleet)
+    return with_fleet.select(
         *scope,
         "ship_id",
         F.coalesce(median_of(F.col("offsets")), "fleet_offset").alias("offset_used"),
@@ -42,7 +43,7 @@ def ship_offsets(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def impute_displacement(scrubbed: DataFrame, offsets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Fill `displacement` as cargo plus the ship's entry in `ship_offsets`, and add `disp_imputed`."""
+    """Join each ship's row of `ship_offsets`, fill `displacement` as cargo plus offset and add `disp_imputed`."""
     estimate = F.col("cargo_on_board") + F.col("offset_used")
     filled = {
         "disp_imputed": F.isnull("displacement") & estimate.isNotNull(),

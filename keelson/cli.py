@@ -12,11 +12,22 @@ from keelson.cleaning.daily import read_clean_daily
 from keelson.intake.submissions import EXPECTED_ROWS, validate
 from keelson.maintenance.events import align_events
 from keelson.model.fuel_model import FuelModel
-from keelson.plans import agreement, alerts, cleaning, intake, maintenance, model, overview, publishing, speed_loss, streams
+from keelson.plans import (
+    agreement,
+    alerts,
+    cleaning,
+    intake,
+    maintenance,
+    model,
+    overview,
+    publishing,
+    speed_loss,
+    streams,
+)
 from keelson.plans.fleet import Fleet
 from keelson.publishing.results import publish_results
 from keelson.session import build_session
-from keelson.sources.formats import FORMATS, writer
+from keelson.sources.formats import FORMATS, Layout
 from keelson.sources.store import Store
 from keelson.sources.tables import read_submission_files, read_table
 from keelson.streaming.agreement import start_agreement_statistics
@@ -69,7 +80,7 @@ def _run(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.query} does not take --{name.replace('_', '-')}")
     result = query(build_session(options.master), options.data_dir, **folders)
     if options.save:
-        writer(result, options.format).save(options.save)
+        Layout(options.format).writer(result).save(options.save)
     else:
         result.show()
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.cells import finite, holds, lookup, strip
+from keelson.operators.joins import salted_join
 from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
 
@@ -43,7 +44,7 @@ def judge_edits(register: DataFrame, edits: DataFrame) -> DataFrame:
         .when((kind == SET_THRESHOLD) & ~is_present, "unknown_ship")
         .when((kind == SET_THRESHOLD) & F.isnull("limit_pct"), "no_limit")
     )
-    judged = named.join(additions.join(registered, "ship_id", "full"), "ship_id", "left")
+    judged = salted_join(named, additions.join(registered, "ship_id", "full"), ["ship_id"], "edit_id", "left")
     return judged.select(*named.columns, reason.alias("reason"))
 
 

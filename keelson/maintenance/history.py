@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.maintenance.events import DRY_DOCK, FOULING_WEIGHTS, RENEWS_HULL, RENEWS_PROPELLER, is_physical, is_type
-from keelson.operators.joins import asof_join
+from keelson.operators.joins import asof_join, salted_join
 
 # Each clock with the event types that set it back to zero.
 CLOCKS = {"days_since_hull": RENEWS_HULL, "days_since_prop": RENEWS_PROPELLER, "days_since_dd": (DRY_DOCK,)}
@@ -45,7 +45,7 @@ def with_resets(events: DataFrame) -> DataFrame:
     )
     parts = F.array(F.when(is_type(*RENEWS_HULL), "hull"), F.when(is_type(*RENEWS_PROPELLER), "propeller"))
     return (
-        events.join(hull_clock, ["ship_id", "event_day"])
+        salted_join(events, hull_clock, ["ship_id", "event_day"], "event_id")
         .withColumn("resets", F.array_compact(parts))
         .withColumn("is_inspection_only", F.size("resets") == 0)
     )

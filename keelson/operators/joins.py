@@ -1,10 +1,16 @@
-"""Joins by time, joins on hot keys, and attaching a group's summary to its rows."""
+"""Joins by time, joins on hot keys, and attaching a table's summary to its rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with more rows than this is hot. The largest MAX_HOT_KEYS are salted, which bounds their broadcast; any
+# other key is joined as it is and cannot hold more than one row in MAX_HOT_KEYS.
+ROWS_PER_SALT = 5_000
+MAX_HOT_KEYS = MAX_SALTS = 10_000
+
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: str) -> DataFrame:
     """Give each left row the latest non-null value of every other right column, as of its `on` value.
@@ -23,26 +29,33 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: str) -
     )
 
 
-def salted_left_join(rows: DataFrame, per_key: DataFrame, key: str, row_id: str, rows_per_salt: int) -> DataFrame:
-    """Left join to a table with one row per key, spreading each key over as many tasks as its rows need.
+def salted_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    row_id: Column | str,
+    how: Literal["inner", "left"] = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Join to a table with one row per key, spreading each hot key over many tasks by a hash of `row_id`.
 
-    For joins whose cost lies in the work per row, which adaptive skew handling does not see. Only keys
-    with more than `rows_per_salt` rows have their `per_key` row copied.
+    Adaptive execution cannot split a join whose other side is an aggregate, and sees no skew that lies in the
+    work per row. Only hot keys have their `per_key` row copied. `rows` is read twice.
     """
-    salts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    salted = rows.join(salts, key, "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), F.col("_salts")))
-    copies = per_key.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return (
-        salted.drop("_salts")
-        .repartition(key, "_salt")
-        .join(copies.drop("_salts").hint("merge"), [key, "_salt"], "left")
-        .drop("_salt")
-    )
+    keys, salts = list(keys), F.coalesce("_salts", F.lit(1))
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count().where(F.col("count") > rows_per_salt)
+    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")
+    hot = F.broadcast(sizes.orderBy(F.desc("count"), "_key").limit(MAX_HOT_KEYS).select("_key", needed))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    copies = salted(per_key, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.pmod(F.xxhash64(row_id), salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of a table with one row per key. Without keys it has one row, read as a scalar subquery."""
-    if keys:
-        return rows.join(summary, list(keys), "left")
+def attach_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table, read as a scalar subquery."""
     only_row = summary.select(F.struct(*summary.columns)).scalar()
     return rows.withColumn("_summary", only_row).select(*rows.columns, "_summary.*")

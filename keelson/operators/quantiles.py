@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.statistics import value_at_share
-from keelson.operators.joins import attach_summary
+from keelson.operators.joins import attach_summary, salted_join
 
 SKETCH_ACCURACY = 10_000
 _MARGIN = 3 / SKETCH_ACCURACY
@@ -37,4 +37,7 @@ def _bracketed(rows: DataFrame, keys: Sequence[str], column: str, shares: Iterab
     brackets = values.groupBy(*keys).agg(F.percentile_approx(value, bounds, SKETCH_ACCURACY).alias("_edges"))
     held = [F.when(value >= edges[low], F.least(value, edges[low + 1])) for low in range(0, len(bounds), 2)]
     moved = F.when(value.isNotNull(), F.greatest(edges[0], *held))
-    return attach_summary(values, brackets, keys).select(*keys, moved.alias(column))
+    # Salting by the input partition as well as by the value spreads even a group whose values are all equal.
+    salt = F.struct(value, F.spark_partition_id())
+    joined = salted_join(values, brackets, keys, salt) if keys else attach_summary(values, brackets)
+    return joined.select(*keys, moved.alias(column))

@@ -142,7 +142,8 @@ def route_recommendations(
 ) -> DataFrame:
     """One row per ship, fired rule and responsible department. `report_days` needs only `ship_id` and `day`."""
     last_days = with_maintenance_history(report_days.groupBy("ship_id").agg(F.max("day").alias("day")), events)
-    last_months = monthly_losses(series).groupBy("ship_id").agg(F.max_by("is_anomaly", "month_start").alias("is_anomaly"))
+    last_anomaly = F.max_by("is_anomaly", "month_start").alias("is_anomaly")
+    last_months = monthly_losses(series).groupBy("ship_id").agg(last_anomaly)
     facts = (
         cards.join(states.select("ship_id", "trend"), "ship_id", "left")
         .join(last_days.select("ship_id", "days_since_dd"), "ship_id", "left")
@@ -152,7 +153,8 @@ def route_recommendations(
 
     def addressed(rule: Rule, department: str) -> Column:
         fields = {"rule_name": rule.name, "department": department, "kind": rule.kind, "priority": rule.priority}
-        return F.when(rule.condition, F.struct(*[F.lit(text).cast("string").alias(key) for key, text in fields.items()]))
+        recommendation = F.struct(*[F.lit(text).cast("string").alias(key) for key, text in fields.items()])
+        return F.when(rule.condition, recommendation)
 
     raised = [addressed(rule, department) for rule in recommendation_rules() for department in DEPARTMENTS[rule.kind]]
     return facts.select("ship_id", F.inline(F.array_compact(F.array(*raised))))

@@ -11,7 +11,8 @@ from keelson.overview.advice import RECENT_TREND_STEPS, is_worn_out, next_step
 from keelson.overview.cards import MODELLED
 from keelson.speed_loss.state import ATTRIBUTION_COLUMNS
 
-# Each next step with its action type and the words that close its summary.
+# An action's summary, and each next step with its action type and the words that close that summary.
+SUMMARY = "Speed loss is %.1f%% against a limit of %s%%: %s."
 ACTIONS = {
     "evaluate_drydock": ("ESCALATE_DRYDOCK", "cleaning no longer lasts, so evaluate a dry dock"),
     "schedule_cleaning": ("SCHEDULE_CLEANING", "schedule an underwater cleaning"),
@@ -70,7 +71,7 @@ def suggested_actions(consults: DataFrame) -> DataFrame:
     step = F.when(can_judge, next_step(is_worn_out()))
     action = lookup(step, {name: action_type for name, (action_type, _) in ACTIONS.items()})
     words = lookup(step, {name: closing for name, (_, closing) in ACTIONS.items()})
-    summary = F.format_string("Speed loss is %.1f%% against a limit of %s%%: %s.", "current_pct", "threshold_pct", words)
+    summary = F.format_string(SUMMARY, "current_pct", "threshold_pct", words)
     return requests.select(
         "consult_id",
         "is_valid",

@@ -9,15 +9,14 @@ from keelson.intake.register import default_threshold
 from keelson.maintenance.events import DRY_DOCK, is_type, renews_anything
 from keelson.operators.joins import attach_summary
 from keelson.operators.ordered import with_row_number
-from keelson.operators.top import first_per_key
 from keelson.overview.curves import display_points
-from keelson.overview.fallbacks import derived_points, reported_points
+from keelson.overview.fallbacks import FALLBACK_INPUTS, best_points
 from keelson.sources.scratch import materialize
 from keelson.speed_loss.series import FUEL_T_PER_LOSS_POINT
 from keelson.speed_loss.state import CRITICAL_PCT
 
-# Where a card's curve comes from, best first: the modelled series, the ship's monitor, or fuel alone.
-MODELLED, REPORTED, DERIVED = "iso", "daily-pct", "derived"
+# The source of a card that is drawn from the modelled series.
+MODELLED = "iso"
 
 TREND_POINTS = 24
 
@@ -37,28 +36,21 @@ CARD_COLUMNS = (
     "threshold_pct",
 )
 
-_FALLBACK_INPUTS = (
-    *("ship_id", "day", "ship_type", "days_since_hull", "days_since_prop"),
-    *("steady", "foc_eq24", "speed_through_water", "displacement", "v3d23"),
-)
-
 
 def modelled_cards(series: DataFrame, events: DataFrame, ships: DataFrame) -> DataFrame:
     """The stored cards of all ships whose speed-loss series is long enough to show."""
     last_clock = F.max_by("days_since_hull", "day").over(Window.partitionBy("ship_id"))
-    points = display_points(series.withColumn("last_clock", last_clock))
-    curves = points.groupBy("ship_id", "ship_type", "last_clock").agg(*_curve("smooth_pct", MODELLED))
+    points = display_points(series.withColumns({"last_clock": last_clock, "source": F.lit(MODELLED)}))
+    curves = points.groupBy("ship_id", "ship_type", "last_clock", "source").agg(*_curve("smooth_pct"))
     cards = _cards(curves, events, ships, F.element_at("points", -1), F.lit(CRITICAL_PCT))
     return materialize(cards.withColumn("fleet_mode", F.lit(MODELLED)).select(*CARD_COLUMNS))
 
 
 def fallback_cards(clean: DataFrame, readings: DataFrame, events: DataFrame, ships: DataFrame) -> DataFrame:
     """The stored cards without a modelled series: each ship takes its monitor's curve, or else the derived one."""
-    clean = materialize(clean.select(*_FALLBACK_INPUTS))
+    clean = materialize(clean.select(*FALLBACK_INPUTS))
     known_ships = clean.groupBy("ship_id", "ship_type").agg(F.max_by("days_since_hull", "day").alias("last_clock"))
-    reported = reported_points(readings, events).groupBy("ship_id").agg(*_curve("loss_pct", REPORTED))
-    derived = derived_points(clean).groupBy("ship_id").agg(*_curve("smooth_pct", DERIVED))
-    best = first_per_key(reported.unionByName(derived), ["ship_id"], [F.col("source") == DERIVED])
+    best = best_points(clean, readings, events).groupBy("ship_id", "source").agg(*_curve("loss_pct"))
     current = upper_median_of(F.slice("points", -SETTLING_POINTS, SETTLING_POINTS))
     cards = _cards(best.join(known_ships, "ship_id"), events, ships, current, default_threshold(F.col("ship_type")))
     cards = materialize(cards)
@@ -76,10 +68,9 @@ def ranked(cards: DataFrame) -> DataFrame:
     return with_row_number(cards, by_severity(), "severity_rank")
 
 
-def _curve(column: str, source: str) -> list[Column]:
+def _curve(column: str) -> list[Column]:
     """Aggregates: a ship's points in day order, at most one per day, and its last day."""
     return [
-        F.lit(source).alias("source"),
         F.sort_array(F.collect_list(F.struct("day", column)))[column].alias("points"),
         F.max("day").alias("last_day"),
     ]

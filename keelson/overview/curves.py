@@ -4,6 +4,8 @@ A cut is any event that renews the hull or the propeller. Nothing here mixes day
 because a smoothed curve that lags behind a cleaning would suggest that the cleaning failed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,14 +55,14 @@ def display_points(series: DataFrame, last_day: int = LAST_DAY) -> DataFrame:
     return smoothed(shown.withColumns({"segment_start": segment_start(), "raw_pct": raw}))
 
 
-def trend_lines(points: DataFrame) -> DataFrame:
-    """The least-squares line through each segment's smoothed points."""
-    lines = points.groupBy(*SEGMENT).agg(
+def trend_lines(points: DataFrame, column: str = "smooth_pct", by: Sequence[str] = SEGMENT) -> DataFrame:
+    """The least-squares line through each segment's points."""
+    lines = points.groupBy(*by).agg(
         F.count("*").alias("n_points"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
-        F.regr_slope("smooth_pct", "day").alias("slope_per_day"),
-        F.regr_intercept("smooth_pct", "day").alias("intercept"),
+        F.regr_slope(column, "day").alias("slope_per_day"),
+        F.regr_intercept(column, "day").alias("intercept"),
     )
     ends = {
         name: at_least_zero(F.col("intercept") + F.col("slope_per_day") * F.col(day))

@@ -11,6 +11,15 @@ from keelson.maintenance.history import with_maintenance_history
 from keelson.operators.top import first_per_key
 from keelson.overview.curves import LAST_DAY, MIN_CURVE_POINTS, SEGMENT, segment_start, smoothed, with_enough_points
 
+# The names of the two stand-ins, the better one first.
+REPORTED, DERIVED = "daily-pct", "derived"
+
+# All that the stand-ins need of a clean day.
+FALLBACK_INPUTS = (
+    *("ship_id", "day", "ship_type", "days_since_hull", "days_since_prop"),
+    *("steady", "foc_eq24", "speed_through_water", "displacement", "v3d23"),
+)
+
 # Comparable days are faster than manoeuvring speed and near the ship's usual speed and displacement.
 MIN_SPEED_KN = 8
 SPEED_BAND_KN = 1.5
@@ -20,6 +29,16 @@ DISPLACEMENT_BAND = 0.25
 MIN_EARLY_ROWS, MIN_BEST_ROWS = 5, 2
 
 
+def best_points(clean: DataFrame, readings: DataFrame, events: DataFrame) -> DataFrame:
+    """For each ship with clean days, its monitor's curve or else the derived one, never a mix; `source` says which."""
+    reported = reported_points(readings, events).join(clean.select("ship_id").distinct(), "ship_id", "semi")
+    derived = derived_points(clean).select(*SEGMENT, "day", F.col("smooth_pct").alias("loss_pct"))
+    both = reported.withColumn("source", F.lit(REPORTED)).unionByName(derived.withColumn("source", F.lit(DERIVED)))
+    is_reported = F.col("source") == REPORTED
+    is_best = is_reported == F.max(is_reported).over(Window.partitionBy("ship_id"))
+    return both.withColumn("_is_best", is_best).where("_is_best").drop("_is_best")
+
+
 def reported_points(readings: DataFrame, events: DataFrame) -> DataFrame:
     """Each day's last figure from a ship's own monitor, for ships with enough such days."""
     dated = usable_readings(readings).withColumn("day", day_index(F.col("read_at")))

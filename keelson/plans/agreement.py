@@ -49,12 +49,12 @@ def agreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dynamic_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship's tolerance for manual checks, from its class, age and recent record."""
-    return tolerance.current_tolerances(_comparisons(spark, data_dir), Fleet(spark, data_dir).table("ships"))
+    return tolerance.current_tolerances(_comparisons(spark, data_dir), Fleet(spark, data_dir).ships)
 
 
 def adaptive_tolerance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check log judged again with the tolerance adapting to each verdict along the way."""
-    return tolerance.replay_tolerances(_comparisons(spark, data_dir), Fleet(spark, data_dir).table("ships"))
+    return tolerance.replay_tolerances(_comparisons(spark, data_dir), Fleet(spark, data_dir).ships)
 
 
 def _comparisons(spark: SparkSession, data_dir: str) -> DataFrame:

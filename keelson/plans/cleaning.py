@@ -8,12 +8,11 @@ from keelson.cleaning.fuel import with_fuel_target
 from keelson.cleaning.reports import DAY_KEY, count_repeats
 from keelson.cleaning.scrub import SCRUBBED_COLUMNS, audit, scrub
 from keelson.plans.fleet import Fleet
-from keelson.publishing.results import CLEAN_DAILY
+from keelson.sources.formats import Layout
 from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
 
 AUDIT = "audit"
-_AUDIT_ORDER = (*DAY_KEY, "column_name")
 
 
 def noon_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Every cell that cleaning scrubbed or flagged, also written as sorted CSV for the data owners."""
     records = materialize(audit(Fleet(spark, data_dir).parsed))
     with Store(spark, output_dir).commit() as commit:
-        commit.replace(AUDIT, records.orderBy(*_AUDIT_ORDER), "csv")
+        commit.replace(AUDIT, records, Layout("csv", order=[*DAY_KEY, "column_name"]))
     return records
 
 
@@ -75,10 +74,7 @@ def steady_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_daily_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all cleaning steps and store the clean daily table as Parquet."""
-    store = Store(spark, output_dir)
-    with store.commit() as commit:
-        commit.replace(CLEAN_DAILY, Fleet(spark, data_dir).clean)
-    return store.read(CLEAN_DAILY)
+    return Fleet(spark, data_dir).save_clean(Store(spark, output_dir))
 
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """The tables of one data folder and the main stages derived from them."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.cleaning.daily import clean_daily
+from keelson.cleaning.daily import CLEAN_DAILY, clean_daily
 from keelson.cleaning.reports import parse_reports
 from keelson.maintenance.events import align_events
 from keelson.model.training import FEATURES, training_rows
@@ -13,6 +14,7 @@ from keelson.overview.advice import assessed
 from keelson.overview.cards import fallback_cards, modelled_cards
 from keelson.session import tune_for_wide_rows
 from keelson.sources.scratch import materialize
+from keelson.sources.store import Store
 from keelson.sources.tables import read_table
 from keelson.speed_loss.series import SERIES_COLUMNS, speed_loss_days
 from keelson.speed_loss.state import ship_states
@@ -21,13 +23,14 @@ from keelson.speed_loss.state import ship_states
 class Fleet:
     """A fleet's data. Stages are lazy DataFrames; those named `stored_` are computed once, on first use."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, optional_tables: Collection[str] = ()):
         self.spark = tune_for_wide_rows(spark)
         self.data_dir = data_dir
+        self.optional_tables = optional_tables
 
     def table(self, name: str) -> DataFrame:
-        """A raw table."""
-        return read_table(self.spark, self.data_dir, name)
+        """A raw table; an optional one that is absent has no rows."""
+        return read_table(self.spark, self.data_dir, name, optional=name in self.optional_tables)
 
     @cached_property
     def ships(self) -> DataFrame:
@@ -70,6 +73,12 @@ class Fleet:
         """The events after which the fuel model is tested."""
         return holdout_events(self.events, self.ships)
 
+    def save_clean(self, store: Store) -> DataFrame:
+        """Replace the store's clean daily table and return it as stored."""
+        with store.commit() as commit:
+            commit.replace(CLEAN_DAILY, self.clean)
+        return store.read(CLEAN_DAILY)
+
     def cards(self, series: DataFrame | None = None) -> DataFrame:
         """The overview's cards from the modelled series, or the fallback cards if no ship has enough of one."""
         cards = modelled_cards(self.series if series is None else series, self.events, self.ships)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.intake import noon_files, register, report_table, submissions
 from keelson.plans.fleet import Fleet
+from keelson.sources.formats import JSON
 from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
 
@@ -22,10 +23,10 @@ def noon_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def noon_file_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late and resent inbox reports into the stored table of one report per ship and day."""
-    store = Store(spark, output_dir)
+    fleet, store = Fleet(spark, data_dir), Store(spark, output_dir)
     if not store.has(report_table.REPORTS):
-        report_table.merge_reports(Fleet(spark, data_dir).table("noon_reports"), store)
-    files = noon_files.check_files(Fleet(spark, data_dir).table("noon_files").dropDuplicates(["file_id"]))
+        report_table.merge_reports(fleet.table("noon_reports"), store)
+    files = noon_files.check_files(fleet.table("noon_files").dropDuplicates(["file_id"]))
     incoming = materialize(noon_files.loaded_reports(noon_files.read_lines(files)))
     before = store.read(report_table.REPORTS)
     report_table.merge_reports(incoming, store)
@@ -34,24 +35,24 @@ def noon_file_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def ship_registry_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply operators' additions and threshold changes to a stored copy of the register, and return it."""
-    store = Store(spark, output_dir)
-    register.merge_edits(Fleet(spark, data_dir).table("ships"), Fleet(spark, data_dir).table("ship_edits"), store)
+    fleet, store = Fleet(spark, data_dir), Store(spark, output_dir)
+    register.merge_edits(fleet.ships, fleet.table("ship_edits"), store)
     return store.read(register.REGISTER).select("ship_id", "ship_type", "threshold_pct", "is_new", "last_edit_id")
 
 
 def submission_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The format checks of every file of estimates; the failed ones are written with offending values."""
-    checks = submissions.validate(Fleet(spark, data_dir).table("submission_files"), Fleet(spark, data_dir).table("ships"))
-    checks = materialize(checks)
+    fleet = Fleet(spark, data_dir)
+    checks = materialize(submissions.validate(fleet.table("submission_files"), fleet.ships))
     with Store(spark, output_dir).commit() as commit:
-        commit.replace("failed_checks", checks.where("NOT passed"), "json")
+        commit.replace("failed_checks", checks.where("NOT passed"), JSON)
     return checks.drop("samples")
 
 
 def submission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and range of estimates per ship in every file that passes the format checks."""
-    files = Fleet(spark, data_dir).table("submission_files")
-    return submissions.summarise_passing(files, Fleet(spark, data_dir).table("ships"))
+    fleet = Fleet(spark, data_dir)
+    return submissions.summarise_passing(fleet.table("submission_files"), fleet.ships)
 
 
 def submission_regression_check(spark: SparkSession, data_dir: str) -> DataFrame:

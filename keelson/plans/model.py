@@ -10,6 +10,7 @@ from keelson.model.estimates import estimate_masked_cells, if_just_maintained
 from keelson.model.fuel_model import FuelModel
 from keelson.plans.fleet import Fleet
 from keelson.publishing.documents import generation_time
+from keelson.sources.formats import JSON
 from keelson.sources.scratch import materialize, scratch_folder
 from keelson.sources.store import Store
 
@@ -81,8 +82,8 @@ def validation_export(
     pairs = materialize(by_event.drop("event_id").distinct())
     store = Store(spark, output_dir)
     with store.commit() as commit:
-        commit.replace(f"{model_version}/pairs", pairs, "json")
-        commit.replace(f"{model_version}/errors", validation.error_report(pairs, fleet.stored_training), "json")
+        commit.replace(f"{model_version}/pairs", pairs, JSON)
+        commit.replace(f"{model_version}/errors", validation.error_report(pairs, fleet.stored_training), JSON)
     return store.read(f"{model_version}/errors")
 
 
@@ -111,7 +112,7 @@ def explain_model_job(
     importances = materialize(explanation.importances(fleet.stored_training, _saved_model(fleet, model_dir)))
     summary = explanation.importance_summary(importances, fleet.stored_training.count())
     with Store(spark, output_dir).commit() as commit:
-        commit.replace("importance_summary", summary.select(generation_time(), "*"), "json")
+        commit.replace("importance_summary", summary.select(generation_time(), "*"), JSON)
     return importances
 
 

@@ -7,6 +7,7 @@ from keelson.overview import advice, advisor, curves, fallbacks, messages
 from keelson.overview.cards import ranked
 from keelson.plans.fleet import Fleet
 from keelson.sources.files import Folder
+from keelson.sources.formats import JSON, Layout
 from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
 from keelson.speed_loss.state import ship_states
@@ -52,6 +53,13 @@ def derived_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.select(*DAY_KEY, "segment_start", "baseline_index", "raw_pct", "smooth_pct")
 
 
+def fallback_segment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend lines of the overview without the modelled series, on each ship's best remaining curve."""
+    fleet = Fleet(spark, data_dir)
+    points = fallbacks.best_points(fleet.clean, fleet.table("loss_readings"), fleet.events)
+    return curves.trend_lines(points, "loss_pct", [*curves.SEGMENT, "source"])
+
+
 def ship_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview: one card per ship with loss, trend, cleaning history and fuel penalty, ranked by severity."""
     return ranked(Fleet(spark, data_dir).cards())
@@ -76,9 +84,10 @@ def monthly_fleet_report(spark: SparkSession, data_dir: str, output_dir: str | N
     """The management report: fleet totals and the five worst ships, also written as Markdown and to an outbox."""
     priorities = materialize(messages.priority_list(Fleet(spark, data_dir).cards()))
     report = messages.report_message(priorities)
+    markdown = report.first().message
     with Store(spark, output_dir).commit() as commit:
-        commit.replace_folder("report", lambda path: Folder(spark, path).write_text("report.md", report.first().message))
-        commit.replace("report_outbox", report, "json")
+        commit.replace_folder("report", lambda path: Folder(spark, path).write_text("report.md", markdown))
+        commit.replace("report_outbox", report, JSON)
     return messages.report_rows(priorities)
 
 
@@ -86,7 +95,7 @@ def threshold_notifications(spark: SparkSession, data_dir: str, output_dir: str
     """One message for each ship at or over its own threshold, written to an outbox as text and HTML."""
     notifications = materialize(messages.notifications(Fleet(spark, data_dir).assessed_cards()))
     with Store(spark, output_dir).commit() as commit:
-        commit.replace("notification_outbox", notifications, "json")
+        commit.replace("notification_outbox", notifications, JSON)
     return notifications.drop("html")
 
 
@@ -99,7 +108,7 @@ def department_routing(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     store = Store(spark, output_dir)
     with store.commit() as commit:
-        commit.replace("department_outbox", routed, "json", folder_by="department")
+        commit.replace("department_outbox", routed, Layout("json", folder_by=["department"]))
     return store.read("department_outbox")
 
 
@@ -107,10 +116,11 @@ def advisor_context(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The facts about each ship that a text advisor is given; those about the fleet are written as JSON."""
     fleet = Fleet(spark, data_dir)
     cards = fleet.cards(fleet.stored_series)
-    over = cards.where(advice.is_over_threshold()).select("ship_id", "current_pct", "threshold_pct", "penalty_t_per_day")
+    figures = ("current_pct", "threshold_pct", "penalty_t_per_day")
+    over = cards.where(advice.is_over_threshold()).select("ship_id", *figures)
     with Store(spark, output_dir).commit() as commit:
-        commit.replace("fleet_context", advice.fleet_totals(cards), "json")
-        commit.replace("ships_over_threshold", over, "json")
+        commit.replace("fleet_context", advice.fleet_totals(cards), JSON)
+        commit.replace("ships_over_threshold", over, JSON)
     return advisor.ship_contexts(advice.assessed(cards, ship_states(fleet.stored_series)), fleet.events)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.calendar import day_index
 from keelson.functions.cells import at_least_zero, holds
-from keelson.operators.joins import salted_left_join
+from keelson.operators.joins import salted_join
 from keelson.publishing.documents import listed, or_empty
 from keelson.speed_loss.series import FUEL_T_PER_LOSS_POINT
 
@@ -29,8 +29,8 @@ def period_reports(
     histories = days.join(log, "ship_id", "full")
 
     def in_period(history: str, day: str) -> Column:
-        chosen = F.filter(or_empty(history), lambda entry: entry[day].between(F.col("_from"), F.col("_to")))
-        return F.when(F.col("is_valid"), chosen)
+        inside = F.filter(or_empty(history), lambda entry: entry[day].between(F.col("_from"), F.col("_to")))
+        return F.when(F.col("is_valid"), inside)
 
     periods = requests.withColumns(
         {
@@ -47,9 +47,11 @@ def period_reports(
         "fuel_waste_mt": FUEL_T_PER_LOSS_POINT * _total(F.transform(losses, at_least_zero), "double"),
         "n_events": _total(F.col("maintenance_events.n_entries"), "long"),
     }
+    chosen = {"speed_loss_trend": in_period("days", "day"), "maintenance_events": in_period("log", "event_day")}
+    # Spark takes an array for one element when it sizes a table, and would broadcast the histories too readily.
     return (
-        salted_left_join(periods, histories, "ship_id", "request_id", requests_per_task)
-        .withColumns({"speed_loss_trend": in_period("days", "day"), "maintenance_events": in_period("log", "event_day")})
+        salted_join(periods, histories.hint("merge"), ["ship_id"], "request_id", "left", requests_per_task)
+        .withColumns(chosen)
         .withColumns(summary)
         .select(*requests.columns, "is_valid", *SUMMARY_COLUMNS, "speed_loss_trend", "maintenance_events")
     )

@@ -1,49 +1,53 @@
 """A folder per ship, so that one ship's results can be fetched without touching the rest of the fleet."""
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.cells import folder_name
 from keelson.maintenance.events import ALIGNED_COLUMNS
 from keelson.maintenance.history import last_propeller_condition
-from keelson.publishing.documents import EVENT_ORDER, listed, or_empty
+from keelson.operators.joins import salted_join
+from keelson.sources.formats import Layout
 from keelson.sources.store import Store
 from keelson.speed_loss.series import LOSS_COLUMNS
 from keelson.speed_loss.state import ATTRIBUTION_COLUMNS, LATEST_COLUMNS, ship_states
 
+SHIPS = "ships"
 LATEST, HISTORY, TIMELINE = "latest", "history", "maintenance-timeline"
-SHIP_FOLDER = "ship"
 
 
 def publish_ship_files(series: DataFrame, events: DataFrame, store: Store) -> None:
-    """Replace the three outputs. In each, a ship has one JSON object in the subfolder `ship=<folder_name(id)>`."""
+    """Replace every ship's folder `ship=<folder_name(id)>`, which holds one `file_kind=` subfolder per output.
+
+    An output is JSON lines in day order, each with `ship_id`, `day` and one `record`. The timeline of a ship
+    without events is a single line whose record is null.
+    """
+    ships = series.select("ship_id").distinct()
     states = ship_states(series).join(last_propeller_condition(events), "ship_id", "left")
-    history = series.groupBy("ship_id").agg(listed(F.struct(*LOSS_COLUMNS), ["day"]).alias("records"))
-    timelines = events.groupBy("ship_id").agg(listed(F.struct(*ALIGNED_COLUMNS), EVENT_ORDER).alias("records"))
-    all_timelines = series.select("ship_id").distinct().join(timelines, "ship_id", "left")
-    outputs = {
-        LATEST: states.select(*LATEST_COLUMNS, "propeller_condition", *ATTRIBUTION_COLUMNS),
-        HISTORY: history,
-        TIMELINE: all_timelines.select("ship_id", or_empty("records")),
-    }
+    timelines = salted_join(events, ships, ["ship_id"], "event_id")
+    unmaintained = ships.subtract(events.select("ship_id").distinct()).withColumn("file_kind", F.lit(TIMELINE))
+    lines = (
+        _lines(states, LATEST, "day", (*LATEST_COLUMNS, "propeller_condition", *ATTRIBUTION_COLUMNS))
+        .unionByName(_lines(series, HISTORY, "day", LOSS_COLUMNS))
+        .unionByName(_lines(timelines, TIMELINE, "event_day", ALIGNED_COLUMNS))
+        .unionByName(unmaintained, allowMissingColumns=True)
+        .withColumn("ship", folder_name(F.col("ship_id")))
+    )
+    order = ["day", F.variant_get("record", "$.event_id", "long")]
     with store.commit() as commit:
-        for kind, ships in outputs.items():
-            commit.replace(kind, ships.withColumn(SHIP_FOLDER, folder_name(F.col("ship_id"))), "json", SHIP_FOLDER)
+        commit.replace(SHIPS, lines, Layout("json", folder_by=["ship", "file_kind"], order=order))
 
 
 def inventory(store: Store) -> DataFrame:
     """For each ship and output as stored, the number of records and the days that they span."""
-    days_of = {LATEST: F.array("day"), HISTORY: F.col("records.day"), TIMELINE: F.col("records.event_day")}
-
-    def describe(kind: str, days: Column) -> DataFrame:
-        return store.read(kind).select(
-            "ship_id",
-            F.lit(kind).alias("file_kind"),
-            F.size(days).cast("long").alias("n_records"),
-            F.array_min(days).alias("first_day"),
-            F.array_max(days).alias("last_day"),
-        )
-
-    return reduce(DataFrame.unionByName, [describe(kind, days) for kind, days in days_of.items()])
+    outputs = store.read(SHIPS).groupBy("ship_id", "file_kind")
+    span = [F.min("day").alias("first_day"), F.max("day").alias("last_day")]
+    return outputs.agg(F.count("day").alias("n_records"), *span)
+
+
+def _lines(rows: DataFrame, kind: str, day: str, fields: Sequence[str]) -> DataFrame:
+    """Rows as lines of one output. As variants, records of different shapes can share a single write."""
+    record = F.to_variant_object(F.struct(*fields)).alias("record")
+    return rows.select("ship_id", F.lit(kind).alias("file_kind"), F.col(day).alias("day"), record)

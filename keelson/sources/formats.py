@@ -1,6 +1,9 @@
 """Readers and writers set up so that every format gives back exactly what was written."""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 FORMATS = ("parquet", "json", "csv")
@@ -12,11 +15,27 @@ _WRITE_OPTIONS = {"csv": _CSV_DIALECT, "json": {"ignoreNullFields": False}}
 _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0"}}
 
 
-def reader(spark: SparkSession, schema: StructType | str, file_format: str) -> DataFrameReader:
-    """A reader for files made by `writer`."""
-    return spark.read.schema(schema).format(file_format).options(**_READ_OPTIONS.get(file_format, {}))
+@dataclass(frozen=True)
+class Layout:
+    """How a table lies on disk: its format, the columns whose values get subfolders, and the order within those."""
+
+    file_format: str = "parquet"
+    folder_by: Sequence[str] = ()
+    order: Sequence[Column | str] = ()
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that gathers a small subfolder into one file and splits a large one over many tasks."""
+        if self.order:
+            rows = rows.orderBy(*self.folder_by, *self.order)
+        elif self.folder_by:
+            rows = rows.hint("rebalance", *self.folder_by)
+        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS.get(self.file_format, {}))
+        return writer.partitionBy(*self.folder_by)
 
 
-def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    """A writer that keeps nulls in JSON, and spaces, quotes and line breaks in CSV."""
-    return rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}))
+PARQUET, JSON, CSV = map(Layout, FORMATS)
+
+
+def reader(spark: SparkSession, schema: StructType | str, file_format: str) -> DataFrameReader:
+    """A reader for files written with a `Layout`."""
+    return spark.read.schema(schema).format(file_format).options(**_READ_OPTIONS.get(file_format, {}))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from keelson.session import side_by_side
 from keelson.sources.files import Folder
-from keelson.sources.formats import reader, writer
+from keelson.sources.formats import PARQUET, Layout, reader
 from keelson.sources.scratch import scratch_folder
 
 _COMMITS = "_commits"
@@ -31,6 +31,8 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path or scratch_folder(spark, "output"))
+        commits = [name.removesuffix(".json") for name in self.folder.names_in(_COMMITS) if name.endswith(".json")]
+        self._number = max(map(int, commits), default=0)
 
     def has(self, name: str) -> bool:
         """Whether the table has ever been committed."""
@@ -75,13 +77,14 @@ class Store:
             state["batches"][step] = batch_id
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self.folder.write_text(draft, json.dumps(state))
-        self.folder.rename(draft, f"{_COMMITS}/{state['number']:010d}.json")
+        self.folder.rename(draft, _commit_file(state["number"]))
 
     def _latest(self) -> dict:
-        commits = [name for name in self.folder.names_in(_COMMITS) if name.endswith(".json")]
-        if not commits:
+        while self.folder.exists(_commit_file(self._number + 1)):
+            self._number += 1
+        if self._number == 0:
             return {"number": 0, "batches": {}, "tables": {}}
-        return json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}"))
+        return json.loads(self.folder.read_text(_commit_file(self._number)))
 
 
 class Commit:
@@ -92,23 +95,24 @@ class Commit:
         self._tables = tables
         self.writes: list[Callable[[], None]] = []
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet", folder_by: str | None = None) -> None:
-        """Make the rows the table's whole content, optionally in a subfolder for each value of a column."""
-        self.writes.append(partial(self._write, name, rows, file_format, folder_by, kept=[]))
+    def replace(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> None:
+        """Make the rows the table's whole content."""
+        self.writes.append(partial(self._write, name, rows, layout, kept=[]))
 
-    def append(self, name: str, rows: DataFrame, file_format: str = "parquet", folder_by: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> None:
         """Add the rows to the table."""
-        self.writes.append(partial(self._write, name, rows, file_format, folder_by, kept=self._folders(name)))
+        self.writes.append(partial(self._write, name, rows, layout, kept=self._folders(name)))
 
     def append_csv_per_folder(self, name: str, rows: DataFrame, folders: DataFrame) -> None:
         """Add the rows as CSV in one subfolder for each row of `folders`; one without rows gets just the header."""
         (folder_by,), kept = folders.columns, self._folders(name)
         header = [F.lit(column).alias(column) for column in rows.columns if column != folder_by]
-        bare_headers = writer(folders.join(rows, folder_by, "anti").select(*header, folder_by), "csv")
+        layout = Layout("csv", folder_by=[folder_by])
+        bare_headers = layout.writer(folders.subtract(rows.select(folder_by).distinct()).select(*header, folder_by))
 
         def write() -> None:
-            folder = self._save(name, rows, "csv", folder_by)
-            bare_headers.save(self._store.folder.path_of(folder), mode="append", partitionBy=folder_by, header=False)
+            folder = self._save(name, rows, layout)
+            bare_headers.save(self._store.folder.path_of(folder), mode="append", header=False)
             self._record(name, rows.schema, "csv", [*kept, folder])
 
         self.writes.append(write)
@@ -126,7 +130,7 @@ class Commit:
             stored = self._store.read(name, touched) if name in self._tables else changes.limit(0)
             untouched = [part for part in self._folders(name) if _bucket_of(part) not in touched]
             merged = merge(stored, changes)
-            folder = self._save(name, merged.withColumn(_BUCKET, bucket), "parquet", _BUCKET)
+            folder = self._save(name, merged.withColumn(_BUCKET, bucket), Layout(folder_by=[_BUCKET]))
             written = [f"{folder}/{part}" for part in self._store.folder.names_in(folder) if part.startswith(_BUCKET)]
             self._record(name, merged.schema, "parquet", untouched + written)
 
@@ -138,14 +142,12 @@ class Commit:
         self.writes.append(partial(write, self._store.folder.path_of(folder)))
         self._tables[name] = {"folders": [folder]}
 
-    def _write(self, name: str, rows: DataFrame, file_format: str, folder_by: str | None, kept: list[str]) -> None:
-        self._record(name, rows.schema, file_format, [*kept, self._save(name, rows, file_format, folder_by)])
+    def _write(self, name: str, rows: DataFrame, layout: Layout, kept: list[str]) -> None:
+        self._record(name, rows.schema, layout.file_format, [*kept, self._save(name, rows, layout)])
 
-    def _save(self, name: str, rows: DataFrame, file_format: str, folder_by: str | None) -> str:
+    def _save(self, name: str, rows: DataFrame, layout: Layout) -> str:
         folder = _new_folder(name)
-        # Rebalancing gathers a small subfolder into one file and splits a large one over many tasks.
-        arranged = rows.hint("rebalance", folder_by) if folder_by else rows
-        writer(arranged, file_format).save(self._store.folder.path_of(folder), partitionBy=folder_by)
+        layout.writer(rows).save(self._store.folder.path_of(folder))
         return folder
 
     def _record(self, name: str, schema: StructType, file_format: str, folders: list[str]) -> None:
@@ -155,6 +157,10 @@ class Commit:
         return self._tables.get(name, {}).get("folders", [])
 
 
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:010d}.json"
+
+
 def _new_folder(table: str) -> str:
     return f"{table}/write={uuid.uuid4()}"
 

@@ -74,7 +74,7 @@ def daily_components(series: DataFrame) -> DataFrame:
         "unexplained": F.when(per_drift > 0, 0.0).otherwise(beyond_curve),
     }
     log_total = sum(F.col(cause) for cause in log_parts)
-    costly = sum(at_least_zero(F.col(cause)) for cause in log_parts)
+    costs = {cause: at_least_zero(F.col(cause)) for cause in log_parts}
     log_mean = base * F.coalesce(F.try_divide(F.expm1(log_total), log_total), F.lit(1.0))
     return (
         series.withColumns(log_parts)
@@ -87,6 +87,6 @@ def daily_components(series: DataFrame) -> DataFrame:
             (actual - base).alias("extra_t"),
             (100 * F.expm1(log_total)).alias("extra_pct_of_base"),
             *[(F.col(cause) * log_mean).alias(f"{cause}_t") for cause in log_parts],
-            *[F.try_divide(100 * at_least_zero(F.col(cause)), costly).alias(f"{cause}_share_pct") for cause in log_parts],
+            *[F.try_divide(100 * cost, sum(costs.values())).alias(f"{name}_share_pct") for name, cost in costs.items()],
         )
     )

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keelson.alerts.decisions import DAY_MICROS, as_feed, candidates, in_sequence, sent_alerts
 from keelson.alerts.readings import AlertPolicy, level_name, usable_readings
 from keelson.operators.top import first_per_key
+from keelson.sources.formats import Layout
 from keelson.sources.scratch import materialize
 from keelson.sources.store import Commit, Store
 from keelson.streaming.runner import replace_ships, ship_bucket, start_stream
@@ -69,9 +70,8 @@ def _dispatch(arrived: DataFrame, policy: AlertPolicy, store: Store, commit: Com
     newest_first = [F.desc("time"), F.desc("arrival"), F.desc("reading_id")]
     last = first_per_key(sequence, ["ship_id"], newest_first).select(*arrived.columns)
     horizons = last.select("ship_id", (F.col("time") - max(policy.resend_micros, DAY_MICROS)).alias("horizon"))
-    log = fresh.join(sent, "reading_id", "semi").withColumn("alert_level", level_name(F.col("level")))
+    level = level_name(F.col("level")).alias("alert_level")
+    log = fresh.join(sent, "reading_id", "semi").select("reading_id", "ship_id", level, "reported_loss_pct")
     commit.replace(LAST_READINGS, last)
     commit.replace(RECENT_ALERTS, sent.join(horizons, "ship_id").where("time >= horizon").drop("horizon"))
-    commit.append(
-        ALERT_LOG, log.select("reading_id", "ship_id", "alert_level", "reported_loss_pct"), folder_by="alert_level"
-    )
+    commit.append(ALERT_LOG, log, Layout(folder_by=["alert_level"]))

@@ -8,6 +8,7 @@ from keelson.cleaning.daily import CLEAN_COLUMNS, enrich_days
 from keelson.cleaning.reports import parse_reports, with_report_key
 from keelson.cleaning.scrub import audit
 from keelson.functions.cells import folder_name
+from keelson.sources.formats import Layout
 from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
 from keelson.streaming.runner import start_stream
@@ -34,7 +35,7 @@ def start_upload_cleaning(
         sizes = sizes.agg(F.count("*").alias("input_records"), F.count_if(F.isnull("day")).alias("rejected_records"))
         folder = folder_name(F.col(FILE)).alias(FILE_FOLDER)
         with store.commit("clean", batch_id) as commit:
-            commit.append(CLEAN, clean.select("*", folder), "parquet", FILE_FOLDER)
+            commit.append(CLEAN, clean.select("*", folder), Layout(folder_by=[FILE_FOLDER]))
             commit.append_csv_per_folder(AUDIT, audit(parsed, [FILE]).select("*", folder), sizes.select(folder))
             commit.append(UPLOADS, sizes.select("*", folder))
 

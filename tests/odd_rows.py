@@ -16,7 +16,8 @@ FIRST_ID = 10**15
 SUBMISSION_HEADER = "ship_id,day,fuel_type,predicted_value"
 VLSFO = "ME_FULLSPEED_CONSUMP_VLSFO"
 
-ODD_NUMBERS = [" 12.5 ", "1.2e1", "+.5", "7.", "-0", "1e999", "NaN", "inf", "12d", "12,5", "0x1p3", "\t9", "9\n", "٣", ""]
+ODD_NUMBERS = [" 12.5 ", "1.2e1", "+.5", "7.", "-0"]
+ODD_NUMBERS += ["1e999", "NaN", "inf", "12d", "12,5", "0x1p3", "\t9", "9\n", "٣", ""]
 
 
 def steady_day(ship_id: str, day: int, rng: random.Random, **cells) -> dict:
@@ -102,9 +103,10 @@ def _reports(rng: random.Random) -> list[dict]:
 
 
 def _events() -> list[dict]:
-    rows = [event("EDGES", -20, "DD"), event("EDGES", 30, "UWI"), event("EDGES", 1825, "PP"), event("LOG ONLY", 5, "DD")]
+    rows = [event("EDGES", day, kind) for day, kind in ((-20, "DD"), (30, "UWI"), (1825, "PP"))]
+    rows += [event("LOG ONLY", 5, "DD")]
     rows += [event("EDGES", 1800, kind, propeller_condition="Poor") for kind in ("UWC", None, "uwc", "UWC", "UWI")]
-    rows += [event("FEW20", 5, "PP", propeller_condition="Good", hull_fouling_type=" Slime ,,\tBARNACLES,slime　")]
+    rows += [event("FEW20", 5, "PP", propeller_condition="Good", hull_fouling_type=" Slime ,,\tBARNACLES,slime\u3000")]
     rows += [event("FEW20", 900, "UWI+PP", propeller_condition="Fair", hull_fouling_type="calcium," * 7)]
     rows += [event("DIRTY", text, "UWI", event_date="2021-02-01", draft_fwd_m=text) for text in [*ODD_NUMBERS, "3e9"]]
     dates = ("2020-02-29", "2021-02-29", "2021-2-3", " 2021-02-03", "2021-02-03T00:00", "2021-13-01")
@@ -118,8 +120,8 @@ def _files(rng: random.Random) -> list[dict]:
     lines = [csv_line(report("QUOTES", day, voyage=voyage)) for day, voyage in enumerate(voyages)]
     lines += [csv_line(report("QUOTES", 50, hours_total='"open')), line + ",", " ", "," * 39, line, asking, asking]
     backwards = "\r\n".join(",".join(f'"{cell}"' for cell in text.split(",")[::-1]) for text in (header, line, asking))
-    texts = [None, "", "﻿", "\n\r\n", header, "﻿\n\n" + "\n".join([header, "", *lines]), backwards]
-    texts += [header + ",VOYAGE,zz,,zz,É", header.lower(), header.replace(",", ";"), "﻿﻿" + header]
+    texts = [None, "", "\ufeff", "\n\r\n", header, "\ufeff\n\n" + "\n".join([header, "", *lines]), backwards]
+    texts += [header + ",VOYAGE,zz,,zz,É", header.lower(), header.replace(",", ";"), "\ufeff\ufeff" + header]
     rows = [{"object_key": "noon-reports/x.csv", "arrived_at": NOON, "csv_text": text} for text in texts]
     keys = ("Noon-reports/x.csv", "noon-reports/x.CSV", "x/noon-reports/x.csv")
     return rows + [{"object_key": key, "arrived_at": NOON, "csv_text": header} for key in keys]
@@ -228,8 +230,9 @@ def _consults() -> list[dict]:
         '{"confidence": true, "details": {"roi_analysis": "x"}, "details": {"risk_if_deferred": "\\"y\\"", "z": {}}}',
         '{"details": "{\\"roi_analysis\\": \\"x\\"}"}',
     ]
-    replies = [f"\n Before.\n```json\n{block}\n```\nAfter.　" for block in blocks]
-    replies += ["```json{}```", "```JSON {} ```", '```json {"a": 1} ``` and ```json {"b": 2} ```', "```json {", " ", None]
+    replies = [f"\n Before.\n```json\n{block}\n```\nAfter.\u3000" for block in blocks]
+    replies += ["```json{}```", "```JSON {} ```", '```json {"a": 1} ``` and ```json {"b": 2} ```', "```json {"]
+    replies += [" ", None]
     rows = [{"asked_at": NOON, "reply": reply, "want_detailed": wanted} for reply in replies for wanted in (True, None)]
     facts = [(math.nan, 6.0, 1), (6.0, math.inf, 1), (6.0, 6.0, None), (3.0, 6.0, 5), (-1.0, -1.5, 3), (None, 6.0, 0)]
     contexts = [dict(zip(("current_pct", "thr", "clean_count"), values)) for values in facts]

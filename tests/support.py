@@ -113,5 +113,5 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
     for got, wanted in zip(sorted(actual, key=identity), sorted(expected, key=identity)):
         assert got.keys() == wanted.keys()
-        differing = {name: (got[name], wanted[name]) for name in got if not is_close(got[name], wanted[name], tolerance)}
+        differing = {key: (got[key], wanted[key]) for key in got if not is_close(got[key], wanted[key], tolerance)}
         assert not differing, identity(got)

@@ -77,7 +77,10 @@ def flood(change_rate: float, n_readings: int = 6000) -> list[dict]:
     [
         ([(0, 9), (23.99, 9), (24, 9), (47, 9), (48, 9)], ["sent", "repeat", "sent", "repeat", "sent"]),
         ([(0, 9), (1, 13), (2, 9), (3, 9), (4, 1), (5, 9)], ["sent", "sent", "fell", "repeat", "quiet", "sent"]),
-        ([(0, 9), (1, 1), (2, 9), (3, 1), (4, 9), (5, 13), (6, 13), (12, 13)], ["sent", "quiet"] * 2 + ["sent", "capped", "capped", "sent"]),
+        (
+            [(0, 9), (1, 1), (2, 9), (3, 1), (4, 9), (5, 13), (6, 13), (12, 13)],
+            ["sent", "quiet", "sent", "quiet", "sent", "capped", "capped", "sent"],
+        ),
     ],
     ids=["only a sent alert opens a window", "rises pass and falls are silent", "the cap lifts at midnight"],
 )

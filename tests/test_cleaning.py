@@ -44,10 +44,12 @@ def test_fuels_are_weighed_by_energy_and_scaled_only_with_enough_hours(spark):
 
 def test_ranges_exclude_their_lower_limit_and_include_the_upper(spark):
     cells = [(1, -50), (1.1, 50), (30, 50.1), (30.1, None)]
-    rows = [report("A", day, avg_speed=speed, me_slip=slip, horse_power="HIDDEN") for day, (speed, slip) in enumerate(cells)]
+    masked = {"horse_power": "HIDDEN"}
+    rows = [report("A", day, avg_speed=speed, me_slip=slip, **masked) for day, (speed, slip) in enumerate(cells)]
     assert column(scrub(parsed(spark, *rows)), "avg_speed", "day") == [None, 1.1, 30, None]
     listed = audit(parsed(spark, *rows)).select("day", "original_value", "reason_code")
-    assert sorted(listed.collect()) == [(0, 1, "OUT_OF_RANGE"), (2, 50.1, "SLIP_IMPLAUSIBLE"), (3, 30.1, "OUT_OF_RANGE")]
+    assert set(listed.collect()) == {(0, 1, "OUT_OF_RANGE"), (2, 50.1, "SLIP_IMPLAUSIBLE"), (3, 30.1, "OUT_OF_RANGE")}
+    assert listed.count() == 3
 
 
 def test_a_speed_gap_is_suspect_unless_the_current_explains_it(spark):
@@ -76,7 +78,8 @@ def test_clean_days_know_their_past_maintenance_only(spark):
         event("A", 99, "UWC"),
     ]
     reports = raw_table(spark, "noon_reports", [report("A", day) for day in (9, 10, 30)])
-    clean = clean_daily(reports, align_events(raw_table(spark, "maintenance_events", log)), raw_table(spark, "ships", []))
+    events = align_events(raw_table(spark, "maintenance_events", log))
+    clean = clean_daily(reports, events, raw_table(spark, "ships", []))
     assert clean.dtypes == list(CLEAN_COLUMNS.items())
     assert clean.orderBy("day").select(*list(CLEAN_COLUMNS)[-7:]).collect() == [
         (None, None, None, "NONE", None, None, None),

@@ -61,7 +61,9 @@ def test_run_saves_the_result_and_refuses_options_that_do_not_apply(spark, small
 
 
 @pytest.mark.usefixtures("spark")
-@pytest.mark.parametrize(("text", "status"), [(submission(), 0), (submission(n_rows=101), 1), ("", 1)], ids=["sound", "short", "empty"])
+@pytest.mark.parametrize(
+    ("text", "status"), [(submission(), 0), (submission(n_rows=101), 1), ("", 1)], ids=["sound", "short", "empty"]
+)
 def test_the_exit_status_says_whether_a_submission_passes(data_dir, tmp_path, text, status):
     (tmp_path / "estimates.csv").write_text(text)
     assert main(["check-submission", data_dir, "--files", str(tmp_path / "estimates.csv")]) == status

@@ -37,7 +37,7 @@ def is_whole(text: str | None) -> bool:
 def check_file(notice: dict) -> tuple[dict, list[dict]]:
     """A file's verdict and, if it is accepted, its lines."""
     verdict = {"file_id": notice["file_id"], "missing_columns": None, "unexpected_columns": None, "n_lines": None}
-    lines = numbered_lines((notice["csv_text"] or "").removeprefix("﻿"))
+    lines = numbered_lines((notice["csv_text"] or "").removeprefix("\ufeff"))
     if not (notice["object_key"].startswith("noon-reports/") and notice["object_key"].endswith(".csv")):
         return {**verdict, "status": "ignored"}, []
     if not lines:
@@ -83,7 +83,8 @@ def test_ingest_loads_quarantines_and_never_loads_twice(spark, data_dir, inbox,
     refused = records(store.read(noon_files.REFUSED_LINES))
     assert len(refused) == len(lines) - len(loaded)
     assert ("bad_key", "," * 39) in {(line["reason"], line["line"]) for line in refused}
-    reasons = {file_id: row["reason"] for file_id, row in keyed(store.read(noon_files.REFUSED_FILES), "file_id").items()}
+    refused_files = keyed(store.read(noon_files.REFUSED_FILES), "file_id")
+    reasons = {file_id: row["reason"] for file_id, row in refused_files.items()}
     assert reasons == {verdict["file_id"]: verdict["status"] for verdict, _ in inbox if verdict["status"] != "accepted"}
 
 
@@ -106,7 +107,8 @@ def test_merge_takes_the_earliest_row_that_asks_or_else_the_earliest(spark, data
 
 def test_merging_in_parts_or_again_gives_the_same_table(spark, small_dir, store):
     at_once = intake.noon_file_merge(spark, small_dir).drop("outcome")
-    incoming = noon_files.loaded_reports(noon_files.read_lines(noon_files.check_files(read_table(spark, small_dir, "noon_files"))))
+    files = noon_files.check_files(read_table(spark, small_dir, "noon_files"))
+    incoming = noon_files.loaded_reports(noon_files.read_lines(files))
     report_table.merge_reports(read_table(spark, small_dir, "noon_reports"), store)
     for part in (incoming.where("file_id <= 2"), incoming.where("file_id > 2"), incoming):
         report_table.merge_reports(part, store)
@@ -123,7 +125,7 @@ def test_register_edits_are_refused_with_a_reason_and_applied_once(spark, store)
         ("set_threshold", "old", 0.0),
         ("set_threshold", "old", 4.5),
     ]
-    rows = [{"edited_at": NOON, "edit_kind": kind, "ship_name": name, "threshold_pct": pct} for kind, name, pct in typed]
+    rows = [{"edited_at": NOON, **dict(zip(("edit_kind", "ship_name", "threshold_pct"), edit))} for edit in typed]
     edits = raw_table(spark, "ship_edits", rows)
     for part in (edits.where("edit_id <= 2"), edits, edits):
         register.merge_edits(ships, part, store)
@@ -188,7 +190,8 @@ def test_submission_checks(spark, data_dir, handed_in):
 
 def test_the_first_three_offending_values_are_reported(spark):
     text = "\n".join([SUBMISSION_HEADER, *[f"A,{day},coal {9 - day},1" for day in range(5)], f"A,9,{VLSFO},3 t"])
-    checks = submissions.validate(raw_table(spark, "submission_files", [{"csv_text": text}]), raw_table(spark, "ships", []))
+    files = raw_table(spark, "submission_files", [{"csv_text": text}])
+    checks = submissions.validate(files, raw_table(spark, "ships", []))
     samples = dict(checks.where(F.isnotnull("samples")).select("check_name", "samples").collect())
     assert samples == {"fuel_type": ["coal 9", "coal 8", "coal 7"], "value_numeric": ["3 t"]}
 
@@ -201,7 +204,8 @@ def test_submission_summary(spark, data_dir, handed_in):
             by_ship[row[0]].append(number(row[3]))
         for ship_id, values in by_ship.items():
             own = {"n_predictions": len(values), "min_value": min(values), "max_value": max(values)}
-            whole = {"file_min_value": min(map(min, by_ship.values())), "file_max_value": max(map(max, by_ship.values()))}
+            everything = [value for estimates in by_ship.values() for value in estimates]
+            whole = {"file_min_value": min(everything), "file_max_value": max(everything)}
             expected.append({"submission_id": file_id, "ship_id": ship_id, **own, **whole})
     assert expected
     assert_same_rows(intake.submission_summary(spark, data_dir), expected)

@@ -29,8 +29,10 @@ def member(parsed: dict | None, key: str, kind: type, default=None):
 
 def request_of(scenario: dict) -> dict | None:
     text = scenario["payload"]
+    if not text:
+        return {}
     try:
-        return strict_object(base64.b64decode(text, validate=True).decode() if scenario["is_base64"] else text) if text else {}
+        return strict_object(base64.b64decode(text, validate=True).decode() if scenario["is_base64"] else text)
     except ValueError:
         return None
 

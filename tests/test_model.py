@@ -81,7 +81,8 @@ def test_without_training_days_estimates_are_null_and_with_one_they_are_level(tr
 
 def test_event_folds_are_even_and_beat_the_backbone(spark, data_dir, backbone_error):
     pairs = keyed(plans.event_holdout_cv(spark, data_dir), "event_id", "day").values()
-    windows = {(row["ship_id"], row["day"]): row["n_events"] for row in sql_result(data_dir, "holdout_windows").to_pylist()}
+    held_out = sql_result(data_dir, "holdout_windows").to_pylist()
+    windows = {(row["ship_id"], row["day"]): row["n_events"] for row in held_out}
     assert Counter((pair["ship_id"], pair["day"]) for pair in pairs) == windows
     assert {pair["fold"] for pair in pairs} == set(range(5))
     assert mean_error(pairs, "prediction", "truth") < 0.7 * backbone_error
@@ -135,14 +136,19 @@ def test_the_full_model_beats_its_simplest_variants(spark, data_dir, training, t
 
 def test_shapley_values_equal_their_definition(spark):
     rng = np.random.default_rng(2)
+
+    def random_condition() -> Condition:
+        return Condition(*sorted(rng.normal(size=2)), rng.random())
+
     leaves = [
-        Leaf(rng.normal(), {int(f): Condition(*sorted(rng.normal(size=2)), rng.random()) for f in rng.permutation(5)[:depth]})
+        Leaf(rng.normal(), {int(feature): random_condition() for feature in rng.permutation(5)[:depth]})
         for depth in (0, 1, 2, 3, 4, 5, 5)
     ]
 
     def worth(point, known) -> float:
         return sum(
-            leaf.value * math.prod(c.low < point[f] <= c.high if f in known else c.share for f, c in leaf.conditions.items())
+            leaf.value
+            * math.prod(c.low < point[f] <= c.high if f in known else c.share for f, c in leaf.conditions.items())
             for leaf in leaves
         )
 

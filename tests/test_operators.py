@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.automaton import with_state
 from keelson.operators.interpolate import interpolate
-from keelson.operators.joins import asof_join, salted_left_join
+from keelson.operators.joins import asof_join, salted_join
 from keelson.operators.least_squares import least_squares
 from keelson.operators.ordered import BLOCK, ordered_blocks, with_greatest_before, with_row_number
 from keelson.operators.quantiles import exact_median, exact_quantiles
@@ -46,14 +46,15 @@ def test_first_per_key_limits_before_the_shuffle(skewed, skewed_rows):
 def test_asof_join_carries_each_column_and_never_looks_ahead(spark):
     left = frame(spark, "key string, at int", [("a", 1), ("a", 5), ("a", 9), ("b", 9)])
     right = frame(spark, "key string, at int, x int, y int", [("a", 5, 1, 2), ("a", 7, 3, None), ("a", 10, 4, 4)])
-    joined = {key: (row["x"], row["y"]) for key, row in keyed(asof_join(left, right, ["key"], "at"), "key", "at").items()}
+    rows = keyed(asof_join(left, right, ["key"], "at"), "key", "at")
+    joined = {key: (row["x"], row["y"]) for key, row in rows.items()}
     assert joined == {("a", 1): (None, None), ("a", 5): (1, 2), ("a", 9): (3, 2), ("b", 9): (None, None)}
 
 
 def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed):
     rows = skewed.unionByName(frame(spark, "id bigint, key string, value int", [(-1, None, 0)]))
     labels = frame(spark, "key string, label int", [("hot", 1), ("a", 2), ("unused", 3)])
-    joined = salted_left_join(rows, labels, "key", "id", rows_per_salt=50)
+    joined = salted_join(rows, labels.hint("merge"), ["key"], "id", "left", rows_per_salt=50)
     assert_same_rows(joined, rows.join(labels, "key", "left"))
     sizes = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("label").alias("n"))
     assert max(column(sizes, "n")) < 800

@@ -1,6 +1,7 @@
 """What the publishing jobs leave on disk, read with plain Python."""
 
 import csv
+import itertools
 import json
 import statistics
 from collections import Counter
@@ -43,7 +44,8 @@ def test_every_masked_cell_gets_a_plausible_estimate(data_dir, release):
     ratios = {key: row["predicted_foc_eq24"] / physical[key]["predicted_foc_eq24"] for key, row in estimates.items()}
     assert statistics.fmean(1 / 1.5 < ratio < 1.5 for ratio in ratios.values()) > 0.95
     for key, row in physical.items():
-        scaled = None if row["predicted_value"] is None else pytest.approx(row["predicted_value"] * ratios[key], abs=0.02)
+        tonnes = row["predicted_value"]
+        scaled = None if tonnes is None else pytest.approx(tonnes * ratios[key], abs=0.02)
         assert estimates[key]["predicted_value"] == scaled
 
     parts = sorted(local_path(store.location(results.SUBMISSION)).glob("*.csv"))
@@ -71,7 +73,7 @@ def test_release_checks_refuse_missing_repeated_and_changed_estimates(spark):
         results.require_same_estimates(estimates, estimates.withColumn("predicted_foc_eq24", F.lit(40 + 1e-13)))
 
 
-def test_documents_agree_with_each_other_and_a_rerun_replaces_them(spark, small_dir, data_dir, release, store, tmp_path):
+def test_documents_agree_and_a_rerun_replaces_them(spark, small_dir, data_dir, release, store, tmp_path):
     ships = keyed(publishing.inference_publish_job(spark, small_dir, store.folder.path), "ship_id")
     counted = {
         "n_days": "noon_dedupe",
@@ -128,15 +130,20 @@ def test_speed_loss_document(spark, data_dir):
     assert_same_rows(history, series.to_pylist(), tolerance=5.01e-4)
 
 
-def test_each_ship_has_three_folders_of_its_own_and_a_rerun_leaves_nothing_stale(spark, data_dir, small_dir, store):
+def test_each_ship_has_a_folder_of_its_own_and_a_rerun_leaves_nothing_stale(spark, data_dir, small_dir, store):
     listing = keyed(publishing.ship_result_files(spark, data_dir, store.folder.path), "ship_id", "file_kind")
     points, entries = rows_per_ship(data_dir, "speed_loss_series"), rows_per_ship(data_dir, "maintenance_align")
     expected = {"latest": dict.fromkeys(points, 1), "history": points, "maintenance-timeline": entries}
     counts = {(ship_id, kind): by_id[ship_id] for kind, by_id in expected.items() for ship_id in points}
     assert {key: row["n_records"] for key, row in listing.items()} == counts
     assert all(listing[ship, "latest"]["first_day"] == listing[ship, "history"]["last_day"] for ship in points)
-    files = local_path(store.location(ship_files.HISTORY)).glob("ship=*/*.json")
-    assert sorted(json.loads(file.read_text())["ship_id"] for file in files) == sorted(points)
+    folders = list(local_path(store.location(ship_files.SHIPS)).glob("ship=*"))
+    assert len(folders) == len(points)
+    for folder, kind in itertools.product(folders, expected):
+        parts = sorted(folder.glob(f"file_kind={kind}/*.json"))
+        lines = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+        order = [(line["day"], (line["record"] or {}).get("event_id")) for line in lines]
+        assert len({line["ship_id"] for line in lines}) == 1 and order == sorted(order)
 
     again = publishing.ship_result_files(spark, small_dir, store.folder.path)
     assert {row["ship_id"] for row in records(again)} == rows_per_ship(small_dir, "speed_loss_series").keys()
@@ -188,4 +195,5 @@ def test_the_advisor_is_told_what_is_known_and_nothing_else(spark, data_dir, sto
         assert contexts[ship_id]["optional_keys"] == list(known)
         assert_same_rows([json.loads(contexts[ship_id]["context_json"])], [facts], tolerance=0.00501)
     (totals,) = json_lines(store, "fleet_context")
-    assert (totals["n_ships"], totals["n_over_threshold"]) == (len(cards), len(json_lines(store, "ships_over_threshold")))
+    assert totals["n_ships"] == len(cards)
+    assert totals["n_over_threshold"] == len(json_lines(store, "ships_over_threshold"))

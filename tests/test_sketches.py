@@ -17,7 +17,8 @@ def is_quantile(found: float, ordered: list[float], share: float, error: float)
 
 
 def test_sensor_profile(spark, data_dir):
-    profile, reports = keyed(sensor_quantiles_approx(spark, data_dir), "column_name"), stored_rows(data_dir, "noon_reports")
+    profile = keyed(sensor_quantiles_approx(spark, data_dir), "column_name")
+    reports = stored_rows(data_dir, "noon_reports")
     assert profile.keys() == set(MEASUREMENTS)
     for name, found in profile.items():
         cells = [row[name] for row in reports]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.functions.cells import folder_name
+from keelson.sources.formats import Layout
 from keelson.sources.scratch import scratch_root
 from tests.support import assert_same_rows, column, frame, local_path
 
@@ -17,7 +18,7 @@ def test_texts_come_back_exactly_and_never_share_a_folder(spark, store, file_for
     rows = frame(spark, "text string, value double", [(text, None if text else 0.1 + 0.2) for text in AWKWARD_TEXTS])
     rows = rows.withColumn("folder", folder_name(F.col("text")))
     with store.commit() as commit:
-        commit.replace("texts", rows, file_format, folder_by="folder")
+        commit.replace("texts", rows, Layout(file_format, folder_by=["folder"]))
     assert_same_rows(store.read("texts"), rows, tolerance=0)
     folders = {path.name.lower() for path in local_path(store.location("texts")).glob("folder=*")}
     assert len(folders) == len(AWKWARD_TEXTS)
