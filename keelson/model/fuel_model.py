@@ -27,10 +27,12 @@ from keelson.session import side_by_side
 from keelson.sources.files import Folder
 from keelson.sources.scratch import materialize
 
-# With absolute loss MLlib fits each tree to the signs of the errors, so one step of 0.05 in log fuel is as
-# large as the errors themselves. Held-out error stops falling after about this many trees.
+# With absolute loss MLlib fits each tree to the signs of the errors, so a step is `stepSize` units of the target
+# however small the errors are. The trees learn in units of this much log fuel, which keeps a step below a day's
+# noise. Steps that large need few trees: held-out error barely falls after this many.
+TARGET_UNIT = 0.5
 TREES = 20
-TREE_SETTINGS = {"lossType": "absolute", "stepSize": 0.05, "maxDepth": 5, "minInstancesPerNode": 40, "maxBins": 64}
+TREE_SETTINGS = {"lossType": "absolute", "stepSize": 0.05, "maxDepth": 4, "minInstancesPerNode": 40, "maxBins": 64}
 
 # The known values of the small categories, from least to most work or wear. Any other value is coded 0.
 VOCABULARIES = {
@@ -77,9 +79,10 @@ class FuelModel:
             return model
         # A fixed arrangement of the rows makes MLlib's sampled split points the same on every run.
         arranged = model.encode(days).repartition(_task_count(spark, backbone.n_rows), *DAY_KEY)
-        examples = arranged.sortWithinPartitions(*DAY_KEY).select(model._vector(), "_residual", "sample_weight")
+        label = (F.col("_residual") / TARGET_UNIT).alias("label")
+        examples = arranged.sortWithinPartitions(*DAY_KEY).select(model._vector(), label, "sample_weight")
         booster = GBTRegressor(maxIter=n_trees, seed=SEED, **TREE_SETTINGS).setParams(
-            featuresCol="_vector", labelCol="_residual", weightCol="sample_weight", predictionCol=CORRECTION
+            featuresCol="_vector", weightCol="sample_weight", predictionCol=CORRECTION
         )
         return replace(model, trees=booster.fit(materialize(examples)))
 
@@ -92,7 +95,8 @@ class FuelModel:
         """Add `INPUTS` and `CORRECTION`, what the trees add to the backbone's logarithm."""
         if self.trees is None:
             return self.encode(days).withColumn(CORRECTION, F.lit(0.0))
-        return self.trees.transform(self.encode(days).select("*", self._vector())).drop("_vector")
+        scored = self.trees.transform(self.encode(days).select("*", self._vector()))
+        return scored.withColumn(CORRECTION, F.col(CORRECTION) * TARGET_UNIT).drop("_vector")
 
     def predict(self, days: DataFrame, name: str = "predicted_foc") -> DataFrame:
         """Add the estimate of `foc_eq24`, which is finite and positive whatever the features are."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keelson.cleaning.features import DISPLACEMENT_EXPONENT
 from keelson.cleaning.fuel import BASE_FUEL, BASE_HEATING_VALUE, tonnes_of_fuel
 from keelson.functions.cells import lookup, to_number
-from keelson.functions.strict_json import as_number, as_string, parse_object
+from keelson.functions.strict_json import as_string, parse_object
 from keelson.model.fuel_model import FuelModel
 from keelson.model.training import NUMERIC_FEATURES
 from keelson.operators.shaping import with_costly_column
@@ -63,4 +63,4 @@ def _request_text() -> Column:
 
 
 def _number_or_numeric_text(member: Column) -> Column:
-    return F.coalesce(as_number(member), to_number(as_string(member)))
+    return to_number(F.coalesce(as_string(member), member))

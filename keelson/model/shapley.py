@@ -35,15 +35,15 @@ class Leaf:
     conditions: Mapping[int, Condition]
 
 
-def read_leaves(spark: SparkSession, trees: GBTRegressionModel) -> list[Leaf]:
-    """All leaves of the ensemble. MLlib exposes its nodes' row counts only in the saved form."""
+def read_leaves(spark: SparkSession, trees: GBTRegressionModel, unit: float) -> list[Leaf]:
+    """All leaves, with their values multiplied by `unit`. MLlib shows nodes' row counts only in the saved form."""
     path = scratch_folder(spark, "trees")
     trees.save(path)
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
 
     def descend(tree: int, weight: float, node: Row, conditions: dict[int, Condition]) -> Iterator[Leaf]:
         if node.leftChild < 0:
-            yield Leaf(weight * node.prediction, conditions)
+            yield Leaf(unit * weight * node.prediction, conditions)
             return
         feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
         outer = conditions.get(feature, Condition())

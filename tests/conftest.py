@@ -16,6 +16,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.fallback": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = build_session("local[*]", settings)
