@@ -32,9 +32,9 @@ from keelson.sources.store import Store
 from keelson.sources.tables import read_submission_files, read_table
 from keelson.streaming.agreement import start_agreement_statistics
 from keelson.streaming.alerts import start_active_alerts, start_alert_dispatch
+from keelson.streaming.inbox import watch_inbox, watch_report_files
 from keelson.streaming.refresh import start_results_refresh
 from keelson.streaming.reports import start_report_upsert
-from keelson.streaming.runner import watch_inbox
 from keelson.streaming.uploads import start_upload_cleaning
 
 _PLAN_MODULES = (intake, cleaning, maintenance, speed_loss, overview, alerts, agreement, model, publishing, streams)
@@ -108,7 +108,7 @@ def _check_submission(options: argparse.Namespace) -> int:
 
 
 def _watch(options: argparse.Namespace) -> None:
-    """Run a stream on the Parquet files that arrive in an inbox."""
+    """Run a stream on the files that arrive in an inbox."""
     spark = build_session(options.master)
     start, table, needs_fleet = _STREAMS[options.stream]
     if needs_fleet:
@@ -116,7 +116,10 @@ def _watch(options: argparse.Namespace) -> None:
             raise SystemExit(f"the {options.stream} stream needs --data-dir for the maintenance log and the register")
         fleet = Fleet(spark, options.data_dir)
         start = partial(start, events=fleet.events, ships=fleet.ships)
-    arriving = watch_inbox(spark, options.inbox, table)
+    if options.csv and table != "noon_reports":
+        raise SystemExit("only noon reports can arrive as CSV")
+    watch = watch_report_files if options.csv else partial(watch_inbox, table=table)
+    arriving = watch(spark, options.inbox, max_files=options.max_files)
     start(arriving, store=Store(spark, options.output_dir), every=options.every).awaitTermination()
 
 
@@ -160,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("stream", choices=_STREAMS)
     watch.add_argument("inbox")
     watch.add_argument("--output-dir", required=True)
-    watch.add_argument("--data-dir")
+    watch.add_argument("--data-dir", help="the folder with the maintenance log and the register")
+    watch.add_argument("--csv", action="store_true", help="noon reports arrive as CSV files and not as Parquet")
+    watch.add_argument("--max-files", type=int, help="the most files to take into one batch")
     watch.add_argument("--every", help="an interval such as '1 minute'; by default it catches up and stops")
 
     command("outputs", _outputs).add_argument("output_dir")

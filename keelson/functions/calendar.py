@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_ZERO = datetime.date(2021, 1, 1)
+_UNIX_EPOCH = datetime.date(1970, 1, 1)
 
 
 def day_index(moment: Column) -> Column:
@@ -28,6 +29,11 @@ def iso_date(cell: Column) -> Column:
     return F.when(cell.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), cell.try_cast("date"))
 
 
+def in_utc(instant: Column) -> Column:
+    """An instant, such as a file's modification time, as a UTC timestamp without a zone."""
+    return F.lit(_UNIX_EPOCH).cast("timestamp_ntz") + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def microseconds(moment: Column) -> Column:
     """Microseconds from the start of day zero to a timestamp."""
     elapsed = moment - F.lit(DAY_ZERO).cast("timestamp_ntz")

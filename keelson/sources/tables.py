@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keelson.functions.calendar import in_utc
 from keelson.operators.ordered import with_row_number
 from keelson.sources.files import Folder
 from keelson.sources.schemas import REPORT_CELLS, REPORT_HEADER, SCHEMAS
@@ -55,9 +56,8 @@ def read_submission_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _in_upload_order(lines: DataFrame, id_column: str) -> DataFrame:
     """Number the lines by their file's age and path, then by their place in the file."""
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     origin = {
-        "received_at": F.convert_timezone(None, F.lit("UTC"), modified),
+        "received_at": in_utc(F.col("_metadata.file_modification_time")),
         "source_file": F.col("_metadata.file_path"),
         "_split_start": F.col("_metadata.file_block_start"),
         "_place": F.monotonically_increasing_id(),

@@ -14,7 +14,7 @@ from keelson.alerts.readings import LEVELS, AlertPolicy
 from keelson.plans.alerts import alert_decisions
 from keelson.plans.streams import alert_dispatch_stream
 from keelson.streaming.alerts import ACTIVE_ALERTS, ALERT_LOG, start_active_alerts, start_alert_dispatch
-from keelson.streaming.runner import replay
+from keelson.streaming.backfill import replay
 from tests.support import NOON, assert_same_rows, column, local_path, raw_table, stored_rows
 
 

@@ -1,6 +1,8 @@
 """The command line, and running on CSV files as ships and offices hand them in."""
 
 import csv
+import datetime
+import os
 from operator import itemgetter
 
 import pytest
@@ -9,8 +11,8 @@ from keelson.cli import available_queries, main
 from keelson.plans.cleaning import clean_daily_job
 from keelson.sources.schemas import MAINTENANCE_CELLS, REPORT_CELLS, REPORT_HEADER
 from keelson.sources.tables import read_table
-from tests.odd_rows import submission
-from tests.support import assert_same_rows, column, sql_result, stored_rows
+from tests.odd_rows import csv_line, submission
+from tests.support import assert_same_rows, column, report, sql_result, stored_rows
 
 
 def write_csv(path, header, rows) -> None:
@@ -75,3 +77,22 @@ def test_watch_catches_up_with_an_inbox(spark, small_dir, store, tmp_path, capsy
     assert_same_rows(store.read("agreement"), sql_result(small_dir, "agreement_stream").to_pylist())
     assert main(["outputs", store.folder.path]) == 0
     assert store.locations()["agreement"][0] in capsys.readouterr().out
+
+
+def test_csv_uploads_are_merged_however_old_they_are_and_faults_are_quarantined(store, tmp_path):
+    inbox, header = tmp_path / "inbox", ",".join(REPORT_HEADER)
+    inbox.mkdir()
+
+    def upload(name: str, written: datetime.datetime, *lines: str) -> None:
+        (inbox / name).write_text("\n".join(lines))
+        os.utime(inbox / name, (0, written.replace(tzinfo=datetime.UTC).timestamp()))
+        assert main(["watch", "reports", str(inbox), "--csv", "--output-dir", store.folder.path]) == 0
+
+    recent, old = datetime.datetime(2025, 6, 1), datetime.datetime(2024, 11, 3, 9, 30)
+    voyages = ((1, "1st"), (1, "2nd"), (2, "3rd"))
+    first, second, other = (csv_line(report("A", day, voyage=text)) for day, text in voyages)
+    upload("recent.csv", recent, header, first, second, "cut,short")
+    upload("old.csv", old, header, other)
+    upload("no header.csv", recent, first)
+    assert sorted(store.read("reports").select("voyage").collect()) == [("1st",), ("3rd",)]
+    assert column(store.read("rejected_reports"), "received_at") == [recent, recent]
