@@ -12,20 +12,20 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.alerts.readings import LEVELS, AlertPolicy, level_name, usable_readings
 from keelson.functions.calendar import microseconds
 from keelson.functions.cells import holds
 from keelson.operators.joins import salted_join
-from keelson.operators.ordered import with_greatest_before
+from keelson.operators.ordered import BLOCK, with_greatest_before
 from keelson.sources.scratch import materialize
 
 DAY_MICROS = 86_400_000_000
 
 # A ship with more alarming readings than this is thinned before its replay.
-READINGS_PER_TASK = 100_000
+READINGS_PER_TASK = 25_000
 
 # Each pass of thinning uses this many times fewer slices than the one before.
 _SLICE_FAN_IN = 16
@@ -44,10 +44,10 @@ def decide_alerts(
     level, previous = F.col("level"), F.col("previous_level")
 
     # An alert can only hold back readings in its own period of the resend window's length and in the next.
-    period = F.expr(f"(time - pmod(time, {_period_micros(policy)})) DIV {_period_micros(policy)}")
+    period = _period_of_time(_period_micros(policy))
     neighbourhood = ["ship_id", "level", "period"]
     nearby_alerts = (
-        sent_alerts(candidates(feed), policy, readings_per_task)
+        sent_alerts(candidates(feed, policy), policy, readings_per_task)
         .withColumn("period", F.explode(F.array(period, period + 1)))
         .groupBy(*neighbourhood)
         .agg(F.collect_list(F.struct(*_TIME_ORDER)).alias("alerts"))
@@ -86,17 +86,24 @@ def as_feed(readings: DataFrame, policy: AlertPolicy) -> DataFrame:
 
 
 def in_sequence(feed: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Go through each ship's feed in the given order, drop what is stale by then, and add `previous_level`."""
+    """Go through each ship's feed in the given order, drop what is stale by then, and add `previous_level`.
+
+    `earlier_rises` is how many rises, at least, the ship has already had on the reading's date.
+    """
     latest = F.col("_latest")
     seen = with_greatest_before(feed, ["ship_id"], order, F.struct(*_TIME_ORDER, "level"), "_latest")
     is_stale = holds(F.struct(*_TIME_ORDER, "level") <= latest)
-    return seen.where(~is_stale).withColumn("previous_level", F.zeroifnull(latest["level"])).drop("_latest")
+    same_date = Window.partitionBy("ship_id", BLOCK, _period_of_time(DAY_MICROS)).orderBy(*_TIME_ORDER)
+    rises = F.count_if(F.col("level") > latest["level"]).over(same_date.rowsBetween(Window.unboundedPreceding, -1))
+    added = {"previous_level": F.zeroifnull(latest["level"]), "earlier_rises": rises}
+    return seen.where(~is_stale).withColumns(added).drop("_latest", BLOCK)
 
 
-def candidates(sequence: DataFrame) -> DataFrame:
-    """The rows of `in_sequence` that may alert: those at an alarming level that did not just fall."""
+def candidates(sequence: DataFrame, policy: AlertPolicy) -> DataFrame:
+    """The rows of `in_sequence` that may alert: alarming, not just fallen, and not capped by rises alone."""
     level, previous = F.col("level"), F.col("previous_level")
-    return sequence.where((level > 0) & (level >= previous)).withColumn("is_rise", level > previous)
+    may_alert = (level > 0) & (level >= previous) & (F.col("earlier_rises") < policy.daily_cap)
+    return sequence.where(may_alert).withColumn("is_rise", level > previous)
 
 
 def sent_alerts(alarming: DataFrame, policy: AlertPolicy, readings_per_task: int = READINGS_PER_TASK) -> DataFrame:
@@ -169,6 +176,11 @@ def _reachable(times: np.ndarray, rises: np.ndarray, period: int, window: int, c
     return marked
 
 
+def _period_of_time(length: int) -> Column:
+    """A reading's `time` divided by a length and rounded down, also before day zero."""
+    return F.expr(f"(time - pmod(time, {length})) DIV {length}")
+
+
 def _period_micros(policy: AlertPolicy) -> int:
     return policy.resend_micros or DAY_MICROS
 

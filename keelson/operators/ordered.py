@@ -41,7 +41,7 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
 def with_greatest_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:
-    """Add the greatest `value` among the earlier rows of the same key; null on the key's first row."""
+    """Add `BLOCK` and the greatest `value` among the earlier rows of the same key; null on the key's first row."""
     blocks = ordered_blocks(rows, [*keys, *order])
     earlier_rows = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -54,5 +54,5 @@ def with_greatest_before(
     return (
         blocks.join(carried, [*keys, BLOCK], "left")
         .withColumn(name, F.greatest(F.max(value).over(earlier_rows), "_carried"))
-        .drop(BLOCK, "_carried")
+        .drop("_carried")
     )

@@ -59,7 +59,7 @@ def _dispatch(arrived: DataFrame, policy: AlertPolicy, store: Store, commit: Com
     if is_resumed:
         feed = feed.unionByName(store.read(LAST_READINGS).withColumn("is_new", F.lit(False)))
     sequence = materialize(in_sequence(feed, ["is_new", "arrival", "reading_id"]))
-    fresh = candidates(sequence.where("is_new"))
+    fresh = candidates(sequence.where("is_new"), policy)
     replayed = fresh
     if is_resumed:
         # Replayed as rises, earlier alerts are all sent again and so restore their windows and the day's count.

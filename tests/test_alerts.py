@@ -114,7 +114,7 @@ def test_thinning_a_flooding_ship_changes_no_decision(spark, change_rate, policy
 
 def test_thinning_leaves_little_of_a_flooding_ship(spark):
     readings = decisions.as_feed(raw_table(spark, "loss_readings", flood(0.005)), AlertPolicy())
-    alarming = decisions.candidates(decisions.in_sequence(readings, ["time", "reading_id"]))
+    alarming = decisions.candidates(decisions.in_sequence(readings, ["time", "reading_id"]), AlertPolicy())
     assert decisions.thin_crowded_ships(alarming, AlertPolicy(), 1000).count() < alarming.count() / 10
 
 
@@ -123,6 +123,15 @@ def test_stream_on_the_sample_feed(spark, data_dir):
     assert column(alert_dispatch_stream(spark, data_dir), "reading_id", "reading_id") == expected
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("policy", [AlertPolicy(), AlertPolicy(resend_after=timedelta(hours=60), daily_cap=2)])
+def test_stream_of_a_flooding_ship_cut_in_the_middle_of_its_days(spark, store, policy):
+    readings, start = flood(0.02, 2500), partial(start_alert_dispatch, store=store, policy=policy)
+    replay(raw_table(spark, "loss_readings", readings), "loss_readings", F.expr("reading_id DIV 530"), start)
+    expected = sent_ids(one_by_one(readings, "received_at", policy))
+    assert column(store.read(ALERT_LOG), "reading_id", "reading_id") == expected
+
+
 def test_stream_remembers_across_batches_and_ignores_stale_readings_and_late_copies(spark, store):
     readings = feed((0, 9), (1, 9), (-5, 13), (2, 13), (3, 1), (4, 9), (5, 13), (12, 13), (35, 13), (36, 13))
     rows = raw_table(spark, "loss_readings", readings).withColumn("batch", F.expr("(reading_id + 1) DIV 2"))
