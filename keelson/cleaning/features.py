@@ -24,6 +24,7 @@ WEATHER_COLUMNS = {
 # In the Admiralty formula, power goes with speed cubed and with displacement to this exponent.
 DISPLACEMENT_EXPONENT = 2 / 3
 
+# The propeller's condition as a number that rises with its roughness.
 PROPELLER_SCORES = {"Good": 1, "Fair": 2, "Poor": 3}
 
 

@@ -21,7 +21,6 @@ class Backbone:
     intercept: float | None
     slope: float | None
     anchor_median: float | None
-    anchor_mean: float | None
     target_mean: float | None
 
     @classmethod
@@ -31,7 +30,6 @@ class Backbone:
             F.count("*").alias("n_rows"),
             F.when(varies(ANCHOR), F.regr_intercept(TARGET, ANCHOR)).alias("intercept"),
             F.when(varies(ANCHOR), F.regr_slope(TARGET, ANCHOR)).alias("slope"),
-            F.avg(ANCHOR).alias("anchor_mean"),
             F.avg(TARGET).alias("target_mean"),
         )
         return cls(**attach_summary(line, exact_median(training, [], ANCHOR, "anchor_median")).first().asDict())

@@ -18,12 +18,15 @@ from keelson.model.training import FEATURES, shuffled_order
 from keelson.operators.ordered import with_row_number
 from keelson.session import side_by_side
 
+# The days after an event that are held out.
 HOLDOUT_DAYS = 35
 FOLDS = 5
 
 Fit = Callable[[DataFrame], FuelModel | Backbone]
 
 _NOT_ABOUT_MAINTENANCE = tuple(name for name in FEATURES if not name.startswith(("days_since", "last_event")))
+
+# The full model and the simpler ones with which it is compared.
 VARIANTS: dict[str, Fit] = {
     "full": FuelModel.fit,
     "no_maintenance": partial(FuelModel.fit, features=_NOT_ABOUT_MAINTENANCE),

@@ -67,8 +67,8 @@ def suggested_actions(consults: DataFrame) -> DataFrame:
         finite(F.col("ship_context.current_pct")).alias("current_pct"),
         finite(F.col("ship_context.thr")).alias("threshold_pct"),
     )
-    can_judge = F.col("is_valid") & F.isnotnull("current_pct") & F.isnotnull("threshold_pct")
-    step = F.when(can_judge, next_step(is_worn_out()))
+    has_facts = F.col("is_valid") & F.isnotnull("current_pct") & F.isnotnull("threshold_pct")
+    step = F.when(has_facts, next_step(is_worn_out()))
     action = lookup(step, {name: action_type for name, (action_type, _) in ACTIONS.items()})
     words = lookup(step, {name: closing for name, (_, closing) in ACTIONS.items()})
     summary = F.format_string(SUMMARY, "current_pct", "threshold_pct", words)

@@ -18,6 +18,7 @@ from keelson.speed_loss.state import CRITICAL_PCT
 # The source of a card that is drawn from the modelled series.
 MODELLED = "iso"
 
+# A card shows its curve as this many evenly spaced points.
 TREND_POINTS = 24
 
 # The stand-in curves are noisy, so their current loss is the median of this many last points.

@@ -23,6 +23,7 @@ LAST_DAY = 1825
 MIN_CURVE_POINTS = 20
 MIN_TREND_POINTS = 3
 
+# Smoothing looks this many rows to each side.
 SMOOTHING_REACH_ROWS = 3
 
 # The standard look-back ranges in days, and the percentile that sets the top of their value axis.

@@ -11,6 +11,7 @@ SELECT ship_id, day, is_reference, speed_suspect, 'fuel' AS curve, ln(foc_eq24)
        coalesce(sea_height, median(sea_height) FILTER (is_reference) OVER (PARTITION BY ship_id), 0) AS x3
 FROM days
 UNION ALL
-SELECT ship_id, day, is_reference, speed_suspect, 'hull', ln(push), ln(speed_through_water), ln(displacement), 0 FROM days
+SELECT ship_id, day, is_reference, speed_suspect, 'hull', ln(push), ln(speed_through_water), ln(displacement), 0
+FROM days
 UNION ALL
 SELECT ship_id, day, is_reference, speed_suspect, 'propeller', ln(foc_eq24 / push), ln(me_avg_rpm), 0, 0 FROM days

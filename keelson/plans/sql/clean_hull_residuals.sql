@@ -22,7 +22,8 @@ WITH RECURSIVE designs AS (
         SELECT *, scale * list_dot_product(y, design[1]) AS along_y,
                list_transform(design, lambda c: scale * list_dot_product(c, design[1])) AS along
         FROM (
-            SELECT *, list_dot_product(design[1], design[1]) AS norm, CASE WHEN norm > 1e-20 THEN 1 / norm ELSE 0 END AS scale
+            SELECT *, list_dot_product(design[1], design[1]) AS norm,
+                   CASE WHEN norm > 1e-20 THEN 1 / norm ELSE 0 END AS scale
             FROM solving WHERE len(design) > 0
         )
     )

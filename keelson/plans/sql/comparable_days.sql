@@ -9,7 +9,8 @@ WITH candidates AS (
 ), at_speed AS (
     SELECT * FROM candidates JOIN modes USING (ship_id) WHERE abs(speed_through_water - modal_speed) <= 1.5
 ), usual AS (
-    SELECT ship_id, list(displacement ORDER BY displacement)[count(*) // 2 + 1] AS usual_load FROM at_speed GROUP BY ship_id
+    SELECT ship_id, list(displacement ORDER BY displacement)[count(*) // 2 + 1] AS usual_load
+    FROM at_speed GROUP BY ship_id
 ), at_load AS (
     SELECT * FROM at_speed JOIN usual USING (ship_id)
     WHERE abs(displacement - usual_load) / usual_load <= 0.25

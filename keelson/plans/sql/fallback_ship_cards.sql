@@ -1,4 +1,5 @@
-SELECT ship_id, ship_type, source, CASE WHEN count(DISTINCT source) OVER () = 1 THEN source ELSE 'mixed' END AS fleet_mode,
+SELECT ship_id, ship_type, source, CASE WHEN count(DISTINCT source) OVER () = 1 THEN source ELSE 'mixed' END
+           AS fleet_mode,
        * EXCLUDE (ship_id, ship_type, source), row_number() OVER (ORDER BY current_pct DESC, ship_id) AS severity_rank
 FROM (
     SELECT * FROM possible_cards WHERE source <> 'iso'

@@ -5,8 +5,8 @@ WITH drift AS (
     GROUP BY ship_id
 )
 SELECT ship_id,
-       CASE WHEN n_known >= 10 AND hull + propeller > 1e-9 THEN round_even(100 * hull / (hull + propeller), 0)::INTEGER END
-           AS hull_contribution_pct,
+       CASE WHEN n_known >= 10 AND hull + propeller > 1e-9
+            THEN round_even(100 * hull / (hull + propeller), 0)::INTEGER END AS hull_contribution_pct,
        100 - hull_contribution_pct AS propeller_contribution_pct,
        CASE WHEN n_known < 10 THEN 'INDETERMINATE'
             WHEN hull + propeller <= 1e-9 THEN 'CLEAN'

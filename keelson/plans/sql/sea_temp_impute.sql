@@ -7,7 +7,8 @@ WITH numbered AS (
     SELECT n.ship_id, n.day, n.reading IS NULL AS swt_imputed,
            CASE WHEN n.reading IS NOT NULL THEN n.reading
                 WHEN least(n.place - b.place, a.place - n.place) <= 45
-                THEN coalesce(b.reading + (a.reading - b.reading) * (n.day - b.day) / (a.day - b.day), b.reading, a.reading)
+                THEN coalesce(b.reading + (a.reading - b.reading) * (n.day - b.day) / (a.day - b.day),
+                              b.reading, a.reading)
            END AS reading
     FROM numbered n
     ASOF LEFT JOIN known b ON n.ship_id = b.ship_id AND n.day > b.day

@@ -4,7 +4,8 @@ WITH latest AS (
 ), slopes AS (
     SELECT ship_id, regr_slope(roll_speed_loss_pct, place) AS slope
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY ship_id ORDER BY day) AS place, count(*) OVER (PARTITION BY ship_id) AS n
+        SELECT *, row_number() OVER (PARTITION BY ship_id ORDER BY day) AS place,
+               count(*) OVER (PARTITION BY ship_id) AS n
         FROM speed_loss_series WHERE roll_speed_loss_pct IS NOT NULL
     )
     WHERE n >= 40 AND place > n - 60

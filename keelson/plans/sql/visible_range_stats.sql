@@ -1,5 +1,6 @@
 WITH ranges AS (
-    SELECT ship_id, unnest(['2w', '3m', '1y', '3y', 'all']) AS range_name, 1825 - unnest([14, 90, 365, 1095, 1825]) AS start
+    SELECT ship_id, unnest(['2w', '3m', '1y', '3y', 'all']) AS range_name,
+           1825 - unnest([14, 90, 365, 1095, 1825]) AS start
     FROM (SELECT DISTINCT ship_id FROM display_series)
 )
 SELECT r.ship_id, range_name, count(day) AS n_points,

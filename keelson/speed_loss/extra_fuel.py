@@ -1,6 +1,6 @@
 """Speed loss expressed as tonnes of fuel, and where those tonnes go."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.cleaning.features import DISPLACEMENT_EXPONENT
@@ -10,8 +10,13 @@ from keelson.operators.top import first_per_key
 # A day that burns more than this multiple of its clean-hull fuel stands out.
 HIGH_FUEL_RATIO = 1.04
 
+# How many of a ship's last steady days have their extra fuel divided among causes.
 RECENT_DAYS = 14
 
+# The rule of thumb for a part's share in percent: at no loss, added per point of loss, and at most.
+HULL_GUESS, PROPELLER_GUESS = (45, 4, 82), (10, 1.5, 30)
+MAX_GUESSED_PCT = 96
+
 
 def extra_fuel(series: DataFrame) -> DataFrame:
     """Each day's fuel against what a clean hull would have needed, in tonnes per 24 hours."""
@@ -34,8 +39,12 @@ def split_recent_extra_fuel(series: DataFrame, assessed_cards: DataFrame) -> Dat
     the blame the greater the loss, and `is_estimate` says so.
     """
     loss, hull, propeller, extra = map(F.col, ("current_pct", "hull_pct", "propeller_pct", "extra_foc"))
-    guessed_hull = F.least(F.lit(82), 45 + 4 * loss)
-    guessed_propeller = F.least(F.lit(30), 10 + 1.5 * loss, 96 - guessed_hull)
+
+    def guess(start: float, per_point: float, limit: float) -> Column:
+        return F.least(start + per_point * loss, F.lit(limit))
+
+    guessed_hull = guess(*HULL_GUESS)
+    guessed_propeller = F.least(guess(*PROPELLER_GUESS), MAX_GUESSED_PCT - guessed_hull)
     shares = assessed_cards.select(
         "ship_id",
         F.isnull("hull_contribution_pct").alias("is_estimate"),
@@ -62,13 +71,14 @@ def daily_components(series: DataFrame) -> DataFrame:
     which makes them add up to `extra_t` exactly. A following wind or a light ship gives a negative part.
     Each `_share_pct` is the cause's share of the parts that cost fuel.
     """
-    curve, actual, base = F.col("fuel_curve"), F.col("foc_eq24"), F.col("base_foc")
+    actual, base = F.col("foc_eq24"), F.col("base_foc")
+    per_power, per_wind, per_sea = (F.get("fuel_curve", place) for place in (1, 2, 3))
     beyond_curve = F.col("residual") - F.col("anchor")
     hull_drift, propeller_drift = (F.greatest(name, F.lit(0.0)) for name in ("hull_resid", "prop_resid"))
     per_drift = F.coalesce(F.try_divide(at_least_zero(beyond_curve), hull_drift + propeller_drift), F.lit(0.0))
     log_parts = {
-        "wind": curve[2] * F.col("fit_wind_head") + curve[3] * F.col("fit_sea_height"),
-        "draft": curve[1] * DISPLACEMENT_EXPONENT * F.log(F.col("displacement") / F.col("reference_displacement")),
+        "wind": per_wind * F.col("fit_wind_head") + per_sea * F.col("fit_sea_height"),
+        "draft": per_power * DISPLACEMENT_EXPONENT * F.log(F.col("displacement") / F.col("reference_displacement")),
         "hull": per_drift * hull_drift,
         "propeller": per_drift * propeller_drift,
         "unexplained": F.when(per_drift > 0, 0.0).otherwise(beyond_curve),

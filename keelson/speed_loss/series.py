@@ -21,6 +21,7 @@ POWER_PER_SPEED = 3
 # Tonnes of fuel per day that one point of speed loss costs.
 FUEL_T_PER_LOSS_POINT = 0.55
 
+# The rows in the rolling mean, and the fewest for which it is given.
 ROLLING_ROWS, MIN_ROLLING_ROWS = 30, 5
 
 # A month-on-month rise of more points than this is an anomaly.

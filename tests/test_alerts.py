@@ -126,8 +126,8 @@ def test_stream_on_the_sample_feed(spark, data_dir):
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("policy", [AlertPolicy(), AlertPolicy(resend_after=timedelta(hours=60), daily_cap=2)])
 def test_stream_of_a_flooding_ship_cut_in_the_middle_of_its_days(spark, store, policy):
-    readings, start = flood(0.02, 2500), partial(start_alert_dispatch, store=store, policy=policy)
-    replay(raw_table(spark, "loss_readings", readings), "loss_readings", F.expr("reading_id DIV 530"), start)
+    readings, start = flood(0.02, 2500), partial(start_alert_dispatch, policy=policy)
+    replay(raw_table(spark, "loss_readings", readings), "loss_readings", F.expr("reading_id DIV 530"), start, store)
     expected = sent_ids(one_by_one(readings, "received_at", policy))
     assert column(store.read(ALERT_LOG), "reading_id", "reading_id") == expected
 
@@ -136,7 +136,7 @@ def test_stream_remembers_across_batches_and_ignores_stale_readings_and_late_cop
     readings = feed((0, 9), (1, 9), (-5, 13), (2, 13), (3, 1), (4, 9), (5, 13), (12, 13), (35, 13), (36, 13))
     rows = raw_table(spark, "loss_readings", readings).withColumn("batch", F.expr("(reading_id + 1) DIV 2"))
     late_copies = rows.where("reading_id IN (0, 7)").withColumn("batch", F.lit(5))
-    replay(rows.union(late_copies), "loss_readings", F.col("batch"), partial(start_alert_dispatch, store=store))
+    replay(rows.union(late_copies), "loss_readings", F.col("batch"), start_alert_dispatch, store)
     logged = column(store.read(ALERT_LOG), "reading_id", "reading_id")
     assert logged == sent_ids(one_by_one(readings, "received_at")) == [0, 3, 5, 8]
     assert (local_path(store.locations()[ALERT_LOG][0]) / "alert_level=warning").is_dir()
@@ -144,7 +144,7 @@ def test_stream_remembers_across_batches_and_ignores_stale_readings_and_late_cop
 
 def test_an_old_reading_does_not_bring_a_calm_ship_back(spark, store):
     rows = raw_table(spark, "loss_readings", feed((0, 13), (2, 1), (1, 13)) + feed((0, 9), (1, 12), ship_id="B"))
-    replay(rows, "loss_readings", F.col("reading_id"), partial(start_active_alerts, store=store))
+    replay(rows, "loss_readings", F.col("reading_id"), start_active_alerts, store)
     assert store.read(ACTIVE_ALERTS).select("ship_id", "alert_level").collect() == [("B", "critical")]
 
 
