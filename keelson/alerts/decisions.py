@@ -39,12 +39,11 @@ def decide_alerts(
     readings: DataFrame, policy: AlertPolicy = AlertPolicy(), readings_per_task: int = READINGS_PER_TASK
 ) -> DataFrame:
     """Replay the whole feed in order of measurement and say for each reading whether it alerts, or why not."""
-    feed = as_feed(readings, policy).withColumn("arrival", F.lit(0).cast("long"))
-    feed = materialize(in_sequence(feed, _TIME_ORDER))
+    feed = measured_sequence(readings, policy)
     level, previous = F.col("level"), F.col("previous_level")
 
     # An alert can only hold back readings in its own period of the resend window's length and in the next.
-    period = _period_of_time(_period_micros(policy))
+    period = period_of_time(_period_micros(policy))
     neighbourhood = ["ship_id", "level", "period"]
     nearby_alerts = (
         sent_alerts(candidates(feed, policy), policy, readings_per_task)
@@ -93,12 +92,23 @@ def in_sequence(feed: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     latest = F.col("_latest")
     seen = with_greatest_before(feed, ["ship_id"], order, F.struct(*_TIME_ORDER, "level"), "_latest")
     is_stale = holds(F.struct(*_TIME_ORDER, "level") <= latest)
-    same_date = Window.partitionBy("ship_id", BLOCK, _period_of_time(DAY_MICROS)).orderBy(*_TIME_ORDER)
+    same_date = Window.partitionBy("ship_id", BLOCK, period_of_time(DAY_MICROS)).orderBy(*_TIME_ORDER)
     rises = F.count_if(F.col("level") > latest["level"]).over(same_date.rowsBetween(Window.unboundedPreceding, -1))
     added = {"previous_level": F.zeroifnull(latest["level"]), "earlier_rises": rises}
     return seen.where(~is_stale).withColumns(added).drop("_latest", BLOCK)
 
 
+def measured_sequence(readings: DataFrame, policy: AlertPolicy) -> DataFrame:
+    """The whole feed `in_sequence` by time of measurement, stored. Arrival plays no part, so nothing is stale."""
+    feed = as_feed(readings, policy).withColumn("arrival", F.lit(0).cast("long"))
+    return materialize(in_sequence(feed, _TIME_ORDER))
+
+
+def period_of_time(length: int) -> Column:
+    """A reading's `time` divided by a length and rounded down, also before day zero."""
+    return F.expr(f"(time - pmod(time, {length})) DIV {length}")
+
+
 def candidates(sequence: DataFrame, policy: AlertPolicy) -> DataFrame:
     """The rows of `in_sequence` that may alert: alarming, not just fallen, and not capped by rises alone."""
     level, previous = F.col("level"), F.col("previous_level")
@@ -176,11 +186,6 @@ def _reachable(times: np.ndarray, rises: np.ndarray, period: int, window: int, c
     return marked
 
 
-def _period_of_time(length: int) -> Column:
-    """A reading's `time` divided by a length and rounded down, also before day zero."""
-    return F.expr(f"(time - pmod(time, {length})) DIV {length}")
-
-
 def _period_micros(policy: AlertPolicy) -> int:
     return policy.resend_micros or DAY_MICROS
 

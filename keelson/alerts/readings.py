@@ -1,7 +1,9 @@
 """Alert levels and fleet-wide statistics of the monitors' feed."""
 
+import json
 from dataclasses import dataclass
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,14 @@ class AlertPolicy:
         if self.resend_after < timedelta(0) or self.daily_cap < 0:
             raise ValueError("the resend window and the daily cap must not be negative")
 
+    @classmethod
+    def from_file(cls, path: str) -> "AlertPolicy":
+        """Read a JSON object with any of `warning_pct`, `critical_pct`, `resend_after_hours` and `daily_cap`."""
+        settings = json.loads(Path(path).read_text(encoding="utf-8"))
+        if "resend_after_hours" in settings:
+            settings["resend_after"] = timedelta(hours=settings.pop("resend_after_hours"))
+        return cls(**settings)
+
     @property
     def resend_micros(self) -> int:
         """The resend window in microseconds."""

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from keelson.alerts.readings import AlertPolicy
 from keelson.cleaning.daily import read_clean_daily
 from keelson.intake.submissions import EXPECTED_ROWS, validate
 from keelson.maintenance.events import align_events
@@ -74,11 +75,8 @@ def _list(_options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a query or job on a data folder."""
-    query = available_queries()[options.query]
-    folders = {name: getattr(options, name) for name in ("output_dir", "model_dir") if getattr(options, name)}
-    for name in folders.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{options.query} does not take --{name.replace('_', '-')}")
-    result = query(build_session(options.master), options.data_dir, **folders)
+    query = _with_options(available_queries()[options.query], options, "output_dir", "model_dir", "policy")
+    result = query(build_session(options.master), options.data_dir)
     if options.save:
         Layout(options.format).writer(result).save(options.save)
     else:
@@ -111,6 +109,7 @@ def _watch(options: argparse.Namespace) -> None:
     """Run a stream on the files that arrive in an inbox."""
     spark = build_session(options.master)
     start, table, needs_fleet = _STREAMS[options.stream]
+    start = _with_options(start, options, "policy")
     if needs_fleet:
         if not options.data_dir:
             raise SystemExit(f"the {options.stream} stream needs --data-dir for the maintenance log and the register")
@@ -128,6 +127,15 @@ def _outputs(options: argparse.Namespace) -> None:
     print(json.dumps(Store(build_session(options.master), options.output_dir).locations(), indent=2))
 
 
+def _with_options(function: Callable, options: argparse.Namespace, *names: str) -> Callable:
+    """Bind those of the named options that were given, refusing any that the function has no use for."""
+    given = {name: getattr(options, name) for name in names if getattr(options, name)}
+    unusable = sorted(given.keys() - inspect.signature(function).parameters.keys())
+    if unusable:
+        raise SystemExit(f"--{unusable[0].replace('_', '-')} does not apply here")
+    return partial(function, **given)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keelson", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default spark-submit decides")
@@ -168,5 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--max-files", type=int, help="the most files to take into one batch")
     watch.add_argument("--every", help="an interval such as '1 minute'; by default it catches up and stops")
 
+    for subparser in (run, watch):
+        subparser.add_argument("--policy", type=AlertPolicy.from_file, help="a JSON file of alert settings")
+
     command("outputs", _outputs).add_argument("output_dir")
     return parser

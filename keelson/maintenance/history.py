@@ -18,9 +18,10 @@ CLOCKS = {"days_since_hull": RENEWS_HULL, "days_since_prop": RENEWS_PROPELLER, "
 
 def with_maintenance_history(days: DataFrame, events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the three clocks and the findings of the latest physical event, never looking past the row's day."""
-    timeline = _timeline(events)
     if scope:
-        timeline = timeline.join(days.select(*scope, "ship_id").distinct(), "ship_id")
+        # A ship's day recurs in any number of scopes, but its history is worked out only once.
+        key = ["ship_id", "day"]
+        return salted_join(days, with_maintenance_history(days.select(key).distinct(), events), key, F.struct(*scope))
     last = F.col("_last_event")
     history = {
         **{clock: F.try_subtract("day", clock) for clock in CLOCKS},
@@ -31,7 +32,7 @@ def with_maintenance_history(days: DataFrame, events: DataFrame, scope: Sequence
         "fouling_severity_score": last["fouling_severity"].cast("double"),
         "last_event_fouling": last["known_fouling"],
     }
-    return asof_join(days, timeline, [*scope, "ship_id"], "day").withColumns(history).drop("_last_event")
+    return asof_join(days, _timeline(events), ["ship_id"], "day").withColumns(history).drop("_last_event")
 
 
 def with_resets(events: DataFrame) -> DataFrame:

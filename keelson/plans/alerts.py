@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.alerts.decisions import decide_alerts
+from keelson.alerts.messages import alerts_with_findings
 from keelson.alerts.readings import AlertPolicy, monthly_percentiles
 from keelson.plans.fleet import Fleet
+from keelson.sources.formats import Layout
+from keelson.sources.store import Store
 
 
 def alert_decisions(spark: SparkSession, data_dir: str, policy: AlertPolicy = AlertPolicy()) -> DataFrame:
@@ -12,6 +15,17 @@ def alert_decisions(spark: SparkSession, data_dir: str, policy: AlertPolicy = Al
     return decide_alerts(Fleet(spark, data_dir).table("loss_readings"), policy)
 
 
+def alert_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: AlertPolicy = AlertPolicy()
+) -> DataFrame:
+    """Every sent alert with the ship's hull clock and last fouling found, written to an outbox divided by level."""
+    fleet, store = Fleet(spark, data_dir), Store(spark, output_dir)
+    messages = alerts_with_findings(fleet.table("loss_readings"), fleet.events, policy)
+    with store.commit() as commit:
+        commit.replace("alert_outbox", messages, Layout("json", folder_by=["alert_level"]))
+    return store.read("alert_outbox")
+
+
 def fleet_loss_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the fleet's typical and high loss and how many ships reached alert level."""
     return monthly_percentiles(Fleet(spark, data_dir).table("loss_readings"))

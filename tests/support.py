@@ -43,15 +43,6 @@ def event(ship_id: str | None, day, event_type: str | None, **cells) -> dict:
     return {"ship_id": ship_id, "event_day": None if day is None else str(day), "event_type": event_type, **cells}
 
 
-def number(cell: str | None) -> float | None:
-    """The value of a cell that holds nothing but a finite ASCII decimal and spaces."""
-    try:
-        value = float(cell) if cell and set(cell) <= set("0123456789+-.eE ") else math.nan
-    except ValueError:
-        return None
-    return value if math.isfinite(value) else None
-
-
 def records(rows: DataFrame) -> list[dict]:
     """All rows as plain Python values."""
     return rows.toArrow().to_pylist()

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from keelson.alerts import decisions
 from keelson.alerts.readings import LEVELS, AlertPolicy
-from keelson.plans.alerts import alert_decisions
+from keelson.cli import main
+from keelson.functions.calendar import DAY_ZERO
+from keelson.maintenance.events import FOULING_WEIGHTS
+from keelson.plans.alerts import alert_decisions, alert_messages
 from keelson.plans.streams import alert_dispatch_stream
 from keelson.streaming.alerts import ACTIVE_ALERTS, ALERT_LOG, start_active_alerts, start_alert_dispatch
 from keelson.streaming.backfill import replay
-from tests.support import NOON, assert_same_rows, column, local_path, raw_table, stored_rows
+from tests.support import NOON, assert_same_rows, column, local_path, raw_table, sql_result, stored_rows
 
 
 def one_by_one(readings: list[dict], order: str = "read_at", policy: AlertPolicy = AlertPolicy()) -> list[dict]:
@@ -118,6 +121,38 @@ def test_thinning_leaves_little_of_a_flooding_ship(spark):
     assert decisions.thin_crowded_ships(alarming, AlertPolicy(), 1000).count() < alarming.count() / 10
 
 
+def test_a_policy_file_changes_the_decisions(spark, small_dir, tmp_path):
+    (tmp_path / "policy.json").write_text('{"warning_pct": 2, "resend_after_hours": 72}')
+    options = ["--policy", str(tmp_path / "policy.json"), "--save", str(tmp_path / "rows")]
+    assert main(["run", "alert_decisions", small_dir, *options]) == 0
+    policy = AlertPolicy(warning_pct=2, resend_after=timedelta(days=3))
+    expected = one_by_one(stored_rows(small_dir, "loss_readings"), policy=policy)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rows")), expected)
+
+
+def test_messages_carry_what_was_known_on_the_day_of_the_alert(spark, data_dir):
+    readings = {reading["reading_id"]: reading for reading in stored_rows(data_dir, "loss_readings")}
+    log = sorted(sql_result(data_dir, "maintenance_align").to_pylist(), key=lambda e: (-e["event_day"], -e["event_id"]))
+
+    def message(alert: dict) -> dict:
+        reading = readings[alert["reading_id"]]
+        day = (reading["read_at"].date() - DAY_ZERO).days
+        past = [entry for entry in log if entry["ship_id"] == alert["ship_id"] and entry["event_day"] <= day]
+        clocks = [day - entry["event_day"] for entry in past if entry["event_type"] in ("DD", "UWC", "UWC+PP")]
+        last = next((entry for entry in past if entry["event_type"] != "UWI"), None)
+        return {
+            **{name: reading[name] for name in ("reading_id", "ship_id", "reported_loss_pct")},
+            "day": day,
+            "alert_level": alert["alert_level"],
+            "days_since_cleaning": min(clocks, default=None),
+            "fouling_types": last and sorted(FOULING_WEIGHTS.keys() & last["fouling_types"]),
+            "fouling_severity": last and last["fouling_severity"],
+        }
+
+    expected = [message(alert) for alert in one_by_one(list(readings.values())) if alert["decision"] == "sent"]
+    assert_same_rows(alert_messages(spark, data_dir), expected)
+
+
 def test_stream_on_the_sample_feed(spark, data_dir):
     expected = sent_ids(one_by_one(stored_rows(data_dir, "loss_readings"), "received_at"))
     assert column(alert_dispatch_stream(spark, data_dir), "reading_id", "reading_id") == expected

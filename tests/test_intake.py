@@ -1,6 +1,5 @@
 """Inbox files, register edits, pasted checks and handed-in estimates, against Python's own CSV reader."""
 
-import csv
 import math
 import re
 from collections import Counter, defaultdict
@@ -14,16 +13,8 @@ from keelson.plans import intake
 from keelson.sources.schemas import FUEL_COLUMNS, REPORT_CELLS, REPORT_HEADER
 from keelson.sources.tables import read_table
 from tests.odd_rows import SUBMISSION_HEADER, VLSFO
-from tests.support import NOON, assert_same_rows, keyed, number, raw_table, records, sql_result, stored_rows
-
-
-def cells_of(line: str) -> list[str]:
-    """A line's cells. The carriage return is hidden from the reader, which would take it for a line end."""
-    return [cell.replace("\0", "\r") for cell in next(csv.reader([line.replace("\r", "\0")]))]
-
-
-def is_unclosed(line: str) -> bool:
-    return cells_of(line + ",end")[-1] != "end"
+from tests.plain_readers import cells_of, is_unclosed, number
+from tests.support import NOON, assert_same_rows, keyed, raw_table, records, sql_result, stored_rows
 
 
 def numbered_lines(text: str | None) -> list[tuple[int, str]]:

@@ -1,30 +1,14 @@
 """What-if requests and advisor replies, against Python's own JSON parser."""
 
 import base64
-import json
 import math
 import re
 
 from keelson.overview.advisor import DETAIL_KEYS
 from keelson.plans.model import scenario_parse
 from keelson.plans.overview import advisor_reply_parse
-from tests.support import assert_same_rows, number, stored_rows
-
-
-def strict_object(text: str) -> dict | None:
-    def refuse(constant: str):
-        raise ValueError(constant)
-
-    try:
-        parsed = json.loads(text, parse_constant=refuse, parse_int=float)
-    except ValueError:
-        return None
-    return parsed if isinstance(parsed, dict) else None
-
-
-def member(parsed: dict | None, key: str, kind: type, default=None):
-    value = (parsed or {}).get(key)
-    return value if isinstance(value, kind) and value not in (math.inf, -math.inf) else default
+from tests.plain_readers import member, number, strict_object
+from tests.support import assert_same_rows, stored_rows
 
 
 def request_of(scenario: dict) -> dict | None:

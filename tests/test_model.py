@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keelson.model import explanation, validation
 from keelson.model.backbone import Backbone
-from keelson.model.estimates import if_just_maintained
+from keelson.model.estimates import RENEWED_FEATURES, if_just_maintained
 from keelson.model.fuel_model import FuelModel
 from keelson.model.scenarios import parse_scenarios
 from keelson.model.shapley import Condition, Leaf, shapley_values
@@ -199,8 +199,13 @@ def test_scrambling_a_constant_feature_changes_nothing(test_days, model):
     assert found["permuted_mape_pct"] == found["base_mape_pct"] == pytest.approx(intact)
 
 
-def test_maintenance_lowers_the_estimate_of_a_fouled_ship(training, model):
-    days = records(if_just_maintained(training, model))
+def test_maintaining_a_ship_that_was_just_maintained_changes_nothing(training, model):
+    days = records(if_just_maintained(training.withColumns(dict.fromkeys(RENEWED_FEATURES, F.lit(0))), model))
+    assert all(day["maintained_foc"] == day["as_sailed_foc"] for day in days)
+
+
+def test_maintenance_lowers_the_estimate_of_a_fouled_ship(spark, data_dir, training):
+    days = records(plans.clean_hull_counterfactual(spark, data_dir))
     assert len(days) == training.where("steady").count()
     assert statistics.fmean(1 / 1.5 < day["maintained_foc"] / day["as_sailed_foc"] < 1.5 for day in days) > 0.99
     fouled = [day["maintained_foc"] / day["as_sailed_foc"] for day in days if (day["days_since_hull"] or 0) > 500]

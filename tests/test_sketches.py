@@ -8,7 +8,8 @@ from keelson.cleaning.profile import SENSOR_QUANTILES, sensor_profile
 from keelson.plans.alerts import fleet_loss_percentiles_approx
 from keelson.plans.cleaning import sensor_quantiles_approx
 from keelson.sources.schemas import MEASUREMENTS
-from tests.support import keyed, number, raw_table, stored_rows
+from tests.plain_readers import number
+from tests.support import keyed, raw_table, stored_rows
 
 
 def is_quantile(found: float, ordered: list[float], share: float, error: float) -> bool:
