@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.cells import finite, holds, leading_number, strip
-from keelson.sources.scratch import materialize
+from keelson.scratch import materialize
 from keelson.sources.store import Store
 
 # The gap up to which two figures agree unless a check sets its own, and the gap beyond which they are far off.

@@ -1,38 +1,12 @@
-"""Which readings raise an alert: rises at once, an unchanged level after the resend window, up to a daily cap.
+"""The verdict on every reading of the feed: sent, or the reason why not."""
 
-Whether a reading is sent depends on the alerts sent before it, so a ship's readings must be replayed in order.
-Two facts keep that replay small even for a ship that floods the feed. A reading that is not sent changes
-nothing, so replaying any superset of the sent readings gives the same alerts. And a resend falls at about the
-same phase of the resend window as the alert it follows, so the ship can be cut into slices of that window, each
-of which discards, on its own and without loss, the readings that no chain of resends can reach.
-"""
-
-import math
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.alerts.readings import LEVELS, AlertPolicy, level_name, usable_readings
-from keelson.functions.calendar import microseconds
-from keelson.functions.cells import holds
+from keelson.alerts.feed import TIME_ORDER, candidates, measured_sequence, period_of_time
+from keelson.alerts.readings import AlertPolicy, level_name
+from keelson.alerts.sending import READINGS_PER_TASK, sent_alerts
 from keelson.operators.joins import salted_join
-from keelson.operators.ordered import BLOCK, with_greatest_before
-from keelson.sources.scratch import materialize
-
-DAY_MICROS = 86_400_000_000
-
-# A ship with more alarming readings than this is thinned before its replay.
-READINGS_PER_TASK = 25_000
-
-# Each pass of thinning uses this many times fewer slices than the one before.
-_SLICE_FAN_IN = 16
-
-_CANDIDATE_SCHEMA = "ship_id string, time bigint, arrival bigint, reading_id bigint, level int, is_rise boolean"
-_CANDIDATE_COLUMNS = ("ship_id", "time", "arrival", "reading_id", "level", "is_rise")
-_TIME_ORDER = ("time", "arrival", "reading_id")
 
 
 def decide_alerts(
@@ -43,17 +17,17 @@ def decide_alerts(
     level, previous = F.col("level"), F.col("previous_level")
 
     # An alert can only hold back readings in its own period of the resend window's length and in the next.
-    period = period_of_time(_period_micros(policy))
+    period = period_of_time(policy.period_micros)
     neighbourhood = ["ship_id", "level", "period"]
     nearby_alerts = (
         sent_alerts(candidates(feed, policy), policy, readings_per_task)
         .withColumn("period", F.explode(F.array(period, period + 1)))
         .groupBy(*neighbourhood)
-        .agg(F.collect_list(F.struct(*_TIME_ORDER)).alias("alerts"))
+        .agg(F.collect_list(F.struct(*TIME_ORDER)).alias("alerts"))
     )
 
     def holds_back(alert: Column) -> Column:
-        return (alert < F.struct(*_TIME_ORDER)) & (F.col("time") - alert["time"] < policy.resend_micros)
+        return (alert < F.struct(*TIME_ORDER)) & (F.col("time") - alert["time"] < policy.resend_micros)
 
     decision = (
         F.when(level == 0, "quiet")
@@ -69,126 +43,3 @@ def decide_alerts(
         level_name(previous).alias("previous_level"),
         decision.alias("decision"),
     )
-
-
-def as_feed(readings: DataFrame, policy: AlertPolicy) -> DataFrame:
-    """The distinct usable readings with their `level`, and their `time` and `arrival` in microseconds."""
-    feed = usable_readings(readings).select(
-        "ship_id",
-        microseconds(F.col("read_at")).alias("time"),
-        microseconds(F.col("received_at")).alias("arrival"),
-        "reading_id",
-        "reported_loss_pct",
-        policy.level(F.col("reported_loss_pct")).alias("level"),
-    )
-    return feed.distinct()
-
-
-def in_sequence(feed: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Go through each ship's feed in the given order, drop what is stale by then, and add `previous_level`.
-
-    `earlier_rises` is how many rises, at least, the ship has already had on the reading's date.
-    """
-    latest = F.col("_latest")
-    seen = with_greatest_before(feed, ["ship_id"], order, F.struct(*_TIME_ORDER, "level"), "_latest")
-    is_stale = holds(F.struct(*_TIME_ORDER, "level") <= latest)
-    same_date = Window.partitionBy("ship_id", BLOCK, period_of_time(DAY_MICROS)).orderBy(*_TIME_ORDER)
-    rises = F.count_if(F.col("level") > latest["level"]).over(same_date.rowsBetween(Window.unboundedPreceding, -1))
-    added = {"previous_level": F.zeroifnull(latest["level"]), "earlier_rises": rises}
-    return seen.where(~is_stale).withColumns(added).drop("_latest", BLOCK)
-
-
-def measured_sequence(readings: DataFrame, policy: AlertPolicy) -> DataFrame:
-    """The whole feed `in_sequence` by time of measurement, stored. Arrival plays no part, so nothing is stale."""
-    feed = as_feed(readings, policy).withColumn("arrival", F.lit(0).cast("long"))
-    return materialize(in_sequence(feed, _TIME_ORDER))
-
-
-def period_of_time(length: int) -> Column:
-    """A reading's `time` divided by a length and rounded down, also before day zero."""
-    return F.expr(f"(time - pmod(time, {length})) DIV {length}")
-
-
-def candidates(sequence: DataFrame, policy: AlertPolicy) -> DataFrame:
-    """The rows of `in_sequence` that may alert: alarming, not just fallen, and not capped by rises alone."""
-    level, previous = F.col("level"), F.col("previous_level")
-    may_alert = (level > 0) & (level >= previous) & (F.col("earlier_rises") < policy.daily_cap)
-    return sequence.where(may_alert).withColumn("is_rise", level > previous)
-
-
-def sent_alerts(alarming: DataFrame, policy: AlertPolicy, readings_per_task: int = READINGS_PER_TASK) -> DataFrame:
-    """The `candidates` that are sent. They are read more than once, so they should come from a stored table."""
-    window, cap = policy.resend_micros, policy.daily_cap
-
-    def replay(ship: pa.Table) -> pa.Table:
-        ship = _in_time_order(ship)
-        sent = _replay(*(ship[name].to_pylist() for name in ("time", "level", "is_rise")), window, cap)
-        return ship.take(pa.array(sent, pa.int64()))
-
-    thinned = thin_crowded_ships(alarming, policy, readings_per_task)
-    return thinned.groupBy("ship_id").applyInArrow(replay, _CANDIDATE_SCHEMA)
-
-
-def thin_crowded_ships(alarming: DataFrame, policy: AlertPolicy, readings_per_task: int) -> DataFrame:
-    """The `candidates` less those of crowded ships that provably cannot be sent."""
-    alarming = alarming.select(*_CANDIDATE_COLUMNS)
-    sizes = alarming.groupBy("ship_id").count()
-    slices = math.ceil((sizes.agg(F.max("count")).first()[0] or 0) / readings_per_task)
-    if slices <= 1:
-        return alarming
-    period, window, cap = _period_micros(policy), policy.resend_micros, policy.daily_cap
-
-    def thin(piece: pa.Table) -> pa.Table:
-        piece = _in_time_order(piece).select(_CANDIDATE_COLUMNS)
-        return piece.filter(_reachable(piece["time"].to_numpy(), piece["is_rise"].to_numpy(), period, window, cap))
-
-    sized, is_crowded = salted_join(alarming, sizes, ["ship_id"], "reading_id"), F.col("count") > readings_per_task
-    crowded = sized.where(is_crowded)
-    while slices > 1:
-        sliced = crowded.withColumn("slice", F.floor(F.pmod("time", F.lit(period)) / period * slices))
-        crowded = sliced.groupBy("ship_id", "level", "slice").applyInArrow(thin, _CANDIDATE_SCHEMA)
-        slices //= _SLICE_FAN_IN
-    return sized.where(~is_crowded).drop("count").unionByName(crowded)
-
-
-def _replay(times: list[int], levels: list[int], rises: list[bool], window: int, cap: int) -> list[int]:
-    """The positions of the sent ones among a ship's candidates in time order."""
-    sent: list[int] = []
-    due = [-math.inf] * len(LEVELS)
-    today, sent_today = None, 0
-    for position, (time, level, is_rise) in enumerate(zip(times, levels, rises)):
-        if time // DAY_MICROS != today:
-            today, sent_today = time // DAY_MICROS, 0
-        if sent_today < cap and (is_rise or time >= due[level]):
-            sent.append(position)
-            due[level], sent_today = time + window, sent_today + 1
-    return sent
-
-
-def _reachable(times: np.ndarray, rises: np.ndarray, period: int, window: int, cap: int) -> np.ndarray:
-    """Mark every candidate of one ship, level and slice that could be sent, whatever the other slices hold.
-
-    A sent rise is among the first `cap` of its date. A resend is the first unchanged reading at least a window
-    after an alert: one in this slice, which is followed here, or one elsewhere or capped until midnight, in
-    which case it is the first that this slice has in its period or on its date.
-    """
-    marked = np.zeros(len(times), bool)
-    unchanged = np.flatnonzero(~rises)
-    for positions, leaders in ((np.flatnonzero(rises), cap), (unchanged, 1 if window else cap)):
-        visit = times[positions] // period + times[positions] // DAY_MICROS
-        marked[positions[np.arange(len(visit)) - np.searchsorted(visit, visit) < leaders]] = True
-    successor = np.append(unchanged, -1)[np.searchsorted(times[unchanged], times + window)]
-    frontier = np.flatnonzero(marked)
-    while len(frontier):
-        reached = np.unique(successor[frontier])
-        frontier = reached[(reached >= 0) & ~marked[reached]]
-        marked[frontier] = True
-    return marked
-
-
-def _period_micros(policy: AlertPolicy) -> int:
-    return policy.resend_micros or DAY_MICROS
-
-
-def _in_time_order(rows: pa.Table) -> pa.Table:
-    return rows.sort_by([(name, "ascending") for name in _TIME_ORDER])

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.alerts.decisions import DAY_MICROS, candidates, measured_sequence, period_of_time, sent_alerts
+from keelson.alerts.feed import candidates, measured_sequence, period_of_time
 from keelson.alerts.readings import AlertPolicy, level_name
+from keelson.alerts.sending import sent_alerts
+from keelson.functions.calendar import DAY_MICROS
 from keelson.maintenance.history import with_maintenance_history
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.calendar import month_of
+from keelson.functions.calendar import DAY_MICROS, month_of
 from keelson.functions.cells import finite
 
 LEVELS = ("normal", "warning", "critical")
@@ -45,6 +45,11 @@ class AlertPolicy:
         """The resend window in microseconds."""
         return self.resend_after // timedelta(microseconds=1)
 
+    @property
+    def period_micros(self) -> int:
+        """The length into which time is cut to split up the work: the resend window, or a day if there is none."""
+        return self.resend_micros or DAY_MICROS
+
     def level(self, loss_pct: Column) -> Column:
         """A loss's place in `LEVELS`."""
         return F.when(loss_pct >= self.critical_pct, 2).when(loss_pct >= self.warning_pct, 1).otherwise(0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.cells import finite, holds, lookup, strip
 from keelson.operators.joins import salted_join
-from keelson.sources.scratch import materialize
+from keelson.scratch import materialize
 from keelson.sources.store import Store
 
 # The type of a ship added without one, and each type's speed-loss threshold until an operator sets another.

@@ -1 +1 @@
-"""The maintenance log: what was done to each ship, what divers found, and what it gained."""
+"""The maintenance log: what was done to each ship, and what divers found."""

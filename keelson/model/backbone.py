@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelson.functions.statistics import error_measures, varies
 from keelson.operators.joins import attach_summary
 from keelson.operators.quantiles import exact_median
-from keelson.sources.scratch import materialize
+from keelson.scratch import materialize
 
 ANCHOR, TARGET = "log_v3d23", "log_target"
 

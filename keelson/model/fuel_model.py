@@ -23,9 +23,9 @@ from keelson.functions.cells import lookup
 from keelson.functions.statistics import clamp
 from keelson.model.backbone import TARGET, Backbone
 from keelson.model.training import FEATURES, NUMERIC_FEATURES, SEED
+from keelson.scratch import materialize
 from keelson.session import side_by_side
 from keelson.sources.files import Folder
-from keelson.sources.scratch import materialize
 
 # With absolute loss MLlib fits each tree to the signs of the errors, so a step is `stepSize` units of the target
 # however small the errors are. The trees learn in units of this much log fuel, which keeps a step below a day's

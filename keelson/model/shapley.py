@@ -15,7 +15,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.sources.scratch import scratch_folder
+from keelson.scratch import scratch_folder
 
 
 @dataclass(frozen=True)

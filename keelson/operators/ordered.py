@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.sources.scratch import materialize
+from keelson.scratch import materialize
 
 BLOCK = "_block"
 

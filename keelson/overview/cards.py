@@ -11,7 +11,7 @@ from keelson.operators.joins import attach_summary
 from keelson.operators.ordered import with_row_number
 from keelson.overview.curves import display_points
 from keelson.overview.fallbacks import FALLBACK_INPUTS, best_points
-from keelson.sources.scratch import materialize
+from keelson.scratch import materialize
 from keelson.speed_loss.series import FUEL_T_PER_LOSS_POINT
 from keelson.speed_loss.state import CRITICAL_PCT
 

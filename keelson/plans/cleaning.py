@@ -8,8 +8,8 @@ from keelson.cleaning.fuel import with_fuel_target
 from keelson.cleaning.reports import DAY_KEY, count_repeats
 from keelson.cleaning.scrub import SCRUBBED_COLUMNS, audit, scrub
 from keelson.plans.fleet import Fleet
+from keelson.scratch import materialize
 from keelson.sources.formats import Layout
-from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
 
 AUDIT = "audit"

@@ -12,8 +12,8 @@ from keelson.model.training import FEATURES, training_rows
 from keelson.model.validation import holdout_events
 from keelson.overview.advice import assessed
 from keelson.overview.cards import fallback_cards, modelled_cards
+from keelson.scratch import materialize
 from keelson.session import tune_for_wide_rows
-from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
 from keelson.sources.tables import read_table
 from keelson.speed_loss.series import SERIES_COLUMNS, speed_loss_days

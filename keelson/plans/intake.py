@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.intake import noon_files, register, report_table, submissions
 from keelson.plans.fleet import Fleet
+from keelson.scratch import materialize
 from keelson.sources.formats import JSON
-from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.cleaning.reports import DAY_KEY, keyed_reports
-from keelson.maintenance import effects
 from keelson.maintenance.events import ALIGNED_COLUMNS
 from keelson.maintenance.history import CLOCKS, with_maintenance_history, with_resets
 from keelson.plans.fleet import Fleet
+from keelson.speed_loss.maintenance_effects import attribute_by_findings, effect_by_type, with_recovery
 
 _EVENT_IDENTITY = ("event_id", "ship_id", "event_day", "event_type")
 
@@ -36,19 +36,19 @@ def event_resets(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed loss that each event won back, from the month before it to the month after."""
     fleet = Fleet(spark, data_dir)
-    judged = effects.with_recovery(fleet.events, fleet.series)
+    judged = with_recovery(fleet.events, fleet.series)
     return judged.select(*_EVENT_IDENTITY, "n_before", "n_after", "sl_before_pct", "sl_after_pct", "recovery_pct")
 
 
 def maintenance_effect_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each kind of maintenance gains across the fleet, with inspections as the control."""
     fleet = Fleet(spark, data_dir)
-    return effects.effect_by_type(fleet.events, fleet.series)
+    return effect_by_type(fleet.events, fleet.series)
 
 
 def rule_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blame split between hull and propeller from divers' findings alone."""
-    return effects.attribute_by_findings(Fleet(spark, data_dir).events)
+    return attribute_by_findings(Fleet(spark, data_dir).events)
 
 
 def _days_with_history(fleet: Fleet) -> DataFrame:

@@ -10,8 +10,8 @@ from keelson.model.estimates import estimate_masked_cells, if_just_maintained
 from keelson.model.fuel_model import FuelModel
 from keelson.plans.fleet import Fleet
 from keelson.publishing.documents import generation_time
+from keelson.scratch import materialize, scratch_folder
 from keelson.sources.formats import JSON
-from keelson.sources.scratch import materialize, scratch_folder
 from keelson.sources.store import Store
 
 _BACKBONE_INPUTS = (*DAY_KEY, "steady", "foc_eq24", "log_v3d23", "log_target")

@@ -6,9 +6,9 @@ from keelson.cleaning.reports import DAY_KEY, keyed_reports
 from keelson.overview import advice, advisor, curves, fallbacks, messages
 from keelson.overview.cards import ranked
 from keelson.plans.fleet import Fleet
+from keelson.scratch import materialize
 from keelson.sources.files import Folder
 from keelson.sources.formats import JSON, Layout
-from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
 from keelson.speed_loss.state import ship_states
 

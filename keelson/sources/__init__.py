@@ -1 +1 @@
-"""Where data comes from and where results go: schemas, readers, scratch space and the output store."""
+"""Where data comes from and where results go: schemas, readers, file layouts and the output store."""

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keelson.scratch import scratch_folder
 from keelson.session import side_by_side
 from keelson.sources.files import Folder
 from keelson.sources.formats import PARQUET, Layout, reader
-from keelson.sources.scratch import scratch_folder
 
 _COMMITS = "_commits"
 _BUCKET = "bucket"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.agreement.comparisons import DEFAULT_TOLERANCE_PCT, compare_checks, within
-from keelson.sources.scratch import materialize
+from keelson.scratch import materialize
 from keelson.sources.store import Store
 from keelson.streaming.runner import replace_ships, ship_bucket, start_stream
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keelson.alerts.decisions import DAY_MICROS, as_feed, candidates, in_sequence, sent_alerts
+from keelson.alerts.feed import TIME_ORDER, as_feed, candidates, in_sequence
 from keelson.alerts.readings import AlertPolicy, level_name, usable_readings
+from keelson.alerts.sending import sent_alerts
+from keelson.functions.calendar import DAY_MICROS
 from keelson.operators.top import first_per_key
+from keelson.scratch import materialize
 from keelson.sources.formats import Layout
-from keelson.sources.scratch import materialize
 from keelson.sources.store import Commit, Store
 from keelson.streaming.runner import replace_ships, ship_bucket, start_stream
 
@@ -67,7 +69,7 @@ def _dispatch(arrived: DataFrame, policy: AlertPolicy, store: Store, commit: Com
         replayed = earlier.unionByName(fresh.select(*earlier.columns))
     sent = materialize(sent_alerts(replayed, policy))
 
-    newest_first = [F.desc("time"), F.desc("arrival"), F.desc("reading_id")]
+    newest_first = [F.desc(name) for name in TIME_ORDER]
     last = first_per_key(sequence, ["ship_id"], newest_first).select(*arrived.columns)
     horizons = last.select("ship_id", (F.col("time") - max(policy.resend_micros, DAY_MICROS)).alias("horizon"))
     level = level_name(F.col("level")).alias("alert_level")

@@ -8,8 +8,8 @@ from keelson.cleaning.daily import CLEAN_COLUMNS, enrich_days
 from keelson.cleaning.reports import parse_reports, with_report_key
 from keelson.cleaning.scrub import audit
 from keelson.functions.cells import folder_name
+from keelson.scratch import materialize
 from keelson.sources.formats import Layout
-from keelson.sources.scratch import materialize
 from keelson.sources.store import Store
 from keelson.streaming.runner import start_stream
 

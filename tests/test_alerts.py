@@ -9,8 +9,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.alerts import decisions
+from keelson.alerts.decisions import decide_alerts
+from keelson.alerts.feed import as_feed, candidates, in_sequence
 from keelson.alerts.readings import LEVELS, AlertPolicy
+from keelson.alerts.sending import thin_crowded_ships
 from keelson.cli import main
 from keelson.functions.calendar import DAY_ZERO
 from keelson.maintenance.events import FOULING_WEIGHTS
@@ -88,7 +90,7 @@ def flood(change_rate: float, n_readings: int = 6000) -> list[dict]:
     ids=["only a sent alert opens a window", "rises pass and falls are silent", "the cap lifts at midnight"],
 )
 def test_hand_cases(spark, points, expected):
-    decided = decisions.decide_alerts(raw_table(spark, "loss_readings", feed(*points)))
+    decided = decide_alerts(raw_table(spark, "loss_readings", feed(*points)))
     assert column(decided, "decision", "reading_id") == expected
 
 
@@ -111,14 +113,14 @@ def test_decisions_on_the_sample_feed(spark, data_dir):
 )
 def test_thinning_a_flooding_ship_changes_no_decision(spark, change_rate, policy):
     readings = flood(change_rate)
-    decided = decisions.decide_alerts(raw_table(spark, "loss_readings", readings), policy, readings_per_task=80)
+    decided = decide_alerts(raw_table(spark, "loss_readings", readings), policy, readings_per_task=80)
     assert_same_rows(decided, one_by_one(readings, policy=policy))
 
 
 def test_thinning_leaves_little_of_a_flooding_ship(spark):
-    readings = decisions.as_feed(raw_table(spark, "loss_readings", flood(0.005)), AlertPolicy())
-    alarming = decisions.candidates(decisions.in_sequence(readings, ["time", "reading_id"]), AlertPolicy())
-    assert decisions.thin_crowded_ships(alarming, AlertPolicy(), 1000).count() < alarming.count() / 10
+    readings = as_feed(raw_table(spark, "loss_readings", flood(0.005)), AlertPolicy())
+    alarming = candidates(in_sequence(readings, ["time", "reading_id"]), AlertPolicy())
+    assert thin_crowded_ships(alarming, AlertPolicy(), 1000).count() < alarming.count() / 10
 
 
 def test_a_policy_file_changes_the_decisions(spark, small_dir, tmp_path):

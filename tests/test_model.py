@@ -18,7 +18,7 @@ from keelson.model.shapley import Condition, Leaf, shapley_values
 from keelson.model.training import FEATURES, sample_days
 from keelson.plans import model as plans
 from keelson.plans.fleet import Fleet
-from keelson.sources.scratch import materialize
+from keelson.scratch import materialize
 from tests.support import assert_same_rows, frame, keyed, records, sql_result
 
 

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.cleaning.daily import clean_daily
-from keelson.maintenance.effects import with_recovery
 from keelson.maintenance.events import align_events
 from keelson.plans import overview
 from keelson.plans.speed_loss import daily_fuel_components
-from keelson.sources.scratch import materialize
+from keelson.scratch import materialize
 from keelson.sources.tables import read_table
 from keelson.speed_loss.extra_fuel import daily_components
+from keelson.speed_loss.maintenance_effects import with_recovery
 from keelson.speed_loss.series import speed_loss_days
 from keelson.speed_loss.state import ship_states
 from tests.support import assert_same_rows, event, keyed, raw_table, records, report, sql_result

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.functions.cells import folder_name
+from keelson.scratch import scratch_root
 from keelson.sources.formats import Layout
-from keelson.sources.scratch import scratch_root
 from tests.support import assert_same_rows, column, frame, local_path
 
 AWKWARD_TEXTS = ["V1", "v1", "V1 ", " V1", "007", "a/b", "a=b", "..", 'say "x", y\nz\\', "船", "", "x" * 3000]
