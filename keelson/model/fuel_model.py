@@ -32,7 +32,10 @@ from keelson.sources.files import Folder
 # noise. Steps that large need few trees: held-out error barely falls after this many.
 TARGET_UNIT = 0.5
 TREES = 20
-TREE_SETTINGS = {"lossType": "absolute", "stepSize": 0.05, "maxDepth": 4, "minInstancesPerNode": 40, "maxBins": 64}
+TREE_SETTINGS = {"lossType": "absolute", "stepSize": 0.05, "minInstancesPerNode": 40, "maxBins": 64}
+
+# Trees get one level more from this many training days on; with fewer, the extra level only fits noise.
+TREE_DEPTH, ROWS_FOR_DEEPER_TREES = 4, 50_000
 
 # The known values of the small categories, from least to most work or wear. Any other value is coded 0.
 VOCABULARIES = {
@@ -81,7 +84,8 @@ class FuelModel:
         arranged = model.encode(days).repartition(_task_count(spark, backbone.n_rows), *DAY_KEY)
         label = (F.col("_residual") / TARGET_UNIT).alias("label")
         examples = arranged.sortWithinPartitions(*DAY_KEY).select(model._vector(), label, "sample_weight")
-        booster = GBTRegressor(maxIter=n_trees, seed=SEED, **TREE_SETTINGS).setParams(
+        depth = TREE_DEPTH + (backbone.n_rows >= ROWS_FOR_DEEPER_TREES)
+        booster = GBTRegressor(maxIter=n_trees, maxDepth=depth, seed=SEED, **TREE_SETTINGS).setParams(
             featuresCol="_vector", weightCol="sample_weight", predictionCol=CORRECTION
         )
         return replace(model, trees=booster.fit(materialize(examples)))
