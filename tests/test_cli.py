@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+import itertools
 import os
 from operator import itemgetter
 
@@ -12,7 +13,7 @@ from keelson.plans.cleaning import clean_daily_job
 from keelson.sources.schemas import MAINTENANCE_CELLS, REPORT_CELLS, REPORT_HEADER
 from keelson.sources.tables import read_table
 from tests.odd_rows import csv_line, submission
-from tests.support import assert_same_rows, column, report, sql_result, stored_rows
+from tests.support import NOON, assert_same_rows, column, report, sql_result, stored_rows
 
 
 def write_csv(path, header, rows) -> None:
@@ -96,3 +97,15 @@ def test_csv_uploads_are_merged_however_old_they_are_and_faults_are_quarantined(
     upload("no header.csv", recent, first)
     assert sorted(store.read("reports").select("voyage").collect()) == [("1st",), ("3rd",)]
     assert column(store.read("rejected_reports"), "received_at") == [recent, recent]
+
+
+def test_csv_uploads_lead_to_the_same_fleet_summary_as_the_stored_table(small_dir, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    reports = sorted(stored_rows(small_dir, "noon_reports"), key=itemgetter("report_id"))
+    for place, (_, rows) in enumerate(itertools.groupby(reports, itemgetter("source_file"))):
+        write_csv(inbox / f"{place}.csv", REPORT_HEADER, map(itemgetter(*REPORT_CELLS), rows))
+        os.utime(inbox / f"{place}.csv", (0, NOON.timestamp() + place))
+    folders = ["--data-dir", small_dir, "--output-dir", store.folder.path]
+    assert main(["watch", "results", str(inbox), "--csv", *folders]) == 0
+    assert_same_rows(store.read("fleet_summary"), sql_result(small_dir, "fleet_summary").to_pylist())
