@@ -36,14 +36,18 @@ def salted_join(
     row_id: Column | str,
     how: Literal["inner", "left"] = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    size: str | None = None,
 ) -> DataFrame:
     """Join to a table with one row per key, spreading each hot key over many tasks by a hash of `row_id`.
 
     Adaptive execution cannot split a join whose other side is an aggregate, and sees no skew that lies in the
-    work per row. Only hot keys have their `per_key` row copied. `rows` is read twice.
+    work per row. Only hot keys have their `per_key` row copied. `size` names a column of `per_key` that holds the
+    number of rows with that key; without it, `rows` is read a second time to count them.
     """
     keys, salts = list(keys), F.coalesce("_salts", F.lit(1))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count().where(F.col("count") > rows_per_salt)
+    key = F.xxhash64(*keys).alias("_key")
+    counted = per_key.select(key, F.col(size).alias("count")) if size else rows.groupBy(key).count()
+    sizes = counted.where(F.col("count") > rows_per_salt)
     needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")
     hot = F.broadcast(sizes.orderBy(F.desc("count"), "_key").limit(MAX_HOT_KEYS).select("_key", needed))
 
