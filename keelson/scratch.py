@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelson.sources.files import Folder
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder under `spark.checkpoint.dir`.
@@ -25,6 +29,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the scratch space that is removed when the `with` block ends."""
+    root, name = Folder(spark, scratch_root(spark)), f"{purpose}-{uuid.uuid4().hex}"
+    try:
+        yield root.path_of(name)
+    finally:
+        root.remove(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the scratch space, for results that several steps read."""
     scratch_root(rows.sparkSession)

@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Small file operations on any file system that Spark can reach. Nothing here overwrites."""
 
 from pyspark.sql import SparkSession
 
@@ -50,5 +50,9 @@ class Folder:
         if self.exists(new_name) or not self._file_system.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"cannot rename {self.path_of(name)} to {self.path_of(new_name)}")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry, if it exists. Meant only for entries that the caller has itself named and created."""
+        self._file_system.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))
