@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from keelson.llm import quality
 from keelson.llm.mixing import cycling_weights, mix_sources
+from keelson.llm.near_duplicates.groups import near_duplicate_groups
+from keelson.llm.near_duplicates.signatures import Similarity
 from keelson.llm.pieces.coding import encode_pieces
 from keelson.llm.tables import read_corpus_table
 
@@ -31,6 +33,11 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by three-word shingles that are at least 85% alike."""
+    return near_duplicate_groups(_documents(spark, data_dir), Similarity(shingle_words=3, percent=85))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from every document."""
     report = mix_sources(_documents(spark, data_dir), SOURCE_WEIGHTS).report()
