@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import quality
+from keelson.llm.html.extraction import extract_main_text
+from keelson.llm.language_model.model import train_and_score
+from keelson.llm.licenses import labels_of, scan_licenses
 from keelson.llm.mixing import cycling_weights, mix_sources
 from keelson.llm.near_duplicates.groups import near_duplicate_groups
 from keelson.llm.near_duplicates.signatures import Similarity
 from keelson.llm.pieces.coding import encode_pieces
 from keelson.llm.tables import read_corpus_table
+from keelson.llm.token_counts import count_tokens, read_word_pieces
 
 SOURCE_WEIGHTS = cycling_weights([1, 2, 3])
+BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
 def piece_model_path(tokenizer_dir: str | None = None) -> str:
@@ -33,11 +38,46 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of the corpus, from which one document in seven is held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    scores = train_and_score(_documents(spark, data_dir), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by three-word shingles that are at least 85% alike."""
     return near_duplicate_groups(_documents(spark, data_dir), Similarity(shingle_words=3, percent=85))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars", "content_path", "by_consensus")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence notices, and apart from them the exact occurrences of the three commonest phrases."""
+    base = F.filter("notices", lambda notice: (notice["edits"] == 0) & notice["phrase"].isin(*BASE_PHRASES))
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        labels_of(base).alias("base_labels"),
+        "labels",
+        "score",
+        "notices",
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of greedy word pieces from the production vocabulary."""
+    counted = count_tokens(_documents(spark, data_dir), read_word_pieces(piece_model_path(tokenizer_dir)))
+    return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from every document."""
     report = mix_sources(_documents(spark, data_dir), SOURCE_WEIGHTS).report()
