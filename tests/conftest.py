@@ -25,16 +25,24 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
+def samples() -> Path:
+    """The folder of the sample data."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_dir(samples) -> str:
     """A sample fleet of four ships."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory) -> str:
+def data_dir(samples, tmp_path_factory) -> str:
     """A sample fleet of about forty ships with awkward rows added to every table."""
     folder = tmp_path_factory.mktemp("fleet")
-    write_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", folder)
+    write_with_odd_rows(samples / "sf0.01", folder)
     return str(folder)
 
 
