@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keelson.llm.text import or_empty
+
 # Working arrays are some tens of times the size of the text they describe, so this bounds a task's memory.
 BATCH_BYTES = 4 << 20
 
@@ -33,9 +35,9 @@ def over_texts(
     def batched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_slices(texts, batch_bytes):
-                yield function(texts[part].fill_null(""))
+                yield function(texts[part])
 
-    return batched(text)
+    return batched(or_empty(text))
 
 
 def text_slices(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from keelson.llm.text import let, or_empty
 
+LABELS = {"system": "System", "user": "User", "assistant": "Assistant"}
+
 _AFTER_LABEL = ": "
 # A role without a label of its own is written percent-encoded behind this sign.
 _OTHER_ROLE = "@"
@@ -30,7 +32,7 @@ class ChatTemplate:
 
     opener: str = "### "
     closer: str = "</turn>"
-    labels: Mapping[str, str] = field(default_factory=lambda: {"system": "System", "user": "User", "assistant": "Assistant"})
+    labels: Mapping[str, str] = field(default_factory=LABELS.copy)
     learnt_roles: Sequence[str] = ("assistant",)
 
     def __post_init__(self):
@@ -55,15 +57,17 @@ class ChatTemplate:
         ]
 
     def unescape(self, body: Column) -> Column:
-        return F.when(body.contains("\\"), F.regexp_replace(body, self._inside_controls(r"\\", r"\\*+"), "")).otherwise(body)
+        unescaped = F.regexp_replace(body, self._inside_controls(r"\\", r"\\*+"), "")
+        return F.when(body.contains("\\"), unescaped).otherwise(body)
 
     def parse(self, formatted: Column) -> Column:
         """The `role` and `text` of every turn. A stretch that breaks the grammar is a null element."""
         ending = f"{self.closer}\n"
 
         def read_turn(segment: Column) -> Column:
-            is_closed_once = segment.endswith(ending) & (F.length(segment) - F.instr(segment, self.closer) == len(self.closer))
-            parts = F.split(F.left(segment, F.length(segment) - len(ending)), re.escape(_AFTER_LABEL), 2)
+            inner_length = F.length(segment) - len(ending)
+            is_closed_once = segment.endswith(ending) & (F.instr(segment, self.closer) == inner_length + 1)
+            parts = F.split(F.left(segment, inner_length), re.escape(_AFTER_LABEL), 2)
             return F.when(is_closed_once, let(parts, read_parts))
 
         def read_parts(parts: Column) -> Column:
@@ -85,7 +89,7 @@ class ChatTemplate:
 
 
 def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per row of `conv_id`, `turn`, `role` and `text`: these, its `header`, and the least escaped `body` that reads back.
+    """Each row's `conv_id`, `turn`, `role` and `text`, its `header`, and the least escaped `body` that reads back.
 
     Nothing is shuffled, so this also serves conversations that are too long for one row.
     """
@@ -97,43 +101,49 @@ def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     attempts = [let(escape(F.col("text")), if_reads_back) for escape in template.escapes()]
     ambiguous = F.raise_error(F.lit("the template's control strings overlap, so that a turn cannot be read back"))
-    return source.withColumn("header", template.header(F.col("role"))).withColumn("body", F.coalesce(*attempts, ambiguous))
+    headed = source.withColumn("header", template.header(F.col("role")))
+    return headed.withColumn("body", F.coalesce(*attempts, ambiguous))
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per `conv_id`: the `formatted` text, its `loss_spans`, `n_escaped` turns and whether the whole makes the `round_trip`.
+    """Per `conv_id`: the `formatted` text, its `loss_spans`, `n_escaped` turns and whether it makes the `round_trip`.
 
     A span covers the text of one learnt turn, with `start` (from 0) and `length` in code points, and `byte_start` and
     `byte_length` in UTF-8. A conversation becomes one row, so it must fit in memory; nothing else is gathered.
 
     Turns are ordered by `turn`, nulls last, then by role and text. A null text or role is empty, repeated rows are
-    repeated turns, and rows with a null `conv_id` form one conversation. An empty table gives an empty result, and other
-    columns are ignored.
+    repeated turns, and rows with a null `conv_id` form one conversation. An empty table gives an empty result, and
+    other columns are ignored.
     """
     rendered = render_turns(turns, template).withColumn("rendered", template.render(F.col("header"), F.col("body")))
-    so_far = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
 
     def extent(size: Callable[[str], Column], prefix: str) -> list[Column]:
         start = F.sum(size("rendered")).over(so_far) - size("rendered") + size("header")
         return [start.alias(f"{prefix}start"), size("body").cast("long").alias(f"{prefix}length")]
 
     placed = rendered.withColumn("span", F.struct(*extent(F.length, ""), *extent(F.octet_length, "byte_")))
+    part = F.struct("span", "rendered", _turn(F.col("role"), F.col("text")).alias("source"))
     gathered = placed.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("span", "rendered", _turn(F.col("role"), F.col("text")).alias("source")))).alias("parts"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
         F.count_if(F.col("body") != F.col("text")).alias("n_escaped"),
     )
-    learnt = F.filter("parts", lambda part: part["source"]["role"].isin(*template.learnt_roles))
+    learnt = F.filter("parts", lambda each: each["source"]["role"].isin(*template.learnt_roles))
     whole = gathered.withColumn("formatted", F.array_join("parts.rendered", ""))
     round_trip = template.parse(F.col("formatted")) == F.col("parts.source")
-    return whole.select("conv_id", "formatted", learnt["span"].alias("loss_spans"), "n_escaped", round_trip.alias("round_trip"))
+    spans = learnt["span"].alias("loss_spans")
+    return whole.select("conv_id", "formatted", spans, "n_escaped", round_trip.alias("round_trip"))
 
 
 def learnt_text(formatted: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
 
     def read_spans(data: Column) -> Column:
-        bodies = F.transform(loss_spans, lambda span: F.substring(data, span["byte_start"] + 1, span["byte_length"]).cast("string"))
-        return F.array_join(F.transform(bodies, lambda body: template.unescape(body)), "")
+        def read(span: Column) -> Column:
+            return let(F.substring(data, span["byte_start"] + 1, span["byte_length"]).cast("string"), template.unescape)
+
+        return F.array_join(F.transform(loss_spans, read), "")
 
     return let(formatted.cast("binary"), read_spans)
 

@@ -83,7 +83,8 @@ def _vectors(paragraphs: pa.Array) -> np.ndarray:
     hashed = b"".join(hashlib.shake_128(paragraph).digest(_HASH_BYTES) for paragraph in paragraphs.to_pylist())
     uniform, sign_bits = np.hsplit(np.frombuffer(hashed, np.uint8).reshape(-1, _HASH_BYTES), [4 * EQUALITY_LANES])
     weights = np.rint(np.sqrt(pc.binary_length(paragraphs).to_numpy())).astype(np.int32)[:, None]
-    return np.hstack([uniform.view("<u4"), np.where(np.unpackbits(sign_bits, axis=1), weights, -weights).view(np.uint32)])
+    signed = np.where(np.unpackbits(sign_bits, axis=1), weights, -weights)
+    return np.hstack([uniform.view("<u4"), signed.view(np.uint32)])
 
 
 def _to_hex(lanes: np.ndarray) -> pa.Array:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keelson.llm.arrays import over_texts
 from keelson.llm.html.page import Kinds, Page
 from keelson.llm.tables import stored
-from keelson.llm.text import column_named, unused_name
+from keelson.llm.text import column_named, or_empty, unused_name
 from keelson.operators.joins import salted_join
 
 # A path wins with this many votes and this share of its host's votes. The share bounds the winners of a host.
@@ -21,11 +21,13 @@ MIN_VOTE_SHARE = 0.2
 MAX_BROADCAST_BYTES = 8 << 20
 
 _BYTES_PER_ENTRY = 64
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
+_EXTRACTED = pa.struct({"text": pa.string(), "content_path": pa.string(), "by_consensus": pa.bool_()})
 
 
 def host_of(url: Column | str) -> Column:
     """The lower-cased host name without `www.`; empty if the URL names none."""
-    return F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)", 1)
+    return F.regexp_extract(F.lower(or_empty(url)), _HOST, 1)
 
 
 def winning_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -45,7 +47,8 @@ def winning_paths(pages: DataFrame, url: str = "url", html: str = "html") -> Dat
     leading = tally.where((F.col("host") != "") & (F.col("votes") >= MIN_VOTES)).withColumn("rank", rank)
     winners = leading.where(F.col("rank") <= int(1 / MIN_VOTE_SHARE)).join(totals, "host")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "path")))["path"]
-    return winners.where(F.col("votes") >= MIN_VOTE_SHARE * F.col("all_votes")).groupBy("host").agg(in_order.alias("paths"))
+    has_share = F.col("votes") >= MIN_VOTE_SHARE * F.col("all_votes")
+    return winners.where(has_share).groupBy("host").agg(in_order.alias("paths"))
 
 
 def extract_main_text(
@@ -56,7 +59,7 @@ def extract_main_text(
     The text is the article's blocks, one to a line, without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts and comments. A page that has none of its host's winning paths, or no host, uses its own best container.
 
-    Null or textless HTML gives the empty text and a null path. Pages are read whole however broken or deep their markup,
+    Null or textless HTML gives the empty text and a null path. Pages are read whole however broken or deep they are,
     repeated rows each get the result, and an empty table gives an empty result. Columns named like the added ones are
     replaced. The winning paths are broadcast if they are measured to fit `max_broadcast_bytes`, and otherwise joined
     with hot hosts salted.
@@ -65,20 +68,20 @@ def extract_main_text(
     @F.arrow_udf("text string, content_path string, by_consensus boolean")
     def extract(htmls: pa.Array, host_paths: pa.Array) -> pa.Array:
         kinds = Kinds()
-        found = [_main_text(Page(each.as_py() or "", kinds), paths.as_py() or []) for each, paths in zip(htmls, host_paths)]
-        return pa.array(found, pa.struct({"text": pa.string(), "content_path": pa.string(), "by_consensus": pa.bool_()}))
+        parsed = (Page(each.as_py() or "", kinds) for each in htmls)
+        return pa.array([_main_text(page, paths.as_py() or []) for page, paths in zip(parsed, host_paths)], _EXTRACTED)
 
-    host, paths = unused_name(pages, "host"), unused_name(pages, "paths")
-    winners = stored(winning_paths(pages, url, html).toDF(host, paths))
-    entry_bytes = F.octet_length(F.concat_ws("", host, paths)) + _BYTES_PER_ENTRY * (F.size(paths) + 1)
-    hosted = pages.select(F.struct("*").alias("page"), host_of(url).alias(host))
+    paths = unused_name(pages, "paths")
+    winners = stored(winning_paths(pages, url, html).toDF("host", paths))
+    entry_bytes = F.octet_length(F.concat_ws("", "host", paths)) + _BYTES_PER_ENTRY * (F.size(paths) + 1)
+    hosted = pages.select(F.struct("*").alias("page"), host_of(url).alias("host"))
     if (winners.agg(F.sum(entry_bytes)).first()[0] or 0) <= max_broadcast_bytes:
-        joined = hosted.join(F.broadcast(winners), host, "left")
+        joined = hosted.join(F.broadcast(winners), "host", "left")
     else:
-        joined = salted_join(hosted, winners, [host], F.struct(F.col("page")[url], F.col("page")[html]), "left")
+        joined = salted_join(hosted, winners, ["host"], F.struct(F.col("page")[url], F.col("page")[html]), "left")
     found = extract(column_named(html), paths)
-    added = {name: found[name] for name in ("text", "content_path", "by_consensus")}
-    return joined.select("page.*", paths).withColumns({**added, "n_chars": F.length(found["text"]).cast("long")}).drop(paths)
+    added = {name: found[name] for name in _EXTRACTED.names} | {"n_chars": F.length(found["text"]).cast("long")}
+    return joined.select("page.*", paths).withColumns(added).drop(paths)
 
 
 def _main_text(page: Page, winning: list[str]) -> tuple[str, str | None, bool]:

@@ -9,8 +9,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 
 # The open blocks whose end tags a start tag implies. Any block also ends an open paragraph.
@@ -32,7 +32,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\
 
 
 class Element:
-    """`children` holds elements and decoded texts in page order; `attributes` is the start tag's text after its name."""
+    """`children` holds elements and decoded texts in page order; `attributes` is the rest of the start tag."""
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         self.tag, self.attributes, self.parent = tag, attributes, parent

@@ -1,7 +1,8 @@
 """One page's containers: their scores, their generalised paths and their text."""
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from keelson.llm.html.markup import BLOCKS, HEADINGS, Element, parse, read_attributes
@@ -43,13 +44,13 @@ class Kinds(dict):
 
     def __missing__(self, start_tag: tuple[str, str]) -> Kind:
         tag, values = start_tag[0], read_attributes(start_tag[1])
-        names = [f".{name}" for name in values.get("class", "").split()] + [f"#{name}" for name in values.get("id", "").split()]
+        names = [sign + name for sign, key in ((".", "class"), ("#", "id")) for name in values.get(key, "").split()]
         # The id of a heading is often made from its text.
         words = () if tag in HEADINGS else _NAME_WORD.findall(" ".join(names))
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        is_named = tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(words)
+        is_named = tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES
         step = tag + "".join(sorted({_SERIAL_NUMBER.sub("0", name) for name in names}))
-        self[start_tag] = kind = Kind(step, is_hidden or is_named)
+        self[start_tag] = kind = Kind(step, is_hidden or is_named or not FURNITURE_WORDS.isdisjoint(words))
         return kind
 
 
@@ -63,6 +64,7 @@ class Page:
         self._keep_headlines()
         self._scores: dict[Element, float] = {}
         self._score_containers()
+        self._discount_wrapped()
 
     def best(self) -> Element | None:
         """The container with the highest score, if any has text."""
@@ -106,39 +108,34 @@ class Page:
             header.children = list(_child_elements(header))
 
     def _score_containers(self) -> None:
-        totals = {}
+        """Go from the leaves up, adding each element's score, characters and links to its parent's."""
+        scores, chars, link_chars, n_links = (defaultdict(int) for _ in range(4))
         for element in reversed(self._elements):
-            score = chars = link_chars = n_links = 0
-            for child in element.children:
-                if isinstance(child, str):
-                    score, chars = score + len(child.strip()), chars + len(child.strip())
-                elif child not in self._skipped:
-                    inner = totals[child]
-                    score, chars, link_chars, n_links = score + inner[0], chars + inner[1], link_chars + inner[2], n_links + inner[3]
+            own = sum(len(child.strip()) for child in element.children if isinstance(child, str))
+            score, size = scores[element] + own, chars[element] + own
             if element.tag == "a":
-                score, link_chars, n_links = 0, chars, 1
-            elif n_links > 1 and link_chars >= MENU_LINK_SHARE * chars and element.tag in BLOCKS and element.tag != "p":
+                score, link_chars[element], n_links[element] = 0, size, 1
+            is_mostly_links = n_links[element] > 1 and link_chars[element] >= MENU_LINK_SHARE * size
+            if is_mostly_links and element.tag in BLOCKS and element.tag != "p":
                 self._skipped.add(element)
+            if element in self._skipped:
+                continue
             if score and element.tag in CONTAINERS:
                 self._scores[element] = score * (ARTICLE_BONUS if element.tag == "article" else 1)
                 score *= PASSED_ON
-            totals[element] = score, chars, link_chars, n_links
-        self._discount(self._inside_furniture())
+            scores[element.parent] += score
+            chars[element.parent] += size
+            link_chars[element.parent] += link_chars[element]
+            n_links[element.parent] += n_links[element]
 
-    def _inside_furniture(self) -> set[Element]:
-        inside = set()
+    def _discount_wrapped(self) -> None:
+        """Furniture is never the main text, but what it wraps may be: some sites put the whole page into one form."""
+        inside = set(self._skipped)
         for element in self._elements:
-            if element in self._skipped or element.parent in inside:
+            if element.parent in inside:
                 inside.add(element)
-        return inside
-
-    def _discount(self, elements: Iterable[Element]) -> None:
-        """Furniture is never the main text, but what it wraps may be: some sites put the whole page into one form."""
-        for element in elements:
-            if element in self._skipped:
-                self._scores.pop(element, None)
-            elif element in self._scores:
-                self._scores[element] *= FURNITURE_PENALTY
+                if element in self._scores:
+                    self._scores[element] *= FURNITURE_PENALTY
 
 
 def _child_elements(parent: Element) -> Iterator[Element]:

@@ -67,8 +67,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, text: st
     `end` in code points of the original text, all counted from 0. Every exact occurrence is listed. The score is the
     intact share of the best match, and 0 without one.
 
-    A null text is empty and has no notices. Texts are scanned whole, repeated rows each on their own, and an empty table
-    gives an empty result. Columns named like the added ones are replaced.
+    A null text is empty and has no notices. Texts are scanned whole, repeated rows each on their own, and an empty
+    table gives an empty result. Columns named like the added ones are replaced.
     """
     found = arrays.over_texts(NoticeSearch(notices).scan, text, from_arrow_type(_SCAN).simpleString())
     intact = F.transform(found["notices"], lambda notice: 1 - notice["edits"] / F.length(notice["phrase"]))
@@ -98,7 +98,8 @@ class NoticeSearch:
         self._in_word = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
     def scan(self, texts: pa.Array) -> pa.Array:
-        data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(" ", pc.ascii_lower(texts.cast(pa.string())), " ", ""))
+        padded = pc.binary_join_element_wise(" ", texts.cast(pa.string()), " ", "")
+        data, offsets = arrays.flat_bytes(pc.ascii_lower(padded))
         in_word = self._in_word[data]
         ends_word = ~in_word & np.roll(in_word, 1)
         # What stays is every text's words, with one space before, between and after them.
@@ -121,7 +122,8 @@ class NoticeSearch:
                 expected.setdefault(notice, set()).add(last + 2 - seed_end)
         for notice, starts in expected.items():
             covered: set[int] = set()
-            for edits, start, end in sorted({match for start in starts if (match := self._verify(words, notice, start))}):
+            matches = {self._verify(words, notice, start) for start in starts} - {None}
+            for edits, start, end in sorted(matches):
                 if not edits or covered.isdisjoint(range(start, end)):
                     covered.update(range(start, end))
                     yield start, end, edits, notice
@@ -136,7 +138,7 @@ class NoticeSearch:
 
 
 def _located(matches: Sequence[tuple[int, int, int, Notice]], words: str, places: np.ndarray | None) -> Iterator[tuple]:
-    """Sorted matches with their word numbers, and their spans in the original text, where `places` says each character was."""
+    """Sorted matches with their word numbers and spans. `places` says where in the text each character stood."""
     word, counted = -1, 0
     for start, end, edits, notice in matches:
         word, counted = word + words.count(" ", counted, start), start

@@ -61,7 +61,8 @@ class Mix:
         keyed = self.docs.select(row_digest().alias("digest"), F.struct("*").alias("document"))
         repeat = F.row_number().over(Window.partitionBy("digest").orderBy("digest"))
         distinct = keyed.withColumn("repeat", repeat).where("repeat = 1")
-        return distinct.join(self.schedule.select("digest", "position"), "digest").orderBy("position").select("document.*")
+        scheduled = distinct.join(self.schedule.select("digest", "position"), "digest")
+        return scheduled.orderBy("position").select("document.*")
 
 
 def mix_sources(
@@ -114,13 +115,14 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFr
     weighted = sources.withColumn("weight", F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0)))
     dry_first = [F.try_divide(supply, weight).asc_nulls_last(), "queue"]
     ordered = with_running_totals(weighted, dry_first, {"supply_so_far": supply, "weight_so_far": weight})
-    totals = weighted.agg((F.sum("source_size") * float(budget_share)).alias("budget"), F.sum(weight).alias("all_weight"))
+    budget = F.sum("source_size") * float(budget_share)
+    totals = weighted.agg(budget.alias("budget"), F.sum(weight).alias("all_weight"))
     shared = attach_summary(ordered, totals)
     words_left = F.col("budget") - (F.col("supply_so_far") - supply)
     weight_left = F.greatest(F.col("all_weight") - F.col("weight_so_far"), F.lit(0.0)) + weight
     level = shared.where(weight > 0).agg(F.max(words_left / weight_left).alias("level"))
-    target = F.least(supply.cast("double"), F.coalesce("level", F.lit(0.0)) * weight)
-    return attach_summary(shared, level).select("queue", "source", "n_docs", "source_size", "budget", target.alias("target"))
+    target = F.least(supply.cast("double"), F.coalesce("level", F.lit(0.0)) * weight).alias("target")
+    return attach_summary(shared, level).select("queue", "source", "n_docs", "source_size", "budget", target)
 
 
 def _schedule(queues: DataFrame, max_epochs: int) -> DataFrame:
@@ -129,7 +131,8 @@ def _schedule(queues: DataFrame, max_epochs: int) -> DataFrame:
     offered = (
         queues.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .where((F.col("size") > 0) & (served - F.col("size") < F.col("target")))
-        .select("row", "digest", "doc_id", "source", "size", "epoch", "budget", (served / F.col("target")).alias("finish"))
+        .withColumn("finish", served / F.col("target"))
+        .select("row", "digest", "doc_id", "source", "size", "epoch", "budget", "finish")
     )
     in_order = with_running_totals(offered, ["finish", "digest"], {"mixed_size": "size", "position": F.lit(1)})
     return in_order.where(F.col("mixed_size") <= F.col("budget")).drop("budget")

@@ -38,8 +38,9 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
         return arrays.to_struct(token_ids=token_ids, round_trip=pc.equal(decoder.decode(token_ids), texts))
 
     encoded = arrays.over_texts(encode, text, "token_ids array<int>, round_trip boolean")
-    n_tokens = F.size(encoded["token_ids"]).cast("long")
-    return docs.withColumns({"token_ids": encoded["token_ids"], "n_tokens": n_tokens, "round_trip": encoded["round_trip"]})
+    token_ids = encoded["token_ids"]
+    added = {"token_ids": token_ids, "n_tokens": F.size(token_ids).cast("long"), "round_trip": encoded["round_trip"]}
+    return docs.withColumns(added)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, token_ids: str = "token_ids", into: str = "text") -> DataFrame:
@@ -79,7 +80,8 @@ class Encoder:
         offsets = arrays.offsets_of(n_pieces)[words.offsets]
         if not len(self._byte_pieces):
             # A run of unknown characters is one token.
-            stays = (token_ids != self._unknown) | arrays.run_starts(token_ids) | arrays.run_starts(arrays.owners(offsets))
+            is_first = arrays.run_starts(token_ids) | arrays.run_starts(arrays.owners(offsets))
+            stays = is_first | (token_ids != self._unknown)
             token_ids, offsets = token_ids[stays], arrays.offsets_of(stays)[offsets]
         return arrays.to_lists(token_ids, offsets)
 
@@ -96,7 +98,8 @@ class Encoder:
         data, offsets = arrays.flat_bytes(words)
         starts_char = data & 0xC0 != 0x80
         chars_before = arrays.offsets_of(starts_char)
-        chosen = self._lattice.segment(code_points(data.tobytes().decode()), chars_before[offsets])[chars_before[1:] - 1]
+        by_char = self._lattice.segment(code_points(data.tobytes().decode()), chars_before[offsets])
+        chosen = by_char[chars_before[1:] - 1]
         by_byte = np.where(starts_char, chosen, NO_PIECE)
         if len(self._byte_pieces):
             by_byte = np.where(chosen == self._unknown, self._byte_pieces[data], by_byte)

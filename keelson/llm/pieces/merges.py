@@ -66,7 +66,8 @@ class MergeRule:
             merged = (across > on_left) & (across >= on_right)
             apart[pending[merged]] = False
             going = ~merged & (np.maximum(on_left, on_right) > -np.inf)
-            pending, left, right = pending[going], (left + (on_left >= on_right))[going], (right + (on_left < on_right))[going]
+            left, right = left + (on_left >= on_right), right + (on_left < on_right)
+            pending, left, right = pending[going], left[going], right[going]
         return apart
 
 

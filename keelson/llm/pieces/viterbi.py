@@ -1,8 +1,11 @@
 """The Viterbi search for the best pieces of many words at once."""
 
-from functools import reduce
+from collections import deque
+from collections.abc import Iterator
+from functools import cache, reduce
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from keelson.llm.arrays import bounded_slices, extend_hash, find_sorted, offsets_of, run_starts
 from keelson.llm.pieces.merges import MergeRule
@@ -13,6 +16,8 @@ NO_PIECE = -1
 # How far an unknown character scores below the least likely piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
 _CHARS_AT_ONCE = 1 << 16
+_LONG_WORD = 1_000
+_NO_CHAR = 0x110000
 _PREFIX_BITS = 19
 
 
@@ -33,7 +38,7 @@ class Lattice:
         order = np.argsort(hashes)
         self._keys, self._pieces = hashes[order], np.append(ids[order], NO_PIECE).astype(np.int32)
         self._is_key_prefix = np.zeros(1 << _PREFIX_BITS, bool)
-        self._is_key_prefix[hashes >> 64 - _PREFIX_BITS] = True
+        self._is_key_prefix[hashes >> (64 - _PREFIX_BITS)] = True
         self._unknown, self._longest = model.unknown, int(lengths.max())
         self._lengths = np.ones(len(model.pieces), np.int32)
         self._lengths[ids] = lengths
@@ -44,32 +49,53 @@ class Lattice:
         """For every character of the words, the chosen piece that ends with it, or `NO_PIECE`."""
         chosen = np.empty(len(chars), np.int32)
         for _, places in _by_length(offsets):
-            chosen[places] = self._trace_back(self._best_last_pieces(chars[places]))
+            if places.shape[1] > _LONG_WORD:
+                last = np.array([self._best_last_pieces_of_one(word) for word in chars[places]], np.int32)
+            else:
+                last = self._best_last_pieces(chars[places])
+            chosen[places] = self._trace_back(last)
         return chosen
 
     def _best_last_pieces(self, words: np.ndarray) -> np.ndarray:
-        """The back pointers: column `n` holds the last piece on the best path through each word's first n characters."""
+        """The back pointers: column `n` holds the last piece of the best path through a word's first n characters."""
         n_words, length = words.shape
-        every, empty = np.arange(n_words), np.zeros((n_words, 1), np.uint64)
-        best = np.zeros((n_words, length + 1))
+        every, best = np.arange(n_words), np.zeros((n_words, length + 1))
         last = np.full((n_words, length + 1), self._unknown, np.int32)
-        hashes = empty[:, :0]
-        for end in range(1, length + 1):
-            # One column per substring that ends here, the longest first, so that it wins ties.
-            hashes = extend_hash(np.hstack([hashes, empty])[:, -self._longest :], words[:, end - 1 : end])
-            pieces = self._probe(hashes)
-            pieces[pieces[:, -1] == NO_PIECE, -1] = self._unknown
+        for end, pieces in enumerate(map(self._probe, self._substring_hashes(words)), 1):
             starts = slice(end - pieces.shape[1], end)
             totals = best[:, starts] + self._step_scores(last[:, starts], pieces)
             choice = totals.argmax(axis=1)
             best[:, end], last[:, end] = totals[every, choice], pieces[every, choice]
         return last
 
+    def _best_last_pieces_of_one(self, word: np.ndarray) -> list[int]:
+        """The same for a word too long to have company: its positions are probed together and then decided in turn."""
+        score = cache(lambda before, piece: self._step_scores(np.array([before]), np.array([piece])).item())
+        windows = sliding_window_view(np.pad(word, (self._longest - 1, 0), constant_values=_NO_CHAR), self._longest)
+        best, last = deque([0.0], self._longest), [self._unknown]
+        for start in range(0, len(word), _LONG_WORD):
+            *_, hashes = self._substring_hashes(windows[start : start + _LONG_WORD])
+            for pieces in self._probe(hashes)[:, ::-1].tolist():
+                found = ((size, piece) for size, piece in enumerate(pieces, 1) if piece != NO_PIECE)
+                total, _, choice = max((best[-size] + score(last[-size], piece), size, piece) for size, piece in found)
+                best.append(total)
+                last.append(choice)
+        return last
+
+    def _substring_hashes(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """For each position in turn, one column per substring that ends there; the longest first, to win ties."""
+        empty = np.zeros((len(words), 1), np.uint64)
+        hashes = empty[:, :0]
+        for chars in words.T:
+            hashes = extend_hash(np.hstack([hashes, empty])[:, -self._longest :], chars[:, None])
+            yield hashes
+
     def _probe(self, hashes: np.ndarray) -> np.ndarray:
         """The piece with each hash. Most substrings are no piece, and their first bits spare them the search."""
         pieces = np.full(hashes.shape, NO_PIECE, np.int32)
-        possible = self._is_key_prefix[(hashes >> 64 - _PREFIX_BITS).view(np.int64)]
+        possible = self._is_key_prefix[(hashes >> (64 - _PREFIX_BITS)).view(np.int64)]
         pieces[possible] = self._pieces[find_sorted(self._keys, hashes[possible])]
+        pieces[pieces[:, -1] == NO_PIECE, -1] = self._unknown
         return pieces
 
     def _step_scores(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
@@ -89,7 +115,7 @@ class Lattice:
         return chosen[:, 1:]
 
 
-def _by_length(offsets: np.ndarray):
+def _by_length(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bounded groups of equally long words: their numbers, and a matrix with the places of their characters."""
     lengths = np.diff(offsets)
     order = np.argsort(lengths)

@@ -100,9 +100,10 @@ def _with_equal(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another item shares. Sorting the items must bring equal keys together."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        def has_equal(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_equal)
 
     return let(F.sort_array(items), beside_an_equal)
 
@@ -169,7 +170,8 @@ def estimate_rules(
 
 def cascade_order(estimates: Iterable[RuleEstimate]) -> list[Rule]:
     """Most rejections per second first; among rules that rejected nothing, the cheapest first."""
-    return [each.rule for each in sorted(estimates, key=lambda each: (-each.rejected_share / each.seconds, each.seconds))]
+    ranked = sorted(estimates, key=lambda each: (-each.rejected_share / each.seconds, each.seconds))
+    return [each.rule for each in ranked]
 
 
 def judge_quality(

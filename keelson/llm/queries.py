@@ -39,10 +39,11 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability under a trigram model of the corpus, from which one document in seven is held out."""
+    """Every document's probability under a trigram model of the corpus, from which one in seven is held out."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     scores = train_and_score(_documents(spark, data_dir), training=~held_out)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,15 @@ from keelson.llm.pieces.model_file import SPACE, read_piece_model
 
 _ROOT, _NOWHERE = 0, -1
 _WORD_START = b" "
+_FEW_WORDS = 64
 
 
 def read_word_pieces(path: str) -> list[bytes]:
     """The pieces of a SentencePiece `.model`, a WordPiece tokenizer `.json`, or a `vocab.txt` with `##` prefixes."""
     if path.endswith(".model"):
         model = read_piece_model(path)
-        return [text.replace(SPACE, " ").encode() for text in model.text_pieces()] + [bytes([b]) for b in model.byte_pieces()]
+        single_bytes = [bytes([byte]) for byte in model.byte_pieces()]
+        return [text.replace(SPACE, " ").encode() for text in model.text_pieces()] + single_bytes
     content = Path(path).read_text(encoding="utf-8")
     if path.endswith(".json"):
         model = json.loads(content)["model"]
@@ -43,7 +45,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes], text: str = "text") -
     """Add `n_words` (separated by ASCII white space), `n_tokens` and `n_unknown`.
 
     A word on which greedy matching gets stuck is one unknown token, as in WordPiece; a vocabulary with all single bytes
-    leaves none. The text is not normalised. Nothing is shuffled, and the vocabulary fixes the size of the one broadcast.
+    leaves none. The text is not normalised. Nothing is shuffled, and the vocabulary bounds the one broadcast.
 
     A null text is empty and counts 0. Texts and words of any length are counted whole, repeated rows each on their own,
     and an empty table gives an empty result. Columns named like the added ones are replaced.
@@ -89,9 +91,9 @@ class LongestMatchAutomaton:
                     failure[node], popped[node] = _ROOT, 1
                 elif resume != _NOWHERE:
                     failure[node], popped[node] = children[resume][byte], n_popped
-        edges = sorted((parent << 8 | byte, node) for parent, own in enumerate(children) for byte, node in own.items())
-        self._edges = np.array([edge for edge, _ in edges], np.int64)
-        self._targets = np.array([*(node for _, node in edges), _NOWHERE])
+        moves = ((parent << 8 | byte, node) for parent, own in enumerate(children) for byte, node in own.items())
+        self._moves = dict(sorted(moves))
+        self._edges, self._targets = np.array(list(self._moves), np.int64), np.array([*self._moves.values(), _NOWHERE])
         self._failure, self._popped = np.array(failure), np.array(popped)
         self._start = children[_ROOT].get(_WORD_START[0], _NOWHERE)
 
@@ -100,7 +102,7 @@ class LongestMatchAutomaton:
         counts = np.zeros(len(offsets) - 1, np.int64)
         words = np.arange(len(counts) if self._start != _NOWHERE else 0)
         nodes, at = np.full(len(words), self._start), offsets[words]
-        while len(words):
+        while len(words) > _FEW_WORDS:
             has_more = at < offsets[words + 1]
             onward = self._targets[arrays.find_sorted(self._edges, nodes << 8 | data.take(at, mode="clip"))]
             reads = has_more & (onward != _NOWHERE)
@@ -109,4 +111,16 @@ class LongestMatchAutomaton:
             counts[words[nodes == _NOWHERE]] = 0
             going = (nodes != _NOWHERE) & (has_more | (nodes != _ROOT))
             words, nodes, at = words[going], nodes[going], at[going]
+        for word, node, start in zip(words, nodes.tolist(), at):
+            counts[word] = self._finish(node, data[start : offsets[word + 1]].tobytes(), int(counts[word]))
         return counts
+
+    def _finish(self, node: int, rest: bytes, count: int) -> int:
+        """The same steps for one of the last few words, for which arrays no longer pay."""
+        at = 0
+        while node != _NOWHERE and (at < len(rest) or node != _ROOT):
+            if at < len(rest) and (onward := self._moves.get(node << 8 | rest[at])):
+                node, at = onward, at + 1
+            else:
+                node, count = self._failure.item(node), count + self._popped.item(node)
+        return 0 if node == _NOWHERE else count

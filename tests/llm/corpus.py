@@ -40,7 +40,7 @@ def odd_rows() -> list[tuple]:
         (4, "One", "b"),
         (5, "Über\u00a0naïve 東京 😀\x00\x1c\x85 x\u2028y \ufeffZ", "b"),
         (6, prose(6, 60_000), "c"),
-        (7, "ab" * 2_000, "c"),
+        (7, "ab" * 20_000, "c"),
         (8, prose(8), None),
         (8, prose(8), None),
         (9, prose(8), "a"),

@@ -21,7 +21,9 @@ def test_fingerprints_are_equal_exactly_if_the_paragraphs_are(spark):
     texts = ["a\nb", "b\n\n \na\n", "a\nb\nb", "a\na\nb", "ab", "a b", "A\nb", "a\n" * 65_536]
     texts += ["\n".join(many), "\n".join(reversed(many)), "\n".join(many[:-1])]
     rows = odd_rows() + [(0, text, None) for text in texts]
-    printed = [(row["fingerprint"], paragraphs(row["text"])) for row in records(fingerprint_documents(documents(spark, rows)))]
+    printed = [
+        (row["fingerprint"], paragraphs(row["text"])) for row in records(fingerprint_documents(documents(spark, rows)))
+    ]
     assert len(printed) == len(rows)
     assert all((a[0] == b[0]) == (a[1] == b[1]) for a, b in combinations(printed, 2))
     assert all((set(value) == {"0"}) == (not lines) for value, lines in printed)
@@ -39,9 +41,13 @@ def test_revising_equals_fingerprinting_anew(spark):
 def test_likeness_estimates_the_share_in_common(spark, n_common):
     lines = [prose(seed, 12 * 40).split("\n") for seed in range(100)]
     rows = [("\n".join(own[:20]), "\n".join(random.sample(own[20 - n_common : 40 - n_common], 20))) for own in lines]
-    near = column(frame(spark, "a string, b string", rows).select(likeness(fingerprint("a"), fingerprint("b")).alias("near")), "near")
+    near = column(
+        frame(spark, "a string, b string", rows).select(likeness(fingerprint("a"), fingerprint("b")).alias("near")),
+        "near",
+    )
     truth = n_common / (40 - n_common)
-    assert mean(near) == pytest.approx(truth, abs=0.04) and all(0 <= each <= 1 and abs(each - truth) < 0.3 for each in near)
+    assert mean(near) == pytest.approx(truth, abs=0.04)
+    assert all(0 <= each <= 1 and abs(each - truth) < 0.3 for each in near)
 
 
 def test_an_empty_table(spark):

@@ -24,7 +24,8 @@ def own_text(markup: str) -> str:
 def unmarked_page(number: int, article: str) -> str:
     """A page whose tags and classes say nothing about their purpose."""
     paragraphs = "".join(f"<p>{line}" for line in article.split("\n"))
-    return f'<div class="c1"><div class="c2 item-{number}">{paragraphs}</div></div><div><div class="c3">{SMALL_PRINT}</div></div>'
+    small_print = f'<div><div class="c3">{SMALL_PRINT}</div></div>'
+    return f'<div class="c1"><div class="c2 item-{number}">{paragraphs}</div></div>{small_print}'
 
 
 @pytest.mark.parametrize(
@@ -37,7 +38,10 @@ def unmarked_page(number: int, article: str) -> str:
         ("<article><header><h1>Title</h1><time>today</time></header><p>Body</article>", "Title\nBody"),
         ("<form><nav>menu</nav><div><p>all inside one form</div></form>", "all inside one form"),
         ('<p>seen<p hidden>not<div style="display: none">not</div><p>cut <a href="off', "seen\ncut"),
-        ('<p>intro<h2 id="related-work">Related work</h2><p><a href=1>a link</a> <a href=2>too</a>', "intro\nRelated work\na link too"),
+        (
+            '<p>intro<h2 id="related-work">Related work</h2><p><a href=1>a link</a> <a href=2>too</a>',
+            "intro\nRelated work\na link too",
+        ),
         ('<nav>only a menu</nav><div class="ad">and an advert</div><article></article>', ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("kept" + "<a " * 50_000, "kept"),
@@ -55,7 +59,8 @@ def test_furniture_goes_inside_and_outside_the_article():
         f'<section id="comments"><div><p>{long}</div></section><div role="banner">{long}</div><footer>{long}</footer>'
         '<ul><li><a href="/a">Home</a><li><a href="/b">About</a></ul>'
     )
-    article = f"<h1>Title</h1>{furniture}<section><p>First part of it.</section><section><p>Second part of it.</section>"
+    sections = "<section><p>First part of it.</section><section><p>Second part of it.</section>"
+    article = f"<h1>Title</h1>{furniture}{sections}"
     page = f"<header>{long}</header>{furniture}<main><article>{article}</article></main>"
     assert own_text(page) == "Title\nFirst part of it.\nSecond part of it."
 
@@ -67,7 +72,9 @@ def test_a_hosts_pages_outvote_a_misleading_one(spark, max_broadcast_bytes):
     rows += [rows[4]] * 30 + [(5 + n, "http://site.example:80", f"<main>Other layout {n}</main>") for n in range(2)]
     rows += [(7, "//site.example", "<section>A third layout</section>"), (8, None, rows[4][2]), (None, "junk", None)]
     pages = frame(spark, PAGES, rows).select("*", *[F.lit("mine").alias(name) for name in [*CLASHING_NAMES, "text"]])
-    assert records(winning_paths(pages)) == [{"host": "site.example", "paths": ["body div.c1 div.c2.item-0", "body main"]}]
+    assert records(winning_paths(pages)) == [
+        {"host": "site.example", "paths": ["body div.c1 div.c2.item-0", "body main"]}
+    ]
 
     extracted = extract_main_text(pages, max_broadcast_bytes=max_broadcast_bytes)
     assert ("_salts" in executed_plan(extracted)) == (max_broadcast_bytes == 0)

@@ -40,7 +40,11 @@ def test_a_damaged_notice_is_found_exactly_if_it_is_within_its_edits():
         for text, found in zip(texts, NoticeSearch([notice]).scan(pa.array(texts)).to_pylist()):
             words = notice_words(text)
             runs = [" ".join(words[start:end]) for end in range(len(words) + 1) for start in range(end)]
-            near = [edit_distance(run, notice.phrase) for run in runs if abs(len(run) - len(notice.phrase)) <= notice.max_edits]
+            near = [
+                edit_distance(run, notice.phrase)
+                for run in runs
+                if abs(len(run) - len(notice.phrase)) <= notice.max_edits
+            ]
             best = min(near, default=99)
             assert [match["edits"] for match in found["notices"]] == ([best] if best <= notice.max_edits else []), text
 
@@ -53,7 +57,10 @@ def test_spans_and_word_numbers_refer_to_the_original_text(spark):
         prose(1, 50_000) + "(all rights reserved)",
     ]
     scanned = keyed(scan_licenses(numbered(spark, texts)), "doc_id")
-    quoted = [[(each["word"], each["edits"], text[each["start"] : each["end"]]) for each in scanned[n]["notices"]] for n, text in enumerate(texts)]
+    quoted = [
+        [(each["word"], each["edits"], text[each["start"] : each["end"]]) for each in scanned[n]["notices"]]
+        for n, text in enumerate(texts)
+    ]
     assert quoted == [
         [(4, 0, "ALL\n\trights, Reserved"), (7, 0, "CC-BY"), (7, 0, "CC-BY-NC"), (10, 0, "cc by")],
         [(1, 2, "Genera1  Public Licence")],
@@ -67,7 +74,9 @@ def test_spans_and_word_numbers_refer_to_the_original_text(spark):
 def test_odd_rows_and_an_empty_table(spark):
     scanned = records(scan_licenses(documents(spark, odd_rows())))
     assert len(scanned) == len(odd_rows())
-    assert all((row["n_words"], row["notices"], row["labels"]) == (len(notice_words(row["text"])), [], "") for row in scanned)
+    assert all(
+        (row["n_words"], row["notices"], row["labels"]) == (len(notice_words(row["text"])), [], "") for row in scanned
+    )
     assert records(scan_licenses(documents(spark, []))) == []
 
 
@@ -78,7 +87,9 @@ def test_the_sample_corpus(spark, sample_dir):
         runs = {(at, " ".join(words[at : at + length])) for at in range(len(words)) for length in (2, 3)}
         places = [(at, BASE_LABELS[run]) for at, run in runs if run in BASE_LABELS]
         starts, labels = [at for at, _ in places], {label for _, label in places}
-        assert (row["n_words"], row["n_base"], row["base_labels"]) == (len(words), len(places), ",".join(sorted(labels)))
+        assert (
+            row["n_words"], row["n_base"], row["base_labels"]
+        ) == (len(words), len(places), ",".join(sorted(labels)))
         assert (row["first_word"], row["last_word"]) == (min(starts, default=None), max(starts, default=None))
         assert labels <= set(row["labels"].split(","))
     assert {"mit", "apache", "gpl"} <= {label for row in scanned.values() for label in row["labels"].split(",")}

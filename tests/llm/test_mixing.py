@@ -56,12 +56,18 @@ def test_odd_rows_in_any_order(spark, many_partitions):
     rows = [row for row in odd_rows() if row[0] != 6] + uneven_rows() + [(500, "", "wordless")]
     mix = mix_sources(documents(spark, rows), cycling_weights([1, 2, 3]))
     report, mixed = records(mix.report()), records(mix.documents())
-    assert Counter((row["doc_id"], row["size"]) for row in report) == Counter((i, len(plain_words(t))) for i, t, _ in rows)
+    assert Counter(
+        (row["doc_id"], row["size"]) for row in report
+    ) == Counter((i, len(plain_words(t))) for i, t, _ in rows)
     assert_mixed_by_cycle(report)
-    assert Counter(row["doc_id"] for row in mixed) == Counter(row["doc_id"] for row in report for _ in range(row["copies"]))
+    assert Counter(row["doc_id"] for row in mixed) == Counter(
+        row["doc_id"] for row in report for _ in range(row["copies"])
+    )
     assert mix.documents().columns == mix.docs.columns and {row["position"] for row in mixed} == {"mine"}
     assert is_native(mix.report()) and is_native(mix.documents())
-    assert records(mix_sources(documents(spark, rows[::-1]).repartition(5), cycling_weights([1, 2, 3])).documents()) == mixed
+    assert records(
+        mix_sources(documents(spark, rows[::-1]).repartition(5), cycling_weights([1, 2, 3])).documents()
+    ) == mixed
 
 
 def test_every_prefix_of_the_schedule_is_fair(spark, many_partitions):

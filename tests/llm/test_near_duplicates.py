@@ -32,7 +32,10 @@ def plain_groups(rows: list[tuple], similarity: Similarity) -> list[dict]:
         common = len(a & b)
         if common and 100 * common >= similarity.percent * (len(a) + len(b) - common):
             labels = [labels[i] if label == labels[j] else label for label in labels]
-    firsts = [min((row[0] for row, other in zip(rows, labels) if other == label and row[0] is not None), default=None) for label in labels]
+    firsts = [
+        min((row[0] for row, other in zip(rows, labels) if other == label and row[0] is not None), default=None)
+        for label in labels
+    ]
     return [
         {"doc_id": row[0], "n_shingles": len(own), "component_id": first, "kept": row[0] == first}
         for row, own, first in zip(rows, sets, firsts)
@@ -47,7 +50,9 @@ def edited(text: str, n_edits: int, draw: random.Random) -> str:
 
 
 def listed_pairs(*results) -> list[tuple]:
-    return sorted(tuple(sorted(pair)) for rows in results for row in records(rows) for pair in zip(row["lefts"], row["rights"]))
+    return sorted(
+        tuple(sorted(pair)) for rows in results for row in records(rows) for pair in zip(row["lefts"], row["rights"])
+    )
 
 
 def test_families_chains_and_odd_rows_in_small_tiles(spark, many_partitions):
@@ -69,7 +74,9 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, odd_rows() + copies + copies)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(str, (row["doc_id"] for row in records(kept)))) == sorted(map(str, [-(2**63), *range(1, 9), 21, None, None]))
+    assert sorted(
+        map(str, (row["doc_id"] for row in records(kept)))
+    ) == sorted(map(str, [-(2**63), *range(1, 9), 21, None, None]))
 
 
 def test_the_sample_corpus_by_sql(spark, sample_dir):
@@ -102,16 +109,20 @@ def test_the_hamming_join_gives_every_close_pair(spark):
     similarity, draw = Similarity(), np.random.default_rng(2)
     changed = draw.random((80, 128)) < draw.uniform(0.05, 0.35, (80, 1))
     signatures = np.where(changed, draw.integers(1, 1 << 16, (80, 128)), 0).astype("<u2")
-    nodes, index = frame(spark, NODES, [(n, n // 16, n, each.tobytes()) for n, each in enumerate(signatures)]), MultiIndex(similarity)
+    nodes = frame(spark, NODES, [(n, n // 16, n, each.tobytes()) for n, each in enumerate(signatures)])
+    index = MultiIndex(similarity)
     buckets = shared_buckets(nodes, index, stored)
     later = listed_pairs(remaining_pairs(buckets, nodes, index, stored, slice_signatures=5))
-    close = {(a, b) for a, b in combinations(range(80), 2) if (signatures[a] != signatures[b]).sum() <= similarity.radius}
+    close = {
+        (a, b) for a, b in combinations(range(80), 2) if (signatures[a] != signatures[b]).sum() <= similarity.radius
+    }
     assert {*listed_pairs(leader_pairs(buckets, nodes, index)), *later} == close
     assert len(set(later)) == len(later) and 500 < len(close) < 2500
 
 
 def test_a_connected_group_is_not_expanded_into_pairs(spark):
-    nodes, index = frame(spark, NODES, [(n, n // 64, 299 * (n == 299), bytes(256)) for n in range(300)]), MultiIndex(Similarity())
+    nodes = frame(spark, NODES, [(n, n // 64, 299 * (n == 299), bytes(256)) for n in range(300)])
+    index = MultiIndex(Similarity())
     buckets = shared_buckets(nodes, index, stored)
     assert listed_pairs(leader_pairs(buckets, nodes, index)) == [(0, n) for n in range(1, 300)]
     assert listed_pairs(remaining_pairs(buckets, nodes, index, stored, 50)) == [(n, 299) for n in range(1, 299)]

@@ -41,8 +41,11 @@ def test_bpe_ids_equal_the_librarys_on_random_joins_of_pieces(model_path):
 def test_small_models_with_tied_scores_and_unknown_characters(tmp_path, model_type, seed):
     draw = random.Random(seed)
     longer = ["".join(draw.choices("abé▁", k=draw.randint(2, 5))) for _ in range(120)]
-    path = write_model(tmp_path / "m.model", {text: -draw.randint(1, 24) / 4 for text in [*"abé▁", *longer]}, model_type)
+    path = write_model(
+        tmp_path / "m.model", {text: -draw.randint(1, 24) / 4 for text in [*"abé▁", *longer]}, model_type
+    )
     texts = ["".join(draw.choices("aaabbbéé ?", k=draw.randrange(30))) for _ in range(500)]
+    texts.append("".join(draw.choices("ab", k=3_000)))
     encoded = Encoder(read_piece_model(path)).encode(pa.array(texts))
     assert encoded.to_pylist() == SentencePieceProcessor(model_file=path).encode(texts)
 
@@ -76,4 +79,5 @@ def test_the_sample_corpus_in_one_pass(spark, sample_dir, model_path):
     assert executed_plan(query).count("batched(") == 1 and "Exchange" not in executed_plan(query)
     encoded, library = keyed(query, "doc_id"), SentencePieceProcessor(model_file=model_path)
     for row in stored_rows(sample_dir, "documents"):
-        assert encoded[row["doc_id"]]["token_ids"] == library.encode(row["text"]) and encoded[row["doc_id"]]["round_trip"]
+        assert encoded[row["doc_id"]]["token_ids"] == library.encode(row["text"])
+        assert encoded[row["doc_id"]]["round_trip"]

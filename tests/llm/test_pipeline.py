@@ -13,7 +13,11 @@ from tests.support import local_path, records
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path, model_path):
     clean = [(100 + n, prose(100 + n), "a" if n < 40 else "b") for n in range(44)]
-    planted = [(200, prose(100) + " one more", "a"), (201, prose(101).title(), "b"), (202, prose(300).replace(" ", " $$ "), "a")]
+    planted = [
+        (200, prose(100) + " one more", "a"),
+        (201, prose(101).title(), "b"),
+        (202, prose(300).replace(" ", " $$ "), "a"),
+    ]
     docs = documents(spark, [row for row in odd_rows() if row[0] != 6] + clean + planted)
     columns, outputs = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:

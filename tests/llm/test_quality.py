@@ -23,7 +23,9 @@ def plain_measures(text: str | None) -> dict:
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(char in "#*$%&|<>" for char in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}),
+        "n_repeat_words": len(
+            {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+        ),
     }
 
 
