@@ -25,7 +25,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a mix with as many words as its input. A document appears up to three times; null is a source like others."""
+    """Draw a mix with as many words as its input. A document appears up to three times; null is a source too."""
     return mix_sources(docs, SOURCE_WEIGHTS).documents()
 
 
