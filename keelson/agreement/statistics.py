@@ -5,14 +5,17 @@ joined back to the checks with salt where they are judged against it.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.agreement.comparisons import DEFAULT_TOLERANCE_PCT, within
 from keelson.functions.statistics import correlation, varies
-from keelson.operators.joins import salted_join
+from keelson.operators.joins import attach_summary, salted_join
 from keelson.operators.quantiles import exact_quantiles
+from keelson.scratch import materialize
+from keelson.session import side_by_side
 
 BY_SHIP = ("ship_id",)
 
@@ -29,7 +32,7 @@ MIN_FOR_LINE, MIN_FOR_LIMITS, MIN_FOR_QUARTILES = 2, 3, 4
 def bland_altman(comparisons: DataFrame, by: Sequence[str] = BY_SHIP) -> DataFrame:
     """Each check's difference and pair mean, against its group's limits of agreement."""
     limits = _summarise(comparisons, by, MIN_FOR_LIMITS, _limits_of_agreement())
-    return salted_join(comparisons, limits, by, "check_id").select(
+    return salted_join(comparisons, limits, by, "check_id", size="n_checks").select(
         "check_id",
         *by,
         ((F.col("system_foc") + F.col("manual_foc")) / 2).alias("pair_mean"),
@@ -55,15 +58,14 @@ def regressions(comparisons: DataFrame, by: Sequence[str] = BY_SHIP) -> DataFram
 
 def gap_outliers(comparisons: DataFrame, by: Sequence[str] = BY_SHIP) -> DataFrame:
     """The checks whose gap lies outside their group's interquartile fences."""
-    judged = salted_join(comparisons, _quartiles(comparisons, by), by, "check_id")
+    gaps = materialize(comparisons.select("check_id", *by, "gap_pct"))
+    judged = salted_join(gaps, materialize(_quartiles(gaps, by)), by, "check_id", size="n_values")
     return judged.select("check_id", *by, "gap_pct", "q1", "q3", _outlier_side().alias("side")).dropna(subset="side")
 
 
 def agreement_report(comparisons: DataFrame, tolerance_pct: float = DEFAULT_TOLERANCE_PCT) -> DataFrame:
     """All of the statistics for each ship and for the fleet, judging every check by the tolerance now in force."""
-    by = ["scope", "ship_id"]
-    scopes = F.expr("stack(2, 'ship', ship_id, 'fleet', 'ALL') AS (scope, ship_id)")
-    rows = comparisons.select(scopes, "check_id", "system_foc", "manual_foc", "gap_pct")
+    rows = materialize(comparisons.select("check_id", "ship_id", "system_foc", "manual_foc", "gap_pct"))
     limits = {name: value for name, value in _limits_of_agreement().items() if name != "sd_diff"}
     figures = {
         "agreement_rate": F.avg(within(tolerance_pct).cast("int")),
@@ -77,13 +79,19 @@ def agreement_report(comparisons: DataFrame, tolerance_pct: float = DEFAULT_TOLE
         **_regression(),
         **limits,
     }
-    summary = _summarise(rows, by, MIN_FOR_LIMITS, figures)
-    judged = salted_join(rows, summary.join(_quartiles(rows, by), by, "left"), by, "check_id")
-    return judged.groupBy(*by).agg(
+    verdicts = [
         *[F.first(name).alias(name) for name in ("n_checks", *figures)],
         F.avg(_is_within_limits().cast("int")).alias("within_limits_rate"),
         F.count(_outlier_side()).alias("n_outliers"),
-    )
+    ]
+    summaries = [
+        _summarise(rows, BY_SHIP, MIN_FOR_LIMITS, figures).join(_quartiles(rows, BY_SHIP), "ship_id", "left"),
+        attach_summary(_summarise(rows, [], MIN_FOR_LIMITS, figures), _quartiles(rows, [])),
+    ]
+    per_ship, whole = side_by_side(rows.sparkSession, [partial(materialize, summary) for summary in summaries])
+    ships = salted_join(rows, per_ship, BY_SHIP, "check_id", size="n_checks").groupBy("ship_id").agg(*verdicts)
+    fleet = attach_summary(rows, whole).agg(*verdicts).dropna(subset="n_checks")
+    return ships.select(F.lit("ship").alias("scope"), "*").union(fleet.select(F.lit("fleet"), F.lit("ALL"), "*"))
 
 
 def _summarise(rows: DataFrame, by: Sequence[str], min_checks: int, figures: dict[str, Column]) -> DataFrame:

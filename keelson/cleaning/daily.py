@@ -11,10 +11,16 @@ from keelson.cleaning.reports import parse_reports
 from keelson.cleaning.scrub import scrub
 from keelson.maintenance.history import with_maintenance_history
 from keelson.sources.formats import reader
-from keelson.sources.schemas import MEASUREMENTS
+from keelson.sources.schemas import FUEL_COLUMNS, MEASUREMENTS
 
 CLEAN_DAILY = "clean_daily"
 
+# The cells behind a day's fuel, speed, load and steadiness.
+CORE_CELLS = (
+    *("avg_speed", "speed_through_water", "diff_stw_sog_slip", "displacement", "cargo_on_board"),
+    *("wind_scale", "hours_full_speed", "horse_power", *FUEL_COLUMNS.values()),
+)
+
 CLEAN_COLUMNS = {
     "ship_id": "string",
     "day": "int",
@@ -65,9 +71,14 @@ def enrich_days(
     )
 
 
-def clean_daily(reports: DataFrame, events: DataFrame, ships: DataFrame) -> DataFrame:
-    """One clean row per ship and day, from raw reports, aligned maintenance events and the register."""
-    return enrich_days(parse_reports(reports), events, ships).select(*CLEAN_COLUMNS)
+def clean_daily(
+    reports: DataFrame, events: DataFrame, ships: DataFrame, needed: Sequence[str] = ("voyage", *MEASUREMENTS)
+) -> DataFrame:
+    """One clean row per ship and day, from raw reports, aligned maintenance events and the register.
+
+    `needed` does not change the rows. It names the cells that their user will need, which are then read only once.
+    """
+    return enrich_days(parse_reports(reports, bundled=needed), events, ships).select(*CLEAN_COLUMNS)
 
 
 def read_clean_daily(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

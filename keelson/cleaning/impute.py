@@ -29,9 +29,17 @@ def ship_offsets(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     A ship that never reports both weights takes the median over all ships' days, and `is_borrowed` says so.
     """
+    return median_offsets(daily_offsets(parsed, scope), scope)
+
+
+def daily_offsets(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each ship's `offsets`, at most one per day. Gathered, they serve all passes of the fleet's median."""
     offset = if_possible("displacement") - F.col("cargo_on_board")
-    # A ship has at most one offset per day. Gathering them lets the three passes below share one shuffle.
-    ships = parsed.groupBy(*scope, "ship_id").agg(F.collect_list(offset).alias("offsets"))
+    return parsed.groupBy(*scope, "ship_id").agg(F.collect_list(offset).alias("offsets"))
+
+
+def median_offsets(ships: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The `ship_offsets` from the `daily_offsets` of all ships."""
     fleet = exact_median(ships.withColumn("offset", F.explode_outer("offsets")), scope, "offset", "fleet_offset")
     with_fleet = salted_join(ships, fleet, scope, "ship_id") if scope else attach_summary(ships, fleet)
     return with_fleet.select(

@@ -65,6 +65,12 @@ def parse_cells(kept: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     return kept.withColumns(parsed).select(*carried, *DAY_KEY, "voyage", *parsed)
 
 
-def parse_reports(reports: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Raw reports as one row of numbers per ship and day, separately for each value of the `scope` columns."""
-    return parse_cells(keep_one_per_day(keyed_reports(reports), scope), scope)
+def parse_reports(reports: DataFrame, scope: Sequence[str] = (), bundled: Sequence[str] = ()) -> DataFrame:
+    """Raw reports as one row of numbers per ship and day, separately for each value of the `scope` columns.
+
+    Spark prunes the cells for each reader of the result apart, and then scans and shuffles once for each. The
+    `bundled` cells travel as one column, so all readers that need no others share a single scan and shuffle.
+    """
+    keyed = keyed_reports(reports).withColumn("_bundle", F.array(*bundled))
+    unbundled = {name: F.get("_bundle", place) for place, name in enumerate(bundled)}
+    return parse_cells(keep_one_per_day(keyed, scope).withColumns(unbundled), scope)

@@ -40,3 +40,13 @@ def microseconds(moment: Column) -> Column:
     """Microseconds from the start of day zero to a timestamp."""
     elapsed = moment - F.lit(DAY_ZERO).cast("timestamp_ntz")
     return (elapsed.cast("decimal(20, 6)") * 1_000_000).cast("long")
+
+
+def moment_of(elapsed: Column) -> Column:
+    """The timestamp so many microseconds after the start of day zero."""
+    return F.lit(DAY_ZERO).cast("timestamp_ntz") + elapsed * F.expr("INTERVAL 1 MICROSECOND")
+
+
+def iso_second(moment: Column) -> Column:
+    """A timestamp written like 2025-03-09T14:05:00Z."""
+    return F.concat(F.replace(F.substring_index(moment.cast("string"), ".", 1), F.lit(" "), F.lit("T")), F.lit("Z"))

@@ -19,6 +19,11 @@ def value_at_share(column: str, share: float) -> Column:
     return F.expr(f"percentile_disc({1 - share}) WITHIN GROUP (ORDER BY `{column}` DESC)")
 
 
+def lower_median(column: str) -> Column:
+    """Aggregate: a group's middle value, or the lower of the middle two."""
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
+
+
 def varies(column: Column | str) -> Column:
     """Aggregate: whether the group holds at least two different values."""
     return F.min(column) < F.max(column)

@@ -1,43 +1,64 @@
 """Exact quantiles of groups too large for one task.
 
-Spark's exact percentile keeps a count for every distinct value of a group in one buffer. Here a sketch
-first finds a narrow bracket that must hold each wanted quantile, and every value outside the brackets is
-moved to a bracket's edge. That keeps the order and so the quantiles, but leaves the buffer only the
-distinct values inside the brackets: at most 0.08% of the group for each quantile.
+Spark's exact percentile keeps a count for every distinct value of a group in one buffer. Here a quantile is found
+a few binary digits at a time. Rounding keeps the order, so the quantile of the rounded values is the rounded
+quantile. The next pass rounds less, but only the values that share the digits found so far; all others count as
+infinitely low or high. A buffer thus holds a few million counts at the very most, however many rows there are.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.statistics import value_at_share
+from keelson.functions.statistics import lower_median, value_at_share
 from keelson.operators.joins import attach_summary, salted_join
+from keelson.scratch import materialize
 
-SKETCH_ACCURACY = 10_000
-_MARGIN = 3 / SKETCH_ACCURACY
+# The significant binary digits of each pass; the last keeps all that a double has.
+_DIGITS = (11, 32, 53)
+# Rounding multiplies, so values that might overflow are scaled down for it.
+_HUGE, _SCALE = 2.0**900, 2.0**-64
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """One row per key with the median of the non-null values; the mean of the middle two for an even count."""
-    return _bracketed(rows, keys, column, [0.5]).groupBy(*keys).agg(F.median(column).alias(name))
+    middle = _order_statistics(rows, keys, column, {"_low": lower_median, "_high": partial(value_at_share, share=0.5)})
+    return middle.select(*keys, (F.col("_low") / 2 + F.col("_high") / 2).alias(name))
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
     """One row per key with `n_values` and, for each named share, the sorted value at position floor(n * share)."""
-    quantiles = [value_at_share(column, share).alias(name) for name, share in shares.items()]
-    bracketed = _bracketed(rows, keys, column, shares.values())
-    return bracketed.groupBy(*keys).agg(F.count(column).alias("n_values"), *quantiles)
-
-
-def _bracketed(rows: DataFrame, keys: Sequence[str], column: str, shares: Iterable[float]) -> DataFrame:
-    value, edges = F.col(column), F.col("_edges")
-    values = rows.select(*keys, column)
-    bounds = [bound for share in sorted(shares) for bound in (max(share - _MARGIN, 0.0), min(share + _MARGIN, 1.0))]
-    brackets = values.groupBy(*keys).agg(F.percentile_approx(value, bounds, SKETCH_ACCURACY).alias("_edges"))
-    held = [F.when(value >= edges[low], F.least(value, edges[low + 1])) for low in range(0, len(bounds), 2)]
-    moved = F.when(value.isNotNull(), F.greatest(edges[0], *held))
+    return _order_statistics(rows, keys, column, {name: partial(value_at_share, share=s) for name, s in shares.items()})
+
+
+def _order_statistics(
+    rows: DataFrame, keys: Sequence[str], column: str, statistics: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    values = rows.select(*keys, F.col(column).cast("double").alias("_value"))
+    aggregates = [F.count("_value").alias("n_values"), *[pick(name).alias(name) for name, pick in statistics.items()]]
+    found = values.withColumns(dict.fromkeys(statistics, _rounded(_DIGITS[0]))).groupBy(*keys).agg(*aggregates)
     # Salting by the input partition as well as by the value spreads even a group whose values are all equal.
-    salt = F.struct(value, F.spark_partition_id())
-    joined = salted_join(values, brackets, keys, salt) if keys else attach_summary(values, brackets)
-    return joined.select(*keys, moved.alias(column))
+    salt = F.struct("_value", F.spark_partition_id())
+    for known, wanted in zip(map(_rounded, _DIGITS), map(_rounded, _DIGITS[1:])):
+        if keys:
+            joined = salted_join(values, materialize(found), keys, salt, size="n_values")
+        else:
+            joined = attach_summary(values, found)
+        narrowed = {
+            name: F.when(known < F.col(name), -math.inf).when(known > F.col(name), math.inf).otherwise(wanted)
+            for name in statistics
+        }
+        found = joined.withColumns(narrowed).groupBy(*keys).agg(*aggregates)
+    return found
+
+
+def _rounded(digits: int) -> Column:
+    """`_value` to the nearest number of so many significant binary digits, by Veltkamp's splitting."""
+    if digits == _DIGITS[-1]:
+        return F.col("_value")
+    scale = f"if(abs(_value) > {_HUGE!r}, {_SCALE!r}, 1e0)"
+    spread = f"(_value * {scale} * {2 ** (_DIGITS[-1] - digits) + 1}e0)"
+    return F.expr(f"nanvl(({spread} - ({spread} - _value * {scale})) / {scale}, _value)")

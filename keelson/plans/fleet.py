@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.cleaning.daily import CLEAN_DAILY, clean_daily
+from keelson.cleaning.daily import CLEAN_DAILY, CORE_CELLS, clean_daily
 from keelson.cleaning.reports import parse_reports
 from keelson.maintenance.events import align_events
 from keelson.model.training import FEATURES, training_rows
@@ -16,6 +16,7 @@ from keelson.scratch import materialize
 from keelson.session import tune_for_wide_rows
 from keelson.sources.store import Store
 from keelson.sources.tables import read_table
+from keelson.speed_loss.clean_hull import CURVE_CELLS
 from keelson.speed_loss.series import SERIES_COLUMNS, speed_loss_days
 from keelson.speed_loss.state import ship_states
 
@@ -52,10 +53,24 @@ class Fleet:
         """The clean daily table."""
         return clean_daily(self.table("noon_reports"), self.events, self.ships)
 
+    def clean_for(self, *cells: str) -> DataFrame:
+        """The clean daily table, planned for a user that needs only what comes from these cells."""
+        return clean_daily(self.table("noon_reports"), self.events, self.ships, cells)
+
+    @cached_property
+    def clean_core(self) -> DataFrame:
+        """The clean daily table for work on fuel, speed and load alone."""
+        return self.clean_for(*CORE_CELLS)
+
+    @cached_property
+    def clean_for_curves(self) -> DataFrame:
+        """The clean daily table for fitting the clean-hull curves."""
+        return self.clean_for(*CORE_CELLS, *CURVE_CELLS)
+
     @cached_property
     def series(self) -> DataFrame:
         """Every steady day with its speed loss and all the figures behind it."""
-        return speed_loss_days(self.clean)
+        return speed_loss_days(self.clean_for_curves)
 
     @cached_property
     def stored_series(self) -> DataFrame:
@@ -86,7 +101,7 @@ class Fleet:
 
     def fallback_cards(self) -> DataFrame:
         """The overview's cards without the modelled series."""
-        return fallback_cards(self.clean, self.table("loss_readings"), self.events, self.ships)
+        return fallback_cards(self.clean_core, self.table("loss_readings"), self.events, self.ships)
 
     def assessed_cards(self) -> DataFrame:
         """The cards together with each ship's cause of loss and dry-dock advice."""

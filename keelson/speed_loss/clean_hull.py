@@ -14,6 +14,9 @@ CLEAN_WINDOW_DAYS = 45
 MIN_REFERENCE_DAYS = 20
 MIN_CLOCKED_DAYS = 40
 
+# The cells that the three curves need besides fuel, speed and load.
+CURVE_CELLS = ("wind_speed", "wind_direction", "sea_height", "thrust", "me_avg_rpm")
+
 
 def mark_reference_days(clean: DataFrame) -> DataFrame:
     """The steady days with fuel and power term; `is_reference` marks those standing for a clean hull.
