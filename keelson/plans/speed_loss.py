@@ -5,25 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.cleaning.reports import DAY_KEY
 from keelson.maintenance.history import last_propeller_condition
 from keelson.plans.fleet import Fleet
-from keelson.speed_loss import extra_fuel, rpm_bins, series, state
-from keelson.speed_loss.clean_hull import compare_with_clean_hull, mark_reference_days
+from keelson.speed_loss import components, extra_fuel, rpm_bins, series, state
+from keelson.speed_loss.clean_hull import mark_reference_days
 
 
 def reference_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that stand for each ship's clean hull, and the rule that found them."""
-    days = mark_reference_days(Fleet(spark, data_dir).clean)
+    days = mark_reference_days(Fleet(spark, data_dir).clean_core)
     return days.where("is_reference").select(*DAY_KEY, "rule_used", "n_ref_days")
 
 
 def fuel_reference_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every steady day's fuel against the ship's own clean-hull fuel curve."""
-    days = compare_with_clean_hull(Fleet(spark, data_dir).clean)
+    days = Fleet(spark, data_dir).series
     return days.select(*DAY_KEY, "foc_eq24", "reference_foc", "residual")
 
 
 def thrust_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hull drag as drift in thrust at a given speed, and propeller wear as drift in fuel per thrust."""
-    days = compare_with_clean_hull(Fleet(spark, data_dir).clean)
+    days = Fleet(spark, data_dir).series
     return days.select(*DAY_KEY, "hull_resid", "prop_resid", "has_thrust_model")
 
 
@@ -74,12 +74,12 @@ def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rpm_bin_speed_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed loss measured directly, against the speed made at the same revolutions just after cleaning."""
-    return rpm_bins.speed_loss_at_equal_rpm(Fleet(spark, data_dir).clean)
+    return rpm_bins.speed_loss_at_equal_rpm(Fleet(spark, data_dir).clean_for("me_avg_rpm"))
 
 
 def rpm_bin_fouling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely fuel use follows the time since hull cleaning when revolutions are alike."""
-    return rpm_bins.fouling_correlation(Fleet(spark, data_dir).clean)
+    return rpm_bins.fouling_correlation(Fleet(spark, data_dir).clean_for("me_avg_rpm"))
 
 
 def clean_hull_extra_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +95,4 @@ def extra_fuel_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_fuel_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every steady day's extra fuel broken into that day's own wind, draft, hull and propeller parts."""
-    return extra_fuel.daily_components(Fleet(spark, data_dir).series)
+    return components.daily_components(Fleet(spark, data_dir).series)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.cleaning.features import DISPLACEMENT_EXPONENT
 from keelson.functions.cells import at_least_zero
 from keelson.operators.top import first_per_key
 
@@ -18,9 +17,14 @@ HULL_GUESS, PROPELLER_GUESS = (45, 4, 82), (10, 1.5, 30)
 MAX_GUESSED_PCT = 96
 
 
+def clean_hull_fuel() -> Column:
+    """What a series row's day would have burnt just after the last hull cleaning."""
+    return F.col("reference_foc") * F.exp("anchor")
+
+
 def extra_fuel(series: DataFrame) -> DataFrame:
     """Each day's fuel against what a clean hull would have needed, in tonnes per 24 hours."""
-    actual, clean = F.col("foc_eq24"), F.col("reference_foc") * F.exp("anchor")
+    actual, clean = F.col("foc_eq24"), clean_hull_fuel()
     return series.select(
         "ship_id",
         "day",
@@ -59,44 +63,3 @@ def split_recent_extra_fuel(series: DataFrame, assessed_cards: DataFrame) -> Dat
         *[(extra * F.col(f"{cause}_pct") / 100).alias(f"{cause}_t") for cause in ("hull", "propeller", "other")],
         F.try_divide(100 * extra, "clean_foc").alias("extra_pct_of_base"),
     )
-
-
-def daily_components(series: DataFrame) -> DataFrame:
-    """Break each day's fuel above `base_foc` into wind, draft, hull, propeller and unexplained tonnes.
-
-    The base is the clean ship at the day's speed, in calm weather and at its usual displacement. Wind (with
-    the sea it raises) and draft come from the ship's own fuel curve. What the curve leaves is fouling, shared
-    by the day's two thrust residuals; it stays unexplained if they show no drift or the day beats the curve.
-    The causes multiply, so they are turned into tonnes with the logarithmic mean of actual and base fuel,
-    which makes them add up to `extra_t` exactly. A following wind or a light ship gives a negative part.
-    Each `_share_pct` is the cause's share of the parts that cost fuel.
-    """
-    actual, base = F.col("foc_eq24"), F.col("base_foc")
-    per_power, per_wind, per_sea = (F.get("fuel_curve", place) for place in (1, 2, 3))
-    beyond_curve = F.col("residual") - F.col("anchor")
-    hull_drift, propeller_drift = (F.greatest(name, F.lit(0.0)) for name in ("hull_resid", "prop_resid"))
-    per_drift = F.coalesce(F.try_divide(at_least_zero(beyond_curve), hull_drift + propeller_drift), F.lit(0.0))
-    log_parts = {
-        "wind": per_wind * F.col("fit_wind_head") + per_sea * F.col("fit_sea_height"),
-        "draft": per_power * DISPLACEMENT_EXPONENT * F.log(F.col("displacement") / F.col("reference_displacement")),
-        "hull": per_drift * hull_drift,
-        "propeller": per_drift * propeller_drift,
-        "unexplained": F.when(per_drift > 0, 0.0).otherwise(beyond_curve),
-    }
-    log_total = sum(F.col(cause) for cause in log_parts)
-    costs = {cause: at_least_zero(F.col(cause)) for cause in log_parts}
-    log_mean = base * F.coalesce(F.try_divide(F.expm1(log_total), log_total), F.lit(1.0))
-    return (
-        series.withColumns(log_parts)
-        .withColumn("base_foc", actual * F.exp(-log_total))
-        .select(
-            "ship_id",
-            "day",
-            actual.alias("actual_foc"),
-            base,
-            (actual - base).alias("extra_t"),
-            (100 * F.expm1(log_total)).alias("extra_pct_of_base"),
-            *[(F.col(cause) * log_mean).alias(f"{cause}_t") for cause in log_parts],
-            *[F.try_divide(100 * cost, sum(costs.values())).alias(f"{name}_share_pct") for name, cost in costs.items()],
-        )
-    )

@@ -12,13 +12,12 @@ from keelson.plans import overview
 from keelson.plans.speed_loss import daily_fuel_components
 from keelson.scratch import materialize
 from keelson.sources.tables import read_table
-from keelson.speed_loss.extra_fuel import daily_components
+from keelson.speed_loss.components import CAUSES, daily_components
 from keelson.speed_loss.maintenance_effects import with_recovery
 from keelson.speed_loss.series import speed_loss_days
 from keelson.speed_loss.state import ship_states
 from tests.support import assert_same_rows, event, keyed, raw_table, records, report, sql_result
 
-CAUSES = ("wind", "draft", "hull", "propeller", "unexplained")
 CLEANED_ON, INSPECTED_ON = (0, 300), 200
 
 
@@ -83,6 +82,7 @@ def test_a_cleaning_wins_the_loss_back_and_an_inspection_does_not(series, events
 
 def test_components_find_the_true_cause_of_each_day(series):
     parts = records(daily_components(series).join(series.select("ship_id", "day", "wind_speed"), ["ship_id", "day"]))
+    usual_wind = dict(series.where("is_reference").groupBy("ship_id").agg(F.median("wind_speed")).collect())
     for day in (row for row in parts if true_excess(row["day"]) > 0.2):
         if day["ship_id"] == "SPOTLESS":
             assert day["hull_t"] + day["propeller_t"] == pytest.approx(0, abs=1e-8)
@@ -90,16 +90,32 @@ def test_components_find_the_true_cause_of_each_day(series):
         guilty = day["hull_t" if day["ship_id"] == "FOUL HULL" else "propeller_t"]
         fouling = day["hull_t"] + day["propeller_t"]
         assert guilty > 0.95 * fouling
-        assert day["wind_t"] / fouling == pytest.approx(0.001 * day["wind_speed"] / math.log1p(true_excess(day["day"])))
+        clean, wind = day["actual_foc"] - fouling, day["wind_speed"] - usual_wind[day["ship_id"]]
+        assert fouling / clean == pytest.approx(true_excess(day["day"]))
+        assert day["wind_t"] / (clean - day["base_foc"]) == pytest.approx(
+            0.001 * wind / math.log(clean / day["base_foc"])
+        )
 
 
-def test_components_add_up_on_the_sample_fleet(spark, data_dir):
+def test_components_are_plausible_and_reconcile_even_where_a_curve_is_wild(spark, data_dir):
     parts = keyed(daily_fuel_components(spark, data_dir), "ship_id", "day")
-    assert len(parts) == sql_result(data_dir, "speed_loss_series").num_rows
-    for day in parts.values():
+    extra = {
+        (row["ship_id"], row["day"]): row["extra_foc"]
+        for row in sql_result(data_dir, "clean_hull_extra_fuel").to_pylist()
+    }
+    assert parts.keys() == extra.keys()
+    for key, day in parts.items():
         assert sum(day[f"{cause}_t"] for cause in CAUSES) == pytest.approx(day["extra_t"], abs=1e-8)
         assert day["base_foc"] + day["extra_t"] == pytest.approx(day["actual_foc"])
-        assert min(day["hull_t"], day["propeller_t"]) >= 0
+        fouling = day["hull_t"], day["propeller_t"], day["other_fouling_t"]
+        assert min(fouling) >= 0 and sum(fouling) == pytest.approx(extra[key], abs=1e-6)
+        assert abs(day["wind_t"]) < 0.6 * day["base_foc"]
+    # This ship's fitted fuel falls 150-fold with each metre of sea.
+    wild = [day for (ship_id, _), day in parts.items() if ship_id == "V27"]
+    assert len(wild) > 100 and not any(day["is_curve_sound"] for day in wild)
+    burnt = [day["actual_foc"] for day in wild]
+    assert all(min(burnt) < day["base_foc"] < max(burnt) for day in wild)
+    assert sum(0.5 < day["base_foc"] / day["actual_foc"] < 2 for day in parts.values()) > 0.99 * len(parts)
 
 
 @pytest.mark.parametrize("name", ["ship_cards", "ship_advice", "threshold_notifications"])
