@@ -1,6 +1,5 @@
 """A tolerance for manual checks that follows the ship's class, age and recent record."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +47,9 @@ def replay_tolerances(comparisons: DataFrame, ships: DataFrame) -> DataFrame:
         .select("check_id", "ship_id", "checked_at", "gap_pct", F.coalesce("tolerances", unregistered).alias("ladder"))
         .withColumn("n_exceeded", F.size(F.filter("ladder", lambda tolerance: ~within(tolerance))))
     )
-    replayed = with_state(checks, ["ship_id"], ["checked_at", "check_id"], "n_exceeded", _transitions(), _NO_VERDICTS)
-    record = F.when(F.col("state") >= _FULL_RECORD, (F.bit_count("state") - 1) / RECENT_CHECKS)
-    applied = F.get("ladder", _leniency(record))
+    order = ["checked_at", "check_id"]
+    replayed = with_state(checks, ["ship_id"], order, "n_exceeded", _next_state, 2 * _FULL_RECORD, _NO_VERDICTS)
+    applied = F.get("ladder", _earned(F.col("state")))
     return replayed.select(
         "check_id", "ship_id", "gap_pct", applied.alias("applied_tolerance_pct"), within(applied).alias("agree")
     )
@@ -70,11 +69,13 @@ def _leniency(record: Column) -> Column:
     return F.when(record >= GOOD_RECORD, 0).when(record < POOR_RECORD, 2).otherwise(1)
 
 
-def _transitions() -> np.ndarray:
-    """The next state for each number of `_tolerances` that a gap exceeds and each present state."""
-    states = np.arange(2 * _FULL_RECORD)
-    is_full = states >= _FULL_RECORD
-    record = np.array([(int(state).bit_count() - 1) / RECENT_CHECKS for state in states])
-    leniency = np.select([is_full & (record >= GOOD_RECORD), is_full & (record < POOR_RECORD)], [0, 2], 1)
-    shifted = 2 * states + (np.arange(4)[:, None] <= leniency)
-    return np.where(is_full, _FULL_RECORD + shifted % _FULL_RECORD, shifted)
+def _earned(state: Column) -> Column:
+    """The `_leniency` of a replay's state."""
+    by_count = F.array(*[_leniency(F.lit(n_agreed / RECENT_CHECKS)) for n_agreed in range(RECENT_CHECKS + 1)])
+    return F.when(state >= _FULL_RECORD, by_count[F.bit_count(state) - 1]).otherwise(_leniency(F.lit(None)))
+
+
+def _next_state(state: Column, n_exceeded: Column) -> Column:
+    """The state after a check whose gap exceeds so many of the ship's `_tolerances`."""
+    shifted = 2 * state + (n_exceeded <= _earned(state)).cast("int")
+    return F.when(state >= _FULL_RECORD, _FULL_RECORD + shifted % _FULL_RECORD).otherwise(shifted)

@@ -2,80 +2,91 @@
 
 Each row's state depends on the row before, yet a block of rows is just a function from the state in which
 it is entered to the state in which it is left. Those functions are found for all blocks at once, chained
-per key, and each block is then replayed from its true entry state.
+per key, and each block is then replayed from its true entry state. All three are folds over bounded arrays.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from keelson.operators.ordered import BLOCK, ordered_blocks
+from keelson.operators.shaping import with_costly_column
 
-_STEPS_BETWEEN_MERGES = 32
+# Takes a state and a symbol and gives the next state.
+Step = Callable[[Column, Column], Column]
+
+_SYMBOLS_PER_CHUNK = 128
 
 
 def with_state(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], symbol: str, transitions: np.ndarray, start: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], symbol: str, step: Step, n_states: int, start: int
 ) -> DataFrame:
-    """Add `state`, the machine's state just before each row.
-
-    Every key begins in `start`, and a row moves the machine to `transitions[row's symbol, state]`.
-    """
+    """Add `state`, the machine's state just before each row. States are the integers below `n_states`."""
     blocks = ordered_blocks(rows, [*keys, *order])
-    ascending = [(name, "ascending") for name in order]
-
-    def replay(block: pa.Table) -> pa.Table:
-        block = block.sort_by(ascending)
-        symbols, entry = block[symbol].to_pylist(), block["_entry"][0].as_py()
-        states = accumulate(symbols[:-1], lambda state, step: transitions.item(step, state), initial=entry)
-        return block.drop_columns([BLOCK, "_entry"]).append_column("state", pa.array(states, pa.int32()))
-
-    return (
-        blocks.join(_entry_states(blocks, keys, ascending, symbol, transitions, start), [*keys, BLOCK], "left")
-        .fillna({"_entry": start})
-        .groupBy(*keys, BLOCK)
-        .applyInArrow(replay, StructType([*rows.schema, StructField("state", IntegerType())]).toNullable())
-    )
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    gathered = blocks.groupBy(*keys, BLOCK).agg(_in_order(*order, *others).alias("row"))
+    gathered = with_costly_column(gathered, "symbols", F.col("row")[symbol])
+    entered = gathered.join(_entry_states(blocks, keys, order, symbol, step, n_states, start), [*keys, BLOCK], "left")
+    states = _states_before(F.col("symbols"), F.coalesce("_entry", F.lit(start)), step)
+    replayed = entered.select(*keys, F.inline(F.arrays_zip("row", states.alias("state"))))
+    return replayed.select(*keys, "row.*", "state").select(*rows.columns, "state")
 
 
 def _entry_states(
-    blocks: DataFrame, keys: Sequence[str], ascending: list, symbol: str, transitions: np.ndarray, start: int
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], symbol: str, step: Step, n_states: int, start: int
 ) -> DataFrame:
-    """The entry state of every block that continues a key. There are fewer of them than partitions."""
+    """The entry state of every block that continues a key."""
     following = F.lead(BLOCK).over(Window.partitionBy(*keys).orderBy(BLOCK))
     continued = blocks.select(*keys, BLOCK).distinct().withColumn("_next", following).dropna(subset="_next")
-    identity = continued.select(*keys, "_next").schema.toNullable().toDDL()
-
-    def summarise(block: pa.Table) -> pa.Table:
-        exits = _exit_states(transitions, block.sort_by(ascending)[symbol].to_numpy())
-        return block.select([*keys, "_next"]).slice(0, 1).append_column("_exits", pa.array([exits.astype(np.int32)]))
-
-    def chain(summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by("_next")
-        states = list(accumulate(summaries["_exits"], lambda state, exits: exits[state].as_py(), initial=start))
-        return summaries.drop_columns("_exits").append_column("_entry", pa.array(states[1:], pa.int32()))
-
-    return (
-        blocks.join(continued, [*keys, BLOCK])
-        .groupBy(*keys, BLOCK)
-        .applyInArrow(summarise, f"{identity}, _exits array<int>")
-        .groupBy(*keys)
-        .applyInArrow(chain, f"{identity}, _entry int")
-        .withColumnRenamed("_next", BLOCK)
-    )
-
-
-def _exit_states(transitions: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """For every possible entry state, the state after the symbols. Runs that have met are followed once."""
-    live = origin = np.arange(transitions.shape[1])
-    for first in range(0, len(symbols), _STEPS_BETWEEN_MERGES):
-        for step in symbols[first : first + _STEPS_BETWEEN_MERGES]:
-            live = transitions[step][live]
-        live, merged = np.unique(live, return_inverse=True)
-        origin = merged[origin]
-    return live[origin]
+    symbols = blocks.join(continued, [*keys, BLOCK]).groupBy(*keys, BLOCK, "_next")
+    symbols = symbols.agg(_in_order(*order, symbol)[symbol].alias("symbols"))
+    summaries = symbols.withColumn("exits", _exit_states(F.col("symbols"), step, n_states))
+    chains = summaries.groupBy(*keys).agg(_in_order("_next", "exits").alias("chain"))
+    entries = _states_after(F.col("chain.exits"), F.lit(start), lambda state, exits: exits[state % F.size(exits)])
+    return chains.select(*keys, F.inline(F.arrays_zip("chain._next", entries)).alias(BLOCK, "_entry"))
+
+
+def _exit_states(symbols: Column, step: Step, n_states: int) -> Column:
+    """The state after the symbols for every entry state, or one for all. Runs that have met are followed once."""
+
+    def advance(states: Column, chunk: Column) -> Column:
+        def followed(live: Column) -> Column:
+            return F.map_from_arrays(live, F.transform(live, lambda state: F.aggregate(chunk, state, step)))
+
+        def applied(moves: Column) -> Column:
+            return F.when(F.size(moves) == 1, F.map_values(moves)).otherwise(F.transform(states, lambda s: moves[s]))
+
+        return F.transform(F.transform(F.array(F.array_distinct(states)), followed), applied)[0]
+
+    return F.aggregate(_chunks(symbols), F.sequence(F.lit(0), F.lit(n_states - 1)), advance)
+
+
+def _states_before(symbols: Column, entry: Column, step: Step) -> Column:
+    """The state before each symbol. An array is copied whenever it grows, so this goes chunk by chunk."""
+
+    def before(items: Column, first: Column, move: Step) -> Column:
+        return F.slice(_trail(items, first, move), 1, F.size(items))
+
+    chunk_entries = before(_chunks(symbols), entry, lambda state, chunk: F.aggregate(chunk, state, step))
+    return F.flatten(F.zip_with(_chunks(symbols), chunk_entries, lambda chunk, first: before(chunk, first, step)))
+
+
+def _states_after(items: Column, first: Column, step: Step) -> Column:
+    return F.slice(_trail(items, first, step), 2, F.size(items))
+
+
+def _trail(items: Column, first: Column, step: Step) -> Column:
+    def extended(seen: Column, item: Column) -> Column:
+        return F.concat(seen, F.array(step(F.element_at(seen, -1), item)))
+
+    return F.aggregate(items, F.array(first), extended)
+
+
+def _chunks(items: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.size(items), F.lit(_SYMBOLS_PER_CHUNK))
+    return F.transform(starts, lambda first: F.slice(items, first, _SYMBOLS_PER_CHUNK))
+
+
+def _in_order(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*columns)))

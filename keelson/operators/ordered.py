@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keelson.scratch import materialize
 
 BLOCK = "_block"
+MAX_BLOCK_ROWS = 1 << 16
 
 # `monotonically_increasing_id` holds a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -22,9 +23,11 @@ _PLACE_BITS = 33
 def ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `BLOCK`, a number that never falls along the order, which should end in a unique column.
 
-    The result is stored, because the block limits come from a sample and every reader must see the same ones.
+    A block has at most `MAX_BLOCK_ROWS` rows. The result is stored, because the block limits come from a sample
+    and every reader must see the same ones.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(in_order.withColumn(BLOCK, F.expr(f"monotonically_increasing_id() DIV {MAX_BLOCK_ROWS}")))
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

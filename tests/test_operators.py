@@ -83,13 +83,16 @@ def test_least_squares_skips_gaps_and_takes_the_least_norm(spark):
     assert is_close(found, {"line": [1, 2], "constant": [1, 2], "single": None})
 
 
-def test_quantiles_stay_exact_beyond_the_sketch_accuracy(spark):
+def test_quantiles_are_exact_for_ties_close_values_and_extremes(spark):
     rng = np.random.default_rng(3)
     groups = {
         "continuous": rng.standard_cauchy(200_000),
         "odd count": rng.normal(size=70_001),
         "ties": rng.integers(0, 3, 60_000).astype(float),
         "two clusters": np.repeat([-1e300, 1e300], 30_000),
+        "neighbouring doubles": 1 + rng.integers(-(2**30), 2**30, 20_000) * 2.0**-52,
+        "tiny": rng.integers(-50, 1000, 1_001) * 5e-324,
+        "huge": np.append(rng.uniform(1.7e308, 1.79e308, 1_000), np.inf),
         **{f"size {n}": rng.normal(size=n) for n in range(1, 10)},
     }
     table = pd.concat(pd.DataFrame({"key": key, "value": values}) for key, values in groups.items())
@@ -129,10 +132,12 @@ def test_greatest_before_is_carried_across_blocks(skewed, skewed_rows):
 
 
 def test_state_machine_that_never_forgets_is_replayed_exactly(skewed, skewed_rows):
-    transitions = (np.arange(97) * 3 + np.arange(4)[:, None]) % 97
-    found = column(with_state(skewed, ["key"], ["id"], "value", transitions, start=5), "state", "id")
+    def step(state, symbol):
+        return (3 * state + symbol) % 97
+
+    found = column(with_state(skewed, ["key"], ["id"], "value", step, n_states=97, start=5), "state", "id")
     states, expected = defaultdict(lambda: 5), []
     for row in skewed_rows:
         expected.append(states[row["key"]])
-        states[row["key"]] = transitions[row["value"], states[row["key"]]]
+        states[row["key"]] = step(states[row["key"]], row["value"])
     assert found == expected
