@@ -16,9 +16,8 @@ def noon_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def noon_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load new inbox files into the raw report table, quarantine bad files and lines, and return the lines read."""
-    lines = noon_files.ingest(Fleet(spark, data_dir).table("noon_files"), Store(spark, output_dir))
-    return lines.select("file_id", "line_no", "status", "ship_id", "day", "cells")
+    """Load new inbox files into the raw report table, quarantine bad files and lines, and return their lines."""
+    return noon_files.ingest(Fleet(spark, data_dir).table("noon_files"), Store(spark, output_dir))
 
 
 def noon_file_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,28 +1,46 @@
 """A job's output folder, whose tables change together or not at all.
 
-Spark writes every table into a new folder, `<table>/write=<id>/`. When all writes of a commit have
+Spark writes every change into a new folder, `<table>/write=<id>/`. When all writes of a commit have
 finished, a numbered file in `_commits/` lists the folders that now make up each table. Readers follow the
-highest number, so a job that stops halfway leaves the earlier state readable and a rerun leaves nothing
-stale. No file is ever overwritten or removed. One job writes to a store at a time.
+highest number, so a job that stops halfway leaves the earlier state readable and a rerun shows nothing stale.
+
+No file is ever overwritten. A `Store` removes the folders that it has written itself, one commit after they were
+superseded. Those of earlier runs it only lists. One job writes to a store at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keelson.operators.top import first_per_key
 from keelson.scratch import scratch_folder
 from keelson.session import side_by_side
 from keelson.sources.files import Folder
 from keelson.sources.formats import PARQUET, Layout, reader
 
-_COMMITS = "_commits"
-_BUCKET = "bucket"
+# So many folders of upserts are merged into one, so many of those into a larger one, and so on.
+MERGED_AT_ONCE = 8
+# A commit file lists at most this many appended folders of a table, and for the rest names an earlier commit.
+MAX_LISTED_FOLDERS = 32
+
+_COMMITS, _WRITE = "_commits", "write="
+_BUCKET, _REVISION = "bucket", "revision"
+
+
+@dataclass(frozen=True)
+class Keyed:
+    """A table with one row per `key`. In SQL, `bucket` maps a key to one of few numbers, and `visible` hides rows."""
+
+    key: Sequence[str]
+    bucket: str
+    visible: str = "true"
 
 
 class Store:
@@ -33,30 +51,47 @@ class Store:
         self.folder = Folder(spark, path or scratch_folder(spark, "output"))
         commits = [name.removesuffix(".json") for name in self.folder.names_in(_COMMITS) if name.endswith(".json")]
         self._number = max(map(int, commits), default=0)
+        self._own_folders: set[str] = set()
 
     def has(self, name: str) -> bool:
         """Whether the table has ever been committed."""
         return name in self._latest()["tables"]
 
     def locations(self) -> dict[str, list[str]]:
-        """The folders that now make up each table. Any other `write=` folder is superseded."""
+        """The folders that now make up each table."""
         tables = self._latest()["tables"]
-        return {name: [self.folder.path_of(part) for part in table["folders"]] for name, table in tables.items()}
+        return {name: list(map(self.folder.path_of, self._folders(table))) for name, table in tables.items()}
 
     def location(self, name: str) -> str:
         """The one folder of an output that is always replaced whole."""
         (path,) = self.locations()[name]
         return path
 
-    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
-        """The table as last committed; of an upserted table, optionally only some buckets."""
+    def superseded(self) -> list[str]:
+        """The folders that are no longer part of any table. They may be deleted while no job is writing."""
+        return [
+            path
+            for name, current in self.locations().items()
+            for entry in self.folder.names_in(name)
+            if entry.startswith(_WRITE) and (path := self.folder.path_of(f"{name}/{entry}")) not in current
+        ]
+
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table as last committed.
+
+        Of a keyed table, `matching` picks the rows that agree with one of its own on all of its columns. These must
+        determine the bucket, and no other bucket is read.
+        """
         table = self._latest()["tables"][name]
-        schema = StructType.fromJson(table["schema"])
-        folders = [part for part in table["folders"] if buckets is None or _bucket_of(part) in buckets]
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        source = reader(self.spark, schema, table["format"]).option("basePath", self.folder.path_of(name))
-        return source.load([self.folder.path_of(part) for part in folders]).select(*schema.names)
+        rows = self._scan(name, table, self._folders(table))
+        if "keyed" not in table:
+            return rows
+        keyed = Keyed(**table["keyed"])
+        if matching is not None:
+            buckets = [row[0] for row in matching.selectExpr(keyed.bucket).distinct().collect()]
+            nearby = rows.where(F.col(_BUCKET).isin(buckets))
+            rows = nearby.join(matching, matching.columns, "semi").select(*rows.columns)
+        return _last_revisions(rows, keyed).where(keyed.visible).drop(_BUCKET, _REVISION)
 
     def has_applied(self, step: str, batch_id: int) -> bool:
         """Whether this step of a stream has already committed the micro-batch."""
@@ -69,7 +104,8 @@ class Store:
         A stream names its step and micro-batch, so that `has_applied` can recognise a replay.
         """
         state = self._latest()
-        changes = Commit(self, state["tables"])
+        in_use = {folder for table in state["tables"].values() for folder in table["folders"]}
+        changes = Commit(self, state)
         yield changes
         side_by_side(self.spark, changes.writes)
         state["number"] += 1
@@ -78,92 +114,107 @@ class Store:
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self.folder.write_text(draft, json.dumps(state))
         self.folder.rename(draft, _commit_file(state["number"]))
+        for folder in self._own_folders - in_use:
+            self.folder.remove(folder)
+        self._own_folders = (self._own_folders & in_use | changes.replaceable) - changes.permanent
 
     def _latest(self) -> dict:
         while self.folder.exists(_commit_file(self._number + 1)):
             self._number += 1
-        if self._number == 0:
-            return {"number": 0, "batches": {}, "tables": {}}
-        return json.loads(self.folder.read_text(_commit_file(self._number)))
+        return self._state(self._number) if self._number else {"number": 0, "batches": {}, "tables": {}}
+
+    def _state(self, number: int) -> dict:
+        return json.loads(self.folder.read_text(_commit_file(number)))
+
+    def _folders(self, table: dict) -> list[str]:
+        folders = table["folders"]
+        while table.get("earlier"):
+            number, name = table["earlier"]
+            table = self._state(number)["tables"][name]
+            folders = table["folders"] + folders
+        return folders
+
+    def _scan(self, name: str, table: dict, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(table["schema"])
+        source = reader(self.spark, schema, table["format"]).option("basePath", self.folder.path_of(name))
+        return source.load([self.folder.path_of(part) for part in folders]).select(*schema.names)
 
 
 class Commit:
     """The changes of one commit, at most one for each table."""
 
-    def __init__(self, store: Store, tables: dict):
-        self._store = store
-        self._tables = tables
+    def __init__(self, store: Store, state: dict):
+        self._store, self._tables, self._follows = store, state["tables"], state["number"]
         self.writes: list[Callable[[], None]] = []
+        # New folders that a later commit may supersede, and folders that a table keeps for good.
+        self.replaceable: set[str] = set()
+        self.permanent: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> None:
         """Make the rows the table's whole content."""
-        self.writes.append(partial(self._write, name, rows, layout, kept=[]))
+        self.replace_folder(name, layout.writer(rows).save)
+        self._tables[name] |= _description(rows, layout)
+
+    def replace_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """Replace an output that is no table, such as a model or a rendered report, by what `write(path)` saves."""
+        self._tables[name] = {"folders": [self._new_folder(name, write)]}
 
     def append(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> None:
         """Add the rows to the table."""
-        self.writes.append(partial(self._write, name, rows, layout, kept=self._folders(name)))
+        self._append(name, layout.writer(rows).save, _description(rows, layout))
 
     def append_csv_per_folder(self, name: str, rows: DataFrame, folders: DataFrame) -> None:
         """Add the rows as CSV in one subfolder for each row of `folders`; one without rows gets just the header."""
-        (folder_by,), kept = folders.columns, self._folders(name)
+        (folder_by,) = folders.columns
         header = [F.lit(column).alias(column) for column in rows.columns if column != folder_by]
         layout = Layout("csv", folder_by=[folder_by])
         bare_headers = layout.writer(folders.subtract(rows.select(folder_by).distinct()).select(*header, folder_by))
 
-        def write() -> None:
-            folder = self._save(name, rows, layout)
-            bare_headers.save(self._store.folder.path_of(folder), mode="append", header=False)
-            self._record(name, rows.schema, "csv", [*kept, folder])
+        def write(path: str) -> None:
+            layout.writer(rows).save(path)
+            bare_headers.save(path, mode="append", header=False)
 
-        self.writes.append(write)
+        self._append(name, write, _description(rows, layout))
 
-    def upsert(
-        self, name: str, changes: DataFrame, bucket: Column, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the buckets that the changes fall into by `merge(their stored rows, changes)`.
+    def upsert(self, name: str, changes: DataFrame, keyed: Keyed) -> None:
+        """Let the rows, one per key, take the place of the stored ones. The table keeps its first `keyed` for good.
 
-        `bucket` maps a row's key to one of a fixed number of integers. Other buckets are not read or written.
+        Only the changes are written, as a new revision. Merging revisions of like age now and then rewrites a row a
+        logarithmic number of times and leaves a logarithmic number of folders.
         """
-
-        def write() -> None:
-            touched = {row[0] for row in changes.select(bucket).distinct().collect()}
-            stored = self._store.read(name, touched) if name in self._tables else changes.limit(0)
-            untouched = [part for part in self._folders(name) if _bucket_of(part) not in touched]
-            merged = merge(stored, changes)
-            folder = self._save(name, merged.withColumn(_BUCKET, bucket), Layout(folder_by=[_BUCKET]))
-            written = [f"{folder}/{part}" for part in self._store.folder.names_in(folder) if part.startswith(_BUCKET)]
-            self._record(name, merged.schema, "parquet", untouched + written)
-
-        self.writes.append(write)
-
-    def replace_folder(self, name: str, write: Callable[[str], None]) -> None:
-        """Replace an output that is no table, such as a model or a rendered report, by what `write(path)` saves."""
-        folder = _new_folder(name)
+        table = self._tables.get(name, {"folders": [], "keyed": asdict(keyed), "revision": 0})
+        keyed, revision = Keyed(**table["keyed"]), table["revision"] + 1
+        rows = changes.withColumns({_REVISION: F.lit(revision).cast("long"), _BUCKET: F.expr(keyed.bucket).cast("int")})
+        n_kept, age = len(table["folders"]), revision
+        while age % MERGED_AT_ONCE == 0:
+            n_kept, age = n_kept - (MERGED_AT_ONCE - 1), age // MERGED_AT_ONCE
+        if merged := table["folders"][n_kept:]:
+            rows = _last_revisions(rows.unionByName(self._store._scan(name, table, merged)), keyed)
+        layout = Layout(folder_by=[_BUCKET])
+        folders = [*table["folders"][:n_kept], self._new_folder(name, layout.writer(rows).save)]
+        self._tables[name] = {**table, **_description(rows, layout), "folders": folders, "revision": revision}
+
+    def _append(self, name: str, write: Callable[[str], None], description: dict) -> None:
+        table = self._tables.get(name, {"folders": []})
+        if len(table["folders"]) >= MAX_LISTED_FOLDERS:
+            self.permanent.update(table["folders"])
+            table = {"folders": [], "earlier": [self._follows, name]}
+        self._tables[name] = {**table, **description, "folders": [*table["folders"], self._new_folder(name, write)]}
+
+    def _new_folder(self, name: str, write: Callable[[str], None]) -> str:
+        folder = f"{name}/{_WRITE}{uuid.uuid4()}"
+        self.replaceable.add(folder)
         self.writes.append(partial(write, self._store.folder.path_of(folder)))
-        self._tables[name] = {"folders": [folder]}
+        return folder
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout, kept: list[str]) -> None:
-        self._record(name, rows.schema, layout.file_format, [*kept, self._save(name, rows, layout)])
 
-    def _save(self, name: str, rows: DataFrame, layout: Layout) -> str:
-        folder = _new_folder(name)
-        layout.writer(rows).save(self._store.folder.path_of(folder))
-        return folder
+def _last_revisions(rows: DataFrame, keyed: Keyed) -> DataFrame:
+    return first_per_key(rows, keyed.key, [F.desc(_REVISION)])
 
-    def _record(self, name: str, schema: StructType, file_format: str, folders: list[str]) -> None:
-        self._tables[name] = {"format": file_format, "schema": schema.jsonValue(), "folders": folders}
 
-    def _folders(self, name: str) -> list[str]:
-        return self._tables.get(name, {}).get("folders", [])
+def _description(rows: DataFrame, layout: Layout) -> dict:
+    return {"format": layout.file_format, "schema": rows.schema.jsonValue()}
 
 
 def _commit_file(number: int) -> str:
     return f"{_COMMITS}/{number:010d}.json"
-
-
-def _new_folder(table: str) -> str:
-    return f"{table}/write={uuid.uuid4()}"
-
-
-def _bucket_of(folder: str) -> int:
-    return int(folder.rpartition(f"/{_BUCKET}=")[2])

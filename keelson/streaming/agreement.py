@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.agreement.comparisons import DEFAULT_TOLERANCE_PCT, compare_checks, within
-from keelson.scratch import materialize
 from keelson.sources.store import Store
-from keelson.streaming.runner import replace_ships, ship_bucket, start_stream
+from keelson.streaming.runner import by_ship, start_stream
 
 AGREEMENT = "agreement"
 
@@ -30,6 +29,6 @@ def start_agreement_statistics(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with store.commit() as commit:
-            commit.upsert(AGREEMENT, materialize(batch), ship_bucket(), replace_ships)
+            commit.upsert(AGREEMENT, batch, by_ship(buckets=1))
 
     return start_stream(statistics, store, apply, every)

@@ -1,6 +1,6 @@
 """Raising alerts, and keeping the list of ships in alarm, as monitor readings arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,24 +12,28 @@ from keelson.operators.top import first_per_key
 from keelson.scratch import materialize
 from keelson.sources.formats import Layout
 from keelson.sources.store import Commit, Store
-from keelson.streaming.runner import replace_ships, ship_bucket, start_stream
+from keelson.streaming.runner import SHIP_BUCKETS, by_ship, start_stream
 
-ALERT_LOG, LAST_READINGS, RECENT_ALERTS, ACTIVE_ALERTS = "alert_log", "last_readings", "recent_alerts", "active_alerts"
+ALERT_LOG, ALERT_STATE, ACTIVE_ALERTS = "alert_log", "alert_state", "active_alerts"
 
 
 def start_alert_dispatch(
-    readings: DataFrame, store: Store, policy: AlertPolicy = AlertPolicy(), every: str | None = None
+    readings: DataFrame,
+    store: Store,
+    policy: AlertPolicy = AlertPolicy(),
+    every: str | None = None,
+    buckets: int = SHIP_BUCKETS,
 ) -> StreamingQuery:
     """Append the alerts to be sent to a log divided by level. A reading overtaken by a later one is ignored.
 
-    A ship's state is two small stored tables, its last reading and its alerts of the last day, which are put
-    in front of each batch. So the stream shares the batch replay, and its handling of ships that flood the feed.
+    A ship's state is one stored row with its last reading and its alerts of the last day, which are put
+    in front of its batch. So the stream shares the batch replay, and its handling of ships that flood the feed.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not store.has_applied("dispatch", batch_id):
             with store.commit("dispatch", batch_id) as commit:
-                _dispatch(as_feed(batch, policy), policy, store, commit)
+                _dispatch(as_feed(batch, policy), policy, store, commit, buckets)
 
     return start_stream(readings, store, apply, every)
 
@@ -45,35 +49,33 @@ def start_active_alerts(
     current = usable_readings(readings).groupBy("ship_id").agg(latest).select("ship_id", "latest.*")
     rated = current.withColumn("alert_level", level_name(policy.level(F.col("reported_loss_pct"))))
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return replace_ships(stored, changes).where(F.col("alert_level") != "normal")
-
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with store.commit() as commit:
-            commit.upsert(ACTIVE_ALERTS, materialize(batch), ship_bucket(), merge)
+            commit.upsert(ACTIVE_ALERTS, batch, by_ship(buckets=1, visible="alert_level <> 'normal'"))
 
     return start_stream(rated, store, apply, every)
 
 
-def _dispatch(arrived: DataFrame, policy: AlertPolicy, store: Store, commit: Commit) -> None:
-    is_resumed = store.has(LAST_READINGS)
-    feed = arrived.withColumn("is_new", F.lit(True))
-    if is_resumed:
-        feed = feed.unionByName(store.read(LAST_READINGS).withColumn("is_new", F.lit(False)))
+def _dispatch(arrived: DataFrame, policy: AlertPolicy, store: Store, commit: Commit, buckets: int) -> None:
+    state, feed = None, arrived.withColumn("is_new", F.lit(True))
+    if store.has(ALERT_STATE):
+        state = store.read(ALERT_STATE, matching=arrived.select("ship_id").distinct())
+        feed = feed.unionByName(state.select("last.*", F.lit(False).alias("is_new")))
     sequence = materialize(in_sequence(feed, ["is_new", "arrival", "reading_id"]))
-    fresh = candidates(sequence.where("is_new"), policy)
-    replayed = fresh
-    if is_resumed:
+    fresh = replayed = candidates(sequence.where("is_new"), policy)
+    if state is not None:
         # Replayed as rises, earlier alerts are all sent again and so restore their windows and the day's count.
-        earlier = store.read(RECENT_ALERTS).withColumn("is_rise", F.lit(True))
+        earlier = state.select(F.inline("recent")).withColumn("is_rise", F.lit(True))
         replayed = earlier.unionByName(fresh.select(*earlier.columns))
     sent = materialize(sent_alerts(replayed, policy))
 
-    newest_first = [F.desc(name) for name in TIME_ORDER]
-    last = first_per_key(sequence, ["ship_id"], newest_first).select(*arrived.columns)
-    horizons = last.select("ship_id", (F.col("time") - max(policy.resend_micros, DAY_MICROS)).alias("horizon"))
+    def still_counts(alert: Column) -> Column:
+        return alert["time"] >= F.col("last.time") - max(policy.resend_micros, DAY_MICROS)
+
+    newest = first_per_key(sequence, ["ship_id"], [F.desc(name) for name in TIME_ORDER])
+    recent = sent.groupBy("ship_id").agg(F.collect_list(F.struct(*sent.columns)).alias("recent"))
+    ships = newest.select("ship_id", F.struct(*arrived.columns).alias("last")).join(recent, "ship_id", "left")
     level = level_name(F.col("level")).alias("alert_level")
     log = fresh.join(sent, "reading_id", "semi").select("reading_id", "ship_id", level, "reported_loss_pct")
-    commit.replace(LAST_READINGS, last)
-    commit.replace(RECENT_ALERTS, sent.join(horizons, "ship_id").where("time >= horizon").drop("horizon"))
+    commit.upsert(ALERT_STATE, ships.withColumn("recent", F.filter("recent", still_counts)), by_ship(buckets))
     commit.append(ALERT_LOG, log, Layout(folder_by=["alert_level"]))

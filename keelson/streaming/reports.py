@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.cleaning.reports import DAY_KEY, keep_one_per_day, keyed_reports, with_report_key
-from keelson.intake.report_table import REPORTS, period_bucket
+from keelson.intake.report_table import BY_QUARTER, REPORTS, with_stored_rivals
 from keelson.sources.schemas import REPORT_CELLS
 from keelson.sources.store import Store
 from keelson.streaming.runner import start_stream
@@ -25,13 +25,12 @@ def start_report_upsert(reports: DataFrame, store: Store, every: str | None = No
         one_each = F.lit(1).cast("long").alias("n_reports")
         changes = keyed_reports(batch).select("day", "has_predict", "report_id", *REPORT_CELLS, one_each)
         with store.commit("upsert", batch_id) as commit:
-            commit.upsert(REPORTS, changes, period_bucket(), _winners_with_counts)
+            commit.upsert(REPORTS, _winners_with_counts(with_stored_rivals(changes, store)), BY_QUARTER)
             commit.append(REJECTED, with_report_key(batch).where(F.isnull("day")).select(*batch.columns))
 
     return start_stream(reports, store, apply, every)
 
 
-def _winners_with_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    both = stored.unionByName(changes)
+def _winners_with_counts(both: DataFrame) -> DataFrame:
     counts = both.groupBy(*DAY_KEY).agg(F.sum("n_reports").alias("n_reports"))
     return keep_one_per_day(both.drop("n_reports")).join(counts, list(DAY_KEY))

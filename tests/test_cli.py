@@ -99,6 +99,18 @@ def test_csv_uploads_are_merged_however_old_they_are_and_faults_are_quarantined(
     assert column(store.read("rejected_reports"), "received_at") == [recent, recent]
 
 
+@pytest.mark.parametrize("batches", [["ab"], ["a", "b"], ["b", "a"]])
+def test_of_files_with_equal_times_the_first_by_path_wins_under_any_batching(store, tmp_path, batches):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for batch in batches:
+        for name in batch:
+            (inbox / f"{name}.csv").write_text(f"{','.join(REPORT_HEADER)}\n{csv_line(report('A', 1, voyage=name))}")
+            os.utime(inbox / f"{name}.csv", (0, NOON.timestamp()))
+        assert main(["watch", "reports", str(inbox), "--csv", "--output-dir", store.folder.path]) == 0
+    assert store.read("reports").select("voyage", "n_reports").collect() == [("a", 2)]
+
+
 def test_csv_uploads_lead_to_the_same_fleet_summary_as_the_stored_table(small_dir, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -1,5 +1,6 @@
 """The output store commits all or nothing, and the scratch space follows the cluster's setting."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from keelson.functions.cells import folder_name
 from keelson.scratch import scratch_root
 from keelson.sources.formats import Layout
+from keelson.sources.store import Keyed, Store
 from tests.support import assert_same_rows, column, frame, local_path
 
 AWKWARD_TEXTS = ["V1", "v1", "V1 ", " V1", "007", "a/b", "a=b", "..", 'say "x", y\nz\\', "船", "", "x" * 3000]
@@ -40,16 +42,41 @@ def test_a_failed_commit_leaves_every_table_as_it_was(spark, store):
     assert (store.read("replaced").count(), store.read("appended").count()) == (1, 3)
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_may_empty_one(spark, store):
-    def upsert(changes, merge) -> set[str]:
+def test_upserts_write_only_their_changes_and_are_merged_now_and_then(spark, store, monkeypatch):
+    monkeypatch.setattr("keelson.sources.store.MERGED_AT_ONCE", 2)
+    keyed, n_folders = Keyed(["id"], "id DIV 10", visible="value >= 0"), []
+    for revision, (start, stop) in enumerate([(0, 30), (5, 7), (6, 8), (15, 30), (29, 31), (0, 0)]):
         with store.commit() as commit:
-            commit.upsert("numbers", changes, (F.col("id") / 10).cast("int"), merge)
-        return set(store.locations()["numbers"])
+            commit.upsert(
+                "numbers", spark.range(start, stop).withColumn("value", F.lit(-1 if revision == 3 else revision)), keyed
+            )
+        n_folders.append(len(store.locations()["numbers"]))
+    assert n_folders == [1, 1, 2, 1, 2, 2] and spark.read.parquet(store.locations()["numbers"][-1]).count() == 2
+    assert dict(store.read("numbers").collect()) == dict.fromkeys(range(15), 0) | {5: 1, 6: 2, 7: 2, 29: 4, 30: 4}
+    some = store.read("numbers", matching=spark.range(28, 30))
+    assert some.collect() == [(29, 4)]
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = 2", some._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_commit_file_stays_small_however_often_a_table_is_appended_to(spark, store, monkeypatch):
+    monkeypatch.setattr("keelson.sources.store.MAX_LISTED_FOLDERS", 2)
+    for number in range(7):
+        with store.commit() as commit:
+            commit.append("log", spark.range(number, number + 1, numPartitions=1))
+    assert column(store.read("log"), "id", "id") == list(range(7)) and store.superseded() == []
+    assert max(path.read_text().count("write=") for path in local_path(store.folder.path).glob("_commits/*.json")) == 2
+
+
+def test_a_run_removes_its_own_superseded_folders_and_only_lists_older_ones(spark, store):
+    def replace(target: Store) -> str:
+        with target.commit() as commit:
+            commit.replace("table", spark.range(1))
+        return target.location("table")
 
-    first = upsert(spark.range(30), lambda stored, changes: stored.union(changes))
-    second = upsert(spark.range(15, 30), lambda stored, changes: stored.subtract(changes))
-    assert column(store.read("numbers"), "id", "id") == list(range(15))
-    assert (len(first), len(second), len(first & second)) == (3, 2, 1)
+    from_earlier_run = replace(Store(spark, store.folder.path))
+    first, second, third = replace(store), replace(store), replace(store)
+    assert [local_path(path).exists() for path in (from_earlier_run, first, second, third)] == [True, False, True, True]
+    assert set(store.superseded()) == {from_earlier_run, second}
 
 
 def session_like(master: str, configured: str | None) -> SimpleNamespace:
