@@ -1,8 +1,9 @@
 """The fuel model: the physical backbone times a correction learnt by MLlib's boosted trees.
 
-MLlib's trees take neither nulls nor categories with many values. A missing number is therefore replaced
-by a typical one, and a ship enters as its median departure from the backbone. That is a table joined by
-ship, so the fleet may have any size, and an unseen ship counts as an average one.
+MLlib's trees take neither nulls nor categories with many values. Every number therefore comes with a flag that
+says whether it is missing, on which the trees split as on any input; where they split on the number itself, a
+missing one goes the way of the middle of the data. A ship enters as its median departure from the backbone. That
+is a table joined by ship, so the fleet may have any size, and an unseen ship counts as an average one.
 """
 
 import json
@@ -29,13 +30,9 @@ from keelson.sources.files import Folder
 
 # With absolute loss MLlib fits each tree to the signs of the errors, so a step is `stepSize` units of the target
 # however small the errors are. The trees learn in units of this much log fuel, which keeps a step below a day's
-# noise. Steps that large need few trees: held-out error barely falls after this many.
+# noise.
 TARGET_UNIT = 0.5
-TREES = 20
-TREE_SETTINGS = {"lossType": "absolute", "stepSize": 0.05, "minInstancesPerNode": 40, "maxBins": 64}
-
-# Trees get one level more from this many training days on; with fewer, the extra level only fits noise.
-TREE_DEPTH, ROWS_FOR_DEEPER_TREES = 4, 50_000
+TREE_SETTINGS = {"lossType": "absolute", "stepSize": 0.05, "minInstancesPerNode": 40, "maxBins": 64, "seed": SEED}
 
 # The known values of the small categories, from least to most work or wear. Any other value is coded 0.
 VOCABULARIES = {
@@ -55,6 +52,14 @@ _MAX_LOG = 700.0
 _SHIP_EFFECT_SCHEMA = "ship_id string, _ship_effect double"
 
 
+@dataclass(frozen=True)
+class Boosting:
+    """How many trees are grown and how deep. The defaults hold for a fleet of any size."""
+
+    rounds: int = 100
+    depth: int = 4
+
+
 @dataclass(frozen=True)
 class FuelModel:
     """A fitted model. One fitted to no rows has no trees and estimates null."""
@@ -67,7 +72,11 @@ class FuelModel:
 
     @classmethod
     def fit(
-        cls, training: DataFrame, features: Sequence[str] = FEATURES, use_backbone: bool = True, n_trees: int = TREES
+        cls,
+        training: DataFrame,
+        features: Sequence[str] = FEATURES,
+        use_backbone: bool = True,
+        boosting: Boosting = Boosting(),
     ) -> "FuelModel":
         """Fit to `training_rows`. They are read several times, so they should come from a stored table."""
         spark = training.sparkSession
@@ -84,15 +93,20 @@ class FuelModel:
         arranged = model.encode(days).repartition(_task_count(spark, backbone.n_rows), *DAY_KEY)
         label = (F.col("_residual") / TARGET_UNIT).alias("label")
         examples = arranged.sortWithinPartitions(*DAY_KEY).select(model._vector(), label, "sample_weight")
-        depth = TREE_DEPTH + (backbone.n_rows >= ROWS_FOR_DEEPER_TREES)
-        booster = GBTRegressor(maxIter=n_trees, maxDepth=depth, seed=SEED, **TREE_SETTINGS).setParams(
+        booster = GBTRegressor(maxIter=boosting.rounds, maxDepth=boosting.depth, **TREE_SETTINGS).setParams(
             featuresCol="_vector", weightCol="sample_weight", predictionCol=CORRECTION
         )
-        return replace(model, trees=booster.fit(materialize(examples)))
+        return replace(model, trees=booster.fit(examples))
+
+    @property
+    def input_features(self) -> list[int]:
+        """For each of the trees' inputs, the place of the feature that it describes."""
+        return [*range(len(self.features)), *(at for at, name in enumerate(self.features) if name in NUMERIC_FEATURES)]
 
     def encode(self, days: DataFrame) -> DataFrame:
-        """Add `INPUTS`, the features as the trees see them: one number for each."""
-        inputs = F.array(*[self._encoded(feature) for feature in self.features]).cast("array<double>")
+        """Add `INPUTS`, the features as the trees see them: one number for each, then the flags of the numeric ones."""
+        flags = [F.isnull(feature).cast("int") for feature in self.features if feature in NUMERIC_FEATURES]
+        inputs = F.array(*map(self._encoded, self.features), *flags).cast("array<double>")
         return days.join(self.ship_effects, "ship_id", "left").withColumn(INPUTS, inputs).drop("_ship_effect")
 
     def correct(self, days: DataFrame) -> DataFrame:
@@ -143,7 +157,8 @@ class FuelModel:
 
     def _vector(self) -> Column:
         # Stating the length saves MLlib a job to find it.
-        return array_to_vector(F.col(INPUTS)).alias("_vector", metadata={"ml_attr": {"num_attrs": len(self.features)}})
+        length = {"ml_attr": {"num_attrs": len(self.input_features)}}
+        return array_to_vector(F.col(INPUTS)).alias("_vector", metadata=length)
 
 
 def _typical_values(training: DataFrame) -> dict[str, float]:

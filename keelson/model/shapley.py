@@ -6,7 +6,7 @@ explaining a batch of rows takes a few array comparisons per leaf.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +20,12 @@ from keelson.scratch import scratch_folder
 
 @dataclass(frozen=True)
 class Condition:
-    """What a path asks of one feature, low < value <= high, and the share of training rows that went that way."""
+    """What a path asks of one feature, and the share of training rows that went that way.
 
-    low: float = -math.inf
-    high: float = math.inf
+    Each of the `ranges` is the place of one of the feature's inputs and its limits, low < input <= high.
+    """
+
+    ranges: tuple[tuple[int, float, float], ...] = ()
     share: float = 1.0
 
 
@@ -35,7 +37,9 @@ class Leaf:
     conditions: Mapping[int, Condition]
 
 
-def read_leaves(spark: SparkSession, trees: GBTRegressionModel, unit: float) -> list[Leaf]:
+def read_leaves(
+    spark: SparkSession, trees: GBTRegressionModel, unit: float, input_features: Sequence[int]
+) -> list[Leaf]:
     """All leaves, with their values multiplied by `unit`. MLlib shows nodes' row counts only in the saved form."""
     path = scratch_folder(spark, "trees")
     trees.save(path)
@@ -45,11 +49,12 @@ def read_leaves(spark: SparkSession, trees: GBTRegressionModel, unit: float) ->
         if node.leftChild < 0:
             yield Leaf(unit * weight * node.prediction, conditions)
             return
-        feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+        place, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+        feature = input_features[place]
         outer = conditions.get(feature, Condition())
         for child_id, low, high in ((node.leftChild, -math.inf, threshold), (node.rightChild, threshold, math.inf)):
             child = nodes[tree, child_id]
-            inner = Condition(max(low, outer.low), min(high, outer.high), outer.share * child.rawCount / node.rawCount)
+            inner = Condition((*outer.ranges, (place, low, high)), outer.share * child.rawCount / node.rawCount)
             yield from descend(tree, weight, child, {**conditions, feature: inner})
 
     return [leaf for tree, weight in enumerate(trees.treeWeights) for leaf in descend(tree, weight, nodes[tree, 0], {})]
@@ -61,22 +66,19 @@ def expected_value(leaves: list[Leaf]) -> float:
 
 
 def shapley_values(inputs: Column, leaves: list[Leaf], n_features: int) -> Column:
-    """For an array of tree inputs, the array of their contributions to the prediction."""
-    tabulated = [
-        ([(feature, limits.low, limits.high) for feature, limits in leaf.conditions.items()], _shares_by_pattern(leaf))
-        for leaf in leaves
-        if leaf.conditions
-    ]
+    """For an array of tree inputs, the array of the features' contributions to the prediction."""
+    tabulated = [(leaf.conditions, _shares_by_pattern(leaf)) for leaf in leaves if leaf.conditions]
 
     @F.arrow_udf("array<double>")
     def explain(rows: pa.Array) -> pa.Array:
-        values = np.ascontiguousarray(rows.flatten().to_numpy().reshape(-1, n_features).T)
-        totals = np.zeros_like(values)
-        for ranges, shares in tabulated:
+        values = np.ascontiguousarray(rows.flatten().to_numpy().reshape(len(rows), -1).T)
+        totals = np.zeros((n_features, len(rows)))
+        for conditions, shares in tabulated:
             pattern = np.zeros(len(rows), np.intp)
-            for bit, (feature, low, high) in enumerate(ranges):
-                pattern += ((values[feature] > low) & (values[feature] <= high)) << bit
-            for (feature, _, _), by_pattern in zip(ranges, shares):
+            for bit, condition in enumerate(conditions.values()):
+                is_met = np.all([(values[at] > low) & (values[at] <= high) for at, low, high in condition.ranges], 0)
+                pattern += is_met << bit
+            for feature, by_pattern in zip(conditions, shares):
                 totals[feature] += by_pattern[pattern]
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * n_features, totals.T.ravel())
 

@@ -13,7 +13,7 @@ from keelson.cleaning.reports import DAY_KEY
 from keelson.functions.statistics import error_measures, percentage_error
 from keelson.maintenance.events import is_physical
 from keelson.model.backbone import Backbone
-from keelson.model.fuel_model import FuelModel
+from keelson.model.fuel_model import Boosting, FuelModel
 from keelson.model.training import FEATURES, shuffled_order
 from keelson.operators.ordered import with_row_number
 from keelson.session import side_by_side
@@ -26,13 +26,13 @@ Fit = Callable[[DataFrame], FuelModel | Backbone]
 
 _NOT_ABOUT_MAINTENANCE = tuple(name for name in FEATURES if not name.startswith(("days_since", "last_event")))
 
-# The full model and the simpler ones with which it is compared.
-VARIANTS: dict[str, Fit] = {
+# The full model and the simpler ones with which it is compared. Each is fitted to rows with a `boosting`.
+VARIANTS: dict[str, Callable[..., FuelModel | Backbone]] = {
     "full": FuelModel.fit,
     "no_maintenance": partial(FuelModel.fit, features=_NOT_ABOUT_MAINTENANCE),
     "no_backbone": partial(FuelModel.fit, use_backbone=False),
     "rpm_only": partial(FuelModel.fit, features=("me_avg_rpm",), use_backbone=False),
-    "backbone_only": Backbone.fit,
+    "backbone_only": lambda rows, boosting: Backbone.fit(rows),
 }
 
 
@@ -90,16 +90,17 @@ def error_report(pairs: DataFrame, training: DataFrame) -> DataFrame:
     return report.where("n_days > 0").select(scope.alias("scope"), "*").fillna({"ship_id": "ALL"})
 
 
-def compare_variants(training: DataFrame, test: DataFrame) -> DataFrame:
+def compare_variants(training: DataFrame, test: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
     """The error on the test days of each of `VARIANTS`, all fitted to the other training rows."""
     rest = without_days(training, test)
     n_train = F.lit(rest.count()).cast("long")
 
-    def evaluate(variant: str, fit: Fit) -> DataFrame:
+    def evaluate(variant: str) -> DataFrame:
         sizes = [F.lit(variant).alias("variant"), n_train.alias("n_train"), F.count("*").alias("n_test")]
-        return fit(rest).predict(test).agg(*sizes, *error_measures(F.col("predicted_foc"), F.col("foc_eq24")))
+        estimated = VARIANTS[variant](rest, boosting=boosting).predict(test)
+        return estimated.agg(*sizes, *error_measures(F.col("predicted_foc"), F.col("foc_eq24")))
 
-    results = side_by_side(training.sparkSession, [partial(evaluate, *variant) for variant in VARIANTS.items()])
+    results = side_by_side(training.sparkSession, [partial(evaluate, variant) for variant in VARIANTS])
     return reduce(DataFrame.unionByName, results)
 
 

@@ -1,5 +1,7 @@
 """Training, validating, explaining and using the fuel model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson import __version__
@@ -7,7 +9,7 @@ from keelson.cleaning.reports import DAY_KEY
 from keelson.model import explanation, scenarios, training, validation
 from keelson.model.backbone import Backbone, errors_on_unseen_ships
 from keelson.model.estimates import estimate_masked_cells, if_just_maintained
-from keelson.model.fuel_model import FuelModel
+from keelson.model.fuel_model import Boosting, FuelModel
 from keelson.plans.fleet import Fleet
 from keelson.publishing.documents import generation_time
 from keelson.scratch import materialize, scratch_folder
@@ -19,7 +21,7 @@ _BACKBONE_INPUTS = (*DAY_KEY, "steady", "foc_eq24", "log_v3d23", "log_target")
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days good enough to train the fuel model, with their target and weight."""
-    rows = training.training_rows(Fleet(spark, data_dir).clean)
+    rows = training.training_rows(Fleet(spark, data_dir).clean_core)
     return rows.select(*DAY_KEY, "foc_eq24", "log_v3d23", "log_target", "sample_weight")
 
 
@@ -36,14 +38,14 @@ def backbone_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backbone_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked fuel cells estimated from the physical law alone."""
-    clean = materialize(Fleet(spark, data_dir).clean.select(*training.GATE_COLUMNS, "predict_fuel"))
+    clean = materialize(Fleet(spark, data_dir).clean_core.select(*training.GATE_COLUMNS, "predict_fuel"))
     return estimate_masked_cells(clean, Backbone.fit(training.training_rows(clean)))
 
 
 def holdout_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steady days just after maintenance on which the model is tested."""
     fleet = Fleet(spark, data_dir)
-    days = validation.holdout_days(training.training_rows(fleet.clean), fleet.holdout_events)
+    days = validation.holdout_days(training.training_rows(fleet.clean_core), fleet.holdout_events)
     return days.select(*DAY_KEY, "n_events", "latest_event_day", "foc_eq24")
 
 
@@ -54,32 +56,35 @@ def physics_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors_on_unseen_ships(rows, validation.holdout_days(rows, fleet.holdout_events))
 
 
-def fuel_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuel_model_fit(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Train the fuel model and score its training days, beside the physical law's own estimates."""
     rows = Fleet(spark, data_dir).stored_training
-    model = FuelModel.fit(rows)
+    model = FuelModel.fit(rows, boosting=boosting)
     scored = model.backbone.predict(model.predict(rows), "backbone_foc")
     return scored.select(*DAY_KEY, "foc_eq24", "backbone_foc", "predicted_foc")
 
 
-def event_holdout_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_holdout_cv(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Five-fold cross-validation on the weeks after maintenance, where the model must predict."""
-    fleet = Fleet(spark, data_dir)
-    return validation.cross_validate_by_event(fleet.stored_training, fleet.holdout_events)
+    return _by_event(Fleet(spark, data_dir), boosting)
 
 
-def leave_one_ship_out_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def leave_one_ship_out_cv(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Predictions for ships that were wholly absent from the model's training."""
-    return validation.cross_validate_by_ship(*_training_and_test(Fleet(spark, data_dir)))
+    rows, test = _training_and_test(Fleet(spark, data_dir))
+    return validation.cross_validate_by_ship(rows, test, partial(FuelModel.fit, boosting=boosting))
 
 
 def validation_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_version: str = __version__
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_version: str = __version__,
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Holdout errors per ship and for the fleet, written as JSON with their pairs and kept per model version."""
     fleet = Fleet(spark, data_dir)
-    by_event = validation.cross_validate_by_event(fleet.stored_training, fleet.holdout_events)
-    pairs = materialize(by_event.drop("event_id").distinct())
+    pairs = materialize(_by_event(fleet, boosting).drop("event_id").distinct())
     store = Store(spark, output_dir)
     with store.commit() as commit:
         commit.replace(f"{model_version}/pairs", pairs, JSON)
@@ -87,21 +92,22 @@ def validation_export(
     return store.read(f"{model_version}/errors")
 
 
-def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The held-out error of the model and of simpler variants, showing what each part adds."""
-    return validation.compare_variants(*_training_and_test(Fleet(spark, data_dir)))
+    return validation.compare_variants(*_training_and_test(Fleet(spark, data_dir)), boosting)
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The features ranked by how much the held-out error grows when each is scrambled."""
     rows, test = _training_and_test(Fleet(spark, data_dir))
-    return explanation.permutation_importances(test, FuelModel.fit(validation.without_days(rows, test)))
+    model = FuelModel.fit(validation.without_days(rows, test), boosting=boosting)
+    return explanation.permutation_importances(test, model)
 
 
-def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_contributions(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Each training day's estimate explained as a sum of contributions from the 25 features."""
     rows = Fleet(spark, data_dir).stored_training
-    return explanation.contributions(rows, FuelModel.fit(rows))
+    return explanation.contributions(rows, FuelModel.fit(rows, boosting=boosting))
 
 
 def explain_model_job(
@@ -116,10 +122,10 @@ def explain_model_job(
     return importances
 
 
-def clean_hull_counterfactual(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_hull_counterfactual(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """What the model says each steady day would have burnt straight after maintenance."""
     rows = Fleet(spark, data_dir).stored_training
-    return if_just_maintained(rows, FuelModel.fit(rows))
+    return if_just_maintained(rows, FuelModel.fit(rows, boosting=boosting))
 
 
 def scenario_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +141,13 @@ def scenario_scoring(spark: SparkSession, data_dir: str, model_dir: str | None =
     return scenarios.score_scenarios(fleet.table("scenarios"), _saved_model(fleet, model_dir))
 
 
+def _by_event(fleet: Fleet, boosting: Boosting) -> DataFrame:
+    fit = partial(FuelModel.fit, boosting=boosting)
+    return validation.cross_validate_by_event(fleet.stored_training, fleet.holdout_events, fit)
+
+
 def _stored_backbone_inputs(fleet: Fleet) -> DataFrame:
-    return materialize(training.training_rows(fleet.clean).select(*_BACKBONE_INPUTS))
+    return materialize(training.training_rows(fleet.clean_core).select(*_BACKBONE_INPUTS))
 
 
 def _training_and_test(fleet: Fleet) -> tuple[DataFrame, DataFrame]:

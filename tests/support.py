@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from keelson.model.fuel_model import Boosting
 from keelson.plans import sql
 from keelson.sources.schemas import SCHEMAS
 
 NOON = datetime.datetime(2024, 3, 9, 12)
 
+# Enough for the tests of what is done with a model, each of which has to train one or several.
+FEW_TREES = Boosting(rounds=20, depth=4)
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
     """A DataFrame from tuples, or from dicts whose absent columns are null."""

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from keelson.model import explanation, validation
 from keelson.model.backbone import Backbone
 from keelson.model.estimates import RENEWED_FEATURES, if_just_maintained
-from keelson.model.fuel_model import FuelModel
+from keelson.model.fuel_model import Boosting, FuelModel
 from keelson.model.scenarios import parse_scenarios
 from keelson.model.shapley import Condition, Leaf, shapley_values
 from keelson.model.training import FEATURES, sample_days
 from keelson.plans import model as plans
 from keelson.plans.fleet import Fleet
 from keelson.scratch import materialize
-from tests.support import assert_same_rows, frame, keyed, records, sql_result
+from tests.support import FEW_TREES, assert_same_rows, frame, keyed, records, sql_result
 
 
 def mean_error(rows, estimate: str, truth: str) -> float:
@@ -43,7 +43,7 @@ def test_days(fleet, training):
 
 @pytest.fixture(scope="module")
 def model(training) -> FuelModel:
-    return FuelModel.fit(training)
+    return FuelModel.fit(training, boosting=FEW_TREES)
 
 
 @pytest.fixture(scope="module")
@@ -59,12 +59,13 @@ def backbone_error(model, test_days) -> float:
 
 
 def test_trees_halve_the_error_and_training_is_repeatable(spark, data_dir, training, model):
-    scored = plans.fuel_model_fit(spark, data_dir)
+    scored = plans.fuel_model_fit(spark, data_dir, FEW_TREES)
     rows = records(scored)
     assert mean_error(rows, "predicted_foc", "foc_eq24") < 0.5 * mean_error(rows, "backbone_foc", "foc_eq24")
     columns = ("ship_id", "day", "predicted_foc")
     assert_same_rows(model.predict(training).select(*columns), scored.select(*columns))
-    assert_same_rows(FuelModel.fit(training.repartition(5)).predict(training).select(*columns), scored.select(*columns))
+    rearranged = FuelModel.fit(training.repartition(5), boosting=FEW_TREES)
+    assert_same_rows(rearranged.predict(training).select(*columns), scored.select(*columns))
 
 
 def test_a_saved_model_gives_exactly_the_same_estimates(spark, training, model, model_dir):
@@ -75,12 +76,37 @@ def test_without_training_days_estimates_are_null_and_with_one_they_are_level(tr
     some = materialize(training.limit(5))
     assert {row["predicted_foc"] for row in records(FuelModel.fit(some.limit(0)).predict(some))} == {None}
     one = materialize(some.limit(1))
-    estimates = [row["predicted_foc"] for row in records(FuelModel.fit(one, n_trees=1).predict(some))]
+    estimates = [row["predicted_foc"] for row in records(FuelModel.fit(one, boosting=Boosting(1)).predict(some))]
     assert estimates == pytest.approx([one.first().foc_eq24] * 5)
 
 
+def invented_days(spark, training, n_days: int):
+    """Copies of one day in which fuel is a fifth higher exactly where the hull clock is unknown."""
+    is_unknown = F.col("id") % 4 == 0
+    days = spark.range(n_days).withColumns(
+        {name: F.lit(value).cast(kind) for (name, kind), value in zip(training.dtypes, training.first())}
+    )
+    varied = {
+        "day": F.col("id").cast("int"),
+        "days_since_hull": F.when(~is_unknown, 100),
+        "log_target": F.log(F.when(is_unknown, 60.0).otherwise(50.0)),
+    }
+    return days.withColumns(varied)
+
+
+def test_a_missing_feature_is_told_from_a_typical_one_and_settings_ignore_size(spark, training):
+    settings = []
+    for n_days in (400, 60_000):
+        days = invented_days(spark, training, n_days)
+        model = FuelModel.fit(days, boosting=Boosting(rounds=1))
+        estimates = dict(model.predict(days.limit(2)).select("days_since_hull", "predicted_foc").collect())
+        assert estimates == pytest.approx({None: 60, 100: 50}) and model.typical["days_since_hull"] == 100
+        settings.append({setting.name: value for setting, value in model.trees.extractParamMap().items()})
+    assert settings[0] == settings[1]
+
+
 def test_event_folds_are_even_and_beat_the_backbone(spark, data_dir, backbone_error):
-    pairs = keyed(plans.event_holdout_cv(spark, data_dir), "event_id", "day").values()
+    pairs = keyed(plans.event_holdout_cv(spark, data_dir, FEW_TREES), "event_id", "day").values()
     held_out = sql_result(data_dir, "holdout_windows").to_pylist()
     windows = {(row["ship_id"], row["day"]): row["n_events"] for row in held_out}
     assert Counter((pair["ship_id"], pair["day"]) for pair in pairs) == windows
@@ -89,7 +115,7 @@ def test_event_folds_are_even_and_beat_the_backbone(spark, data_dir, backbone_er
 
 
 def test_unseen_ships_are_predicted_better_than_by_the_backbone(spark, data_dir, test_days, backbone_error):
-    pairs = keyed(plans.leave_one_ship_out_cv(spark, data_dir), "ship_id", "day")
+    pairs = keyed(plans.leave_one_ship_out_cv(spark, data_dir, FEW_TREES), "ship_id", "day")
     assert pairs.keys() == keyed(test_days, "ship_id", "day").keys()
     members = {(pair["ship_id"], pair["fold"]) for pair in pairs.values()}
     assert len(members) == len(dict(members))
@@ -114,7 +140,7 @@ def test_no_fold_is_trained_on_what_it_predicts(fleet, training, test_days):
 
 
 def test_exported_errors_agree_with_the_exported_pairs(spark, small_dir, store):
-    errors = keyed(plans.validation_export(spark, small_dir, store.folder.path, "v7"), "scope", "ship_id")
+    errors = keyed(plans.validation_export(spark, small_dir, store.folder.path, "v7", FEW_TREES), "scope", "ship_id")
     pairs = keyed(store.read("v7/pairs"), "fold", "ship_id", "day").values()
     whole = errors.pop(("fleet", "ALL"))
     assert whole["n_days"] == sql_result(small_dir, "holdout_windows").num_rows
@@ -125,7 +151,7 @@ def test_exported_errors_agree_with_the_exported_pairs(spark, small_dir, store):
 
 
 def test_the_full_model_beats_its_simplest_variants(spark, data_dir, training, test_days):
-    variants = keyed(plans.feature_ablation(spark, data_dir), "variant")
+    variants = keyed(plans.feature_ablation(spark, data_dir, FEW_TREES), "variant")
     assert variants.keys() == validation.VARIANTS.keys()
     assert {row["n_train"] + row["n_test"] for row in variants.values()} == {training.count()}
     assert variants["full"]["mape_pct"] < min(variants[name]["mape_pct"] for name in ("backbone_only", "rpm_only"))
@@ -137,18 +163,22 @@ def test_the_full_model_beats_its_simplest_variants(spark, data_dir, training, t
 def test_shapley_values_equal_their_definition(spark):
     rng = np.random.default_rng(2)
 
-    def random_condition() -> Condition:
-        return Condition(*sorted(rng.normal(size=2)), rng.random())
+    def random_condition(feature: int) -> Condition:
+        ranges = [(feature, *sorted(rng.normal(size=2))), (feature + 6, -math.inf, 1.0)]
+        return Condition(tuple(ranges[: rng.integers(1, 3)]), rng.random())
+
+    def meets(point, condition: Condition) -> bool:
+        return all(low < point[place] <= high for place, low, high in condition.ranges)
 
     leaves = [
-        Leaf(rng.normal(), {int(feature): random_condition() for feature in rng.permutation(5)[:depth]})
+        Leaf(rng.normal(), {int(feature): random_condition(feature) for feature in rng.permutation(5)[:depth]})
         for depth in (0, 1, 2, 3, 4, 5, 5)
     ]
 
     def worth(point, known) -> float:
         return sum(
             leaf.value
-            * math.prod(c.low < point[f] <= c.high if f in known else c.share for f, c in leaf.conditions.items())
+            * math.prod(meets(point, c) if f in known else c.share for f, c in leaf.conditions.items())
             for leaf in leaves
         )
 
@@ -157,14 +187,14 @@ def test_shapley_values_equal_their_definition(spark):
         subsets = [subset for size in range(6) for subset in itertools.combinations(others, size)]
         return sum((worth(point, {*s, feature}) - worth(point, s)) / math.comb(5, len(s)) for s in subsets) / 6
 
-    points = frame(spark, "point array<double>", [(point,) for point in rng.normal(size=(30, 6)).tolist()])
+    points = frame(spark, "point array<double>", [(point,) for point in rng.normal(size=(30, 12)).tolist()])
     for row in records(points.withColumn("values", shapley_values(F.col("point"), leaves, 6))):
         assert row["values"] == pytest.approx([by_definition(row["point"], feature) for feature in range(6)], abs=1e-12)
 
 
 def test_contributions_add_up_to_the_estimate(spark, data_dir, training, model):
     days = keyed(model.predict(training), "ship_id", "day")
-    explained = keyed(plans.feature_contributions(spark, data_dir), "ship_id", "day")
+    explained = keyed(plans.feature_contributions(spark, data_dir, FEW_TREES), "ship_id", "day")
     mean_anchor = statistics.fmean(day["log_v3d23"] for day in days.values())
     assert explained.keys() == days.keys() and len({row["base_log"] for row in explained.values()}) == 1
     for key, row in explained.items():
@@ -186,7 +216,7 @@ def test_operation_drives_the_model_and_the_summary_says_so(spark, data_dir, tra
 
 
 def test_scrambling_the_physics_hurts_most(spark, data_dir, test_days):
-    features = keyed(plans.permutation_importance(spark, data_dir), "importance_rank")
+    features = keyed(plans.permutation_importance(spark, data_dir, FEW_TREES), "importance_rank")
     assert sorted(features) == list(range(1, 26)) and features[1]["feature"] == "log_v3d23"
     assert {row["n_test"] for row in features.values()} == {test_days.count()}
 
