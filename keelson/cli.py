@@ -12,7 +12,8 @@ from keelson.alerts.readings import AlertPolicy
 from keelson.cleaning.daily import read_clean_daily
 from keelson.intake.submissions import EXPECTED_ROWS, validate
 from keelson.maintenance.events import align_events
-from keelson.model.fuel_model import FuelModel
+from keelson.model.accuracy import Accuracy
+from keelson.model.fuel_model import Boosting, FuelModel
 from keelson.plans import (
     agreement,
     alerts,
@@ -75,7 +76,7 @@ def _list(_options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a query or job on a data folder."""
-    query = _with_options(available_queries()[options.query], options, "output_dir", "model_dir", "policy")
+    query = _with_options(available_queries()[options.query], options, "output_dir", "model_dir", "policy", "boosting")
     result = query(build_session(options.master), options.data_dir)
     if options.save:
         Layout(options.format).writer(result).save(options.save)
@@ -88,7 +89,8 @@ def _publish(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     clean = read_clean_daily(spark, options.clean, options.clean_format)
     events = align_events(read_table(spark, options.data_dir, "maintenance_events", optional=True))
-    publish_results(clean, FuelModel.load(spark, options.model_dir), events, Store(spark, options.output_dir))
+    saved, accuracy = FuelModel.load(spark, options.model_dir), Accuracy.load(spark, options.model_dir)
+    publish_results(clean, saved, events, Store(spark, options.output_dir), accuracy)
 
 
 def _check_submission(options: argparse.Namespace) -> int:
@@ -109,7 +111,7 @@ def _watch(options: argparse.Namespace) -> None:
     """Run a stream on the files that arrive in an inbox."""
     spark = build_session(options.master)
     start, table, needs_fleet = _STREAMS[options.stream]
-    start = _with_options(start, options, "policy")
+    start = _with_options(start, options, "policy", "buckets")
     if needs_fleet:
         if not options.data_dir:
             raise SystemExit(f"the {options.stream} stream needs --data-dir for the maintenance log and the register")
@@ -123,8 +125,13 @@ def _watch(options: argparse.Namespace) -> None:
 
 
 def _outputs(options: argparse.Namespace) -> None:
-    """Print the folders that now make up each table of an output folder."""
-    print(json.dumps(Store(build_session(options.master), options.output_dir).locations(), indent=2))
+    """Print the folders that now make up each table of an output folder, or those that may be deleted."""
+    store = Store(build_session(options.master), options.output_dir)
+    print(json.dumps(store.superseded() if options.superseded else store.locations(), indent=2))
+
+
+def _boosting(text: str) -> Boosting:
+    return Boosting(*map(int, text.split(",")))
 
 
 def _with_options(function: Callable, options: argparse.Namespace, *names: str) -> Callable:
@@ -153,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where a job keeps its outputs")
     run.add_argument("--model-dir", help="a saved model to use instead of training one")
+    run.add_argument("--boosting", type=_boosting, metavar="ROUNDS[,DEPTH]", help="the size of the fuel model")
     run.add_argument("--save", help="a new folder for the resulting rows; by default the first few are shown")
     run.add_argument("--format", choices=FORMATS, default="parquet")
 
@@ -174,10 +182,13 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--data-dir", help="the folder with the maintenance log and the register")
     watch.add_argument("--csv", action="store_true", help="noon reports arrive as CSV files and not as Parquet")
     watch.add_argument("--max-files", type=int, help="the most files to take into one batch")
+    watch.add_argument("--buckets", type=int, help="into how many buckets a new stream divides its tables by ship")
     watch.add_argument("--every", help="an interval such as '1 minute'; by default it catches up and stops")
 
     for subparser in (run, watch):
         subparser.add_argument("--policy", type=AlertPolicy.from_file, help="a JSON file of alert settings")
 
-    command("outputs", _outputs).add_argument("output_dir")
+    outputs = command("outputs", _outputs)
+    outputs.add_argument("output_dir")
+    outputs.add_argument("--superseded", action="store_true")
     return parser

@@ -9,12 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.maintenance.events import DRY_DOCK, FOULING_WEIGHTS, RENEWS_HULL, RENEWS_PROPELLER, is_physical, is_type
+from keelson.maintenance.events import (
+    DRY_DOCK,
+    FOULING_WEIGHTS,
+    RENEWS_HULL,
+    RENEWS_PROPELLER,
+    is_physical,
+    is_type,
+    renews_anything,
+)
 from keelson.operators.joins import asof_join, salted_join
 
 # Each clock with the event types that set it back to zero.
 CLOCKS = {"days_since_hull": RENEWS_HULL, "days_since_prop": RENEWS_PROPELLER, "days_since_dd": (DRY_DOCK,)}
 
+# Each cleaning wears the coating: after this many, another one no longer pays.
+WORN_OUT_CLEANINGS = 3
+
 
 def with_maintenance_history(days: DataFrame, events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the three clocks and the findings of the latest physical event, never looking past the row's day."""
@@ -35,6 +46,24 @@ def with_maintenance_history(days: DataFrame, events: DataFrame, scope: Sequence
     return asof_join(days, _timeline(events), ["ship_id"], "day").withColumns(history).drop("_last_event")
 
 
+def with_hull_record(days: DataFrame, events: DataFrame) -> DataFrame:
+    """Add `days_since_cleaning`, `n_cleanings` afloat so far, and the last fouling found, also by inspection."""
+    finding = F.struct("event_id", F.col("event_day").alias("found_day"), "fouling_types", "fouling_severity")
+    timeline = events.groupBy("ship_id", F.col("event_day").alias("day")).agg(
+        _day_if_any(RENEWS_HULL).alias("_cleaned_on"),
+        F.count_if(renews_anything() & ~is_type(DRY_DOCK)).alias("n_cleanings"),
+        F.max(F.when(F.size("fouling_types") > 0, finding)).alias("_finding"),
+    )
+    so_far = F.sum("n_cleanings").over(Window.partitionBy("ship_id").orderBy("day"))
+    record = {
+        "days_since_cleaning": F.try_subtract("day", "_cleaned_on"),
+        "n_cleanings": F.zeroifnull("n_cleanings"),
+        **{name: F.col("_finding")[name] for name in ("found_day", "fouling_types", "fouling_severity")},
+    }
+    joined = asof_join(days, timeline.withColumn("n_cleanings", so_far), ["ship_id"], "day")
+    return joined.withColumns(record).drop("_cleaned_on", "_finding")
+
+
 def with_resets(events: DataFrame) -> DataFrame:
     """Add the parts that each event renewed and the hull clock on its day, which an inspection leaves running."""
     so_far = Window.partitionBy("ship_id").orderBy("event_day")

@@ -5,16 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.maintenance.history import with_maintenance_history
+from keelson.maintenance.history import WORN_OUT_CLEANINGS, with_maintenance_history
 from keelson.overview.cards import MODELLED
 from keelson.speed_loss.series import monthly_losses
 from keelson.speed_loss.state import ATTRIBUTION_COLUMNS
 
 STATUSES = ("crit", "watch", "good")
 
-# Each cleaning wears the coating: after this many, another one no longer pays.
-WORN_OUT_CLEANINGS = 3
-
 # A cleaning lasts LIFE_MONTHS, less LIFE_LOST_MONTHS for each earlier one, but at least MIN_LIFE_MONTHS.
 LIFE_MONTHS, LIFE_LOST_MONTHS, MIN_LIFE_MONTHS = 7, 1.5, 2.0
 
@@ -51,10 +48,10 @@ def is_over_threshold() -> Column:
     return F.col("current_pct") >= F.col("threshold_pct")
 
 
-def card_status() -> Column:
+def card_status(loss: str = "current_pct", threshold: str = "threshold_pct") -> Column:
     """'crit' from the ship's threshold, 'watch' from half of it, else 'good'."""
-    is_halfway = F.col("current_pct") >= F.col("threshold_pct") / 2
-    return F.when(is_over_threshold(), "crit").when(is_halfway, "watch").otherwise("good")
+    share = {"crit": 1, "watch": 0.5}
+    return F.coalesce(*[F.when(F.col(loss) >= F.col(threshold) * share[name], name) for name in share], F.lit("good"))
 
 
 def is_worn_out() -> Column:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.cleaning.reports import DAY_KEY, keyed_reports
-from keelson.overview import advice, advisor, curves, fallbacks, messages
+from keelson.model.accuracy import Accuracy
+from keelson.overview import advice, advisor, cross_check, curves, fallbacks, messages
 from keelson.overview.cards import ranked
 from keelson.plans.fleet import Fleet
+from keelson.publishing.management import publish_fleet_context, publish_report
 from keelson.scratch import materialize
-from keelson.sources.files import Folder
 from keelson.sources.formats import JSON, Layout
 from keelson.sources.store import Store
 from keelson.speed_loss.state import ship_states
@@ -43,23 +44,31 @@ def reported_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship's days at its usual speed and load, with their fuel use normalised."""
-    days = fallbacks.comparable_days(Fleet(spark, data_dir).clean)
+    days = fallbacks.comparable_days(Fleet(spark, data_dir).clean_core)
     return days.select(*DAY_KEY, "modal_speed", "narrowed", "admiralty_index")
 
 
 def derived_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A curve from fuel use on comparable days with no fitted model, the overview's last fallback."""
-    points = fallbacks.derived_points(Fleet(spark, data_dir).clean)
+    points = fallbacks.derived_points(Fleet(spark, data_dir).clean_core)
     return points.select(*DAY_KEY, "segment_start", "baseline_index", "raw_pct", "smooth_pct")
 
 
 def fallback_segment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend lines of the overview without the modelled series, on each ship's best remaining curve."""
     fleet = Fleet(spark, data_dir)
-    points = fallbacks.best_points(fleet.clean, fleet.table("loss_readings"), fleet.events)
+    points = fallbacks.best_points(fleet.clean_core, fleet.table("loss_readings"), fleet.events)
     return curves.trend_lines(points, "loss_pct", [*curves.SEGMENT, "source"])
 
 
+def speed_loss_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ship's modelled loss against its own monitor's and against the estimate from fuel alone."""
+    fleet = Fleet(spark, data_dir)
+    reported = fallbacks.reported_points(fleet.table("loss_readings"), fleet.events)
+    derived = fallbacks.derived_points(fleet.clean_for_curves)
+    return cross_check.compare_sources(curves.display_points(fleet.series), reported, derived, fleet.ships)
+
+
 def ship_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview: one card per ship with loss, trend, cleaning history and fuel penalty, ranked by severity."""
     return ranked(Fleet(spark, data_dir).cards())
@@ -80,14 +89,13 @@ def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.status_totals(Fleet(spark, data_dir).cards())
 
 
-def monthly_fleet_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_fleet_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """The management report: fleet totals and the five worst ships, also written as Markdown and to an outbox."""
     priorities = materialize(messages.priority_list(Fleet(spark, data_dir).cards()))
-    report = messages.report_message(priorities)
-    markdown = report.first().message
     with Store(spark, output_dir).commit() as commit:
-        commit.replace_folder("report", lambda path: Folder(spark, path).write_text("report.md", markdown))
-        commit.replace("report_outbox", report, JSON)
+        publish_report(priorities, Accuracy.load(spark, model_dir), commit)
     return messages.report_rows(priorities)
 
 
@@ -112,15 +120,14 @@ def department_routing(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store.read("department_outbox")
 
 
-def advisor_context(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def advisor_context(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """The facts about each ship that a text advisor is given; those about the fleet are written as JSON."""
     fleet = Fleet(spark, data_dir)
     cards = fleet.cards(fleet.stored_series)
-    figures = ("current_pct", "threshold_pct", "penalty_t_per_day")
-    over = cards.where(advice.is_over_threshold()).select("ship_id", *figures)
     with Store(spark, output_dir).commit() as commit:
-        commit.replace("fleet_context", advice.fleet_totals(cards), JSON)
-        commit.replace("ships_over_threshold", over, JSON)
+        publish_fleet_context(cards, Accuracy.load(spark, model_dir), commit)
     return advisor.ship_contexts(advice.assessed(cards, ship_states(fleet.stored_series)), fleet.events)
 
 

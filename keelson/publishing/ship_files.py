@@ -21,18 +21,16 @@ LATEST, HISTORY, TIMELINE = "latest", "history", "maintenance-timeline"
 def publish_ship_files(series: DataFrame, events: DataFrame, store: Store) -> None:
     """Replace every ship's folder `ship=<folder_name(id)>`, which holds one `file_kind=` subfolder per output.
 
-    An output is JSON lines in day order, each with `ship_id`, `day` and one `record`. The timeline of a ship
-    without events is a single line whose record is null.
+    An output is JSON lines in day order, each with `ship_id`, `day` and one `record`. A ship without events
+    has no timeline lines.
     """
     ships = series.select("ship_id").distinct()
     states = ship_states(series).join(last_propeller_condition(events), "ship_id", "left")
     timelines = salted_join(events, ships, ["ship_id"], "event_id")
-    unmaintained = ships.subtract(events.select("ship_id").distinct()).withColumn("file_kind", F.lit(TIMELINE))
     lines = (
         _lines(states, LATEST, "day", (*LATEST_COLUMNS, "propeller_condition", *ATTRIBUTION_COLUMNS))
         .unionByName(_lines(series, HISTORY, "day", LOSS_COLUMNS))
         .unionByName(_lines(timelines, TIMELINE, "event_day", ALIGNED_COLUMNS))
-        .unionByName(unmaintained, allowMissingColumns=True)
         .withColumn("ship", folder_name(F.col("ship_id")))
     )
     order = ["day", F.variant_get("record", "$.event_id", "long")]
@@ -42,7 +40,9 @@ def publish_ship_files(series: DataFrame, events: DataFrame, store: Store) -> No
 
 def inventory(store: Store) -> DataFrame:
     """For each ship and output as stored, the number of records and the days that they span."""
-    outputs = store.read(SHIPS).groupBy("ship_id", "file_kind")
+    lines = store.read(SHIPS).select("ship_id", "file_kind", "day")
+    empty_timelines = lines.where(F.col("file_kind") == LATEST).select("ship_id", F.lit(TIMELINE), F.lit(None))
+    outputs = lines.union(empty_timelines).groupBy("ship_id", "file_kind")
     span = [F.min("day").alias("first_day"), F.max("day").alias("last_day")]
     return outputs.agg(F.count("day").alias("n_records"), *span)
 

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from keelson.agreement import statistics
+from keelson.agreement.comparisons import compare_checks
 from keelson.cli import available_queries
+from keelson.sources.tables import read_table
 
 QUERIES = available_queries()
 
@@ -41,8 +44,26 @@ def test_nothing_is_shuffled_between_the_maintenance_clocks_and_the_fleet_summar
     assert "Union" in before.splitlines()[1]
 
 
-def test_the_passes_of_the_fleet_median_share_one_scan(plan_of):
-    assert len(re.findall(r"ReadSchema: struct<report_id", plan_of("fleet_summary"))) == 2
+@pytest.mark.parametrize("name", ["fleet_summary", "derived_series", "training_rows", "speed_loss_cross_check"])
+def test_the_reports_are_scanned_once(plan_of, name):
+    assert len(re.findall(r"ReadSchema: struct<report_id", plan_of(name))) == 1
+
+
+@pytest.mark.parametrize("statistic", [statistics.gap_outliers, statistics.agreement_report])
+def test_the_checks_are_read_once(spark, small_dir, statistic):
+    checks, n_read = read_table(spark, small_dir, "fuel_checks"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    assert statistic(compare_checks(checks.mapInArrow(counted, checks.schema))).collect()
+    assert n_read.value == checks.count()
+
+
+def test_the_tolerance_replay_stays_in_the_jvm(plan_of):
+    assert not re.search("Python|Arrow", plan_of("adaptive_tolerance_replay"))
 
 
 @pytest.mark.parametrize("name", ["bland_altman", "gap_outliers", "agreement_report", "event_resets"])

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from keelson.cleaning.daily import CLEAN_COLUMNS, read_clean_daily
 from keelson.cli import main
-from keelson.plans import overview, publishing
+from keelson.model.accuracy import Accuracy
+from keelson.model.fuel_model import Boosting
+from keelson.plans import model, overview, publishing
 from keelson.publishing import results, ship_files
 from keelson.sources.store import Store
-from tests.support import assert_same_rows, frame, keyed, local_path, records, sql_result
+from tests.support import FEW_TREES, assert_same_rows, frame, keyed, local_path, records, sql_result
 
 
 def json_lines(store: Store, name: str) -> list[dict]:
@@ -34,7 +36,7 @@ def rows_per_ship(data_dir: str, statement: str) -> Counter:
 @pytest.fixture(scope="module")
 def release(spark, data_dir, tmp_path_factory) -> tuple[Store, dict]:
     store = Store(spark, str(tmp_path_factory.mktemp("release")))
-    return store, keyed(publishing.build_model_job(spark, data_dir, store.folder.path), "ship_id", "day")
+    return store, keyed(publishing.build_model_job(spark, data_dir, store.folder.path, FEW_TREES), "ship_id", "day")
 
 
 def test_every_masked_cell_gets_a_plausible_estimate(data_dir, release):
@@ -74,7 +76,7 @@ def test_release_checks_refuse_missing_repeated_and_changed_estimates(spark):
 
 
 def test_documents_agree_and_a_rerun_replaces_them(spark, small_dir, data_dir, release, store, tmp_path):
-    ships = keyed(publishing.inference_publish_job(spark, small_dir, store.folder.path), "ship_id")
+    ships = keyed(publishing.inference_publish_job(spark, small_dir, store.folder.path, FEW_TREES), "ship_id")
     counted = {
         "n_days": "noon_dedupe",
         "n_maintenance": "maintenance_align",
@@ -90,8 +92,10 @@ def test_documents_agree_and_a_rerun_replaces_them(spark, small_dir, data_dir, r
         assert ship["status"] == states.get(ship_id, {"status": "unknown"})["status"]
     (header,) = json_lines(store, "predictions_header")
     assert header["n_predictions"] == len(json_lines(store, results.PREDICTIONS)) > 0
-    documents = (results.PREDICTIONS, results.FLEET, results.SPEED_LOSS)
+    documents = (results.PREDICTIONS, results.FLEET, results.SPEED_LOSS, results.FLEET_SUMMARY)
     assert {line["generated_at"] for name in documents for line in json_lines(store, name)} == {header["generated_at"]}
+    summary = store.read(results.FLEET_SUMMARY).drop("generated_at")
+    assert_same_rows(summary, sql_result(small_dir, "fleet_summary").to_pylist())
 
     built, _ = release
     inputs = ["--clean", built.location(results.CLEAN_DAILY), "--model-dir", built.location(results.MODEL)]
@@ -101,6 +105,30 @@ def test_documents_agree_and_a_rerun_replaces_them(spark, small_dir, data_dir, r
     assert {row["n_maintenance"] for row in without_log.values()} == {0}
 
 
+def test_the_measured_accuracy_is_published_and_kept_with_the_model(spark, small_dir, store, monkeypatch):
+    boosting = Boosting(rounds=2)
+    (row,) = records(publishing.model_accuracy_job(spark, small_dir, store.folder.path, boosting=boosting))
+    counted = {
+        "n_rows": "noon_dedupe",
+        "n_train": "training_rows",
+        "n_holdout_days": "holdout_windows",
+        "n_ships": "ship_types",
+    }
+    assert all(row[name] == sql_result(small_dir, statement).num_rows for name, statement in counted.items())
+    exported = model.validation_export(spark, small_dir, boosting=boosting).where("scope = 'fleet'").first()
+    unseen = [
+        abs(pair["prediction"] / pair["truth"] - 1)
+        for pair in records(model.leave_one_ship_out_cv(spark, small_dir, boosting))
+    ]
+    figures = [row[name] for name in ("event_holdout_mape_pct", "rmse_mt_per_day", "leave_one_ship_out_mape_pct")]
+    assert figures == pytest.approx([exported.mape_pct, exported.rmse, 100 * statistics.fmean(unseen)], abs=0.0051)
+    assert (row["context_mape_pct"], row["meets_target"]) == (figures[0], figures[0] < 5)
+    assert f"maintenance is {figures[0]:.1f}%" in row["report_summary"]
+
+    monkeypatch.delattr(Accuracy, "measure")
+    assert records(publishing.model_accuracy_job(spark, small_dir, model_dir=store.location(results.MODEL))) == [row]
+
+
 def test_written_days_hold_every_clean_column(spark, small_dir, store):
     publishing.fleet_document(spark, small_dir, store.folder.path)
     ships, (header,) = json_lines(store, results.FLEET), json_lines(store, "fleet_header")
@@ -121,7 +149,10 @@ def test_speed_loss_document(spark, data_dir):
         assert {"ship_id": ship_id, **ship["latest"]["attribution"]} == causes[ship_id]
         assert ship["drydock_recommendation"]["rationale"] == advice[ship_id]["rationale"]
         assert ship["reference"]["n_ref_days"] == reference[ship_id]
-        own = [row for row in judged.to_pylist() if row["ship_id"] == ship_id]
+        entries = [row for row in judged.to_pylist() if row["ship_id"] == ship_id]
+        own = {(row["event_day"], row["event_type"]): row for row in entries}.values()
+        counts = Counter((row["event_day"], row["event_type"]) for row in entries)
+        assert [((e["event_day"], e["type"]), e["n_entries"]) for e in ship["events"]] == list(counts.items())
         assert [e["recovery_pct"] for e in ship["events"]] == pytest.approx([e["recovery_pct"] for e in own], abs=5e-4)
         cleanings = [e for e in own if e["event_type"] in ("DD", "UWC", "UWC+PP") and e["recovery_pct"] is not None]
         assert [e["event_day"] for e in ship["recovery_curve"]] == [e["event_day"] for e in cleanings]
@@ -142,8 +173,8 @@ def test_each_ship_has_a_folder_of_its_own_and_a_rerun_leaves_nothing_stale(spar
     for folder, kind in itertools.product(folders, expected):
         parts = sorted(folder.glob(f"file_kind={kind}/*.json"))
         lines = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
-        order = [(line["day"], (line["record"] or {}).get("event_id")) for line in lines]
-        assert len({line["ship_id"] for line in lines}) == 1 and order == sorted(order)
+        order = [(line["day"], line["record"].get("event_id")) for line in lines]
+        assert len({line["ship_id"] for line in lines}) == min(len(lines), 1) and order == sorted(order)
 
     again = publishing.ship_result_files(spark, small_dir, store.folder.path)
     assert {row["ship_id"] for row in records(again)} == rows_per_ship(small_dir, "speed_loss_series").keys()
@@ -162,6 +193,7 @@ def test_the_monthly_report_is_one_markdown_file_and_one_message(spark, data_dir
     worst = keyed(overview.monthly_fleet_report(spark, data_dir, store.folder.path), "severity_rank")[1]
     markdown = (local_path(store.location("report")) / "report.md").read_text()
     assert all(f"## {heading}" in markdown for heading in ("Summary", "Priorities", "Model basis"))
+    assert "maintenance is unknown" in markdown
     assert f"--- |\n| {worst['ship_id']} | {worst['current_pct']:.1f}% |" in markdown
     (message,) = json_lines(store, "report_outbox")
     assert message["message"] == markdown and message["html"].count("<tr>") == 6
