@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from keelson.alerts.feed import TIME_ORDER, candidates, measured_sequence, period_of_time
 from keelson.alerts.readings import AlertPolicy, level_name
-from keelson.alerts.sending import READINGS_PER_TASK, sent_alerts
+from keelson.alerts.sending import sent_alerts
+from keelson.alerts.thinning import READINGS_AT_ONCE
 from keelson.operators.joins import salted_join
 
 
 def decide_alerts(
-    readings: DataFrame, policy: AlertPolicy = AlertPolicy(), readings_per_task: int = READINGS_PER_TASK
+    readings: DataFrame, policy: AlertPolicy = AlertPolicy(), readings_at_once: int = READINGS_AT_ONCE
 ) -> DataFrame:
     """Replay the whole feed in order of measurement and say for each reading whether it alerts, or why not."""
     feed = measured_sequence(readings, policy)
@@ -20,7 +21,7 @@ def decide_alerts(
     period = period_of_time(policy.period_micros)
     neighbourhood = ["ship_id", "level", "period"]
     nearby_alerts = (
-        sent_alerts(candidates(feed, policy), policy, readings_per_task)
+        sent_alerts(candidates(feed, policy), policy, readings_at_once)
         .withColumn("period", F.explode(F.array(period, period + 1)))
         .groupBy(*neighbourhood)
         .agg(F.collect_list(F.struct(*TIME_ORDER)).alias("alerts"))

@@ -1,27 +1,64 @@
-"""The alerts that are sent, with what an engineer needs in order to act on them."""
+"""Alerts, sent or still open, with what an engineer needs in order to act on them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.alerts.feed import candidates, measured_sequence, period_of_time
-from keelson.alerts.readings import AlertPolicy, level_name
+from keelson.alerts.feed import candidates, measured_sequence
+from keelson.alerts.readings import AlertPolicy, level_name, usable_readings
 from keelson.alerts.sending import sent_alerts
-from keelson.functions.calendar import DAY_MICROS
-from keelson.maintenance.history import with_maintenance_history
+from keelson.functions.calendar import day_index, iso_second, moment_of
+from keelson.maintenance.history import WORN_OUT_CLEANINGS, with_hull_record
+from keelson.operators.joins import salted_join
+
+_MESSAGE = "Ship %s is at %s level with a speed loss of %.1f%%, triggered at %s. %s"
+_ADVICE = {
+    "evaluate_drydock": "Cleaning no longer lasts: evaluate a dry dock.",
+    "schedule_cleaning": "Schedule an underwater cleaning.",
+}
 
 
 def alerts_with_findings(readings: DataFrame, events: DataFrame, policy: AlertPolicy = AlertPolicy()) -> DataFrame:
-    """Every sent alert with the hull clock and the divers' latest findings as of the day of its reading."""
+    """Every sent alert with its time, what was known of the hull on that day, and what to do."""
     feed = measured_sequence(readings, policy)
     sent = feed.join(sent_alerts(candidates(feed, policy), policy), "reading_id", "semi")
+    timed = sent.withColumns(dict.fromkeys(["read_at", "triggered_at"], moment_of(F.col("time"))))
     # The daily cap bounds a ship's alerts by the calendar, as the as-of join requires.
-    return with_maintenance_history(sent.withColumn("day", period_of_time(DAY_MICROS).cast("int")), events).select(
-        "reading_id",
+    return _as_work(timed, events, "reading_id", "day")
+
+
+def open_alerts(readings: DataFrame, events: DataFrame, policy: AlertPolicy = AlertPolicy()) -> DataFrame:
+    """Each ship whose latest reading is alarming, with the time at which its unbroken run at that level began.
+
+    The run begins after the latest reading of any other level, so no ship's readings need to be put in order.
+    """
+    place = F.struct("read_at", "reading_id", "reported_loss_pct")
+    level = policy.level(F.col("reported_loss_pct"))
+    rated = usable_readings(readings).select("ship_id", place.alias("place"), level.alias("level"))
+    levels = rated.groupBy("ship_id", "level").agg(F.max("place").alias("place"), F.count("*").alias("n"))
+    newest_first = F.sort_array(F.collect_list(F.struct("place", "level")), asc=False)
+    ships = levels.groupBy("ship_id").agg(
+        newest_first[0].alias("current"), F.get(newest_first, 1)["place"].alias("break"), F.sum("n").alias("n")
+    )
+    alarming = salted_join(rated, ships.where("current.level > 0"), ["ship_id"], "place", size="n")
+    run = alarming.where("break IS NULL OR place > break").groupBy("ship_id")
+    runs = run.agg(F.min("place.read_at").alias("triggered_at"), F.first("current").alias("current"))
+    return _as_work(runs.select("ship_id", "triggered_at", "current.level", "current.place.*"), events)
+
+
+def _as_work(alerts: DataFrame, events: DataFrame, *more: str) -> DataFrame:
+    is_worn_out = F.col("n_cleanings") >= WORN_OUT_CLEANINGS
+    action, advice = (F.when(is_worn_out, worn).otherwise(sound) for worn, sound in (_ADVICE, _ADVICE.values()))
+    level, since = level_name(F.col("level")), iso_second(F.col("triggered_at"))
+    return with_hull_record(alerts.withColumn("day", day_index(F.col("read_at"))), events).select(
         "ship_id",
-        "day",
-        level_name(F.col("level")).alias("alert_level"),
+        level.alias("alert_level"),
         "reported_loss_pct",
-        F.col("days_since_hull").alias("days_since_cleaning"),
-        F.sort_array("last_event_fouling").alias("fouling_types"),
-        F.col("fouling_severity_score").cast("int").alias("fouling_severity"),
+        since.alias("triggered_at"),
+        "days_since_cleaning",
+        "found_day",
+        "fouling_types",
+        "fouling_severity",
+        action.alias("action"),
+        F.format_string(_MESSAGE, "ship_id", level, "reported_loss_pct", since, advice).alias("message"),
+        *more,
     )

@@ -1,103 +1,44 @@
 """Which readings raise an alert: rises at once, an unchanged level after the resend window, up to a daily cap.
 
-Whether a reading is sent depends on the alerts sent before it, so a ship's readings must be replayed in order.
-Two facts keep that replay small even for a ship that floods the feed. A reading that is not sent changes
-nothing, so replaying any superset of the sent readings gives the same alerts. And a resend falls at about the
-same phase of the resend window as the alert it follows, so the ship can be cut into slices of that window, each
-of which discards, on its own and without loss, the readings that no chain of resends can reach.
+Whether a reading is sent depends on the alerts sent before it, so a ship's readings are folded in order. A reading
+that is not sent changes nothing, so folding any superset of the sent readings gives the same alerts. `thinning`
+supplies a superset whose size the calendar bounds, even for a ship that floods the feed.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.alerts.feed import TIME_ORDER
+from keelson.alerts.feed import period_of_time
 from keelson.alerts.readings import LEVELS, AlertPolicy
+from keelson.alerts.thinning import CANDIDATE_COLUMNS, READINGS_AT_ONCE, thin_candidates
 from keelson.functions.calendar import DAY_MICROS
-from keelson.operators.joins import salted_join
-
-# A ship with more alarming readings than this is thinned before its replay.
-READINGS_PER_TASK = 25_000
 
-# Each pass of thinning uses this many times fewer slices than the one before.
-_SLICE_FAN_IN = 16
+_LONG_AGO = -(2**63)
 
-_CANDIDATE_SCHEMA = "ship_id string, time bigint, arrival bigint, reading_id bigint, level int, is_rise boolean"
-_CANDIDATE_COLUMNS = ("ship_id", "time", "arrival", "reading_id", "level", "is_rise")
 
-
-def sent_alerts(alarming: DataFrame, policy: AlertPolicy, readings_per_task: int = READINGS_PER_TASK) -> DataFrame:
+def sent_alerts(alarming: DataFrame, policy: AlertPolicy, readings_at_once: int = READINGS_AT_ONCE) -> DataFrame:
     """The `candidates` that are sent. They are read more than once, so they should come from a stored table."""
-    window, cap = policy.resend_micros, policy.daily_cap
-
-    def replay(ship: pa.Table) -> pa.Table:
-        ship = _in_time_order(ship)
-        sent = _replay(*(ship[name].to_pylist() for name in ("time", "level", "is_rise")), window, cap)
-        return ship.take(pa.array(sent, pa.int64()))
-
-    thinned = thin_crowded_ships(alarming, policy, readings_per_task)
-    return thinned.groupBy("ship_id").applyInArrow(replay, _CANDIDATE_SCHEMA)
-
-
-def thin_crowded_ships(alarming: DataFrame, policy: AlertPolicy, readings_per_task: int) -> DataFrame:
-    """The `candidates` less those of crowded ships that provably cannot be sent."""
-    alarming = alarming.select(*_CANDIDATE_COLUMNS)
-    sizes = alarming.groupBy("ship_id").count()
-    slices = math.ceil((sizes.agg(F.max("count")).first()[0] or 0) / readings_per_task)
-    if slices <= 1:
-        return alarming
-    period, window, cap = policy.period_micros, policy.resend_micros, policy.daily_cap
-
-    def thin(piece: pa.Table) -> pa.Table:
-        piece = _in_time_order(piece).select(_CANDIDATE_COLUMNS)
-        return piece.filter(_reachable(piece["time"].to_numpy(), piece["is_rise"].to_numpy(), period, window, cap))
-
-    sized, is_crowded = salted_join(alarming, sizes, ["ship_id"], "reading_id"), F.col("count") > readings_per_task
-    crowded = sized.where(is_crowded)
-    while slices > 1:
-        sliced = crowded.withColumn("slice", F.floor(F.pmod("time", F.lit(period)) / period * slices))
-        crowded = sliced.groupBy("ship_id", "level", "slice").applyInArrow(thin, _CANDIDATE_SCHEMA)
-        slices //= _SLICE_FAN_IN
-    return sized.where(~is_crowded).drop("count").unionByName(crowded)
-
-
-def _replay(times: list[int], levels: list[int], rises: list[bool], window: int, cap: int) -> list[int]:
-    """The positions of the sent ones among a ship's candidates in time order."""
-    sent: list[int] = []
-    due = [-math.inf] * len(LEVELS)
-    today, sent_today = None, 0
-    for position, (time, level, is_rise) in enumerate(zip(times, levels, rises)):
-        if time // DAY_MICROS != today:
-            today, sent_today = time // DAY_MICROS, 0
-        if sent_today < cap and (is_rise or time >= due[level]):
-            sent.append(position)
-            due[level], sent_today = time + window, sent_today + 1
-    return sent
-
-
-def _reachable(times: np.ndarray, rises: np.ndarray, period: int, window: int, cap: int) -> np.ndarray:
-    """Mark every candidate of one ship, level and slice that could be sent, whatever the other slices hold.
-
-    A sent rise is among the first `cap` of its date. A resend is the first unchanged reading at least a window
-    after an alert: one in this slice, which is followed here, or one elsewhere or capped until midnight, in
-    which case it is the first that this slice has in its period or on its date.
-    """
-    marked = np.zeros(len(times), bool)
-    unchanged = np.flatnonzero(~rises)
-    for positions, leaders in ((np.flatnonzero(rises), cap), (unchanged, 1 if window else cap)):
-        visit = times[positions] // period + times[positions] // DAY_MICROS
-        marked[positions[np.arange(len(visit)) - np.searchsorted(visit, visit) < leaders]] = True
-    successor = np.append(unchanged, -1)[np.searchsorted(times[unchanged], times + window)]
-    frontier = np.flatnonzero(marked)
-    while len(frontier):
-        reached = np.unique(successor[frontier])
-        frontier = reached[(reached >= 0) & ~marked[reached]]
-        marked[frontier] = True
-    return marked
-
-
-def _in_time_order(rows: pa.Table) -> pa.Table:
-    return rows.sort_by([(name, "ascending") for name in TIME_ORDER])
+    reading = F.struct(*CANDIDATE_COLUMNS[1:], period_of_time(DAY_MICROS).alias("date"))
+    ships = thin_candidates(alarming, policy, readings_at_once).groupBy("ship_id")
+    ships = ships.agg(F.sort_array(F.collect_list(reading)).alias("readings"))
+    return ships.select("ship_id", F.inline(_sent(F.col("readings"), policy))).drop("date")
+
+
+def _sent(readings: Column, policy: AlertPolicy) -> Column:
+    """Fold one ship's candidates, remembering when each level is due again and how many were sent on the last date."""
+
+    def state(due: Column, date: Column, n_sent: Column, places: Column) -> Column:
+        return F.struct(due.alias("due"), date.alias("date"), n_sent.alias("n_sent"), places.alias("places"))
+
+    def decide(before: Column, place: Column) -> Column:
+        time, level, date = (readings[place][name] for name in ("time", "level", "date"))
+        n_sent = F.when(date == before["date"], before["n_sent"]).otherwise(0)
+        is_sent = (readings[place]["is_rise"] | (time >= before["due"][level])) & (n_sent < policy.daily_cap)
+        again = time + policy.resend_micros
+        due = F.transform(before["due"], lambda old, of_level: F.when(of_level == level, again).otherwise(old))
+        after = state(due, date, n_sent + 1, F.concat(before["places"], F.array(place)))
+        return F.when(is_sent, after).otherwise(before)
+
+    first = state(F.lit([_LONG_AGO] * len(LEVELS)), F.lit(_LONG_AGO), F.lit(0), F.array().cast("array<int>"))
+    last = F.aggregate(F.sequence(F.lit(0), F.size(readings) - 1), first, decide)
+    return F.transform(last["places"], lambda place: readings[place])

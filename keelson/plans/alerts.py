@@ -1,11 +1,14 @@
 """The feed of ships' own speed-loss monitors."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.alerts.decisions import decide_alerts
-from keelson.alerts.messages import alerts_with_findings
+from keelson.alerts.messages import alerts_with_findings, open_alerts
 from keelson.alerts.readings import AlertPolicy, monthly_percentiles
 from keelson.plans.fleet import Fleet
+from keelson.publishing.results import publish, with_header
+from keelson.scratch import materialize
 from keelson.sources.formats import Layout
 from keelson.sources.store import Store
 
@@ -18,7 +21,7 @@ def alert_decisions(spark: SparkSession, data_dir: str, policy: AlertPolicy = Al
 def alert_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: AlertPolicy = AlertPolicy()
 ) -> DataFrame:
-    """Every sent alert with the ship's hull clock and last fouling found, written to an outbox divided by level."""
+    """Every sent alert with its time, the last fouling found and what to do, written to an outbox divided by level."""
     fleet, store = Fleet(spark, data_dir), Store(spark, output_dir)
     messages = alerts_with_findings(fleet.table("loss_readings"), fleet.events, policy)
     with store.commit() as commit:
@@ -26,6 +29,18 @@ def alert_messages(
     return store.read("alert_outbox")
 
 
+def alert_worklist_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: AlertPolicy = AlertPolicy()
+) -> DataFrame:
+    """Publish the open alerts as work: since when each has stood, what is known of the hull, and what to do."""
+    fleet, store = Fleet(spark, data_dir), Store(spark, output_dir)
+    work = materialize(open_alerts(fleet.table("loss_readings"), fleet.events, policy))
+    limits = [F.lit(float(getattr(policy, name))).alias(name) for name in ("warning_pct", "critical_pct")]
+    with store.commit() as commit:
+        publish(with_header("open_alerts", work, work.agg(F.count("*").alias("n_alerts"), *limits)), commit)
+    return store.read("open_alerts").select(*work.columns)
+
+
 def fleet_loss_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the fleet's typical and high loss and how many ships reached alert level."""
     return monthly_percentiles(Fleet(spark, data_dir).table("loss_readings"))

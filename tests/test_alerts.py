@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from keelson.alerts.decisions import decide_alerts
 from keelson.alerts.feed import as_feed, candidates, in_sequence
+from keelson.alerts.messages import alerts_with_findings, open_alerts
 from keelson.alerts.readings import LEVELS, AlertPolicy
-from keelson.alerts.sending import thin_crowded_ships
+from keelson.alerts.thinning import thin_candidates
 from keelson.cli import main
 from keelson.functions.calendar import DAY_ZERO
-from keelson.maintenance.events import FOULING_WEIGHTS
-from keelson.plans.alerts import alert_decisions, alert_messages
+from keelson.maintenance.events import align_events
+from keelson.plans.alerts import alert_decisions, alert_messages, alert_worklist_job
 from keelson.plans.streams import alert_dispatch_stream
 from keelson.streaming.alerts import ACTIVE_ALERTS, ALERT_LOG, start_active_alerts, start_alert_dispatch
 from keelson.streaming.backfill import replay
-from tests.support import NOON, assert_same_rows, column, local_path, raw_table, sql_result, stored_rows
+from tests.support import NOON, assert_same_rows, column, event, local_path, raw_table, records, sql_result, stored_rows
 
 
 def one_by_one(readings: list[dict], order: str = "read_at", policy: AlertPolicy = AlertPolicy()) -> list[dict]:
@@ -113,14 +114,26 @@ def test_decisions_on_the_sample_feed(spark, data_dir):
 )
 def test_thinning_a_flooding_ship_changes_no_decision(spark, change_rate, policy):
     readings = flood(change_rate)
-    decided = decide_alerts(raw_table(spark, "loss_readings", readings), policy, readings_per_task=80)
+    decided = decide_alerts(raw_table(spark, "loss_readings", readings), policy, readings_at_once=80)
     assert_same_rows(decided, one_by_one(readings, policy=policy))
 
 
 def test_thinning_leaves_little_of_a_flooding_ship(spark):
     readings = as_feed(raw_table(spark, "loss_readings", flood(0.005)), AlertPolicy())
     alarming = candidates(in_sequence(readings, ["time", "reading_id"]), AlertPolicy())
-    assert thin_crowded_ships(alarming, AlertPolicy(), 1000).count() < alarming.count() / 10
+    assert thin_candidates(alarming, AlertPolicy(), 1000).count() < alarming.count() / 10
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_ship_that_floods_only_at_noon_is_split_and_decided_alike(spark, monkeypatch):
+    readings = feed(*[(24 * (place // 400), 9 if place < 2900 else 13) for place in range(4000)])
+    rows, thinned = raw_table(spark, "loss_readings", readings), []
+    in_arrow = type(rows).mapInArrow
+    monkeypatch.setattr(
+        type(rows), "mapInArrow", lambda source, *rest: thinned.append(source) or in_arrow(source, *rest)
+    )
+    assert_same_rows(decide_alerts(rows), one_by_one(readings))
+    assert max(column(thinned[0].groupBy(F.spark_partition_id()).count(), "count")) < len(readings) / 4
 
 
 def test_a_policy_file_changes_the_decisions(spark, small_dir, tmp_path):
@@ -132,27 +145,74 @@ def test_a_policy_file_changes_the_decisions(spark, small_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "rows")), expected)
 
 
-def test_messages_carry_what_was_known_on_the_day_of_the_alert(spark, data_dir):
+def as_work(reading: dict, since: dict, log: list[dict]) -> dict:
+    day = (reading["read_at"].date() - DAY_ZERO).days
+    past = [entry for entry in log if entry["ship_id"] == reading["ship_id"] and entry["event_day"] <= day]
+    clocks = [day - entry["event_day"] for entry in past if entry["event_type"] in ("DD", "UWC", "UWC+PP")]
+    found = max((e for e in past if e["fouling_types"]), key=lambda e: (e["event_day"], e["event_id"]), default={})
+    n_cleanings = sum(entry["event_type"] in ("UWC", "PP", "UWC+PP", "UWI+PP") for entry in past)
+    return {
+        **{name: reading[name] for name in ("ship_id", "alert_level", "reported_loss_pct")},
+        "triggered_at": since["read_at"].strftime("%Y-%m-%dT%H:%M:%SZ"),
+        "days_since_cleaning": min(clocks, default=None),
+        "found_day": found.get("event_day"),
+        **{name: found.get(name) for name in ("fouling_types", "fouling_severity")},
+        "action": "evaluate_drydock" if n_cleanings >= 3 else "schedule_cleaning",
+    }
+
+
+@pytest.fixture(scope="module")
+def sample(data_dir) -> tuple[list[dict], list[dict]]:
     readings = {reading["reading_id"]: reading for reading in stored_rows(data_dir, "loss_readings")}
-    log = sorted(sql_result(data_dir, "maintenance_align").to_pylist(), key=lambda e: (-e["event_day"], -e["event_id"]))
-
-    def message(alert: dict) -> dict:
-        reading = readings[alert["reading_id"]]
-        day = (reading["read_at"].date() - DAY_ZERO).days
-        past = [entry for entry in log if entry["ship_id"] == alert["ship_id"] and entry["event_day"] <= day]
-        clocks = [day - entry["event_day"] for entry in past if entry["event_type"] in ("DD", "UWC", "UWC+PP")]
-        last = next((entry for entry in past if entry["event_type"] != "UWI"), None)
-        return {
-            **{name: reading[name] for name in ("reading_id", "ship_id", "reported_loss_pct")},
-            "day": day,
-            "alert_level": alert["alert_level"],
-            "days_since_cleaning": min(clocks, default=None),
-            "fouling_types": last and sorted(FOULING_WEIGHTS.keys() & last["fouling_types"]),
-            "fouling_severity": last and last["fouling_severity"],
-        }
+    decided = [readings[row["reading_id"]] | row for row in one_by_one(list(readings.values()))]
+    return decided, sql_result(data_dir, "maintenance_align").to_pylist()
+
 
-    expected = [message(alert) for alert in one_by_one(list(readings.values())) if alert["decision"] == "sent"]
-    assert_same_rows(alert_messages(spark, data_dir), expected)
+def test_messages_carry_what_was_known_on_the_day_of_the_alert(spark, data_dir, sample):
+    decided, log = sample
+    expected = [
+        {"reading_id": row["reading_id"], **as_work(row, row, log)} for row in decided if row["decision"] == "sent"
+    ]
+    assert_same_rows(alert_messages(spark, data_dir).drop("message", "day"), expected)
+
+
+def test_an_inspection_after_a_polish_counts_as_the_last_finding(spark):
+    today = (NOON.date() - DAY_ZERO).days
+    entries = [
+        (-90, "UWC", None), (-60, "PP", "algae"), (-30, "UWI", "barnacle, slime"), (-9, "UWI", None), (2, "PP", "algae")
+    ]
+    log = [event("A", today + offset, kind, hull_fouling_type=found) for offset, kind, found in entries]
+    events = align_events(raw_table(spark, "maintenance_events", log))
+    readings = raw_table(spark, "loss_readings", feed((-2, 13), (-1, 1), (0.0001, 12), (24, 12.55)))
+    (message,) = records(alerts_with_findings(readings, events).where("reading_id = 2").drop("reading_id", "day"))
+    assert message == {
+        "ship_id": "A",
+        "alert_level": "critical",
+        "reported_loss_pct": 12,
+        "triggered_at": "2024-03-09T12:00:00Z",
+        "days_since_cleaning": 90,
+        "found_day": today - 30,
+        "fouling_types": ["barnacle", "slime"],
+        "fouling_severity": 4,
+        "action": "schedule_cleaning",
+        "message": "Ship A is at critical level with a speed loss of 12.0%, triggered at 2024-03-09T12:00:00Z. "
+        "Schedule an underwater cleaning.",
+    }
+    later = {
+        "reported_loss_pct": 12.55, "days_since_cleaning": 91, "message": message["message"].replace("12.0%", "12.6%")
+    }
+    assert records(open_alerts(readings, events)) == [message | later]
+
+
+def test_the_worklist_holds_the_open_runs_and_is_replaced_even_by_nothing(spark, data_dir, sample, store):
+    decided, log = sample
+    latest = {row["ship_id"]: row for row in decided}
+    began = {row["ship_id"]: row for row in decided if row["alert_level"] != row["previous_level"]}
+    expected = [as_work(row, began[ship_id], log) for ship_id, row in latest.items() if row["alert_level"] != "normal"]
+    assert_same_rows(alert_worklist_job(spark, data_dir, store.folder.path).drop("message"), expected)
+    assert column(store.read("open_alerts_header"), "n_alerts") == [len(expected)] != [0]
+    assert alert_worklist_job(spark, data_dir, store.folder.path, AlertPolicy(1e9, 1e9)).isEmpty()
+    assert store.read("open_alerts_header").drop("generated_at").collect() == [(0, 1e9, 1e9)]
 
 
 def test_stream_on_the_sample_feed(spark, data_dir):
