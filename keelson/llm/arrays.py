@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -137,6 +138,10 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[places] == wanted, places, -1)
 
 
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts.cast(pa.large_binary()).to_pylist()), np.uint64)
+
+
 def extend_hash(hashes: np.ndarray | int, values: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences, each made one value longer. The empty sequence hashes to 0."""
     # The increment and multipliers of the SplitMix64 generator.

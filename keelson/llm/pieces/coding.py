@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keelson.llm import arrays
 from keelson.llm.pieces.model_file import SPACE, PieceModel, read_piece_model
 from keelson.llm.pieces.viterbi import NO_PIECE, Lattice, code_points
+from keelson.llm.shipping import broadcast
 
 # What SentencePiece prints for the unknown piece.
 _UNKNOWN_TEXT = " ⁇ "
@@ -30,7 +31,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
     their own, and an empty table gives an empty result. Columns named like the added ones are replaced.
     """
     model = read_piece_model(model_path)
-    coders = docs.sparkSession.sparkContext.broadcast((Encoder(model), Decoder(model)))
+    coders = broadcast(docs.sparkSession, (Encoder(model), Decoder(model)))
 
     def encode(texts: pa.Array) -> pa.Array:
         encoder, decoder = coders.value
@@ -49,7 +50,7 @@ def decode_pieces(rows: DataFrame, model_path: str, token_ids: str = "token_ids"
     A null or empty list gives the empty text. An id that is null or not in the vocabulary reads as the unknown piece,
     control pieces read as nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    decoder = rows.sparkSession.sparkContext.broadcast(Decoder(read_piece_model(model_path)))
+    decoder = broadcast(rows.sparkSession, Decoder(read_piece_model(model_path)))
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:

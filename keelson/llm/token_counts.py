@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from keelson.llm import arrays
 from keelson.llm.pieces.model_file import SPACE, read_piece_model
+from keelson.llm.shipping import broadcast
 
 _ROOT, _NOWHERE = 0, -1
 _WORD_START = b" "
@@ -50,7 +51,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes], text: str = "text") -
     A null text is empty and counts 0. Texts and words of any length are counted whole, repeated rows each on their own,
     and an empty table gives an empty result. Columns named like the added ones are replaced.
     """
-    automaton = docs.sparkSession.sparkContext.broadcast(LongestMatchAutomaton(pieces))
+    automaton = broadcast(docs.sparkSession, LongestMatchAutomaton(pieces))
 
     def count(texts: pa.Array) -> pa.Array:
         words = arrays.split_words(texts)

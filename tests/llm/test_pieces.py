@@ -1,7 +1,10 @@
 """SentencePiece coding against the sentencepiece library, and by round trip."""
 
+import pickle
 import random
 import struct
+import subprocess
+import sys
 
 import pyarrow as pa
 import pytest
@@ -10,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from keelson.llm import queries
 from keelson.llm.pieces.coding import Decoder, Encoder, decode_pieces, encode_pieces
 from keelson.llm.pieces.model_file import CONTROL, NORMAL, UNKNOWN, read_piece_model
+from keelson.llm.shipping import WithCode
 from tests.llm.corpus import documents, executed_plan, odd_rows
 from tests.support import column, frame, keyed, records, stored_rows
 
@@ -56,6 +60,16 @@ def test_unsupported_models_are_refused(tmp_path, model_type, kind):
         read_piece_model(write_model(tmp_path / "m.model", {"a": -1}, model_type, kind))
 
 
+def test_a_broadcast_encoder_works_where_this_package_is_absent(model_path):
+    script = (
+        "import pickle, sys, pyarrow; sys.modules['keelson'] = None; "
+        "print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(['Hello'])).to_pylist())"
+    )
+    shipped = pickle.dumps(WithCode(Encoder(read_piece_model(model_path))))
+    printed = subprocess.run([sys.executable, "-c", script], input=shipped, capture_output=True, check=True).stdout
+    assert printed.decode().strip() == str(SentencePieceProcessor(model_file=model_path).encode(["Hello"]))
+
+
 def test_odd_rows_there_and_back(spark, model_path):
     rows = [*odd_rows(), (20, "the sign ▁ reads as a space", None)]
     coded = records(decode_pieces(encode_pieces(documents(spark, rows), model_path), model_path, into="decoded"))
