@@ -41,7 +41,7 @@ class Element:
 
 
 def read_attributes(attributes: str) -> dict[str, str]:
-    return {name: "".join(values) for name, *values in _ATTRIBUTE.findall(attributes.lower())}
+    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
 
 
 def parse(html: str) -> list[Element]:
@@ -74,7 +74,7 @@ def parse(html: str) -> list[Element]:
                 current = close(current, current.block.tag)
             elements.append(Element(tag, attributes, current))
             current.children.append(elements[-1])
-            if tag not in VOID:
+            if tag not in VOID and not (tag == "svg" and attributes.endswith("/")):
                 current = elements[-1]
                 n_open[tag] += 1
     current.children.append(unescape(html[at:]))

@@ -29,7 +29,9 @@ SIBLING_SHARE = 0.25
 MENU_LINK_SHARE = 0.8
 
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
-_NAME_WORD = re.compile("[a-z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names that tell what an element has or is about, and not what it is.
+_DESCRIPTIVE_NAME = re.compile(".(has|no|with|without|tag|category)[-_A-Z]")
 
 
 class Kind(NamedTuple):
@@ -46,7 +48,8 @@ class Kinds(dict):
         tag, values = start_tag[0], read_attributes(start_tag[1])
         names = [sign + name for sign, key in ((".", "class"), ("#", "id")) for name in values.get(key, "").split()]
         # The id of a heading is often made from its text.
-        words = () if tag in HEADINGS else _NAME_WORD.findall(" ".join(names))
+        telling = [name for name in names if tag not in HEADINGS and not _DESCRIPTIVE_NAME.match(name)]
+        words = map(str.lower, _NAME_WORD.findall(" ".join(telling)))
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         is_named = tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES
         step = tag + "".join(sorted({_SERIAL_NUMBER.sub("0", name) for name in names}))

@@ -43,10 +43,11 @@ def unmarked_page(number: int, article: str) -> str:
             "intro\nRelated work\na link too",
         ),
         ('<nav>only a menu</nav><div class="ad">and an advert</div><article></article>', ""),
+        ('<div class="has-sidebar tag-ads">a <svg/>text<p class="cookieBanner">no<p ID=FOOTER>no</div>', "a text"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("kept" + "<a " * 50_000, "kept"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup(markup, text):
     assert own_text(markup) == text
