@@ -54,9 +54,9 @@ _SHIP_EFFECT_SCHEMA = "ship_id string, _ship_effect double"
 
 @dataclass(frozen=True)
 class Boosting:
-    """How many trees are grown and how deep. The defaults hold for a fleet of any size."""
+    """How many trees are grown and how deep. The defaults serve any fleet; by then held-out error has stopped falling."""
 
-    rounds: int = 100
+    rounds: int = 80
     depth: int = 4
 
 
@@ -96,7 +96,7 @@ class FuelModel:
         booster = GBTRegressor(maxIter=boosting.rounds, maxDepth=boosting.depth, **TREE_SETTINGS).setParams(
             featuresCol="_vector", weightCol="sample_weight", predictionCol=CORRECTION
         )
-        return replace(model, trees=booster.fit(examples))
+        return replace(model, trees=booster.fit(materialize(examples)))
 
     @property
     def input_features(self) -> list[int]:
