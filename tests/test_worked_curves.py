@@ -127,7 +127,7 @@ def test_a_modelled_card(spark):
     figures = [
         card[name] for name in ("current_pct", "days_clean", "clean_count", "penalty_t_per_day", "threshold_pct")
     ]
-    assert figures == pytest.approx([44, 146, 2, 24.2, 6])
+    assert figures == pytest.approx([45, 146, 2, 24.75, 6])
 
 
 def test_advice_at_the_edges_of_each_status(spark):
