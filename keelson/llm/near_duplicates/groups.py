@@ -7,12 +7,13 @@ a text travels once for each block in which it has partners, not once for each p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.arrays import over_texts
 from keelson.llm.near_duplicates.components import star_forest
 from keelson.llm.near_duplicates.hamming_join import SLICE_SIGNATURES, leader_pairs, remaining_pairs, shared_buckets
+from keelson.llm.near_duplicates.pruning import viable_buckets
 from keelson.llm.near_duplicates.shingles import ShingleSets
 from keelson.llm.near_duplicates.signatures import MultiIndex, Similarity
 from keelson.llm.tables import Store, stored, working_tables
@@ -67,7 +68,7 @@ def drop_near_duplicates(
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    return docs.select(F.col(doc_id).alias("doc_id"), or_empty(text).alias("text"), digest(or_empty(text)).alias("digest"))
+    return docs.select(doc_id, or_empty(text), digest(or_empty(text))).toDF("doc_id", "text", "digest")
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -76,7 +77,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return sketched.select("doc_id", "digest", "sketch.*", F.monotonically_increasing_id().alias("row"))
 
 
-def _identity(doc_id, text_digest):
+def _identity(doc_id: str, text_digest: Column | str) -> Column:
     """A join key that singles out a text's first copy, so that the other copies make no hot key."""
     return F.named_struct(F.lit("doc_id"), doc_id, F.lit("digest"), text_digest).alias("identity")
 
@@ -97,10 +98,12 @@ def _grouped_nodes(
     nodes = store(in_order.withColumn("node", F.monotonically_increasing_id()))
     index = MultiIndex(similarity)
     buckets = shared_buckets(nodes.where("n_shingles > 0"), index, store)
-    candidates = store(_in_blocks(nodes, buckets, block_shingles))
-    wanted = candidates.select(_identity("first_doc", "digest"), "node")
+    sharing = nodes.join(buckets.select("node").distinct(), "node")
+    wanted = sharing.select(_identity("first_doc", "digest"), "node", "n_shingles")
     found = texts.select(_identity("doc_id", "digest"), "text").join(wanted, "identity")
-    node_texts = store(_once(found).select("node", "text"))
+    node_texts = store(_once(found).select("node", "n_shingles", "text"))
+    buckets = viable_buckets(buckets, node_texts, similarity, store)
+    candidates = store(_in_blocks(nodes, buckets, block_shingles))
 
     first_links = _confirm(store(leader_pairs(buckets, candidates, index)), node_texts, similarity)
     stars = star_forest(first_links, store)
@@ -124,7 +127,7 @@ def _in_blocks(nodes: DataFrame, buckets: DataFrame, block_shingles: int) -> Dat
 
 
 def _confirm(pairs: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Measure the pairs between each two blocks on the full sets, and return just enough links to keep all connections."""
+    """Measure the pairs of each two blocks on the full sets, and return just enough links to keep all connections."""
 
     def spanning_links(bundles: pa.Table, members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
@@ -135,7 +138,9 @@ def _confirm(pairs: DataFrame, node_texts: DataFrame, similarity: Similarity) ->
         return pa.table({"node": nodes[firsts < nodes], "other": firsts[firsts < nodes]})
 
     blocks = ["left_block", "right_block"]
-    needed = pairs.select(*blocks, F.explode(F.array_union("lefts", "rights")).alias("node")).distinct()
+    needed = pairs.select(*blocks, F.explode(F.array_union("lefts", "rights")).alias("node"))
     members = salted_join(needed, node_texts, ["node"], F.struct(*blocks))
+    # Fresh aliases keep Spark from confusing the two sides' keys, which stem from one table.
     members = members.select(*[F.col(name).alias(name) for name in members.columns])
-    return pairs.groupBy(*blocks).cogroup(members.groupBy(*blocks)).applyInArrow(spanning_links, "node long, other long")
+    together = pairs.groupBy(*blocks).cogroup(members.groupBy(*blocks))
+    return together.applyInArrow(spanning_links, "node long, other long")

@@ -1,10 +1,10 @@
 """The multi-index Hamming join: which signatures lie within the radius of each other.
 
 Signatures that share a key form a bucket. A group of copies would fill its buckets with pairs that add nothing, so the
-join has two steps. `leader_pairs` compares each member with the first of its bucket, which connects such a group in
+join has two steps. `leader_pairs` compares each member with the leader of its bucket, which connects such a group in
 linear work. `remaining_pairs` then finds every close pair that this left unconnected. Together they miss none.
 
-Both compare bounded tiles of a bucket, and return their pairs bundled by the blocks in which the texts are confirmed.
+Both compare bounded tiles of a bucket, and return one row of pairs for each two blocks of texts that have any.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,8 @@ from keelson.operators.joins import salted_join
 
 SLICE_SIGNATURES = 2_048
 
-_PAIRS_AT_ONCE = 1 << 15
+_KEYED_AT_ONCE = 2_048
+_PAIRS_AT_ONCE = _MEMBERS_AT_ONCE = 1 << 14
 _PAIRS = "left_block long, right_block long, lefts array<long>, rights array<long>"
 
 
@@ -30,8 +31,9 @@ def shared_buckets(nodes: DataFrame, index: MultiIndex, store: Store) -> DataFra
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = index.keys(index.unpack(batch["signature"]))
-            yield pa.record_batch({"key": keys.ravel(), "node": np.repeat(batch["node"].to_numpy(), keys.shape[1])})
+            for some in (batch.slice(start, _KEYED_AT_ONCE) for start in range(0, len(batch), _KEYED_AT_ONCE)):
+                keys = index.keys(index.unpack(some["signature"]))
+                yield pa.record_batch({"key": keys.ravel(), "node": np.repeat(some["node"].to_numpy(), keys.shape[1])})
 
     keyed = nodes.select("node", "signature").mapInArrow(list_keys, "key long, node long")
     buckets = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
@@ -58,8 +60,9 @@ def remaining_pairs(
     """
     followers = buckets.where("node != leader").select("key", "node")
     shares = followers.join(nodes, "node").groupBy("key", "component").count()
-    unsettled = shares.groupBy("key").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
-    members = salted_join(followers, store(unsettled.where("main.count < size")), ["key"], "node", size="size")
+    main = F.max(F.struct("count", "component")).alias("main")
+    unsettled = shares.groupBy("key").agg(F.sum("count").alias("size"), main).where("main.count < size")
+    members = salted_join(followers, store(unsettled), ["key"], "node", size="size")
 
     is_large = F.col("size") > slice_signatures
     in_main = is_large & (F.col("component") == F.col("main.component"))
@@ -89,27 +92,35 @@ def _compare(sides: DataFrame, index: MultiIndex, first_key_only: bool) -> DataF
     """Compare each tile's left members with its right ones, or with each other if the tile is `within` one slice."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in batches:
-            (lefts, left_offsets), (rights, right_offsets) = map(arrays.flat_lists, (tiles["lefts"], tiles["rights"]))
-            members = pa.concat_arrays([lefts, rights])
-            node, block, component = (members.field(name).to_numpy() for name in ("node", "block", "component"))
-            signatures, keys = index.unpack(members.field("signature")), tiles["key"].to_numpy()
-            tile, every_left = arrays.owners(left_offsets), np.arange(len(lefts))
-            within = tiles["within"].to_numpy(zero_copy_only=False)[tile]
-            first = np.where(within, every_left + 1, len(lefts) + right_offsets[tile])
-            n_partners = np.where(within, left_offsets[tile + 1], len(lefts) + right_offsets[tile + 1]) - first
-            for part in arrays.bounded_slices(n_partners, _PAIRS_AT_ONCE):
-                a, b = np.repeat(every_left[part], n_partners[part]), arrays.ranges(first[part], n_partners[part])
-                apart = component[a] != component[b]
-                a, b = a[apart], b[apart]
-                met_under = keys[tile[a]] if first_key_only else None
-                close = index.close_pairs(signatures.take(a, axis=0), signatures.take(b, axis=0), met_under)
-                if len(close):
-                    yield _bundle(a[close], b[close], node, block)
+        for batch in batches:
+            sizes = sum(batch[side].value_lengths().to_numpy() for side in ("lefts", "rights"))
+            for part in arrays.bounded_slices(sizes, _MEMBERS_AT_ONCE):
+                yield from _close_pairs(batch[part], index, first_key_only)
 
     lefts, rights = (F.collect_list(F.when(F.col("is_left") == side, F.col("member"))) for side in (True, False))
     tiles = sides.repartition("key", "tile").groupBy("key", "tile", "within")
-    return tiles.agg(lefts.alias("lefts"), rights.alias("rights")).mapInArrow(compare, _PAIRS)
+    found = tiles.agg(lefts.alias("lefts"), rights.alias("rights")).mapInArrow(compare, _PAIRS)
+    bundles = found.groupBy("left_block", "right_block").agg(F.collect_list(F.struct("lefts", "rights")).alias("parts"))
+    return bundles.withColumns({side: F.flatten(f"parts.{side}") for side in ("lefts", "rights")}).drop("parts")
+
+
+def _close_pairs(tiles: pa.RecordBatch, index: MultiIndex, first_key_only: bool) -> Iterator[pa.RecordBatch]:
+    (lefts, left_offsets), (rights, right_offsets) = map(arrays.flat_lists, (tiles["lefts"], tiles["rights"]))
+    members = pa.concat_arrays([lefts, rights])
+    node, block, component = (members.field(name).to_numpy() for name in ("node", "block", "component"))
+    signatures, keys = index.unpack(members.field("signature")), tiles["key"].to_numpy()
+    tile, every_left = arrays.owners(left_offsets), np.arange(len(lefts))
+    within = tiles["within"].to_numpy(zero_copy_only=False)[tile]
+    first = np.where(within, every_left + 1, len(lefts) + right_offsets[tile])
+    n_partners = np.where(within, left_offsets[tile + 1], len(lefts) + right_offsets[tile + 1]) - first
+    for part in arrays.bounded_slices(n_partners, _PAIRS_AT_ONCE):
+        a, b = np.repeat(every_left[part], n_partners[part]), arrays.ranges(first[part], n_partners[part])
+        apart = component[a] != component[b]
+        a, b = a[apart], b[apart]
+        met_under = keys[tile[a]] if first_key_only else None
+        close = index.close_pairs(signatures.take(a, axis=0), signatures.take(b, axis=0), met_under)
+        if len(close):
+            yield _bundle(a[close], b[close], node, block)
 
 
 def _bundle(a: np.ndarray, b: np.ndarray, node: np.ndarray, block: np.ndarray) -> pa.RecordBatch:

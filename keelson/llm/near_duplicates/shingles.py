@@ -5,7 +5,6 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from keelson.llm import arrays
 
@@ -37,11 +36,10 @@ class ShingleSets:
         self.members = cells - np.repeat(firsts[:-1], self.sizes)
 
     def hashes(self) -> np.ndarray:
-        """A hash of every member that is the same in any batch."""
-        words = [*map(xxhash.xxh3_64_intdigest, self._words.distinct.cast(pa.large_binary()).to_pylist()), 0]
-        by_code = np.array(words, np.uint64)
+        """For each number in `members`, a hash of its shingle that is the same in any batch."""
+        by_code = np.append(arrays.hash_texts(self._words.distinct), np.uint64(0))
         columns = (by_code[self._codes[self._starts + place]] for place in range(self._width))
-        return reduce(arrays.extend_hash, columns, 0)[self.members]
+        return reduce(arrays.extend_hash, columns, 0)
 
     def connect(self, lefts: np.ndarray, rights: np.ndarray, percent: int) -> np.ndarray:
         """For each text, the first text that it reaches through those given pairs whose sets are similar enough.

@@ -53,7 +53,7 @@ class Similarity:
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's `n_shingles` and `signature`. Without shingles the signature means nothing."""
         sets = ShingleSets(texts, self.shingle_words)
-        hashes = sets.hashes()
+        hashes = sets.hashes()[sets.members]
         factors = arrays.extend_hash(0, np.arange(self.n_hashes)) | 1
         least = np.zeros((self.n_hashes, len(texts)), np.uint64)
         filled = np.flatnonzero(sets.sizes)
@@ -62,7 +62,7 @@ class Similarity:
             own = hashes[sets.offsets[some[0]] : sets.offsets[some[-1] + 1]]
             starts = sets.offsets[some] - sets.offsets[some[0]]
             least[:, some] = [np.minimum.reduceat(own * factor, starts) for factor in factors]
-        signatures = np.ascontiguousarray(arrays.extend_hash(0, least.T) >> 64 - self.bits, "<u2")
+        signatures = np.ascontiguousarray(arrays.extend_hash(0, least.T) >> (64 - self.bits), "<u2")
         packed = arrays.to_binary(signatures, np.arange(len(texts) + 1) * 2 * self.n_hashes)
         return arrays.to_struct(n_shingles=sets.sizes, signature=packed.cast(pa.binary()))
 
@@ -73,7 +73,8 @@ class MultiIndex:
     def __init__(self, similarity: Similarity):
         self._n_hashes, self._radius = similarity.n_hashes, similarity.radius
         chunks = np.array_split(np.arange(self._n_hashes), similarity.n_chunks)
-        self._probes = [list(kept) for chunk in chunks for kept in combinations(chunk, len(chunk) - similarity.chunk_errors)]
+        n_left_out = similarity.chunk_errors
+        self._probes = [list(kept) for chunk in chunks for kept in combinations(chunk, len(chunk) - n_left_out)]
         self._probe_bits = len(self._probes).bit_length()
         self._masks = _as_bits(np.array([np.isin(np.arange(self._n_hashes), probe) for probe in self._probes]))
 
@@ -95,7 +96,7 @@ class MultiIndex:
         close = np.flatnonzero(sum(np.bitwise_count(word).astype(np.int32) for word in differences.T) <= self._radius)
         if keys is None:
             return close
-        probes, firsts = keys & (1 << self._probe_bits) - 1, [close[:0]]
+        probes, firsts = keys & ((1 << self._probe_bits) - 1), [close[:0]]
         for number, mask in enumerate(self._masks):
             if not len(close):
                 break
