@@ -4,9 +4,9 @@ Every paragraph (a line with a word) is hashed to a wide vector, and a fingerpri
 2**32 in each lane, written in hexadecimal. The order of the paragraphs does not matter, and one is inserted or deleted
 by adding or subtracting its vector, without the rest of the text.
 
-The first lanes are uniformly random and decide equality. The others are plus or minus the root of the paragraph's
-length, so their dot product estimates how many bytes two texts have in common paragraphs. The hash guards against
-accidents; it is too narrow to stop an attacker who crafts collisions.
+A paragraph's first lanes are uniformly random, and decide equality. They guard against accidents, but are too few to
+stop an attacker who crafts collisions. Into the other lanes its runs of three words are hashed with random signs, so
+the dot product of two fingerprints estimates how many of those their texts share, even where a paragraph has been edited.
 """
 
 import hashlib
@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm import arrays
+from keelson.llm.text import or_empty
 
-EQUALITY_LANES = 16
+EQUALITY_LANES = 32
 LIKENESS_LANES = 64
 
 _LANES = EQUALITY_LANES + LIKENESS_LANES
-_HASH_BYTES = 4 * EQUALITY_LANES + LIKENESS_LANES // 8
+_RUN_WORDS = 3
 _PARAGRAPHS_AT_ONCE = 1 << 14
 
 
@@ -37,7 +38,13 @@ def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def fingerprint(text: Column | str) -> Column:
-    return arrays.over_texts(lambda texts: _to_hex(_sum_paragraphs(texts)), text, "string")
+    """The fingerprint of a text column. Several in one `select` share a Python worker."""
+
+    @F.arrow_udf("string")
+    def summed(texts: pa.Array) -> pa.Array:
+        return _to_hex(_sum_paragraphs(texts))
+
+    return summed(or_empty(text))
 
 
 def revise(fingerprints: Column | str, inserted: Column | str, deleted: Column | str) -> Column:
@@ -47,11 +54,11 @@ def revise(fingerprints: Column | str, inserted: Column | str, deleted: Column |
     def revised(before: pa.Array, more: pa.Array, fewer: pa.Array) -> pa.Array:
         return _to_hex(_from_hex(before) + _sum_paragraphs(more) - _sum_paragraphs(fewer))
 
-    return revised(fingerprints, inserted, deleted)
+    return revised(fingerprints, or_empty(inserted), or_empty(deleted))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """From two fingerprints, an estimate of the share of their texts' bytes that stand in common paragraphs.
+    """From two fingerprints, an estimate of the share of their texts' runs of words that both have.
 
     It is exactly 1 for equal fingerprints, and has a standard error of about 0.07 otherwise. Null is the empty text's.
     """
@@ -68,9 +75,13 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def _sum_paragraphs(texts: pa.Array) -> np.ndarray:
+    return np.vstack([_sum_batch(texts[part]) for part in arrays.text_slices(texts, arrays.BATCH_BYTES)])
+
+
+def _sum_batch(texts: pa.Array) -> np.ndarray:
     lines, offsets = arrays.flat_lists(pc.split_pattern(texts.cast(pa.large_string()), "\n"))
     has_word = pc.binary_length(pc.ascii_trim_whitespace(lines)).to_numpy() > 0
-    paragraphs, owners = lines.filter(has_word).cast(pa.large_binary()), arrays.owners(offsets)[has_word]
+    paragraphs, owners = lines.filter(has_word), arrays.owners(offsets)[has_word]
     sums = np.zeros((len(texts), _LANES), np.uint32)
     for start in range(0, len(paragraphs), _PARAGRAPHS_AT_ONCE):
         part = slice(start, start + _PARAGRAPHS_AT_ONCE)
@@ -80,11 +91,22 @@ def _sum_paragraphs(texts: pa.Array) -> np.ndarray:
 
 
 def _vectors(paragraphs: pa.Array) -> np.ndarray:
-    hashed = b"".join(hashlib.shake_128(paragraph).digest(_HASH_BYTES) for paragraph in paragraphs.to_pylist())
-    uniform, sign_bits = np.hsplit(np.frombuffer(hashed, np.uint8).reshape(-1, _HASH_BYTES), [4 * EQUALITY_LANES])
-    weights = np.rint(np.sqrt(pc.binary_length(paragraphs).to_numpy())).astype(np.int32)[:, None]
-    signed = np.where(np.unpackbits(sign_bits, axis=1), weights, -weights)
-    return np.hstack([uniform.view("<u4"), signed.view(np.uint32)])
+    as_bytes = paragraphs.cast(pa.large_binary()).to_pylist()
+    uniform = b"".join(hashlib.shake_128(paragraph).digest(4 * EQUALITY_LANES) for paragraph in as_bytes)
+    return np.hstack([np.frombuffer(uniform, "<u4").reshape(-1, EQUALITY_LANES), _likeness_lanes(paragraphs)])
+
+
+def _likeness_lanes(paragraphs: pa.Array) -> np.ndarray:
+    """Every word, hashed with those just before it in its paragraph, adds 1 or -1 to one lane."""
+    words = arrays.split_words(paragraphs)
+    hashes = runs = arrays.hash_texts(words.distinct)[words.codes]
+    for _ in range(_RUN_WORDS - 1):
+        before = np.roll(runs, 1)
+        before[words.offsets[:-1]] = 0
+        runs = arrays.extend_hash(arrays.extend_hash(0, before), hashes)
+    cells = 2 * LIKENESS_LANES * arrays.owners(words.offsets) + (runs % (2 * LIKENESS_LANES)).view(np.int64)
+    counts = np.bincount(cells, minlength=2 * LIKENESS_LANES * len(paragraphs)).reshape(-1, 2, LIKENESS_LANES)
+    return (counts[:, 0] - counts[:, 1]).astype(np.uint32)
 
 
 def _to_hex(lanes: np.ndarray) -> pa.Array:

@@ -50,5 +50,11 @@ def test_likeness_estimates_the_share_in_common(spark, n_common):
     assert all(0 <= each <= 1 and abs(each - truth) < 0.3 for each in near)
 
 
+def test_an_edited_paragraph_stays_alike(spark):
+    paragraph = " ".join(plain_words(prose(1, 400)))
+    pair = frame(spark, "a string, b string", [(paragraph, f"{paragraph} and more")])
+    assert 0.95 < pair.select(likeness(fingerprint("a"), fingerprint("b"))).first()[0] < 1
+
+
 def test_an_empty_table(spark):
     assert records(fingerprint_documents(documents(spark, []))) == []
