@@ -7,6 +7,8 @@ with equal high bits, and a 1 stands for each value in it. That takes about 2 +
 import numpy as np
 
 _HEADER_BYTES = 16
+_WORD_BITS = 16
+_RANKS_PER_HINT = 8
 
 
 def encode(values: np.ndarray) -> bytes:
@@ -15,56 +17,70 @@ def encode(values: np.ndarray) -> bytes:
     low_bits = min(max(int(values[-1]) // len(values), 1).bit_length() - 1, 56)
     low = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :low_bits]
     # Two empty buckets at the end take the searches beyond the greatest value.
-    n_words = (len(values) + (int(values[-1]) >> low_bits) + 3 + 31) // 32
-    high = np.zeros(32 * n_words, bool)
+    n_words = (len(values) + (int(values[-1]) >> low_bits) + 3) // _WORD_BITS + 1
+    high = np.zeros(_WORD_BITS * n_words, bool)
     high[(values >> low_bits) + np.arange(1, len(values) + 1)] = True
-    parts = np.array([low_bits, n_words], "<i8"), np.packbits(high, bitorder="little"), np.packbits(low, bitorder="little")
-    return b"".join([*parts, bytes(8)])
+    header = np.array([low_bits, n_words], "<i8")
+    return b"".join([header, *(np.packbits(bits, bitorder="little") for bits in (high, low)), bytes(8)])
 
 
 class EliasFano:
-    """A view of a coded sequence. It copies nothing but a count of the set bits before each word of the high bits."""
+    """A view of a coded sequence. It copies nothing, and adds only two small directories of the high bits."""
 
-    def __init__(self, coded):
+    def __init__(self, coded, set_bits: np.ndarray | None = None):
         self._low_bits, n_words = np.frombuffer(coded, "<i8", 2).tolist()
-        self._high = np.frombuffer(coded, "<u4", n_words, _HEADER_BYTES)
-        low = np.frombuffer(coded, np.uint8, offset=_HEADER_BYTES + 4 * n_words)
+        high = np.frombuffer(coded, "<u2", n_words, _HEADER_BYTES)
+        low = np.frombuffer(coded, np.uint8, offset=_HEADER_BYTES + high.nbytes)
         self._low_windows = np.ndarray(len(low) - 7, "<i8", low, strides=1)
-        self._ones_before = np.append(0, np.cumsum(np.bitwise_count(self._high), dtype=np.int64))
-        self._zeros_before = 32 * np.arange(n_words + 1) - self._ones_before
-        bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-        self._set_bits_of_byte = np.argsort(1 - bits, axis=1, kind="stable").ravel()
+        set_bits = set_bit_table() if set_bits is None else set_bits
+        self._ones, self._zeros = _Select(high, 0, set_bits), _Select(high, (1 << _WORD_BITS) - 1, set_bits)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return self._select(places, 1) - places - 1 << self._low_bits | self._low(places)
+        return (self._ones[places] - places - 1) << self._low_bits | self._low(places)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is not below each target, and whether that value equals the target."""
-        buckets = np.minimum(targets >> self._low_bits, self._zeros_before[-1] - 2)
-        start, stop = self._select(buckets, 0) - buckets, self._select(buckets + 1, 0) - buckets - 1
-        wanted, end = targets & (1 << self._low_bits) - 1, stop.copy()
-        searching = np.flatnonzero(start < end)
+        buckets = np.minimum(targets >> self._low_bits, self._zeros.count - 2)
+        places, stop = self._zeros[buckets] - buckets, self._zeros[buckets + 1] - buckets - 1
+        wanted = targets & ((1 << self._low_bits) - 1)
+        searching = np.flatnonzero(stop - places > 1)
+        first, size, low = places[searching], (stop - places)[searching], wanted[searching]
         while len(searching):
-            first, last = start[searching], end[searching]
-            middle = first + last >> 1
-            below = self._low(middle) < wanted[searching]
-            first, last = np.where(below, middle + 1, first), np.where(below, last, middle)
-            start[searching], end[searching] = first, last
-            searching = searching[first < last]
-        return start, (start < stop) & (self._low(start) == wanted)
+            for _ in range(2):
+                half = size >> 1
+                first, size = first + half * (self._low(first + half - 1) < low), size - half
+            places[searching], going = first, np.flatnonzero(size > 1)
+            searching, first, size, low = searching[going], first[going], size[going], low[going]
+        found, is_inside = self._low(places), places < stop
+        return places + (is_inside & (found < wanted)), is_inside & (found == wanted)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
         bit = places * self._low_bits
-        return self._low_windows[bit >> 3] >> (bit & 7) & (1 << self._low_bits) - 1
-
-    def _select(self, ranks: np.ndarray, bit: int) -> np.ndarray:
-        """The position in the high bits of the occurrence of `bit` that has each rank."""
-        before = self._ones_before if bit else self._zeros_before
-        at = np.searchsorted(before, ranks, "right") - 1
-        word, rank = self._high[at] if bit else ~self._high[at], (ranks - before[at]).astype(np.uint8)
-        skipped = np.zeros(len(ranks), np.uint8)
-        for half in (np.uint8(16), np.uint8(8)):
-            in_lower = np.bitwise_count(word & (1 << int(half)) - 1)
-            in_upper = rank >= in_lower
-            word, rank, skipped = word >> half * in_upper, rank - in_lower * in_upper, skipped + half * in_upper
-        return 32 * at + skipped + self._set_bits_of_byte[(word & 255) * 8 + rank]
+        return (self._low_windows[bit >> 3] >> (bit & 7)) & ((1 << self._low_bits) - 1)
+
+
+def set_bit_table() -> np.ndarray:
+    """Row `w` begins with the positions of the set bits of the word `w`."""
+    bits = np.unpackbits(np.arange(1 << _WORD_BITS, dtype="<u2").view(np.uint8), bitorder="little")
+    clear_last = (1 - bits.reshape(-1, _WORD_BITS)) * _WORD_BITS + np.arange(_WORD_BITS, dtype=np.int32)
+    return np.sort(clear_last).astype(np.uint8)
+
+
+class _Select:
+    """The position of the n-th set bit of some words, after the bits of `flip` are inverted in each."""
+
+    def __init__(self, words: np.ndarray, flip: int, set_bits: np.ndarray):
+        self._words, self._flip, self._set_bits = words, flip, set_bits.ravel()
+        self._before = np.zeros(len(words) + 1, np.uint32)
+        np.cumsum(np.bitwise_count(words ^ flip), out=self._before[1:])
+        self.count = int(self._before[-1])
+        hints_before = (self._before + _RANKS_PER_HINT - 1) // _RANKS_PER_HINT
+        self._hints = np.repeat(np.arange(len(words), dtype=np.uint32), np.diff(hints_before))
+
+    def __getitem__(self, ranks: np.ndarray) -> np.ndarray:
+        through, at = self._before[1:], self._hints[ranks // _RANKS_PER_HINT].astype(np.int64)
+        at += through[at] <= ranks
+        far = np.flatnonzero(through[at] <= ranks)
+        at[far] = np.searchsorted(through, ranks[far].astype(np.uint32), "right")
+        row = (self._words[at] ^ self._flip).astype(np.int64) * _WORD_BITS
+        return _WORD_BITS * at + self._set_bits[row + ranks - self._before[at]]

@@ -12,7 +12,10 @@ _TOP_CODE = 255
 
 
 class Routed(NamedTuple):
-    """A block's distinct `grams`, sorted by shard. `shards[i]` has those from `offsets[i]`; `ranks` maps tokens to them."""
+    """A block's distinct `grams` in order of shard, and the `ranks` among them of all its trigrams.
+
+    `shards[i]` holds those from `offsets[i]` up to `offsets[i + 1]`.
+    """
 
     shards: np.ndarray
     offsets: np.ndarray

@@ -23,6 +23,7 @@ from keelson.llm.language_model import shards
 from keelson.llm.language_model.layout import Layout
 from keelson.llm.language_model.trie import Trie, write_trie
 from keelson.llm.language_model.vocabulary import END, block_trigrams, id_blocks, rank_words, word_blocks
+from keelson.llm.shipping import broadcast
 from keelson.llm.tables import Store, stored, working_tables
 from keelson.scratch import scratch_folder
 from keelson.sources.files import Folder
@@ -31,6 +32,7 @@ from keelson.sources.files import Folder
 MAX_HOT_PAIRS = 1_000_000
 
 _LAYOUT_FILE, _VOCABULARY, _TRIES = "layout.json", "vocabulary", "tries"
+_MESSAGE_BYTES_AT_ONCE = 4 << 20
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -79,7 +81,11 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, path: str | None = None, doc_id: str = "doc_id", text: str = "text", settings: Settings = Settings()
+    docs: DataFrame,
+    path: str | None = None,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    settings: Settings = Settings(),
 ) -> LanguageModel:
     """Train on all texts. The model goes to the new folder `path`, by default in the shared scratch space."""
     with working_tables(docs.sparkSession) as store:
@@ -164,7 +170,7 @@ def _trie_path(path: str, shard: int) -> str:
 
 def _build_tries(blocks: DataFrame, layout: Layout, path: str) -> None:
     spark = blocks.sparkSession
-    shared = spark.sparkContext.broadcast(layout)
+    shared = broadcast(spark, layout)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for routed in map(shared.value.route, _training_trigrams(batches)):
@@ -184,7 +190,7 @@ def _build_tries(blocks: DataFrame, layout: Layout, path: str) -> None:
 
 
 def _score(blocks: DataFrame, layout: Layout, path: str) -> DataFrame:
-    shared = blocks.sparkSession.sparkContext.broadcast(layout)
+    shared = broadcast(blocks.sparkSession, layout)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,12 +202,14 @@ def _score(blocks: DataFrame, layout: Layout, path: str) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_shard, trie = None, None
         for batch in batches:
-            answers = []
-            for shard, message in zip(batch["shard"].to_pylist(), batch["message"]):
-                if shard != open_shard:
-                    open_shard, trie = shard, Trie(_trie_path(path, shard))
-                answers.append(shards.answer(trie, message.as_py()))
-            yield batch.set_column(2, "message", pa.array(answers, pa.binary()))
+            shard_ids = batch["shard"].to_numpy()
+            starts = np.flatnonzero(arrays.run_starts(shard_ids)).tolist()
+            for start, stop in zip(starts, [*starts[1:], len(batch)]):
+                if shard_ids[start] != open_shard:
+                    open_shard, trie = shard_ids[start], Trie(_trie_path(path, shard_ids[start]))
+                for part in arrays.text_slices(batch["message"][start:stop], _MESSAGE_BYTES_AT_ONCE):
+                    asked = batch[start:stop][part]
+                    yield asked.set_column(2, "message", pa.array(shards.answer(trie, asked["message"].to_pylist())))
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         lengths = block["lengths"][0].values.to_numpy()
@@ -214,4 +222,5 @@ def _score(blocks: DataFrame, layout: Layout, path: str) -> DataFrame:
     by_shard = blocks.mapInArrow(ask, message_columns).hint("rebalance", "shard").sortWithinPartitions("shard")
     answers = by_shard.mapInArrow(answer, message_columns)
     id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, f"doc_id {id_type}, {_SCORES}")
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(add_up, f"doc_id {id_type}, {_SCORES}")

@@ -19,10 +19,12 @@ from keelson.llm.language_model.packing import pack, unpack
 from keelson.llm.language_model.trie import Level, Trie
 
 _GRAMS_BEFORE_MERGING = 1 << 21
+# Few enough for the searches to stay in the processor's cache.
+_GRAMS_PER_SEARCH = 1 << 14
 
 
 def messages(routed: Routed, *more: np.ndarray) -> Iterator[bytes]:
-    """For each shard, its trigrams and their values in further columns. First words are sorted, so gaps stand for them."""
+    """For each shard, its trigrams and their values in further columns. Sorted first words travel as their gaps."""
     for start, stop in zip(routed.offsets, routed.offsets[1:]):
         firsts, *others = (column[start:stop] for column in (*routed.grams, *more))
         yield pack([np.diff(firsts, prepend=0), *others])
@@ -44,7 +46,8 @@ def trie_levels(layout: Layout, shard: int, counted: Iterable[bytes]) -> list[Le
 
     here = arrays.list_sums(counts, np.append(pairs, len(counts)))
     pair_counts = np.maximum(here, layout.hot_counts_of(firsts[pairs], seconds[pairs]))
-    words, pair_parents, triple_parents = firsts[new_word], np.cumsum(new_word)[pairs] - 1, np.cumsum(new_pair)[triples] - 1
+    words = firsts[new_word]
+    pair_parents, triple_parents = np.cumsum(new_word)[pairs] - 1, np.cumsum(new_pair)[triples] - 1
     word_totals, _ = _as_context(layout, layout.counts_of(words))
     pair_totals, pair_weights = _as_context(layout, np.where(seconds[pairs] == layout.end_id, 0, pair_counts))
     pair_values = np.column_stack([pair_counts / word_totals[pair_parents], pair_weights])
@@ -81,12 +84,23 @@ def _merged(parts: list[np.ndarray]) -> np.ndarray:
     return merged
 
 
-def answer(trie: Trie, message: bytes) -> bytes:
-    """For each trigram of a message, the codes of its first pair's share and weight and of its own share."""
-    return pack(list(trie.values_along(_read(message))))
+def answer(trie: Trie, asked: Iterable[bytes]) -> list[bytes]:
+    """For each trigram of each message, the codes of its first pair's share and weight and of its own share.
 
+    Sorted together, the messages share most of their searches.
+    """
+    parts = [_read(message) for message in asked]
+    ends = np.cumsum([part.shape[1] for part in parts])
+    grams = np.hstack(parts)
+    ranks, examples = arrays.rank_rows(grams)
+    chunks = np.array_split(examples, len(examples) // _GRAMS_PER_SEARCH + 1)
+    codes = np.hstack([list(trie.values_along(grams.take(chunk, axis=1))) for chunk in chunks])
+    return [pack(part) for part in np.hsplit(codes.take(ranks, axis=1), ends[:-1])]
 
-def text_scores(layout: Layout, grams: np.ndarray, lengths: np.ndarray, answers: Iterable[bytes]) -> dict[str, np.ndarray]:
+
+def text_scores(
+    layout: Layout, grams: np.ndarray, lengths: np.ndarray, answers: Iterable[bytes]
+) -> dict[str, np.ndarray]:
     """Score a block's texts, given the answers to its messages in order of shard."""
     codes = np.hstack([unpack(each).astype(np.uint8) for each in answers]).take(layout.route(grams).ranks, axis=1)
     counts, starts = layout.counts_of(grams[1]), arrays.offsets_of(lengths)[:-1]

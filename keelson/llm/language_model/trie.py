@@ -59,12 +59,13 @@ class Trie:
         widths, sizes = np.split(data[8 : 8 + 32 * depth].view("<i8"), [depth])
         starts = 8 + 32 * depth + offsets_of(sizes + -sizes % 8)
         sections = [data[start : start + size] for start, size in zip(starts, sizes)]
-        self._pointers = [elias_fano.EliasFano(section) for section in sections[0::3]]
-        self._words = [elias_fano.EliasFano(section) for section in sections[1::3]]
-        self._values = [[section[place::width] for place in range(width)] for section, width in zip(sections[2::3], widths)]
+        set_bits = elias_fano.set_bit_table()
+        self._pointers = [elias_fano.EliasFano(section, set_bits) for section in sections[0::3]]
+        self._words = [elias_fano.EliasFano(section, set_bits) for section in sections[1::3]]
+        self._values = [[rows[at::width] for at in range(width)] for rows, width in zip(sections[2::3], widths)]
 
     def values_along(self, grams: np.ndarray) -> Iterator[np.ndarray]:
-        """Follow n-grams, one per column, from the root down and yield every value of every level; 0 past a dead end."""
+        """Follow n-grams, one per column, from the root down and yield each level's values; 0 past a dead end."""
         nodes = np.zeros(grams.shape[1], np.int64)
         for depth, words in enumerate(grams):
             is_new = run_starts(nodes) | run_starts(words)

@@ -16,6 +16,7 @@ from keelson.llm import arrays
 from keelson.llm.language_model.packing import pack, unpack
 from keelson.llm.running import with_running_totals
 from keelson.llm.tables import Store
+from keelson.llm.text import or_empty
 
 # The token that ends every text. Being white space, it can be no word.
 END = "\n"
@@ -33,7 +34,7 @@ def word_blocks(docs: DataFrame, doc_id: str, text: str, training: Column, block
         for batch in batches:
             yield from (_word_block(batch[part]) for part in arrays.text_slices(batch["text"], block_bytes))
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), training.eqNullSafe(True).alias("trains"), F.col(text).alias("text"))
+    rows = docs.select(doc_id, training.eqNullSafe(True), or_empty(text)).toDF("doc_id", "trains", "text")
     schema = (
         f"doc_ids array<{rows.schema['doc_id'].dataType.simpleString()}>, trains array<boolean>, lengths array<long>, "
         "tokens binary, words array<string>, counts array<long>"
@@ -42,7 +43,7 @@ def word_blocks(docs: DataFrame, doc_id: str, text: str, training: Column, block
 
 
 def _word_block(docs: pa.RecordBatch) -> pa.RecordBatch:
-    words = arrays.split_words(pc.ascii_lower(docs["text"].fill_null("")))
+    words = arrays.split_words(pc.ascii_lower(docs["text"]))
     tokens, lengths = np.insert(words.codes, words.offsets[1:], len(words.distinct)), np.diff(words.offsets) + 1
     trains = np.repeat(docs["trains"].to_numpy(zero_copy_only=False), lengths)
 
