@@ -54,7 +54,7 @@ _SHIP_EFFECT_SCHEMA = "ship_id string, _ship_effect double"
 
 @dataclass(frozen=True)
 class Boosting:
-    """How many trees are grown and how deep. The defaults serve any fleet; by then held-out error has stopped falling."""
+    """How many trees are grown and how deep. The defaults serve any fleet; held-out error levels off by then."""
 
     rounds: int = 80
     depth: int = 4
