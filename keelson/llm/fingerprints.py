@@ -6,7 +6,7 @@ by adding or subtracting its vector, without the rest of the text.
 
 A paragraph's first lanes are uniformly random, and decide equality. They guard against accidents, but are too few to
 stop an attacker who crafts collisions. Into the other lanes its runs of three words are hashed with random signs, so
-the dot product of two fingerprints estimates how many of those their texts share, even where a paragraph has been edited.
+the dot product of two fingerprints estimates how many of those their texts share, even in an edited paragraph.
 """
 
 import hashlib
@@ -65,15 +65,37 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
     @F.arrow_udf("double")
     def estimate(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        a, b = _from_hex(lefts), _from_hex(rights)
-        x, y = (lanes[:, EQUALITY_LANES:].astype(np.int32).astype(float) for lanes in (a, b))
-        common = (x * y).sum(axis=1)
-        either = (x * x).sum(axis=1) + (y * y).sum(axis=1) - common
-        return pa.array(np.where((a == b).all(axis=1), 1.0, np.clip(common / np.maximum(either, 1), 0, 1)))
+        return _likeness(_from_hex(lefts), _from_hex(rights))
 
     return estimate(left, right)
 
 
+def compare_versions(text: Column | str, **versions: Column | str) -> Column:
+    """A struct of the text's `fingerprint` and, for each named version, `<name>_fingerprint` and `near_<name>`.
+
+    It gives what `fingerprint` and `likeness` give, with one Python worker for each task instead of two.
+    """
+    fields = [f"{name}_fingerprint string, near_{name} double" for name in versions]
+    names = list(versions)
+
+    @F.arrow_udf(", ".join(["fingerprint string", *fields]))
+    def compared(own_texts: pa.Array, *other_texts: pa.Array) -> pa.Array:
+        own = _sum_paragraphs(own_texts)
+        columns = {"fingerprint": _to_hex(own)}
+        for name, other in zip(names, map(_sum_paragraphs, other_texts)):
+            columns |= {f"{name}_fingerprint": _to_hex(other), f"near_{name}": _likeness(own, other)}
+        return arrays.to_struct(**columns)
+
+    return compared(*map(or_empty, [text, *versions.values()]))
+
+
+def _likeness(a: np.ndarray, b: np.ndarray) -> pa.Array:
+    x, y = (lanes[:, EQUALITY_LANES:].astype(np.int32).astype(float) for lanes in (a, b))
+    common = (x * y).sum(axis=1)
+    either = (x * x).sum(axis=1) + (y * y).sum(axis=1) - common
+    return pa.array(np.where((a == b).all(axis=1), 1.0, np.clip(common / np.maximum(either, 1), 0, 1)))
+
+
 def _sum_paragraphs(texts: pa.Array) -> np.ndarray:
     return np.vstack([_sum_batch(texts[part]) for part in arrays.text_slices(texts, arrays.BATCH_BYTES)])
 

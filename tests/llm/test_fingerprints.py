@@ -7,7 +7,7 @@ from statistics import mean
 
 import pytest
 
-from keelson.llm.fingerprints import fingerprint, fingerprint_documents, likeness, revise
+from keelson.llm.fingerprints import compare_versions, fingerprint, fingerprint_documents, likeness, revise
 from tests.llm.corpus import documents, odd_rows, plain_words, prose
 from tests.support import column, frame, records
 
@@ -54,6 +54,8 @@ def test_an_edited_paragraph_stays_alike(spark):
     paragraph = " ".join(plain_words(prose(1, 400)))
     pair = frame(spark, "a string, b string", [(paragraph, f"{paragraph} and more")])
     assert 0.95 < pair.select(likeness(fingerprint("a"), fingerprint("b"))).first()[0] < 1
+    apart = pair.select(fingerprint("a"), fingerprint("b"), likeness(fingerprint("a"), fingerprint("b"))).first()
+    assert pair.select(compare_versions("a", longer="b")).first()[0] == apart
 
 
 def test_an_empty_table(spark):
