@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from keelson.llm.text import let, or_empty
 
 LABELS = {"system": "System", "user": "User", "assistant": "Assistant"}
+TURNS_PER_PART = 1_000
 
 _AFTER_LABEL = ": "
 # A role without a label of its own is written percent-encoded behind this sign.
@@ -89,10 +90,7 @@ class ChatTemplate:
 
 
 def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Each row's `conv_id`, `turn`, `role` and `text`, its `header`, and the least escaped `body` that reads back.
-
-    Nothing is shuffled, so this also serves conversations that are too long for one row.
-    """
+    """Each row's `conv_id`, `turn`, `role` and `text`, its `header`, and the least escaped `body` that reads back."""
     source = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
 
     def if_reads_back(body: Column) -> Column:
@@ -109,14 +107,32 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     """Per `conv_id`: the `formatted` text, its `loss_spans`, `n_escaped` turns and whether it makes the `round_trip`.
 
     A span covers the text of one learnt turn, with `start` (from 0) and `length` in code points, and `byte_start` and
-    `byte_length` in UTF-8. A conversation becomes one row, so it must fit in memory; nothing else is gathered.
+    `byte_length` in UTF-8. A conversation becomes one row; `format_in_parts` serves those that are too long for that.
 
     Turns are ordered by `turn`, nulls last, then by role and text. A null text or role is empty, repeated rows are
     repeated turns, and rows with a null `conv_id` form one conversation. An empty table gives an empty result, and
     other columns are ignored.
     """
-    rendered = render_turns(turns, template).withColumn("rendered", template.render(F.col("header"), F.col("body")))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    return _join_turns(render_turns(turns, template), ["conv_id"], template)
+
+
+def format_in_parts(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """As `format_conversations`, with a row per `conv_id` and `part`, so that many tasks share a long conversation.
+
+    A part holds a run of `turns_per_part` turn numbers, and rows without a number form the part null. Each part reads
+    back by itself and its spans count from its own start. In order of `part`, null last, they add up to the whole.
+    """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    part = F.expr(f"turn DIV {turns_per_part} - if(turn % {turns_per_part} < 0, 1, 0)")
+    return _join_turns(render_turns(turns, template).withColumn("part", part), ["conv_id", "part"], template)
+
+
+def _join_turns(turns: DataFrame, keys: Sequence[str], template: ChatTemplate) -> DataFrame:
+    rendered = turns.withColumn("rendered", template.render(F.col("header"), F.col("body")))
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
 
     def extent(size: Callable[[str], Column], prefix: str) -> list[Column]:
@@ -125,7 +141,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
     placed = rendered.withColumn("span", F.struct(*extent(F.length, ""), *extent(F.octet_length, "byte_")))
     part = F.struct("span", "rendered", _turn(F.col("role"), F.col("text")).alias("source"))
-    gathered = placed.groupBy("conv_id").agg(
+    gathered = placed.groupBy(*keys).agg(
         F.sort_array(F.collect_list(part)).alias("parts"),
         F.count_if(F.col("body") != F.col("text")).alias("n_escaped"),
     )
@@ -133,7 +149,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     whole = gathered.withColumn("formatted", F.array_join("parts.rendered", ""))
     round_trip = template.parse(F.col("formatted")) == F.col("parts.source")
     spans = learnt["span"].alias("loss_spans")
-    return whole.select("conv_id", "formatted", spans, "n_escaped", round_trip.alias("round_trip"))
+    return whole.select(*keys, "formatted", spans, "n_escaped", round_trip.alias("round_trip"))
 
 
 def learnt_text(formatted: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
