@@ -23,6 +23,9 @@ from keelson.operators.joins import attach_summary, salted_join
 # Takes one row per source, with `source`, `n_docs` and `source_size`, and adds `weight`.
 Weights = Callable[[DataFrame], DataFrame]
 
+# The texts are sorted into stretches of this many positions of the mix.
+STRETCH_POSITIONS = 1_024
+
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weights:
     """Weights by the name of the source; `None` names the documents without one."""
@@ -57,12 +60,18 @@ class Mix:
         return counted.select("doc_id", "source", "size", "source_size", "target", "copies", taken)
 
     def documents(self) -> DataFrame:
-        """The input rows, unchanged, in the order of the mix and as often as it takes them."""
+        """The input rows, unchanged, in the order of the mix and as often as it takes them.
+
+        A row that is repeated very often travels once to each stretch of the mix, and is copied only there.
+        """
         keyed = self.docs.select(row_digest().alias("digest"), F.struct("*").alias("document"))
         repeat = F.row_number().over(Window.partitionBy("digest").orderBy("digest"))
         distinct = keyed.withColumn("repeat", repeat).where("repeat = 1")
-        scheduled = distinct.join(self.schedule.select("digest", "position"), "digest")
-        return scheduled.orderBy("position").select("document.*")
+        stretch = F.expr(f"position DIV {STRETCH_POSITIONS}").alias("stretch")
+        wanted = self.schedule.groupBy("digest", stretch).agg(F.collect_list("position").alias("positions"))
+        stretches = distinct.join(wanted, "digest").repartitionByRange("stretch")
+        copies = stretches.select("document", F.explode("positions").alias("position"))
+        return copies.sortWithinPartitions("position").select("document.*")
 
 
 def mix_sources(

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 
 from keelson.llm import queries
-from keelson.llm.mixing import cycling_weights, mix_sources, named_weights
+from keelson.llm.mixing import STRETCH_POSITIONS, cycling_weights, mix_sources, named_weights
 from tests.llm.corpus import documents, is_native, odd_rows, plain_words, prose
 from tests.support import assert_same_rows, records
 
@@ -85,6 +85,15 @@ def test_every_prefix_of_the_schedule_is_fair(spark, many_partitions):
         assert all(abs(served[source] - served.total() * weight / 4) <= longest for source, weight in weights.items())
 
 
+def test_a_row_that_fills_most_of_the_table_is_copied_by_many_tasks_in_order(spark, many_partitions):
+    rows = uneven_rows() + [(999, "the very same row", "hot")] * 5 * STRETCH_POSITIONS
+    mix = mix_sources(documents(spark, rows, clashing=False), named_weights({"hot": 9}, others=1))
+    scheduled = [row["doc_id"] for row in sorted(records(mix.schedule), key=lambda row: row["position"])]
+    mixed = records(mix.documents().selectExpr("doc_id", "spark_partition_id() AS task"))
+    assert [row["doc_id"] for row in mixed] == scheduled and scheduled.count(999) > 3 * STRETCH_POSITIONS
+    assert len({row["task"] for row in mixed if row["doc_id"] == 999}) > 2
+
+
 def test_a_budget_beyond_the_supply_takes_everything(spark):
     docs = documents(spark, odd_rows())
     mix = mix_sources(docs, named_weights({}, others=1), budget_share=5, max_epochs=1)
