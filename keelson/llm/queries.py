@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import quality
+from keelson.llm.chat import format_in_parts
+from keelson.llm.fingerprints import fingerprint_documents
 from keelson.llm.html.extraction import extract_main_text
 from keelson.llm.language_model.model import train_and_score
 from keelson.llm.licenses import labels_of, scan_licenses
@@ -73,6 +75,16 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with its loss spans, a very long one in several parts."""
+    return format_in_parts(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, which texts with the same paragraphs in any order share."""
+    return fingerprint_documents(_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of greedy word pieces from the production vocabulary."""
     counted = count_tokens(_documents(spark, data_dir), read_word_pieces(piece_model_path(tokenizer_dir)))
