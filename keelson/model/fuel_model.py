@@ -24,6 +24,7 @@ from keelson.functions.cells import lookup
 from keelson.functions.statistics import clamp
 from keelson.model.backbone import TARGET, Backbone
 from keelson.model.training import FEATURES, NUMERIC_FEATURES, SEED
+from keelson.operators.joins import salted_join
 from keelson.scratch import materialize
 from keelson.session import side_by_side
 from keelson.sources.files import Folder
@@ -103,24 +104,32 @@ class FuelModel:
         """For each of the trees' inputs, the place of the feature that it describes."""
         return [*range(len(self.features)), *(at for at, name in enumerate(self.features) if name in NUMERIC_FEATURES)]
 
-    def encode(self, days: DataFrame) -> DataFrame:
-        """Add `INPUTS`, the features as the trees see them: one number for each, then the flags of the numeric ones."""
+    def encode(self, days: DataFrame, row_id: str | None = None) -> DataFrame:
+        """Add `INPUTS`, the features as the trees see them: one number for each, then the flags of the numeric ones.
+
+        The calendar bounds a ship's days. For other rows give a `row_id`, by which a hot or null ship is spread.
+        """
         flags = [F.isnull(feature).cast("int") for feature in self.features if feature in NUMERIC_FEATURES]
         inputs = F.array(*map(self._encoded, self.features), *flags).cast("array<double>")
-        return days.join(self.ship_effects, "ship_id", "left").withColumn(INPUTS, inputs).drop("_ship_effect")
+        if row_id:
+            joined = salted_join(days, self.ship_effects, ["ship_id"], row_id, "left")
+        else:
+            joined = days.join(self.ship_effects, "ship_id", "left")
+        return joined.withColumn(INPUTS, inputs).drop("_ship_effect")
 
-    def correct(self, days: DataFrame) -> DataFrame:
+    def correct(self, days: DataFrame, row_id: str | None = None) -> DataFrame:
         """Add `INPUTS` and `CORRECTION`, what the trees add to the backbone's logarithm."""
+        encoded = self.encode(days, row_id)
         if self.trees is None:
-            return self.encode(days).withColumn(CORRECTION, F.lit(0.0))
-        scored = self.trees.transform(self.encode(days).select("*", self._vector()))
+            return encoded.withColumn(CORRECTION, F.lit(0.0))
+        scored = self.trees.transform(encoded.select("*", self._vector()))
         return scored.withColumn(CORRECTION, F.col(CORRECTION) * TARGET_UNIT).drop("_vector")
 
-    def predict(self, days: DataFrame, name: str = "predicted_foc") -> DataFrame:
+    def predict(self, days: DataFrame, name: str = "predicted_foc", row_id: str | None = None) -> DataFrame:
         """Add the estimate of `foc_eq24`, which is finite and positive whatever the features are."""
         logarithm = self.backbone.log_estimate() + F.col(CORRECTION)
         estimate = F.when(logarithm.isNotNull(), F.exp(clamp(logarithm, -_MAX_LOG, _MAX_LOG)))
-        return self.correct(days).withColumn(name, estimate).drop(INPUTS, CORRECTION)
+        return self.correct(days, row_id).withColumn(name, estimate).drop(INPUTS, CORRECTION)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, with the versions of the software that made it."""

@@ -10,6 +10,7 @@ from keelson.functions.strict_json import as_string, parse_object
 from keelson.model.fuel_model import FuelModel
 from keelson.model.training import NUMERIC_FEATURES
 from keelson.operators.shaping import with_costly_column
+from keelson.scratch import materialize
 from keelson.sources.schemas import HEATING_VALUES, MEASUREMENTS
 
 # The text fields of a request with the values that stand in when they are absent.
@@ -45,7 +46,7 @@ def parse_scenarios(scenarios: DataFrame) -> DataFrame:
 def score_scenarios(scenarios: DataFrame, model: FuelModel) -> DataFrame:
     """The model's answer to every sound request, in base fuel and in tonnes a day of the fuel asked for."""
     estimate = F.when(F.col("status") == "ok", F.col("predicted_foc"))
-    return model.predict(parse_scenarios(scenarios)).select(
+    return model.predict(materialize(parse_scenarios(scenarios)), row_id="scenario_id").select(
         "scenario_id",
         "status",
         "fuel_type",

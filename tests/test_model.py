@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keelson.model import explanation, validation
 from keelson.model.backbone import Backbone
 from keelson.model.estimates import RENEWED_FEATURES, if_just_maintained
-from keelson.model.fuel_model import Boosting, FuelModel
+from keelson.model.fuel_model import INPUTS, Boosting, FuelModel
 from keelson.model.scenarios import parse_scenarios
 from keelson.model.shapley import Condition, Leaf, shapley_values
 from keelson.model.training import FEATURES, sample_days
@@ -258,6 +258,16 @@ def test_every_sound_scenario_gets_a_finite_and_plausible_estimate(spark, data_d
     assert statistics.fmean(1 / 1.5 < ratio < 1.5 for ratio in ratios) > 0.95
 
 
+def test_requests_for_one_ship_or_none_are_shared_by_several_tasks(spark, model, many_partitions):
+    requests = spark.range(40_000).selectExpr("id", "if(id % 2 = 0, 'V1', NULL) AS ship_id")
+    by_ship = FuelModel(model.backbone, ["ship_id"], {}, model.ship_effects.hint("merge"))
+    encoded = by_ship.encode(requests, row_id="id").selectExpr("ship_id", f"{INPUTS}[0]", "spark_partition_id()")
+    shares = Counter(map(tuple, encoded.collect()))
+    effect = model.ship_effects.where("ship_id = 'V1'").first()["_ship_effect"]
+    assert {(ship, value) for ship, value, _ in shares} == {("V1", effect), (None, 0.0)}
+    assert shares.total() == 40_000 and max(shares.values()) < 20_000
+
+
 def test_the_sample_is_fair_and_independent_of_partitioning(spark, data_dir, training):
     sample = keyed(plans.explanation_sample(spark, data_dir), "ship_id", "day")
     assert len(sample) == 3000 and sample.keys() == keyed(sample_days(training.repartition(7)), "ship_id", "day").keys()
