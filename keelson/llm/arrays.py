@@ -96,6 +96,11 @@ def to_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def concatenated(*parts: pa.Array | pa.Scalar) -> pa.Array:
+    """Binary values joined row by row."""
+    return pc.binary_join_element_wise(*[part.cast(pa.large_binary()) for part in (*parts, pa.scalar(b""))])
+
+
 def to_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -115,6 +120,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def runs(values: np.ndarray) -> Iterator[slice]:
+    """The stretches of equal values."""
+    cuts = [*np.flatnonzero(run_starts(values)).tolist(), len(values)]
+    return map(slice, cuts, cuts[1:])
+
+
 def rank_rows(columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sort the distinct rows of columns of natural numbers. Returns each row's rank, and a row of each rank."""
     key, span = 0, 1

@@ -14,17 +14,21 @@ JOBS = (
     queries.license_notices,
     queries.language_model_scores,
     queries.document_fingerprints,
+    queries.benchmark_matches,
     queries.source_mix,
     queries.formatted_conversations,
+    queries.infilled_documents,
     queries.token_counts,
     queries.encoded_documents,
+    queries.token_records,
 )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its rows or show the first few."""
     options = _parser().parse_args(arguments)
-    result = options.job(build_session(options.master), options.data_dir)
+    folders = {"output_dir": options.output_dir} if "output_dir" in options else {}
+    result = options.job(build_session(options.master), options.data_dir, **folders)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -39,5 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, help=inspect.getdoc(job).replace("%", "%%"))
         command.add_argument("data_dir", help="the folder with the table of documents, pages or conversations")
         command.add_argument("--save", help="a new folder for the rows, as Parquet; by default the first few are shown")
+        if "output_dir" in inspect.signature(job).parameters:
+            command.add_argument("--output-dir", help="a new folder in which to keep the records or the index")
         command.set_defaults(job=job)
     return parser

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm import quality
 from keelson.llm.chat import format_in_parts
+from keelson.llm.fill_in_middle import LINES, Infilling, fill_in_middle, original_text
 from keelson.llm.fingerprints import fingerprint_documents
 from keelson.llm.html.extraction import extract_main_text
 from keelson.llm.language_model.model import train_and_score
@@ -15,19 +16,31 @@ from keelson.llm.mixing import cycling_weights, mix_sources
 from keelson.llm.near_duplicates.groups import near_duplicate_groups
 from keelson.llm.near_duplicates.signatures import Similarity
 from keelson.llm.pieces.coding import encode_pieces
+from keelson.llm.records.record_set import write_documents
+from keelson.llm.records.tokenizing import WordEncoder
+from keelson.llm.search.index import build_index
+from keelson.llm.search.scoring import Bm25
 from keelson.llm.tables import read_corpus_table
 from keelson.llm.token_counts import count_tokens, read_word_pieces
 
 SOURCE_WEIGHTS = cycling_weights([1, 2, 3])
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
+RECORD_TOKENIZER, END_OF_DOCUMENT_ID = "word_bpe_49k.json", 2
+INFILLING = Infilling(LINES, rate_percent=100, spm_percent=50, seed=7)
+SEARCH_SCORING = Bm25(k1_tenths=8, b_percent=75)
 
 
-def piece_model_path(tokenizer_dir: str | None = None) -> str:
-    """The production SentencePiece model in the given folder, by default the one that `TOKENIZER_DIR` names."""
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A tokenizer's file in the given folder, by default the one that `TOKENIZER_DIR` names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError("set TOKENIZER_DIR to the folder that holds piece_bpe_32k.model")
-    return os.path.join(folder, "piece_bpe_32k.model")
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
+def piece_model_path(tokenizer_dir: str | None = None) -> str:
+    """The production SentencePiece model."""
+    return tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +118,38 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = quality.TOO_SHORT.rejects(*counts) | quality.REPEATED_PHRASES.rejects(*counts)
     names = [measure.__name__ for measure in measures]
     return judged.select("doc_id", "n_words", *names, base_failed.alias("base_failed"), "kept")
+
+
+def token_records(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Write every document's token ids as a binary record, and list the records as they are read back."""
+    encoder = WordEncoder(tokenizer_path(RECORD_TOKENIZER, tokenizer_dir))
+    written = write_documents(_documents(spark, data_dir), encoder, output_dir, END_OF_DOCUMENT_ID)
+    return written.read(packed=True).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with a stretch of its lines moved to the end, for learning to fill a gap."""
+    infilled = fill_in_middle(_documents(spark, data_dir), INFILLING)
+    return infilled.select("doc_id", "n_units", "form", "prefix_chars", "middle_chars", "output")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every infilled document was cut, with digests of its output and of the text rebuilt from that."""
+    return infilled_documents(spark, data_dir).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("output"), F.col("form"), INFILLING), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index the documents, and find the ten that best match each benchmark item by BM25."""
+    index = build_index(_documents(spark, data_dir), output_dir)
+    hits = index.search(read_corpus_table(spark, data_dir, "benchmark"), 10, SEARCH_SCORING, query_id="item_id")
+    return hits.withColumnRenamed("query_id", "item_id")

@@ -54,3 +54,48 @@ SELECT doc_id,
         AND 100 * len([word FOR word IN words IF NOT regexp_matches(word, '\p{{L}}')]) <= 30 * n_words AS kept
 FROM parts LEFT JOIN covered USING (doc_id)
 """
+
+INFILLING_DIGESTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS units, len(units) AS n,
+        [('0x' || substr(sha256('7:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        array_to_string(units[:a] || [''], '') AS prefix,
+        array_to_string(units[a + 1 : b] || [''], '') AS middle,
+        array_to_string(units[b + 1 :] || [''], '') AS suffix,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain' WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END
+            AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form
+        WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+_TERMS = rf"unnest(regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM counts
+), parts AS (
+    SELECT doc_id, term, tf,
+        floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w,
+        25 + 75 * sum(tf) OVER (PARTITION BY doc_id) * n_docs // n_terms AS m
+    FROM counts, corpus
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark) JOIN parts USING (term) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

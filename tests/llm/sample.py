@@ -6,6 +6,6 @@ import pyarrow as pa
 
 def sql_rows(data_dir: str, statement: str) -> list[dict]:
     connection = duckdb.connect()
-    for table in ("documents", "conversations"):
+    for table in ("documents", "conversations", "benchmark"):
         connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
     return pa.table(connection.sql(statement)).to_pylist()
