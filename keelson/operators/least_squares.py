@@ -1,38 +1,100 @@
-"""Multiple regression per window partition.
+"""Multiple regression per group, entirely in the JVM.
 
-Spark fits one regressor per group (`regr_slope`) or many regressors over a whole table (MLlib), but not
-many regressors per group. Only the fitted columns cross to Python, as one Arrow batch per group.
+Spark fits one regressor per group (`regr_slope`) or many regressors over a whole table (MLlib), but not many
+regressors per group. Here a group is reduced to its count, means and covariances. Spark keeps those centred and merges
+them across tasks, so they lose no digits to a large mean. The small system that they make is solved once per group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# A row with a value beyond this is left out, so that no sum of squares overflows.
+_LARGEST = 1e100
+# A regressor adds nothing if the others leave it no more than this share of its variance, or of its mean square.
+_DEPENDENT, _CONSTANT = 1e-12, 1e-26
+
+# An equation is an array: the factors of the intercept and of the {k} slopes, and then its right side. The first one
+# holds the means and the others the covariances. Gauss-Jordan elimination turns those that add nothing into zeros.
+_ELIMINATE = """
+aggregate(sequence(1, {k}), given, (eqs, i) -> if(
+    eqs[i][i] <= {dependent} * given[i][i] + {constant} * (1 + given[0][i] * given[0][i])
+        OR size(filter(eqs, (eq, at) -> at < i AND eq[at] <> 0)) >= {n_rows},
+    transform(eqs, (eq, at) -> if(at = i, array_repeat(0D, {k} + 2), eq)),
+    transform(eqs, (eq, at) -> zip_with(eq, eqs[i], (own, lead) ->
+        if(at = i, lead / eqs[i][i], own - eq[i] * (lead / eqs[i][i]))))))
+"""
+
+# The shortest solution lies in the span of the remaining equations. Made orthogonal, each of them adds its own part.
+_SHORTEST = """
+aggregate(
+    filter({eliminated}, (eq, at) -> eq[at] <> 0),
+    CAST(array() AS array<array<double>>),
+    (basis, eq) -> concat(basis, array(aggregate(basis, eq, (v, q) -> zip_with(v, q, (a, b) -> a - b * {vq} / {qq})))),
+    basis -> aggregate(basis, array_repeat(0D, {k} + 1), (v, q) ->
+        transform(v, (a, at) -> a + q[at] * q[{k} + 1] / {qq})))
+"""
+
+
+class Law(NamedTuple):
+    """A response to be explained by an intercept and the regressors, from at least `min_rows` rows."""
+
+    response: Column
+    regressors: Sequence[Column]
+    min_rows: int = 1
+
+    def fitted_value(self, coefficients: Column) -> Column:
+        """Apply the fitted coefficients to one row."""
+        return sum((coefficients[at] * regressor for at, regressor in enumerate(self.regressors, 1)), coefficients[0])
 
-def least_squares(
-    response: Column, regressors: Sequence[Column], over: WindowSpec, where: Column, min_rows: int = 1
-) -> Column:
-    """The intercept and slopes, as an array, fitted to the partition's rows that meet `where`.
 
-    Rows with a missing value are left out, and fewer than `min_rows` give null. Where the fit is not
-    unique, as with a constant regressor, the coefficients of least norm are taken.
+def with_fits(rows: DataFrame, key: str, row_id: str, where: Column, laws: Mapping[str, Law]) -> DataFrame:
+    """Add each law's coefficients as `solve` gives them, fitted to the rows of the same key that meet `where`.
+
+    Rows with a missing value are left out. The moments are window aggregates, so rows that are already grouped by the
+    key are neither shuffled nor read again. Only the row with a group's least `row_id` solves the system.
     """
-    width = len(regressors) + 2
+    group, observed, moments, solutions = Window.partitionBy(key), {}, {}, {}
+    for name, (response, regressors, min_rows) in laws.items():
+        values = {f"_{name}_{at}": value for at, value in enumerate([*regressors, response])}
+        is_used = where & (sum(map(F.abs, values.values())) < _LARGEST)
+        observed |= {column: F.when(is_used, value) for column, value in values.items()}
+        moments[name] = co_moments(list(values), group)
+        solved = F.when(F.col("_is_first"), solve(name, len(regressors), min_rows))
+        solutions[name] = F.first(solved, ignorenulls=True).over(group)
+    moments["_is_first"] = F.col(row_id).eqNullSafe(F.min(row_id).over(group))
+    return rows.withColumns(observed).withColumns(moments).withColumns(solutions).drop("_is_first", *observed)
+
 
-    @F.arrow_udf("array<double>")
-    def solve(equations: pa.Array) -> list:
-        table = equations.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-        table = table[np.isfinite(table).all(axis=1)]
-        if len(table) < min_rows:
-            return None
-        return np.linalg.lstsq(table[:, :-1], table[:, -1], rcond=None)[0].tolist()
+def co_moments(columns: Sequence[str], over: WindowSpec | None = None) -> Column:
+    """Aggregate: one array with the count, the means and the covariances of the regressors and, last, the response.
+
+    In each row, all of the columns must be null or none.
+    """
+    covariances = [F.covar_pop(columns[a], columns[b]) for a, b in _pairs(len(columns) - 1)]
+    parts = [F.count(columns[-1]), *map(F.avg, columns), *covariances]
+    return F.array(*[part if over is None else part.over(over) for part in parts])
 
-    return solve(F.when(where, F.array(F.lit(1.0), *regressors, response))).over(over)
+
+def solve(moments: str, n_regressors: int, min_rows: int = 1) -> Column:
+    """From a column of `co_moments`, the intercept and the slopes as an array; null from fewer than `min_rows` rows.
+
+    Where the fit is not unique, as with a constant regressor, the coefficients of least norm are taken.
+    """
+    k, places = n_regressors, range(n_regressors + 1)
+    covariances = {pair: f"{moments}[{at}]" for at, pair in enumerate(_pairs(k), k + 2)}
+    equations = [["1D", *(f"{moments}[{1 + at}]" for at in places)]]
+    equations += [["0D", *(covariances[min(a, b), max(a, b)] for b in places)] for a in range(k)]
+    given = ", ".join(f"array({', '.join(equation)})" for equation in equations)
+    products = {f"{name}q": f"({' + '.join(f'{name}[{at}] * q[{at}]' for at in places)})" for name in "vq"}
+    eliminated = _ELIMINATE.format(k=k, n_rows=f"{moments}[0]", dependent=_DEPENDENT, constant=_CONSTANT)
+    shortest = _SHORTEST.format(k=k, eliminated=eliminated, **products)
+    return F.expr(f"if({moments}[0] >= {min_rows}, transform(array(array({given})), given -> {shortest})[0], NULL)")
 
 
-def fitted_value(coefficients: Column, regressors: Sequence[Column]) -> Column:
-    """Apply coefficients from `least_squares` to one row."""
-    return sum((coefficients[place] * regressor for place, regressor in enumerate(regressors, 1)), coefficients[0])
+def _pairs(n_regressors: int) -> list[tuple[int, int]]:
+    """The covariances that a fit needs, by the places of their columns. The response's own variance is not one."""
+    return list(combinations_with_replacement(range(n_regressors + 1), 2))[:-1]

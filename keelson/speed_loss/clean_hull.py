@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelson.cleaning.features import weather_components
 from keelson.functions.cells import holds
-from keelson.operators.least_squares import fitted_value, least_squares
+from keelson.operators.least_squares import Law, with_fits
 
 # A hull counts as clean for this many days after a cleaning.
 CLEAN_WINDOW_DAYS = 45
@@ -70,12 +70,11 @@ def compare_with_clean_hull(clean: DataFrame) -> DataFrame:
     # The logarithm of a thrust of zero or less is null, which leaves the day out of both thrust curves.
     fuel, thrust = F.log("foc_eq24"), F.log("thrust")
     laws = {
-        "fuel_curve": (fuel, [F.col(name) for name in ("log_v3d23", *weather)], 1),
-        "hull_curve": (thrust, [F.log("speed_through_water"), F.log("displacement")], MIN_REFERENCE_DAYS),
-        "prop_curve": (fuel - thrust, [F.log("me_avg_rpm")], MIN_REFERENCE_DAYS),
+        "fuel_curve": Law(fuel, [F.col(name) for name in ("log_v3d23", *weather)], 1),
+        "hull_curve": Law(thrust, [F.log("speed_through_water"), F.log("displacement")], MIN_REFERENCE_DAYS),
+        "prop_curve": Law(fuel - thrust, [F.log("me_avg_rpm")], MIN_REFERENCE_DAYS),
     }
-    curves = {name: least_squares(y, xs, ship, is_reference, min_days) for name, (y, xs, min_days) in laws.items()}
-    expected = {name: fitted_value(F.col(name), xs) for name, (_, xs, _) in laws.items()}
+    expected = {name: law.fitted_value(F.col(name)) for name, law in laws.items()}
     departures = {
         "reference_foc": F.exp(expected["fuel_curve"]),
         "residual": fuel - expected["fuel_curve"],
@@ -86,7 +85,7 @@ def compare_with_clean_hull(clean: DataFrame) -> DataFrame:
     return (
         mark_reference_days(clean)
         .withColumns({**conditions, "reference_displacement": usual(F.col("displacement"))})
-        .withColumns(curves)
+        .transform(with_fits, "ship_id", "day", is_reference, laws)
         .withColumns(departures)
         .where(~F.col("speed_suspect"))
     )

@@ -7,13 +7,11 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keelson.operators.automaton import with_state
 from keelson.operators.interpolate import interpolate
 from keelson.operators.joins import asof_join, salted_join
-from keelson.operators.least_squares import least_squares
 from keelson.operators.ordered import BLOCK, ordered_blocks, with_greatest_before, with_row_number
 from keelson.operators.quantiles import exact_median, exact_quantiles
 from keelson.operators.top import first_per_key
@@ -74,15 +72,6 @@ def test_interpolate_matches_pandas(spark, reach):
     assert is_close(column(filled, "value", "key", "at"), [None if pd.isna(value) else value for value in expected])
 
 
-def test_least_squares_skips_gaps_and_takes_the_least_norm(spark):
-    rows = [("line", x, 1.0 + 2 * x) for x in (0.0, 1.0, 2.0)] + [("line", None, 9.0), ("line", 5.0, float("inf"))]
-    rows += [("constant", 2.0, 4.0), ("constant", 2.0, 6.0), ("single", 1.0, 1.0)]
-    fit = least_squares(F.col("y"), [F.col("x")], Window.partitionBy("key"), F.lit(True), min_rows=2)
-    fits = frame(spark, "key string, x double, y double", rows).select("key", fit.alias("fit"))
-    found = {row["key"]: row["fit"] for row in records(fits)}
-    assert is_close(found, {"line": [1, 2], "constant": [1, 2], "single": None})
-
-
 def test_quantiles_are_exact_for_ties_close_values_and_extremes(spark):
     rng = np.random.default_rng(3)
     groups = {

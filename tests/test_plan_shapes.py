@@ -40,7 +40,7 @@ def test_unused_cleaning_steps_cost_nothing(plan_of):
 
 def test_nothing_is_shuffled_between_the_maintenance_clocks_and_the_fleet_summary(plan_of):
     after_last_shuffle, before = plan_of("fleet_summary").split("Exchange", 1)
-    assert "ArrowWindowPython" in after_last_shuffle
+    assert "Window" in after_last_shuffle and "Python" not in after_last_shuffle + before
     assert "Union" in before.splitlines()[1]
 
 
