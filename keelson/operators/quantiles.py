@@ -9,10 +9,13 @@ infinitely low or high. A buffer thus holds a few million counts at the very mos
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.functions.cells import lookup
 from keelson.functions.statistics import lower_median, value_at_share
 from keelson.operators.joins import attach_summary, salted_join
 from keelson.scratch import materialize
@@ -22,27 +25,79 @@ _DIGITS = (11, 32, 53)
 # Rounding multiplies, so values that might overflow are scaled down for it.
 _HUGE, _SCALE = 2.0**900, 2.0**-64
 
+# So few values fit a buffer as they are, and need no narrowing down.
+BUFFER_VALUES = 1 << 19
+_BINS = 1024
 
-def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """One row per key with the median of the non-null values; the mean of the middle two for an even count."""
-    middle = _order_statistics(rows, keys, column, {"_low": lower_median, "_high": partial(value_at_share, share=0.5)})
+
+class _Range(NamedTuple):
+    """Limits between which a group's middle lies, and the most distinct values that there can be."""
+
+    low: float
+    high: float
+    n_values: int
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str, at_most: float = math.inf) -> DataFrame:
+    """One row per key with the median of the non-null values; the mean of the middle two for an even count.
+
+    Knowing that there are `at_most` so many rows can save passes. It does not change the result.
+    """
+    middles = {"_low": lower_median, "_high": partial(value_at_share, share=0.5)}
+    middle = _order_statistics(rows, keys, column, middles, _DIGITS[-1:] if at_most <= BUFFER_VALUES else _DIGITS)
     return middle.select(*keys, (F.col("_low") / 2 + F.col("_high") / 2).alias(name))
 
 
+def weighted_medians(
+    rows: DataFrame, key: Column, value: Column, weight: str, at_most: float, buffer_values: int = BUFFER_VALUES
+) -> list[tuple[float, int]]:
+    """For each of a few keys, in their order, the exact weighted median of its finite values and their number.
+
+    A weight is a positive whole number, and counts as so many copies of its value. While a key may have more values
+    than fit a buffer, a histogram narrows down where its middle lies. Values outside are then moved to the ends of
+    that range, which leaves the median as it is.
+    """
+    rows, middle = rows.select(key.alias("key"), value.alias("value"), F.col(weight).alias("weight")), F.col("value")
+    if at_most > buffer_values:
+        whole = rows.groupBy("key").agg(F.min("value"), F.max("value"), F.count("*")).collect()
+        ranges = {name: _Range(*extent) for name, *extent in whole}
+        while any(each.n_values > max(buffer_values, 2) for each in ranges.values()):
+            ranges = _narrowed(rows, ranges)
+        if ranges:
+            low, high = _limits(ranges)
+            middle = F.least(F.greatest(middle, low), high)
+    found = rows.groupBy("key").agg(F.percentile(middle, 0.5, F.col("weight")), F.count("*")).collect()
+    return [(median, count) for _, median, count in sorted(found)]
+
+
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
     """One row per key with `n_values` and, for each named share, the sorted value at position floor(n * share)."""
     return _order_statistics(rows, keys, column, {name: partial(value_at_share, share=s) for name, s in shares.items()})
 
 
+def rounded(column: str, digits: int) -> Column:
+    """A double to the nearest number of so many significant binary digits, by Veltkamp's splitting."""
+    if digits == _DIGITS[-1]:
+        return F.col(column)
+    scale = f"if(abs({column}) > {_HUGE!r}, {_SCALE!r}, 1e0)"
+    spread = f"({column} * {scale} * {2 ** (_DIGITS[-1] - digits) + 1}e0)"
+    return F.expr(f"nanvl(({spread} - ({spread} - {column} * {scale})) / {scale}, {column})")
+
+
 def _order_statistics(
-    rows: DataFrame, keys: Sequence[str], column: str, statistics: Mapping[str, Callable[[str], Column]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    statistics: Mapping[str, Callable[[str], Column]],
+    digits: Sequence[int] = _DIGITS,
 ) -> DataFrame:
     values = rows.select(*keys, F.col(column).cast("double").alias("_value"))
     aggregates = [F.count("_value").alias("n_values"), *[pick(name).alias(name) for name, pick in statistics.items()]]
-    found = values.withColumns(dict.fromkeys(statistics, _rounded(_DIGITS[0]))).groupBy(*keys).agg(*aggregates)
+    passes = [rounded("_value", count) for count in digits]
+    found = values.withColumns(dict.fromkeys(statistics, passes[0])).groupBy(*keys).agg(*aggregates)
     # Salting by the input partition as well as by the value spreads even a group whose values are all equal.
     salt = F.struct("_value", F.spark_partition_id())
-    for known, wanted in zip(map(_rounded, _DIGITS), map(_rounded, _DIGITS[1:])):
+    for known, wanted in zip(passes, passes[1:]):
         if keys:
             joined = salted_join(values, materialize(found), keys, salt, size="n_values")
         else:
@@ -55,10 +110,23 @@ def _order_statistics(
     return found
 
 
-def _rounded(digits: int) -> Column:
-    """`_value` to the nearest number of so many significant binary digits, by Veltkamp's splitting."""
-    if digits == _DIGITS[-1]:
-        return F.col("_value")
-    scale = f"if(abs(_value) > {_HUGE!r}, {_SCALE!r}, 1e0)"
-    spread = f"(_value * {scale} * {2 ** (_DIGITS[-1] - digits) + 1}e0)"
-    return F.expr(f"nanvl(({spread} - ({spread} - _value * {scale})) / {scale}, _value)")
+def _limits(ranges: Mapping[int, _Range]) -> list[Column]:
+    return [lookup(F.col("key"), {key: each[end] for key, each in ranges.items()}) for end in (0, 1)]
+
+
+def _narrowed(rows: DataFrame, ranges: Mapping[int, _Range]) -> dict[int, _Range]:
+    """Cut each range into bins and keep the one with the middle, or the gap between two if the middle falls there."""
+    value, (low, high) = F.col("value"), _limits(ranges)
+    inside = F.zeroifnull(F.floor(F.try_divide(value / 2 - low / 2, high / 2 - low / 2) * _BINS))
+    place = F.when(value < low, -1).when(value > high, _BINS + 2).when(value == high, _BINS + 1).otherwise(inside)
+    extent = [F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n_values")]
+    counted = rows.groupBy("key", place.alias("bin")).agg(F.sum("weight").alias("weight"), *extent)
+    narrowed = {}
+    for key, bins in counted.toArrow().to_pandas().sort_values("bin").groupby("key"):
+        so_far = bins["weight"].cumsum().to_numpy()
+        first, last = bins.iloc[np.searchsorted(so_far, [(so_far[-1] - 1) // 2, so_far[-1] // 2], "right")].itertuples()
+        if first.bin == last.bin and first.low < first.high:
+            narrowed[key] = _Range(first.low, first.high, first.n_values)
+        else:
+            narrowed[key] = _Range(first.high, last.low, 2)
+    return narrowed
