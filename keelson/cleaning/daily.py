@@ -1,5 +1,6 @@
 """The clean daily table, on which every analysis of the fleet rests."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,8 @@ def enrich_days(
     """Scrub, fill and enrich parsed reports, keeping the working columns as well as `CLEAN_COLUMNS`.
 
     Scrubbing comes before filling so that no impossible value is spread, and filling before the physics so
-    that days without a displacement are not lost to it. All windows share one shuffle by ship. When only
-    some ships are cleaned, `offsets` are the `ship_offsets` of the whole fleet.
+    that days without a displacement are not lost to it. All windows share one shuffle by ship. By default,
+    `offsets` are the `ship_offsets` of these reports.
     """
     ship_facts = with_ship_type(ship_offsets(parsed, scope) if offsets is None else offsets, ships)
     return (
@@ -72,13 +73,19 @@ def enrich_days(
 
 
 def clean_daily(
-    reports: DataFrame, events: DataFrame, ships: DataFrame, needed: Sequence[str] = ("voyage", *MEASUREMENTS)
+    reports: DataFrame,
+    events: DataFrame,
+    ships: DataFrame,
+    needed: Sequence[str] = ("voyage", *MEASUREMENTS),
+    n_reports: float = math.inf,
 ) -> DataFrame:
     """One clean row per ship and day, from raw reports, aligned maintenance events and the register.
 
-    `needed` does not change the rows. It names the cells that their user will need, which are then read only once.
+    The last two arguments do not change the rows. `needed` names the cells that their user will need, which are then
+    read only once. Knowing `n_reports` spares a small fleet's median the passes that a large one needs.
     """
-    return enrich_days(parse_reports(reports, bundled=needed), events, ships).select(*CLEAN_COLUMNS)
+    parsed = parse_reports(reports, bundled=needed)
+    return enrich_days(parsed, events, ships, offsets=ship_offsets(parsed, n_reports=n_reports)).select(*CLEAN_COLUMNS)
 
 
 def read_clean_daily(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

@@ -1,8 +1,9 @@
 """Filling the two measurements that ships most often leave out: sea temperature and displacement."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.cleaning.scrub import if_possible
@@ -24,30 +25,26 @@ def impute_sea_temp(days: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return interpolated.withColumn("sea_water_temp", F.coalesce("sea_water_temp", typical))
 
 
-def ship_offsets(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each ship's `offset_used`: the median of what it weighs besides its cargo, in hull, ballast, fuel and stores.
+def daily_offset() -> Column:
+    """What the ship weighed besides its cargo, in hull, ballast, fuel and stores; null unless it reported both."""
+    return if_possible("displacement") - F.col("cargo_on_board")
 
-    A ship that never reports both weights takes the median over all ships' days, and `is_borrowed` says so.
-    """
-    return median_offsets(daily_offsets(parsed, scope), scope)
 
+def ship_offsets(parsed: DataFrame, scope: Sequence[str] = (), n_reports: float = math.inf) -> DataFrame:
+    """Each ship's `offset_used`, the median of its `daily_offset`. A bound `n_reports` on the rows can save passes.
 
-def daily_offsets(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each ship's `offsets`, at most one per day. Gathered, they serve all passes of the fleet's median."""
-    offset = if_possible("displacement") - F.col("cargo_on_board")
-    return parsed.groupBy(*scope, "ship_id").agg(F.collect_list(offset).alias("offsets"))
+    A ship that never reports both weights takes the median over all ships' days, and `is_borrowed` says so.
+    """
+    ships = _gathered_offsets(parsed, scope)
+    days = ships.withColumn("offset", F.explode_outer("offsets"))
+    fleet = exact_median(days, scope, "offset", "fleet_offset", at_most=n_reports)
+    with_fleet = salted_join(ships, fleet, scope, "ship_id") if scope else attach_summary(ships, fleet)
+    return with_fleet.select(*scope, *_own_or_borrowed(F.col("fleet_offset")))
 
 
-def median_offsets(ships: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The `ship_offsets` from the `daily_offsets` of all ships."""
-    fleet = exact_median(ships.withColumn("offset", F.explode_outer("offsets")), scope, "offset", "fleet_offset")
-    with_fleet = salted_join(ships, fleet, scope, "ship_id") if scope else attach_summary(ships, fleet)
-    return with_fleet.select(
-        *scope,
-        "ship_id",
-        F.coalesce(median_of(F.col("offsets")), "fleet_offset").alias("offset_used"),
-        (F.size("offsets") == 0).alias("is_borrowed"),
-    )
+def some_ship_offsets(parsed: DataFrame, fleet_offset: float | None) -> DataFrame:
+    """The `ship_offsets` of part of a fleet whose median is known."""
+    return _gathered_offsets(parsed).select(*_own_or_borrowed(F.lit(fleet_offset)))
 
 
 def impute_displacement(scrubbed: DataFrame, offsets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -58,3 +55,13 @@ def impute_displacement(scrubbed: DataFrame, offsets: DataFrame, scope: Sequence
         "displacement": F.coalesce("displacement", estimate),
     }
     return scrubbed.join(offsets, [*scope, "ship_id"], "left").withColumns(filled)
+
+
+def _gathered_offsets(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each ship's `offsets`, at most one per day. Gathered, they serve all passes of the fleet's median."""
+    return parsed.groupBy(*scope, "ship_id").agg(F.collect_list(daily_offset()).alias("offsets"))
+
+
+def _own_or_borrowed(fleet_offset: Column) -> list[Column]:
+    offset = F.coalesce(median_of(F.col("offsets")), fleet_offset)
+    return [F.col("ship_id"), offset.alias("offset_used"), (F.size("offsets") == 0).alias("is_borrowed")]

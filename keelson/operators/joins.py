@@ -1,6 +1,8 @@
 """Joins by time, joins on hot keys, and attaching a table's summary to its rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +13,10 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = MAX_SALTS = 10_000
 
+# A lookup spells out up to so many values for the scan. Parquet tests a longer list than `_VALUES_PER_LIST` against a
+# page only by the list's least and greatest value, which skips next to nothing.
+MAX_LOOKUP_VALUES, _VALUES_PER_LIST = 1_000, 10
+
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: str) -> DataFrame:
     """Give each left row the latest non-null value of every other right column, as of its `on` value.
@@ -59,6 +65,20 @@ def salted_join(
     return salted(rows, F.pmod(F.xxhash64(row_id), salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that agree with one of the keys on all of its columns.
+
+    If the keys' first column has few values, they are also pushed into the scan, so that files sorted by that column
+    are read only where they hold them.
+    """
+    leading = keys.columns[0]
+    values = [value for (value,) in keys.select(leading).dropna().distinct().take(MAX_LOOKUP_VALUES + 1)]
+    if len(values) <= MAX_LOOKUP_VALUES:
+        lists = (values[at : at + _VALUES_PER_LIST] for at in range(0, len(values), _VALUES_PER_LIST))
+        stored = stored.where(reduce(or_, map(F.col(leading).isin, lists), F.lit(False)))
+    return stored.join(keys, keys.columns, "semi").select(*stored.columns)
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row table, read as a scalar subquery."""
     only_row = summary.select(F.struct(*summary.columns)).scalar()

@@ -43,6 +43,11 @@ class Fleet:
         """The maintenance log on the day axis."""
         return align_events(self.table("maintenance_events"))
 
+    @cached_property
+    def n_reports(self) -> int:
+        """The number of raw reports, which Parquet files tell without being read."""
+        return self.table("noon_reports").count()
+
     @cached_property
     def parsed(self) -> DataFrame:
         """One report per ship and day, as numbers."""
@@ -51,11 +56,11 @@ class Fleet:
     @cached_property
     def clean(self) -> DataFrame:
         """The clean daily table."""
-        return clean_daily(self.table("noon_reports"), self.events, self.ships)
+        return clean_daily(self.table("noon_reports"), self.events, self.ships, n_reports=self.n_reports)
 
     def clean_for(self, *cells: str) -> DataFrame:
         """The clean daily table, planned for a user that needs only what comes from these cells."""
-        return clean_daily(self.table("noon_reports"), self.events, self.ships, cells)
+        return clean_daily(self.table("noon_reports"), self.events, self.ships, cells, self.n_reports)
 
     @cached_property
     def clean_core(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach. Nothing here overwrites."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,10 +9,19 @@ class Folder:
     """A folder addressed by a Spark path: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self._spark, self.path = spark, str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's address for code in tasks, which would take a path without a scheme for its own disk."""
+        return self._hadoop_path(self.qualified().path).toUri().toASCIIString()
+
+    def qualified(self) -> "Folder":
+        """The same folder by an absolute path that names its file system."""
+        return Folder(self._spark, self._file_system.makeQualified(self._hadoop_path(self.path)).toString())
+
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path}/{name}"
@@ -41,6 +52,12 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that nobody can see half written."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        self.rename(draft, name)
+
     def make_folder(self, name: str) -> None:
         """Create a subfolder unless it exists."""
         self._file_system.mkdirs(self._entry(name))

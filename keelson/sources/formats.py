@@ -14,14 +14,21 @@ _WRITE_OPTIONS = {"csv": _CSV_DIALECT, "json": {"ignoreNullFields": False}}
 # With a null marker that no text holds, only a bare empty cell is null and a quoted one stays an empty text.
 _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0"}}
 
+# Parquet notes the least and greatest value of every page. In sorted files, small pages let a filter skip other keys.
+SMALL_PAGES = {"parquet.page.row.count.limit": 512}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table lies on disk: its format, the columns whose values get subfolders, and the order within those."""
+    """How a table lies on disk: its format, the columns whose values get subfolders, and the order within those.
+
+    `file_order` sorts each file by itself, which is cheaper than `order` and enough to find a key quickly.
+    """
 
     file_format: str = "parquet"
     folder_by: Sequence[str] = ()
     order: Sequence[Column | str] = ()
+    file_order: Sequence[str] = ()
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that gathers a small subfolder into one file and splits a large one over many tasks."""
@@ -29,8 +36,10 @@ class Layout:
             rows = rows.orderBy(*self.folder_by, *self.order)
         elif self.folder_by:
             rows = rows.hint("rebalance", *self.folder_by)
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS.get(self.file_format, {}))
-        return writer.partitionBy(*self.folder_by)
+        options = _WRITE_OPTIONS.get(self.file_format, {})
+        if self.file_order:
+            rows, options = rows.sortWithinPartitions(*self.folder_by, *self.file_order), options | SMALL_PAGES
+        return rows.write.format(self.file_format).options(**options).partitionBy(*self.folder_by)
 
 
 PARQUET, JSON, CSV = map(Layout, FORMATS)

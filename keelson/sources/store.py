@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keelson.operators.joins import lookup_join
 from keelson.operators.top import first_per_key
 from keelson.scratch import scratch_folder
 from keelson.session import side_by_side
@@ -36,11 +37,15 @@ _BUCKET, _REVISION = "bucket", "revision"
 
 @dataclass(frozen=True)
 class Keyed:
-    """A table with one row per `key`. In SQL, `bucket` maps a key to one of few numbers, and `visible` hides rows."""
+    """A table with one row per `key`. In SQL, `bucket` maps a key to one of few numbers, and `visible` hides rows.
+
+    A new row takes the place of the stored one or, in a table with one other column that is `summed`, is added to it.
+    """
 
     key: Sequence[str]
     bucket: str
     visible: str = "true"
+    summed: str | None = None
 
 
 class Store:
@@ -80,7 +85,7 @@ class Store:
         """The table as last committed.
 
         Of a keyed table, `matching` picks the rows that agree with one of its own on all of its columns. These must
-        determine the bucket, and no other bucket is read.
+        determine the bucket. No other bucket is read, and for a few keys only the pages that hold them.
         """
         table = self._latest()["tables"][name]
         rows = self._scan(name, table, self._folders(table))
@@ -90,7 +95,7 @@ class Store:
         if matching is not None:
             buckets = [row[0] for row in matching.selectExpr(keyed.bucket).distinct().collect()]
             nearby = rows.where(F.col(_BUCKET).isin(buckets))
-            rows = nearby.join(matching, matching.columns, "semi").select(*rows.columns)
+            rows = lookup_join(nearby, matching)
         return _last_revisions(rows, keyed).where(keyed.visible).drop(_BUCKET, _REVISION)
 
     def has_applied(self, step: str, batch_id: int) -> bool:
@@ -111,9 +116,7 @@ class Store:
         state["number"] += 1
         if step is not None:
             state["batches"][step] = batch_id
-        draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
-        self.folder.write_text(draft, json.dumps(state))
-        self.folder.rename(draft, _commit_file(state["number"]))
+        self.folder.publish_text(_commit_file(state["number"]), json.dumps(state))
         for folder in self._own_folders - in_use:
             self.folder.remove(folder)
         self._own_folders = (self._own_folders & in_use | changes.replaceable) - changes.permanent
@@ -190,7 +193,7 @@ class Commit:
             n_kept, age = n_kept - (MERGED_AT_ONCE - 1), age // MERGED_AT_ONCE
         if merged := table["folders"][n_kept:]:
             rows = _last_revisions(rows.unionByName(self._store._scan(name, table, merged)), keyed)
-        layout = Layout(folder_by=[_BUCKET])
+        layout = Layout(folder_by=[_BUCKET], file_order=keyed.key)
         folders = [*table["folders"][:n_kept], self._new_folder(name, layout.writer(rows).save)]
         self._tables[name] = {**table, **_description(rows, layout), "folders": folders, "revision": revision}
 
@@ -209,6 +212,9 @@ class Commit:
 
 
 def _last_revisions(rows: DataFrame, keyed: Keyed) -> DataFrame:
+    if keyed.summed:
+        merged = F.sum(keyed.summed).alias(keyed.summed), F.max(_REVISION).alias(_REVISION)
+        return rows.groupBy(*keyed.key, _BUCKET).agg(*merged).where(F.col(keyed.summed) != 0)
     return first_per_key(rows, keyed.key, [F.desc(_REVISION)])
 
 

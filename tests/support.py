@@ -70,6 +70,19 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the scans of files hand on when the rows are computed."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        (query := rows.select("*")).collect()
+    finally:
+        rows.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    assert scans
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def local_path(location: str) -> Path:
     """The local path behind a Spark path."""
     return Path(urlparse(location).path)
