@@ -1,15 +1,20 @@
 """Cleaning noon reports, step by step and as a whole."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelson.cleaning import features, impute, profile
+from keelson.cleaning import features, gate, impute, profile
 from keelson.cleaning.daily import enrich_days
 from keelson.cleaning.fuel import with_fuel_target
 from keelson.cleaning.reports import DAY_KEY, count_repeats
 from keelson.cleaning.scrub import SCRUBBED_COLUMNS, audit, scrub
+from keelson.operators.expectations import Check
 from keelson.plans.fleet import Fleet
-from keelson.scratch import materialize
+from keelson.scratch import materialize, scratch_folder
 from keelson.sources.formats import Layout
+from keelson.sources.runs import RunTable
 from keelson.sources.store import Store
 
 AUDIT = "audit"
@@ -77,6 +82,18 @@ def clean_daily_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Fleet(spark, data_dir).save_clean(Store(spark, output_dir))
 
 
+def clean_table_gate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, checks: Sequence[Check] = ()
+) -> DataFrame:
+    """Offer the clean and the raw daily table for release, and return what every check found in each."""
+    fleet, folder = Fleet(spark, data_dir), output_dir or scratch_folder(spark, "output")
+    reports, runs = fleet.table("noon_reports"), {name: RunTable(spark, f"{folder}/{name}") for name in ("clean", "raw")}
+    gate.release_clean_table(reports, fleet.events, fleet.ships, runs["clean"], checks)
+    gate.release_raw_table(reports, runs["raw"], checks)
+    clean, raw = (table.last_verdict().select(F.lit(stage).alias("stage"), "*") for stage, table in runs.items())
+    return clean.union(raw)
+
+
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each ship's reporting is repeated, missing, masked, scrubbed and usable."""
     return profile.ship_profile(Fleet(spark, data_dir).table("noon_reports"))
@@ -88,4 +105,5 @@ def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_displacement(fleet: Fleet) -> DataFrame:
-    return impute.impute_displacement(scrub(fleet.parsed), impute.ship_offsets(fleet.parsed))
+    offsets = impute.ship_offsets(fleet.parsed, n_reports=fleet.n_reports)
+    return impute.impute_displacement(scrub(fleet.parsed), offsets)
