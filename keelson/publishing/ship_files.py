@@ -1,16 +1,19 @@
 """A folder per ship, so that one ship's results can be fetched without touching the rest of the fleet."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.cells import folder_name
 from keelson.maintenance.events import ALIGNED_COLUMNS
 from keelson.maintenance.history import last_propeller_condition
 from keelson.operators.joins import salted_join
-from keelson.sources.formats import Layout
+from keelson.sources.files import Folder
+from keelson.sources.formats import Layout, reader
 from keelson.sources.store import Store
+from keelson.sources.task_files import is_file, new_file
 from keelson.speed_loss.series import LOSS_COLUMNS
 from keelson.speed_loss.state import ATTRIBUTION_COLUMNS, LATEST_COLUMNS, ship_states
 
@@ -21,8 +24,8 @@ LATEST, HISTORY, TIMELINE = "latest", "history", "maintenance-timeline"
 def publish_ship_files(series: DataFrame, events: DataFrame, store: Store) -> None:
     """Replace every ship's folder `ship=<folder_name(id)>`, which holds one `file_kind=` subfolder per output.
 
-    An output is JSON lines in day order, each with `ship_id`, `day` and one `record`. A ship without events
-    has no timeline lines.
+    An output is JSON lines in day order, each with `ship_id`, `day` and one `record`. The timeline of a ship
+    without events is an empty file. All ships lie in `store.location(SHIPS)`, which holds nothing of an earlier run.
     """
     ships = series.select("ship_id").distinct()
     states = ship_states(series).join(last_propeller_condition(events), "ship_id", "left")
@@ -34,19 +37,47 @@ def publish_ship_files(series: DataFrame, events: DataFrame, store: Store) -> No
         .withColumn("ship", folder_name(F.col("ship_id")))
     )
     order = ["day", F.variant_get("record", "$.event_id", "long")]
+    uneventful = ships.join(events.select("ship_id").distinct(), "ship_id", "anti")
+
+    def write(path: str) -> None:
+        Layout("json", folder_by=["ship", "file_kind"], order=order).writer(lines).save(path)
+        files = uneventful.select(_empty_timeline(Folder(store.spark, path)).alias("uri"))
+        files.mapInArrow(_create_empty, files.schema).write.format("noop").mode("append").save()
+
     with store.commit() as commit:
-        commit.replace(SHIPS, lines, Layout("json", folder_by=["ship", "file_kind"], order=order))
+        commit.replace_folder(SHIPS, write)
 
 
 def inventory(store: Store) -> DataFrame:
-    """For each ship and output as stored, the number of records and the days that they span."""
-    lines = store.read(SHIPS).select("ship_id", "file_kind", "day")
-    empty_timelines = lines.where(F.col("file_kind") == LATEST).select("ship_id", F.lit(TIMELINE), F.lit(None))
+    """For each ship and output on disk, the number of records and the days that they span. A lost one has no row."""
+    folder = Folder(store.spark, store.location(SHIPS))
+    lines = reader(store.spark, "ship_id string, day int, ship string, file_kind string", "json").load(folder.path)
+
+    @F.arrow_udf("boolean")
+    def exists(uris: pa.Array) -> pa.Array:
+        return pa.array(map(is_file, uris.to_pylist()), pa.bool_())
+
+    uneventful = lines.where(F.col("file_kind") == LATEST).where(exists(_empty_timeline(folder)))
+    empty_timelines = uneventful.withColumns({"file_kind": F.lit(TIMELINE), "day": F.lit(None)})
     outputs = lines.union(empty_timelines).groupBy("ship_id", "file_kind")
     span = [F.min("day").alias("first_day"), F.max("day").alias("last_day")]
     return outputs.agg(F.count("day").alias("n_records"), *span)
 
 
+def _empty_timeline(folder: Folder) -> Column:
+    """Where a ship's timeline lies if it is empty. Spark's writers make no file for a subfolder without rows."""
+    ship = folder_name(F.col("ship_id"))
+    return F.concat(F.lit(f"{folder.uri}/ship="), ship, F.lit(f"/file_kind={TIMELINE}/empty.json"))
+
+
+def _create_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri in batch["uri"].to_pylist():
+            with new_file(uri) as out:
+                out.write(b"")
+        yield batch
+
+
 def _lines(rows: DataFrame, kind: str, day: str, fields: Sequence[str]) -> DataFrame:
     """Rows as lines of one output. As variants, records of different shapes can share a single write."""
     record = F.to_variant_object(F.struct(*fields)).alias("record")
