@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 
 from keelson.alerts.readings import AlertPolicy
 from keelson.cleaning.daily import read_clean_daily
+from keelson.cleaning.gate import CLEAN_BUCKETS, release_clean_table, release_raw_table
 from keelson.intake.submissions import EXPECTED_ROWS, validate
 from keelson.maintenance.events import align_events
-from keelson.model.accuracy import Accuracy
-from keelson.model.fuel_model import Boosting, FuelModel
+from keelson.model.accuracy import MeasuredModel
+from keelson.model.fuel_model import Boosting
+from keelson.operators.expectations import read_checks
 from keelson.plans import (
     agreement,
     alerts,
@@ -30,11 +32,13 @@ from keelson.plans.fleet import Fleet
 from keelson.publishing.results import publish_results
 from keelson.session import build_session
 from keelson.sources.formats import FORMATS, Layout
+from keelson.sources.runs import RunTable
 from keelson.sources.store import Store
 from keelson.sources.tables import read_submission_files, read_table
 from keelson.streaming.agreement import start_agreement_statistics
 from keelson.streaming.alerts import start_active_alerts, start_alert_dispatch
-from keelson.streaming.inbox import watch_inbox, watch_report_files
+from keelson.streaming.inbox import watch_inbox, watch_noon_files, watch_report_files
+from keelson.streaming.inference import load_history, pin_model, start_clean_releases, start_publishing
 from keelson.streaming.refresh import start_results_refresh
 from keelson.streaming.reports import start_report_upsert
 from keelson.streaming.uploads import start_upload_cleaning
@@ -46,10 +50,12 @@ _STREAMS = {
     "uploads": (start_upload_cleaning, "noon_reports", True),
     "reports": (start_report_upsert, "noon_reports", False),
     "results": (start_results_refresh, "noon_reports", True),
+    "clean-tables": (start_clean_releases, "noon_files", True),
     "alerts": (start_alert_dispatch, "loss_readings", False),
     "active-alerts": (start_active_alerts, "loss_readings", False),
     "agreement": (start_agreement_statistics, "fuel_checks", False),
 }
+_CSV_WATCHERS = {"noon_reports": watch_report_files, "noon_files": watch_noon_files}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -89,8 +95,37 @@ def _publish(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     clean = read_clean_daily(spark, options.clean, options.clean_format)
     events = align_events(read_table(spark, options.data_dir, "maintenance_events", optional=True))
-    saved, accuracy = FuelModel.load(spark, options.model_dir), Accuracy.load(spark, options.model_dir)
-    publish_results(clean, saved, events, Store(spark, options.output_dir), accuracy)
+    with Store(spark, options.output_dir).commit() as commit:
+        publish_results(clean, MeasuredModel.load(spark, options.model_dir), events, commit)
+
+
+def _release(options: argparse.Namespace) -> int:
+    """Release a table as a new run if it meets its expectations; the exit status is 1 if it is refused."""
+    spark = build_session(options.master)
+    runs, checks = RunTable(spark, options.runs_dir), read_checks(options.checks) if options.checks else []
+    if options.table:
+        verdict = runs.offer(spark.read.parquet(options.table), checks)
+    elif options.raw:
+        verdict = release_raw_table(read_table(spark, options.raw, "noon_reports"), runs, checks)
+    else:
+        fleet = Fleet(spark, options.clean)
+        reports = fleet.table("noon_reports")
+        verdict = release_clean_table(reports, fleet.events, fleet.ships, runs, checks, options.buckets)
+    for name, blocking, n_rows, n_bad in verdict.outcomes:
+        print(f"{name:24}{n_bad} bad of {n_rows}{'' if blocking else ' (not blocking)'}")
+    print("released" if verdict.passed else "refused")
+    return int(not verdict.passed)
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Publish the three documents whenever a clean table is released."""
+    spark = build_session(options.master)
+    store = Store(spark, options.output_dir)
+    if options.new_model_dir:
+        pin_model(store, options.new_model_dir)
+    events = align_events(read_table(spark, options.data_dir, "maintenance_events", optional=True))
+    runs = RunTable(spark, options.runs_dir)
+    start_publishing(runs, options.model_dir, events, store, options.every).awaitTermination()
 
 
 def _check_submission(options: argparse.Namespace) -> int:
@@ -112,16 +147,20 @@ def _watch(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     start, table, needs_fleet = _STREAMS[options.stream]
     start = _with_options(start, options, "policy", "buckets")
+    if options.csv and table not in _CSV_WATCHERS:
+        raise SystemExit("only noon reports can arrive as CSV")
+    store = Store(spark, options.output_dir)
     if needs_fleet:
         if not options.data_dir:
             raise SystemExit(f"the {options.stream} stream needs --data-dir for the maintenance log and the register")
-        fleet = Fleet(spark, options.data_dir)
+        fleet = Fleet(spark, options.data_dir, optional_tables=["noon_reports"])
         start = partial(start, events=fleet.events, ships=fleet.ships)
-    if options.csv and table != "noon_reports":
-        raise SystemExit("only noon reports can arrive as CSV")
-    watch = watch_report_files if options.csv else partial(watch_inbox, table=table)
+        if table == "noon_files":
+            load = _with_options(load_history, options, "buckets")
+            load(fleet.table("noon_reports"), fleet.events, fleet.ships, store)
+    watch = _CSV_WATCHERS[table] if options.csv else partial(watch_inbox, table=table)
     arriving = watch(spark, options.inbox, max_files=options.max_files)
-    start(arriving, store=Store(spark, options.output_dir), every=options.every).awaitTermination()
+    start(arriving, store=store, every=options.every).awaitTermination()
 
 
 def _outputs(options: argparse.Namespace) -> None:
@@ -170,6 +209,22 @@ def _parser() -> argparse.ArgumentParser:
         publish.add_argument(option, required=True)
     publish.add_argument("--clean-format", choices=("parquet", "csv"), default="parquet")
 
+    release = command("release", _release)
+    release.add_argument("runs_dir", help="the folder of the table's runs")
+    offered = release.add_mutually_exclusive_group(required=True)
+    offered.add_argument("--clean", metavar="DATA_DIR", help="offer the clean daily table of a data folder")
+    offered.add_argument("--raw", metavar="DATA_DIR", help="offer a data folder's reports without cleaning them")
+    offered.add_argument("--table", help="offer any Parquet table, judged by --checks alone")
+    release.add_argument("--checks", help="a JSON file of further checks")
+    release.add_argument("--buckets", type=int, default=CLEAN_BUCKETS, help="the files of a clean table")
+
+    follow = command("follow", _follow)
+    follow.add_argument("runs_dir", help="the folder in which clean tables are released")
+    follow.add_argument("--data-dir", required=True, help="the folder with the maintenance log, which may be absent")
+    follow.add_argument("--output-dir", required=True)
+    follow.add_argument("--model-dir", help="the saved model, which the first start pins for all later ones")
+    follow.add_argument("--new-model-dir", help="a saved model to pin in place of the present one")
+
     check = command("check-submission", _check_submission)
     check.add_argument("data_dir", help="the folder with the register")
     check.add_argument("--files", help="CSV files to check; by default the folder's submission_files table")
@@ -183,8 +238,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--csv", action="store_true", help="noon reports arrive as CSV files and not as Parquet")
     watch.add_argument("--max-files", type=int, help="the most files to take into one batch")
     watch.add_argument("--buckets", type=int, help="into how many buckets a new stream divides its tables by ship")
-    watch.add_argument("--every", help="an interval such as '1 minute'; by default it catches up and stops")
 
+    for subparser in (watch, follow):
+        subparser.add_argument("--every", help="an interval such as '1 minute'; by default it catches up and stops")
     for subparser in (run, watch):
         subparser.add_argument("--policy", type=AlertPolicy.from_file, help="a JSON file of alert settings")
 

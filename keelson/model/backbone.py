@@ -1,11 +1,13 @@
 """The physical law under the fuel model: log fuel is linear in the log of the Admiralty term."""
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.statistics import error_measures, varies
+from keelson.model.stages import Learner, Stage, parameter
 from keelson.operators.joins import attach_summary
 from keelson.operators.quantiles import exact_median
 from keelson.scratch import materialize
@@ -31,8 +33,9 @@ class Backbone:
             F.when(varies(ANCHOR), F.regr_intercept(TARGET, ANCHOR)).alias("intercept"),
             F.when(varies(ANCHOR), F.regr_slope(TARGET, ANCHOR)).alias("slope"),
             F.avg(TARGET).alias("target_mean"),
-        )
-        return cls(**attach_summary(line, exact_median(training, [], ANCHOR, "anchor_median")).first().asDict())
+        ).first()
+        middle = exact_median(training, [], ANCHOR, "anchor_median", at_most=line.n_rows).first()
+        return cls(**line.asDict(), **middle.asDict())
 
     def flattened(self) -> "Backbone":
         """A level line at the mean, which leaves all of the physics to be learnt."""
@@ -53,6 +56,32 @@ class Backbone:
         return training.agg(F.count("*").alias("n_rows"), *parameters, *errors)
 
 
+class BackboneRegressor(Learner, Estimator):
+    """The line as the first stage of a pipeline. Where none can be fitted, a level one stands in."""
+
+    isLevel = parameter("isLevel", "whether to leave all of the physics to the later stages")
+
+    def _fit(self, dataset: DataFrame) -> "BackboneModel":
+        backbone = Backbone.fit(dataset.where(~self.is_held_out()).withColumn(TARGET, F.col(self.getLabelCol())))
+        if self.getOrDefault(self.isLevel) or backbone.slope is None:
+            backbone = backbone.flattened()
+        return self._copyValues(BackboneModel(line=asdict(backbone)))
+
+
+class BackboneModel(Stage, Model):
+    """Adds the logarithm of the line's estimate as `offsetCol`."""
+
+    line = parameter("line", "the fields of the fitted backbone")
+
+    @property
+    def backbone(self) -> Backbone:
+        """The fitted line."""
+        return Backbone(**self.getOrDefault(self.line))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOrDefault(self.offsetCol), self.backbone.log_estimate())
+
+
 def lines_without_each_ship(training: DataFrame) -> DataFrame:
     """For each ship, the line fitted to all other ships: the fleet's sums less the ship's own, so one pass does all."""
     centre = training.agg(F.avg(ANCHOR).alias("x"), F.avg(TARGET).alias("y")).first()

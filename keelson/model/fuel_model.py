@@ -1,181 +1,151 @@
-"""The fuel model: the physical backbone times a correction learnt by MLlib's boosted trees.
-
-MLlib's trees take neither nulls nor categories with many values. Every number therefore comes with a flag that
-says whether it is missing, on which the trees split as on any input; where they split on the number itself, a
-missing one goes the way of the middle of the data. A ship enters as its median departure from the backbone. That
-is a table joined by ship, so the fleet may have any size, and an unseen ship counts as an average one.
-"""
+"""The fuel model: the physical backbone times a correction learnt by boosted trees, as a Spark ML pipeline."""
 
+import hashlib
 import json
-import math
 import platform
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson import __version__
 from keelson.cleaning.reports import DAY_KEY
-from keelson.functions.cells import lookup
 from keelson.functions.statistics import clamp
-from keelson.model.backbone import TARGET, Backbone
-from keelson.model.training import FEATURES, NUMERIC_FEATURES, SEED
-from keelson.operators.joins import salted_join
-from keelson.scratch import materialize
-from keelson.session import side_by_side
+from keelson.model.backbone import TARGET, Backbone, BackboneRegressor
+from keelson.model.boosting import MedianBooster, MedianBoosterModel
+from keelson.model.encoding import MAX_LABELS, FeatureEncoder, FeatureEncoderModel
+from keelson.model.training import FEATURES, SEED
 from keelson.sources.files import Folder
 
-# With absolute loss MLlib fits each tree to the signs of the errors, so a step is `stepSize` units of the target
-# however small the errors are. The trees learn in units of this much log fuel, which keeps a step below a day's
-# noise.
-TARGET_UNIT = 0.5
-TREE_SETTINGS = {"lossType": "absolute", "stepSize": 0.05, "minInstancesPerNode": 40, "maxBins": 64, "seed": SEED}
-
-# The known values of the small categories, from least to most work or wear. Any other value is coded 0.
-VOCABULARIES = {
-    "ship_type": ("W1", "W2"),
-    "last_event_type": ("NONE", "UWI+PP", "PP", "UWC", "UWC+PP", "DD"),
-    "last_event_prop_cond": ("Good", "Fair", "Poor"),
-}
+# The share of a leaf's median error, in log fuel, that one round removes, and the fewest days in a leaf.
+LEARNING_RATE = 0.05
+MIN_LEAF_DAYS = 40
 
-INPUTS, CORRECTION = "_inputs", "_correction"
-
-# Training uses more tasks only as they get at least the first number of rows, and never more than the second.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 20_000, 1_000_000
+# The columns that the three stages add.
+BACKBONE_LOG, INPUTS, MODEL_LOG = "backbone_log", "tree_inputs", "model_log"
 
 # The largest logarithm whose exponential is safely a finite double.
 _MAX_LOG = 700.0
 
-_SHIP_EFFECT_SCHEMA = "ship_id string, _ship_effect double"
+_PIPELINE, _DESCRIPTION = "pipeline", "model.json"
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How many trees are grown and how deep. The defaults serve any fleet; held-out error levels off by then."""
+    """How many trees are grown, how deep, and how many at once. `model.tuning` finds the best number for a fleet."""
 
     rounds: int = 80
-    depth: int = 4
+    depth: int = 5
+    trees_at_once: int = 10
+
+
+def fuel_pipeline(
+    features: Sequence[str] = FEATURES,
+    use_backbone: bool = True,
+    boosting: Boosting = Boosting(),
+    tuning_days: str | None = None,
+) -> Pipeline:
+    """The estimator for `training_rows`, which also works with Spark's own evaluators and validators.
+
+    `tuning_days` names a boolean column. No stage learns from the days that it marks; they only decide how many of the
+    rounds are kept.
+    """
+    shared = {"labelCol": TARGET, "offsetCol": BACKBONE_LOG, "validationIndicatorCol": tuning_days}
+    booster = MedianBooster(
+        featuresCol=INPUTS,
+        weightCol="sample_weight",
+        predictionCol=MODEL_LOG,
+        keyCols=list(DAY_KEY),
+        maxIter=boosting.rounds,
+        maxDepth=boosting.depth,
+        treesAtOnce=boosting.trees_at_once,
+        stepSize=LEARNING_RATE,
+        minInstancesPerNode=MIN_LEAF_DAYS,
+        maxBins=MAX_LABELS + 1,
+        seed=SEED,
+        **shared,
+    )
+    encoder = FeatureEncoder(inputCols=list(features), outputCol=INPUTS, **shared)
+    return Pipeline(stages=[BackboneRegressor(isLevel=not use_backbone, **shared), encoder, booster])
 
 
 @dataclass(frozen=True)
 class FuelModel:
-    """A fitted model. One fitted to no rows has no trees and estimates null."""
+    """A fitted `fuel_pipeline`. One fitted to no rows estimates null."""
 
-    backbone: Backbone
-    features: Sequence[str]
-    typical: dict[str, float]
-    ship_effects: DataFrame
-    trees: GBTRegressionModel | None = None
+    pipeline: PipelineModel
 
     @classmethod
-    def fit(
-        cls,
-        training: DataFrame,
-        features: Sequence[str] = FEATURES,
-        use_backbone: bool = True,
-        boosting: Boosting = Boosting(),
-    ) -> "FuelModel":
-        """Fit to `training_rows`. They are read several times, so they should come from a stored table."""
-        spark = training.sparkSession
-        backbone, typical = side_by_side(spark, [lambda: Backbone.fit(training), lambda: _typical_values(training)])
-        if not use_backbone or backbone.slope is None:
-            backbone = backbone.flattened()
-        # Single precision hides the last digits of the line, which depend on the order of summation.
-        days = training.withColumn("_residual", (F.col(TARGET) - backbone.log_estimate()).cast("float"))
-        ship_effects = materialize(days.groupBy("ship_id").agg(F.median("_residual").alias("_ship_effect")))
-        model = cls(backbone, features, typical, ship_effects)
-        if backbone.n_rows == 0:
-            return model
-        # A fixed arrangement of the rows makes MLlib's sampled split points the same on every run.
-        arranged = model.encode(days).repartition(_task_count(spark, backbone.n_rows), *DAY_KEY)
-        label = (F.col("_residual") / TARGET_UNIT).alias("label")
-        examples = arranged.sortWithinPartitions(*DAY_KEY).select(model._vector(), label, "sample_weight")
-        booster = GBTRegressor(maxIter=boosting.rounds, maxDepth=boosting.depth, **TREE_SETTINGS).setParams(
-            featuresCol="_vector", weightCol="sample_weight", predictionCol=CORRECTION
-        )
-        return replace(model, trees=booster.fit(materialize(examples)))
+    def fit(cls, training: DataFrame, **settings) -> "FuelModel":
+        """Fit a `fuel_pipeline` with these settings. The rows are read several times, so they should be stored."""
+        return cls(fuel_pipeline(**settings).fit(training))
 
     @property
-    def input_features(self) -> list[int]:
-        """For each of the trees' inputs, the place of the feature that it describes."""
-        return [*range(len(self.features)), *(at for at, name in enumerate(self.features) if name in NUMERIC_FEATURES)]
+    def backbone(self) -> Backbone:
+        """The line that the trees correct."""
+        return self.pipeline.stages[0].backbone
 
-    def encode(self, days: DataFrame, row_id: str | None = None) -> DataFrame:
-        """Add `INPUTS`, the features as the trees see them: one number for each, then the flags of the numeric ones.
+    @property
+    def encoder(self) -> FeatureEncoderModel:
+        """The stage that knows the categories' values."""
+        return self.pipeline.stages[1]
 
-        The calendar bounds a ship's days. For other rows give a `row_id`, by which a hot or null ship is spread.
-        """
-        flags = [F.isnull(feature).cast("int") for feature in self.features if feature in NUMERIC_FEATURES]
-        inputs = F.array(*map(self._encoded, self.features), *flags).cast("array<double>")
-        if row_id:
-            joined = salted_join(days, self.ship_effects, ["ship_id"], row_id, "left")
-        else:
-            joined = days.join(self.ship_effects, "ship_id", "left")
-        return joined.withColumn(INPUTS, inputs).drop("_ship_effect")
-
-    def correct(self, days: DataFrame, row_id: str | None = None) -> DataFrame:
-        """Add `INPUTS` and `CORRECTION`, what the trees add to the backbone's logarithm."""
-        encoded = self.encode(days, row_id)
-        if self.trees is None:
-            return encoded.withColumn(CORRECTION, F.lit(0.0))
-        scored = self.trees.transform(encoded.select("*", self._vector()))
-        return scored.withColumn(CORRECTION, F.col(CORRECTION) * TARGET_UNIT).drop("_vector")
+    @property
+    def booster(self) -> MedianBoosterModel:
+        """The stage that holds the trees."""
+        return self.pipeline.stages[2]
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that the trees see."""
+        return self.encoder.getInputCols()
+
+    @property
+    def boosting(self) -> Boosting:
+        """The settings that grow as many trees as this model has kept."""
+        return Boosting(len(self.booster.trees), *map(self.booster.getOrDefault, ("maxDepth", "treesAtOnce")))
+
+    @property
+    def version(self) -> str:
+        """A name made from what was learnt, so that training twice on the same days gives the same one."""
+        line = [round(value or 0.0, 6) for value in (self.backbone.intercept, self.backbone.slope)]
+        learnt = json.dumps([line, self.features, self.encoder.getOrDefault("labels"), self.booster.trees])
+        return hashlib.sha256(learnt.encode()).hexdigest()[:12]
 
     def predict(self, days: DataFrame, name: str = "predicted_foc", row_id: str | None = None) -> DataFrame:
-        """Add the estimate of `foc_eq24`, which is finite and positive whatever the features are."""
-        logarithm = self.backbone.log_estimate() + F.col(CORRECTION)
-        estimate = F.when(logarithm.isNotNull(), F.exp(clamp(logarithm, -_MAX_LOG, _MAX_LOG)))
-        return self.correct(days, row_id).withColumn(name, estimate).drop(INPUTS, CORRECTION)
+        """Add the estimate of `foc_eq24`, which is finite and positive whatever the features are.
+
+        The calendar bounds a ship's days. For other rows give a `row_id`, by which a hot or null ship is spread.
+        """
+        scored = self.pipeline.transform(days, {self.encoder.rowIdCol: row_id} if row_id else None)
+        estimate = F.when(F.isnotnull(BACKBONE_LOG), F.exp(clamp(F.col(MODEL_LOG), -_MAX_LOG, _MAX_LOG)))
+        return scored.withColumn(name, estimate).drop(BACKBONE_LOG, INPUTS, MODEL_LOG)
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder, with the versions of the software that made it."""
-        if self.trees is None:
+        """Write the pipeline to a new folder, with a description that names the software that made it."""
+        if self.backbone.n_rows == 0:
             raise ValueError("no day is good enough to train the fuel model")
-        spark = self.ship_effects.sparkSession
-        folder = Folder(spark, path)
+        spark = self.encoder.ship_effects.sparkSession
         software = {
             "keelson": __version__,
             "python": platform.python_version(),
             "spark": spark.version,
             "numpy": np.__version__,
         }
-        description = {"backbone": asdict(self.backbone), "features": self.features, "typical": self.typical}
-        self.trees.save(folder.path_of("trees"))
-        self.ship_effects.write.parquet(folder.path_of("ship_effects"))
-        folder.write_text("model.json", json.dumps({**description, "software": software}, indent=2))
+        description = {
+            "version": self.version,
+            "n_rounds": self.boosting.rounds,
+            "categories": self.encoder.getOrDefault("labels"),
+            "software": software,
+        }
+        folder = Folder(spark, path)
+        self.pipeline.save(folder.path_of(_PIPELINE))
+        folder.write_text(_DESCRIPTION, json.dumps(description, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FuelModel":
         """Read a model written by `save`."""
-        folder = Folder(spark, path)
-        saved = json.loads(folder.read_text("model.json"))
-        ship_effects = spark.read.schema(_SHIP_EFFECT_SCHEMA).parquet(folder.path_of("ship_effects"))
-        trees = GBTRegressionModel.load(folder.path_of("trees"))
-        return cls(Backbone(**saved["backbone"]), tuple(saved["features"]), saved["typical"], ship_effects, trees)
-
-    def _encoded(self, feature: str) -> Column:
-        if feature == "ship_id":
-            return F.zeroifnull("_ship_effect")
-        if feature in VOCABULARIES:
-            return lookup(F.col(feature), {value: code for code, value in enumerate(VOCABULARIES[feature], 1)}, 0)
-        return F.coalesce(feature, F.lit(self.typical[feature]))
-
-    def _vector(self) -> Column:
-        # Stating the length saves MLlib a job to find it.
-        length = {"ml_attr": {"num_attrs": len(self.input_features)}}
-        return array_to_vector(F.col(INPUTS)).alias("_vector", metadata=length)
-
-
-def _typical_values(training: DataFrame) -> dict[str, float]:
-    """Each numeric feature's mean on an inverse hyperbolic sine scale, which a wild reading barely moves."""
-    means = training.agg(*[F.avg(F.asinh(feature)) for feature in NUMERIC_FEATURES]).first()
-    return {feature: round(math.sinh(mean or 0.0), 3) for feature, mean in zip(NUMERIC_FEATURES, means)}
-
-
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+        return cls(PipelineModel.read().session(spark).load(Folder(spark, path).path_of(_PIPELINE)))

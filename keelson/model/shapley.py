@@ -11,53 +11,45 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, Row, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelson.scratch import scratch_folder
+from keelson.model.trees import Node, Split, by_input
 
 
 @dataclass(frozen=True)
 class Condition:
     """What a path asks of one feature, and the share of training rows that went that way.
 
-    Each of the `ranges` is the place of one of the feature's inputs and its limits, low < input <= high.
+    Each of the `turns` is a split on one of the feature's inputs, and whether the path goes left there.
     """
 
-    ranges: tuple[tuple[int, float, float], ...] = ()
+    turns: tuple[tuple[Split, bool], ...] = ()
     share: float = 1.0
 
 
 @dataclass(frozen=True)
 class Leaf:
-    """A leaf's weighted prediction and the conditions on its path, by feature index."""
+    """A leaf's value and the conditions on its path, by feature index."""
 
     value: float
     conditions: Mapping[int, Condition]
 
 
-def read_leaves(
-    spark: SparkSession, trees: GBTRegressionModel, unit: float, input_features: Sequence[int]
-) -> list[Leaf]:
-    """All leaves, with their values multiplied by `unit`. MLlib shows nodes' row counts only in the saved form."""
-    path = scratch_folder(spark, "trees")
-    trees.save(path)
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
+def leaves_of(trees: Sequence[Node], input_features: Sequence[int]) -> list[Leaf]:
+    """All leaves of the trees. `input_features` tells which feature each input describes."""
 
-    def descend(tree: int, weight: float, node: Row, conditions: dict[int, Condition]) -> Iterator[Leaf]:
-        if node.leftChild < 0:
-            yield Leaf(unit * weight * node.prediction, conditions)
+    def descend(node: Node, conditions: dict[int, Condition]) -> Iterator[Leaf]:
+        if node.split is None:
+            yield Leaf(node.value, conditions)
             return
-        place, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-        feature = input_features[place]
+        feature = input_features[node.split.place]
         outer = conditions.get(feature, Condition())
-        for child_id, low, high in ((node.leftChild, -math.inf, threshold), (node.rightChild, threshold, math.inf)):
-            child = nodes[tree, child_id]
-            inner = Condition((*outer.ranges, (place, low, high)), outer.share * child.rawCount / node.rawCount)
-            yield from descend(tree, weight, child, {**conditions, feature: inner})
+        for child, is_left in ((node.left, True), (node.right, False)):
+            inner = Condition((*outer.turns, (node.split, is_left)), outer.share * child.n_rows / node.n_rows)
+            yield from descend(child, {**conditions, feature: inner})
 
-    return [leaf for tree, weight in enumerate(trees.treeWeights) for leaf in descend(tree, weight, nodes[tree, 0], {})]
+    return [leaf for tree in trees for leaf in descend(tree, {})]
 
 
 def expected_value(leaves: list[Leaf]) -> float:
@@ -71,12 +63,12 @@ def shapley_values(inputs: Column, leaves: list[Leaf], n_features: int) -> Colum
 
     @F.arrow_udf("array<double>")
     def explain(rows: pa.Array) -> pa.Array:
-        values = np.ascontiguousarray(rows.flatten().to_numpy().reshape(len(rows), -1).T)
+        values = by_input(rows)
         totals = np.zeros((n_features, len(rows)))
         for conditions, shares in tabulated:
             pattern = np.zeros(len(rows), np.intp)
             for bit, condition in enumerate(conditions.values()):
-                is_met = np.all([(values[at] > low) & (values[at] <= high) for at, low, high in condition.ranges], 0)
+                is_met = np.all([split.goes_left(values) == is_left for split, is_left in condition.turns], 0)
                 pattern += is_met << bit
             for feature, by_pattern in zip(conditions, shares):
                 totals[feature] += by_pattern[pattern]

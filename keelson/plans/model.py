@@ -10,8 +10,10 @@ from keelson.model import explanation, scenarios, training, validation
 from keelson.model.backbone import Backbone, errors_on_unseen_ships
 from keelson.model.estimates import estimate_masked_cells, if_just_maintained
 from keelson.model.fuel_model import Boosting, FuelModel
+from keelson.model.tuning import MOST_ROUNDS
 from keelson.plans.fleet import Fleet
 from keelson.publishing.documents import generation_time
+from keelson.publishing.results import build_tuned_model
 from keelson.scratch import materialize, scratch_folder
 from keelson.sources.formats import JSON
 from keelson.sources.store import Store
@@ -64,6 +66,14 @@ def fuel_model_fit(spark: SparkSession, data_dir: str, boosting: Boosting = Boos
     return scored.select(*DAY_KEY, "foc_eq24", "backbone_foc", "predicted_foc")
 
 
+def model_tuning_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = MOST_ROUNDS
+) -> DataFrame:
+    """Choose the fuel model's rounds on tuning days, measure it on days that had no part in that, and save it."""
+    rows, test = _training_and_test(Fleet(spark, data_dir))
+    return build_tuned_model(rows, test, Store(spark, output_dir), boosting).as_table(spark)
+
+
 def event_holdout_cv(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Five-fold cross-validation on the weeks after maintenance, where the model must predict."""
     return _by_event(Fleet(spark, data_dir), boosting)

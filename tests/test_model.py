@@ -16,6 +16,7 @@ from keelson.model.fuel_model import INPUTS, Boosting, FuelModel
 from keelson.model.scenarios import parse_scenarios
 from keelson.model.shapley import Condition, Leaf, shapley_values
 from keelson.model.training import FEATURES, sample_days
+from keelson.model.trees import Split
 from keelson.plans import model as plans
 from keelson.plans.fleet import Fleet
 from keelson.scratch import materialize
@@ -58,10 +59,13 @@ def backbone_error(model, test_days) -> float:
     return mean_error(records(model.backbone.predict(test_days)), "predicted_foc", "foc_eq24")
 
 
-def test_trees_halve_the_error_and_training_is_repeatable(spark, data_dir, training, model):
-    scored = plans.fuel_model_fit(spark, data_dir, FEW_TREES)
-    rows = records(scored)
+def test_the_default_trees_halve_the_error(spark, data_dir):
+    rows = records(plans.fuel_model_fit(spark, data_dir))
     assert mean_error(rows, "predicted_foc", "foc_eq24") < 0.5 * mean_error(rows, "backbone_foc", "foc_eq24")
+
+
+def test_training_is_repeatable(spark, data_dir, training, model):
+    scored = plans.fuel_model_fit(spark, data_dir, FEW_TREES)
     columns = ("ship_id", "day", "predicted_foc")
     assert_same_rows(model.predict(training).select(*columns), scored.select(*columns))
     rearranged = FuelModel.fit(training.repartition(5), boosting=FEW_TREES)
@@ -98,10 +102,10 @@ def test_a_missing_feature_is_told_from_a_typical_one_and_settings_ignore_size(s
     settings = []
     for n_days in (400, 60_000):
         days = invented_days(spark, training, n_days)
-        model = FuelModel.fit(days, boosting=Boosting(rounds=1))
+        model = FuelModel.fit(days, boosting=Boosting(rounds=1, trees_at_once=1))
         estimates = dict(model.predict(days.limit(2)).select("days_since_hull", "predicted_foc").collect())
-        assert estimates == pytest.approx({None: 60, 100: 50}) and model.typical["days_since_hull"] == 100
-        settings.append({setting.name: value for setting, value in model.trees.extractParamMap().items()})
+        assert estimates == pytest.approx({None: 50 * (60 / 50) ** 0.05, 100: 50})
+        settings.append((model.boosting, model.booster.trees[0].split))
     assert settings[0] == settings[1]
 
 
@@ -164,11 +168,14 @@ def test_shapley_values_equal_their_definition(spark):
     rng = np.random.default_rng(2)
 
     def random_condition(feature: int) -> Condition:
-        ranges = [(feature, *sorted(rng.normal(size=2))), (feature + 6, -math.inf, 1.0)]
-        return Condition(tuple(ranges[: rng.integers(1, 3)]), rng.random())
+        turns = [(Split(feature, rng.normal()), rng.random() < 0.5), (Split(feature + 6, None, [0.0, 2.0]), True)]
+        return Condition(tuple(turns[: rng.integers(1, 3)]), rng.random())
 
     def meets(point, condition: Condition) -> bool:
-        return all(low < point[place] <= high for place, low, high in condition.ranges)
+        return all(
+            (point[place] in codes if codes else point[place] <= threshold) == is_left
+            for (place, threshold, codes), is_left in condition.turns
+        )
 
     leaves = [
         Leaf(rng.normal(), {int(feature): random_condition(feature) for feature in rng.permutation(5)[:depth]})
@@ -187,7 +194,8 @@ def test_shapley_values_equal_their_definition(spark):
         subsets = [subset for size in range(6) for subset in itertools.combinations(others, size)]
         return sum((worth(point, {*s, feature}) - worth(point, s)) / math.comb(5, len(s)) for s in subsets) / 6
 
-    points = frame(spark, "point array<double>", [(point,) for point in rng.normal(size=(30, 12)).tolist()])
+    inputs = np.hstack([rng.normal(size=(30, 6)), rng.integers(3, size=(30, 6))])
+    points = frame(spark, "point array<double>", [(point,) for point in inputs.tolist()])
     for row in records(points.withColumn("values", shapley_values(F.col("point"), leaves, 6))):
         assert row["values"] == pytest.approx([by_definition(row["point"], feature) for feature in range(6)], abs=1e-12)
 
@@ -260,10 +268,11 @@ def test_every_sound_scenario_gets_a_finite_and_plausible_estimate(spark, data_d
 
 def test_requests_for_one_ship_or_none_are_shared_by_several_tasks(spark, model, many_partitions):
     requests = spark.range(40_000).selectExpr("id", "if(id % 2 = 0, 'V1', NULL) AS ship_id")
-    by_ship = FuelModel(model.backbone, ["ship_id"], {}, model.ship_effects.hint("merge"))
-    encoded = by_ship.encode(requests, row_id="id").selectExpr("ship_id", f"{INPUTS}[0]", "spark_partition_id()")
+    by_ship = model.encoder.copy({model.encoder.inputCols: ["ship_id"], model.encoder.rowIdCol: "id"})
+    by_ship.ship_effects = model.encoder.ship_effects.hint("merge")
+    encoded = by_ship.transform(requests).selectExpr("ship_id", f"{INPUTS}[1]", "spark_partition_id()")
     shares = Counter(map(tuple, encoded.collect()))
-    effect = model.ship_effects.where("ship_id = 'V1'").first()["_ship_effect"]
+    effect = model.encoder.ship_effects.where("ship_id = 'V1'").first()["_ship_effect"]
     assert {(ship, value) for ship, value, _ in shares} == {("V1", effect), (None, 0.0)}
     assert shares.total() == 40_000 and max(shares.values()) < 20_000
 

@@ -94,6 +94,7 @@ def test_documents_agree_and_a_rerun_replaces_them(spark, small_dir, data_dir, r
     assert header["n_predictions"] == len(json_lines(store, results.PREDICTIONS)) > 0
     documents = (results.PREDICTIONS, results.FLEET, results.SPEED_LOSS, results.FLEET_SUMMARY)
     assert {line["generated_at"] for name in documents for line in json_lines(store, name)} == {header["generated_at"]}
+    assert None not in results.published_model(store).first()
     summary = store.read(results.FLEET_SUMMARY).drop("generated_at")
     assert_same_rows(summary, sql_result(small_dir, "fleet_summary").to_pylist())
 
@@ -172,12 +173,18 @@ def test_each_ship_has_a_folder_of_its_own_and_a_rerun_leaves_nothing_stale(spar
     assert len(folders) == len(points)
     for folder, kind in itertools.product(folders, expected):
         parts = sorted(folder.glob(f"file_kind={kind}/*.json"))
+        assert parts
         lines = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
         order = [(line["day"], line["record"].get("event_id")) for line in lines]
         assert len({line["ship_id"] for line in lines}) == min(len(lines), 1) and order == sorted(order)
 
+    lost = next(local_path(store.location(ship_files.SHIPS)).rglob("empty.json"))
+    lost.unlink()
+    assert ship_files.inventory(store).count() == len(listing) - 1
+
     again = publishing.ship_result_files(spark, small_dir, store.folder.path)
     assert {row["ship_id"] for row in records(again)} == rows_per_ship(small_dir, "speed_loss_series").keys()
+    assert 3 * len(list(local_path(store.location(ship_files.SHIPS)).glob("ship=*"))) == again.count()
 
 
 def test_a_period_report_holds_exactly_its_own_days_and_events(spark, small_dir, store):
