@@ -1,92 +1,67 @@
 """Extracting the main text of web pages by the consensus of each host.
 
-A page alone can be misled, say by a notice that is longer than its article. So every page first votes for the path of
-its best container, the votes are counted per host, and then every page is extracted along its host's winning paths.
+A page alone can be misled, say by a notice that is longer than its article, or by a class that makes its article look
+like furniture. So every page first votes for a path, and then every page is extracted along its host's winning paths.
 """
 
+from functools import cache
+
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.arrays import over_texts
-from keelson.llm.html.page import Kinds, Page
-from keelson.llm.tables import stored
-from keelson.llm.text import column_named, or_empty, unused_name
+from keelson.llm.html.kinds import Kinds
+from keelson.llm.html.page import Page
+from keelson.llm.html.paths import read_path, write_path
+from keelson.llm.html.voting import host_of, winning_paths
+from keelson.llm.text import column_named, unused_name
 from keelson.operators.joins import salted_join
 
-# A path wins with this many votes and this share of its host's votes. The share bounds the winners of a host.
-MIN_VOTES = 2
-MIN_VOTE_SHARE = 0.2
 MAX_BROADCAST_BYTES = 8 << 20
 
 _BYTES_PER_ENTRY = 64
-_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 _EXTRACTED = pa.struct({"text": pa.string(), "content_path": pa.string(), "by_consensus": pa.bool_()})
 
 
-def host_of(url: Column | str) -> Column:
-    """The lower-cased host name without `www.`; empty if the URL names none."""
-    return F.regexp_extract(F.lower(or_empty(url)), _HOST, 1)
-
-
-def winning_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Per `host` that has any, the winning `paths`, most votes first. Pages with the same main text have one vote."""
-
-    def vote(htmls: pa.Array) -> pa.Array:
-        kinds, votes = Kinds(), []
-        for page in (Page(each, kinds) for each in htmls.to_pylist()):
-            best = page.best()
-            votes.append(best and (page.path_of(best), xxhash.xxh3_64_digest(page.text_of([best]).encode())))
-        return pa.array(votes, pa.struct({"path": pa.string(), "content": pa.binary()}))
-
-    cast = pages.select(host_of(url).alias("host"), over_texts(vote, html, "path string, content binary").alias("vote"))
-    tally = stored(cast.groupBy("host", "vote.path").agg(F.count_distinct("vote.content").alias("votes")))
-    totals = tally.groupBy("host").agg(F.sum("votes").alias("all_votes"))
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leading = tally.where((F.col("host") != "") & (F.col("votes") >= MIN_VOTES)).withColumn("rank", rank)
-    winners = leading.where(F.col("rank") <= int(1 / MIN_VOTE_SHARE)).join(totals, "host")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "path")))["path"]
-    has_share = F.col("votes") >= MIN_VOTE_SHARE * F.col("all_votes")
-    return winners.where(has_share).groupBy("host").agg(in_order.alias("paths"))
-
-
 def extract_main_text(
     pages: DataFrame, url: str = "url", html: str = "html", max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Add `text`, `n_chars`, the `content_path` that gave the text, and whether it was chosen `by_consensus`.
+    """Add `text`, `n_chars`, the `content_path` that led to the text, and whether it was chosen `by_consensus`.
 
-    The text is the article's blocks, one to a line, without menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts and comments. A page that has none of its host's winning paths, or no host, uses its own best container.
+    The text is all of the article's blocks, one to a line, without menus, headers, footers, sidebars, notices, adverts,
+    forms, scripts and comments. The first winning path on which a page has text leads to its article. A page without
+    one, or without a host, uses its own best container. Of containers that tie the first is taken, and paths that tie
+    are tried in code point order.
 
     Null or textless HTML gives the empty text and a null path. Pages are read whole however broken or deep they are,
     repeated rows each get the result, and an empty table gives an empty result. Columns named like the added ones are
     replaced. The winning paths are broadcast if they are measured to fit `max_broadcast_bytes`, and otherwise joined
     with hot hosts salted.
     """
-
-    @F.arrow_udf("text string, content_path string, by_consensus boolean")
-    def extract(htmls: pa.Array, host_paths: pa.Array) -> pa.Array:
-        kinds = Kinds()
-        parsed = (Page(each.as_py() or "", kinds) for each in htmls)
-        return pa.array([_main_text(page, paths.as_py() or []) for page, paths in zip(parsed, host_paths)], _EXTRACTED)
-
     paths = unused_name(pages, "paths")
-    winners = stored(winning_paths(pages, url, html).toDF("host", paths))
+    winners = winning_paths(pages, url, html).toDF("host", paths)
     entry_bytes = F.octet_length(F.concat_ws("", "host", paths)) + _BYTES_PER_ENTRY * (F.size(paths) + 1)
-    hosted = pages.select(F.struct("*").alias("page"), host_of(url).alias("host"))
+    hosted = pages.select(F.struct("*").alias("page"), host_of(column_named(url)).alias("host"))
     if (winners.agg(F.sum(entry_bytes)).first()[0] or 0) <= max_broadcast_bytes:
         joined = hosted.join(F.broadcast(winners), "host", "left")
     else:
         joined = salted_join(hosted, winners, ["host"], F.struct(F.col("page")[url], F.col("page")[html]), "left")
+    extract = F.arrow_udf(_main_texts, "text string, content_path string, by_consensus boolean")
     found = extract(column_named(html), paths)
     added = {name: found[name] for name in _EXTRACTED.names} | {"n_chars": F.length(found["text"]).cast("long")}
     return joined.select("page.*", paths).withColumns(added).drop(paths)
 
 
-def _main_text(page: Page, winning: list[str]) -> tuple[str, str | None, bool]:
-    for path in winning:
-        if containers := page.on_path(path):
-            return page.text_of(containers), path, True
-    best = page.best()
-    return (page.text_of([best]), page.path_of(best), False) if best else ("", None, False)
+def _main_texts(htmls: pa.Array, host_paths: pa.Array) -> pa.Array:
+    kinds, steps_of = Kinds(), cache(read_path)
+
+    def main_text(html: str | None, winning: list[str] | None) -> tuple[str, str | None, bool]:
+        page = Page(html or "", kinds)
+        for path in winning or ():
+            if article := page.article_on(steps_of(path)):
+                return page.text_of(article), path, True
+        if article := page.own_article():
+            return page.text_of(article), write_path(page.kinds_above(article.root)), False
+        return "", None, False
+
+    return pa.array([main_text(html.as_py(), paths.as_py()) for html, paths in zip(htmls, host_paths)], _EXTRACTED)

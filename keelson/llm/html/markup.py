@@ -29,6 +29,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read a number of some thousands.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 class Element:
@@ -44,6 +46,11 @@ def read_attributes(attributes: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
 
 
+def decode(text: str) -> str:
+    """The text with its character references resolved. One beyond Unicode becomes U+FFFD, however long it is."""
+    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def parse(html: str) -> list[Element]:
     """All elements in page order, the body first. Scripts, styles, the title and comments are left out."""
     current = Element("body", "", None)
@@ -58,7 +65,7 @@ def parse(html: str) -> list[Element]:
 
     while found := _MARKUP.search(html, at):
         if found.start() > at:
-            current.children.append(unescape(html[at : found.start()]))
+            current.children.append(decode(html[at : found.start()]))
         at = found.end()
         is_end, tag, attributes = found.groups()
         if tag is None or (tag := tag.lower()) in _WHOLE_PAGE:
@@ -77,5 +84,5 @@ def parse(html: str) -> list[Element]:
             if tag not in VOID and not (tag == "svg" and attributes.endswith("/")):
                 current = elements[-1]
                 n_open[tag] += 1
-    current.children.append(unescape(html[at:]))
+    current.children.append(decode(html[at:]))
     return elements

@@ -1,97 +1,101 @@
-"""One page's containers: their scores, their generalised paths and their text."""
+"""One page: the scores of its containers, the element that holds its whole article, and that element's text.
 
-import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+Scores only decide where the article is. How far it reaches is read from the page's structure, and no part of it is
+ever left out for being short.
+"""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from keelson.llm.html.markup import BLOCKS, HEADINGS, Element, parse, read_attributes
+from keelson.llm.html.kinds import Kind, Kinds, Standing
+from keelson.llm.html.markup import BLOCKS, HEADINGS, Element, parse
+from keelson.llm.html.paths import Step
 
 CONTAINERS = frozenset("article aside body div footer form header main nav section td".split())
+PROSE_BLOCKS = HEADINGS | frozenset("blockquote dd li p pre".split())
 
-# Tags, ARIA roles, and words in classes or ids that mark a page's furniture.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disclaimer footer header masthead menu nav navbar navigation newsletter notice pagination popup promo related "
-    "replies share sharing sidebar social sponsor sponsored subscribe widget".split()
-)
-
-# What a container passes on of its score to the one around it, so that the tightest one around the text wins.
-PASSED_ON = 0.6
-# Factors on the score of a container that says it is an article, and of one inside furniture.
+# Factors on a score: for an `article` element, for what lies in furniture, and for the text of headings and links.
 ARTICLE_BONUS = 2.0
-FURNITURE_PENALTY = 0.01
-# Of several containers on one path, those with this share of the best score are parts of the text.
-SIBLING_SHARE = 0.25
-# A block other than a paragraph is a menu if it has several links and they hold this share of its text.
+FURNITURE_PENALTY = 0.1
+LABEL_WEIGHT = 0.05
+# A block is a menu if it has several links outside paragraphs and headings, and they hold this share of its text.
 MENU_LINK_SHARE = 0.8
 
-_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Names that tell what an element has or is about, and not what it is.
-_DESCRIPTIVE_NAME = re.compile(".(has|no|with|without|tag|category)[-_A-Z]")
 
+@dataclass(slots=True)
+class _Facts:
+    """What is known of an element. The sums leave out the furniture below it.
+
+    `score` is for all of its text, and `near_score` and `near_prose` for that which lies in no inner container.
+    """
 
-class Kind(NamedTuple):
-    """What a start tag says: the element's step in a path, without serial numbers, and whether it is furniture."""
+    kind: Kind
+    standing: Standing = Standing.PLAIN
+    worst_standing_above: Standing = Standing.PLAIN
+    in_code: bool = False
+    in_content: bool = False
+    score: float = 0.0
+    near_score: float = 0.0
+    has_prose: bool = False
+    near_prose: bool = False
+    has_title: bool = False
+    has_paragraph: bool = False
+    chars: int = 0
+    link_chars: int = 0
+    n_links: int = 0
 
-    step: str
-    is_furniture: bool
+    @property
+    def heads_content(self) -> bool:
+        """The header of an article or a section is left out but for its headings."""
+        return self.kind.is_header and self.in_content
 
 
-class Kinds(dict):
-    """Start tags by name and attributes, each read once."""
+class Article(NamedTuple):
+    """`root` holds the whole article, and `core` is the container in it with the most running text."""
 
-    def __missing__(self, start_tag: tuple[str, str]) -> Kind:
-        tag, values = start_tag[0], read_attributes(start_tag[1])
-        names = [sign + name for sign, key in ((".", "class"), ("#", "id")) for name in values.get(key, "").split()]
-        # The id of a heading is often made from its text.
-        telling = [name for name in names if tag not in HEADINGS and not _DESCRIPTIVE_NAME.match(name)]
-        words = map(str.lower, _NAME_WORD.findall(" ".join(telling)))
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        is_named = tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES
-        step = tag + "".join(sorted({_SERIAL_NUMBER.sub("0", name) for name in names}))
-        self[start_tag] = kind = Kind(step, is_hidden or is_named or not FURNITURE_WORDS.isdisjoint(words))
-        return kind
+    root: Element
+    core: Element
 
 
 class Page:
-    """A page in which each container is scored by the characters of running text that lie closely inside it."""
+    """A parsed page. All its methods take time linear in its size, and of equal containers they choose the first."""
 
     def __init__(self, html: str, kinds: Kinds):
         self._elements = parse(html)
-        self._kinds = {element: kinds[element.tag, element.attributes] for element in self._elements}
-        self._skipped = {element for element, kind in self._kinds.items() if kind.is_furniture}
-        self._keep_headlines()
-        self._scores: dict[Element, float] = {}
-        self._score_containers()
-        self._discount_wrapped()
-
-    def best(self) -> Element | None:
-        """The container with the highest score, if any has text."""
-        return max(self._scores, key=self._scores.get, default=None)
-
-    def path_of(self, element: Element) -> str:
-        steps = []
-        while element:
-            steps.append(self._kinds[element].step)
-            element = element.parent
-        return " ".join(reversed(steps))
-
-    def on_path(self, path: str) -> list[Element]:
-        """The containers with text on a generalised path, in page order."""
-        found = self._elements[:1]
-        for step in path.split(" ")[1:]:
-            found = [child for parent in found for child in _child_elements(parent) if self._kinds[child].step == step]
-        found = [element for element in found if element in self._scores]
-        least = SIBLING_SHARE * max(map(self._scores.get, found), default=0)
-        return [element for element in found if self._scores[element] >= least]
-
-    def text_of(self, containers: Sequence[Element]) -> str:
-        """The containers' blocks without furniture, one to a line, with white space collapsed."""
-        blocks, pending = [[]], list(reversed(containers))
+        self._facts = {element: _Facts(kinds[element.tag, element.attributes]) for element in self._elements}
+        for element in self._elements[1:]:
+            self._inherit(element)
+        for element in reversed(self._elements):
+            self._measure(element)
+
+    def own_article(self) -> Article | None:
+        """The article around the page's best container, if any has text."""
+        core = self._best(self._elements)
+        return core and Article(self._widened(core), core)
+
+    def article_on(self, path: list[Step]) -> Article | None:
+        """The article on a generalised path, if the page has text there. The most exact matches are tried first."""
+        reached = {self._elements[0]: 0}
+        for step in path[1:]:
+            reached = {
+                child: n_inexact + (not step.is_exact(kind))
+                for parent, n_inexact in reached.items()
+                for child in _child_elements(parent)
+                if step.admits(kind := self._facts[child].kind)
+            }
+        roots = {core: root for root in reached if (core := self._best_in(root))}
+        core = min(roots, key=lambda core: (reached[roots[core]], -self._merit(core)), default=None)
+        return core and Article(self._widened(roots[core]), core)
+
+    def kinds_above(self, element: Element) -> list[Kind]:
+        """The start tags from the body down to the element."""
+        return [self._facts[each].kind for each in _upwards(element)][::-1]
+
+    def text_of(self, article: Article) -> str:
+        """The article's blocks without furniture, one to a line, with white space collapsed."""
+        spine = set(_upwards(article.core))
+        blocks, pending = [[]], self._parts(article)[::-1]
         while pending:
             item = pending.pop()
             if isinstance(item, str):
@@ -99,47 +103,143 @@ class Page:
                 continue
             if item is None or item.block is item or item.tag == "br":
                 blocks.append([])
-            if item and item not in self._skipped:
-                pending += [None, *reversed(item.children)] if item.block is item else reversed(item.children)
+            if item:
+                kept = item.children if item in spine or not self._facts[item].standing else self._headings(item)
+                pending += [None, *reversed(kept)] if item.block is item else reversed(kept)
         return "\n".join(filter(None, (" ".join("".join(parts).split()) for parts in blocks)))
 
-    def _keep_headlines(self) -> None:
-        """The header of an article is furniture but for its headings."""
-        for header in [each for each in self._skipped if each.tag == "header" and each.parent.tag == "article"]:
-            self._skipped.remove(header)
-            self._skipped.update(child for child in _child_elements(header) if child.tag not in HEADINGS)
-            header.children = list(_child_elements(header))
+    def _inherit(self, element: Element) -> None:
+        facts, outer = self._facts[element], self._facts[element.parent]
+        facts.in_code = outer.in_code or element.tag in ("code", "pre")
+        facts.in_content = outer.in_content or outer.kind.is_article or outer.kind.tag in ("main", "section")
+        facts.standing = facts.kind.declared if facts.in_code else max(facts.kind.declared, facts.kind.named)
+        facts.worst_standing_above = max(outer.worst_standing_above, outer.standing)
+
+    def _measure(self, element: Element) -> None:
+        """Add an element's own text to what its children passed up, and pass the sums on to its parent."""
+        facts, tag = self._facts[element], element.tag
+        own = sum(len(child.strip()) for child in element.children if isinstance(child, str))
+        facts.chars, facts.score, facts.near_score = facts.chars + own, facts.score + own, facts.near_score + own
+        if tag == "a" and "href" in element.attributes.lower():
+            facts.link_chars, facts.n_links = facts.chars, 1
+        if facts.chars and tag in PROSE_BLOCKS:
+            facts.has_prose = facts.near_prose = True
+            facts.has_title |= tag == "h1" and facts.link_chars < facts.chars
+            facts.has_paragraph |= tag == "p"
+        if tag == "a" or tag in HEADINGS:
+            facts.score, facts.near_score = _as_label(facts.score), _as_label(facts.near_score)
+        if tag == "p" or tag in HEADINGS or facts.in_code or facts.kind.is_article:
+            facts.link_chars = facts.n_links = 0
+        elif tag in BLOCKS and facts.n_links > 1 and facts.link_chars >= MENU_LINK_SHARE * facts.chars > 0:
+            facts.standing = Standing.FURNITURE
+        if element.parent:
+            self._pass_up(facts, self._facts[element.parent])
+
+    @staticmethod
+    def _pass_up(facts: _Facts, outer: _Facts) -> None:
+        outer.has_title |= facts.has_title and (not facts.standing or facts.heads_content)
+        if facts.standing:
+            return
+        outer.score += facts.score
+        outer.has_prose |= facts.has_prose
+        outer.has_paragraph |= facts.has_paragraph
+        outer.chars += facts.chars
+        outer.link_chars += facts.link_chars
+        outer.n_links += facts.n_links
+        if facts.kind.tag not in CONTAINERS:
+            outer.near_score += facts.near_score
+            outer.near_prose |= facts.near_prose
+
+    def _merit(self, element: Element) -> float:
+        """A container's claim to be the core. In what may be furniture it needs paragraphs, in what is, a title too."""
+        facts = self._facts[element]
+        if element.tag not in CONTAINERS:
+            return 0.0
+        merit = facts.near_score * (ARTICLE_BONUS if element.tag == "article" else 1)
+        standing = max(facts.standing, facts.worst_standing_above)
+        if not standing:
+            return merit
+        is_credible = facts.has_paragraph and (standing == Standing.DOUBTFUL or facts.has_title)
+        return merit * FURNITURE_PENALTY if is_credible else 0.0
+
+    def _best(self, elements: Iterable[Element]) -> Element | None:
+        best = max(elements, key=self._merit)
+        return best if self._merit(best) else None
+
+    def _best_in(self, root: Element) -> Element | None:
+        """The core of an element that the host vouches for, so that any text of its own will do."""
+        inside = [root]
+        for element in inside:
+            inside.extend(_child_elements(element))
+        return self._best(inside) or (root if self._facts[root].score else None)
+
+    def _widened(self, start: Element) -> Element:
+        """The element around this one that holds the rest of its text too: its title and the other sections."""
+        above = list(_upwards(start))
+        declared = (
+            [each for each in above if each.tag == "article"][:1]
+            or [each for each in above if self._facts[each].kind.is_article][-1:]
+            or [each for each in above if each.tag == "main"][:1]
+        )
+        root = inner = declared[0] if declared else start
+        is_adjoining, is_complete = True, root.tag in ("article", "main")
+        while outer := inner.parent:
+            beside = [each for each in map(self._facts.get, _child_elements(outer)) if each is not self._facts[inner]]
+            beside = [each for each in beside if each.score and not each.standing]
+            if is_adjoining and any(self._goes_on_in(self._facts[inner], each) for each in beside):
+                root = outer
+            elif self._is_introduced_in(self._facts[root], outer, is_complete):
+                root = outer
+            elif beside:
+                is_adjoining = False
+            inner = outer
+        return root
+
+    @staticmethod
+    def _goes_on_in(part: _Facts, neighbour: _Facts) -> bool:
+        return part.kind.is_like(neighbour.kind) and (
+            neighbour.has_prose or not part.has_prose or bool(part.kind.names) or part.kind.tag == "section"
+        )
+
+    def _is_introduced_in(self, part: _Facts, outer: Element, is_complete: bool) -> bool:
+        """Whether an element around a part has the part's missing title, or paragraphs of its own.
+
+        The body also holds the site's name and small print, so it counts only for a part that is plainly unfinished.
+        """
+        facts = self._facts[outer]
+        if outer.parent is None:
+            return facts.near_prose and not is_complete and not part.has_title
+        return (facts.has_title and not part.has_title) or (facts.near_prose and not is_complete)
+
+    def _parts(self, article: Article) -> list[Element]:
+        """The root; but of a body that only holds the article's series of parts among the rest of a page, those."""
+        root, core = article
+        if root.parent or core is root or self._facts[root].near_prose:
+            return [root]
+        *_, part, _ = map(self._facts.get, _upwards(core))
+        return [each for each in _child_elements(root) if self._goes_on_in(part, self._facts[each])]
+
+    def _headings(self, left_out: Element) -> list[Element]:
+        found, pending = [], [left_out] if self._facts[left_out].heads_content else []
+        while pending:
+            element = pending.pop()
+            if element.tag in HEADINGS and not self._facts[element].standing:
+                found.append(element)
+            elif not self._facts[element].standing or self._facts[element].heads_content:
+                pending += reversed(list(_child_elements(element)))
+        return found
 
-    def _score_containers(self) -> None:
-        """Go from the leaves up, adding each element's score, characters and links to its parent's."""
-        scores, chars, link_chars, n_links = (defaultdict(int) for _ in range(4))
-        for element in reversed(self._elements):
-            own = sum(len(child.strip()) for child in element.children if isinstance(child, str))
-            score, size = scores[element] + own, chars[element] + own
-            if element.tag == "a":
-                score, link_chars[element], n_links[element] = 0, size, 1
-            is_mostly_links = n_links[element] > 1 and link_chars[element] >= MENU_LINK_SHARE * size
-            if is_mostly_links and element.tag in BLOCKS and element.tag != "p":
-                self._skipped.add(element)
-            if element in self._skipped:
-                continue
-            if score and element.tag in CONTAINERS:
-                self._scores[element] = score * (ARTICLE_BONUS if element.tag == "article" else 1)
-                score *= PASSED_ON
-            scores[element.parent] += score
-            chars[element.parent] += size
-            link_chars[element.parent] += link_chars[element]
-            n_links[element.parent] += n_links[element]
-
-    def _discount_wrapped(self) -> None:
-        """Furniture is never the main text, but what it wraps may be: some sites put the whole page into one form."""
-        inside = set(self._skipped)
-        for element in self._elements:
-            if element.parent in inside:
-                inside.add(element)
-                if element in self._scores:
-                    self._scores[element] *= FURNITURE_PENALTY
+
+def _as_label(score: float) -> float:
+    """Labels may be nested very deeply, and must still count for something."""
+    return score and max(score * LABEL_WEIGHT, LABEL_WEIGHT)
 
 
 def _child_elements(parent: Element) -> Iterator[Element]:
     return (child for child in parent.children if not isinstance(child, str))
+
+
+def _upwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent

@@ -1,24 +1,48 @@
 """Main-text extraction on made-up sites and on the sample pages."""
 
 import html
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from keelson.llm import queries
-from keelson.llm.html.extraction import extract_main_text, winning_paths
-from keelson.llm.html.page import Kinds, Page
+from keelson.llm.html.extraction import extract_main_text
+from keelson.llm.html.kinds import Kinds
+from keelson.llm.html.page import Page
+from keelson.llm.html.voting import winning_paths
 from tests.llm.corpus import CLASHING_NAMES, executed_plan, prose
 from tests.support import frame, keyed, records, stored_rows
 
 PAGES = "page_id long, url string, html string"
 SMALL_PRINT = prose(99, 60)
 
+# Made-up layouts, each with the markup of one section. `{teaser}` is unmarked text that varies from page to page.
+LAYOUTS = {
+    "blog": (
+        '<div id="page"><div class="logo">Site name</div><div class="k1 by-{author} in-{topic}" id="p{number}">'
+        '<h1>{title}</h1>{sections}<div class="share-buttons">Share</div></div><div class="k2">{teaser}</div></div>',
+        '<div class="part"><h2>{heading}</h2><p>{text}</p></div>',
+    ),
+    "journal": (
+        '<header>Site name</header><div class="k2"><p>{teaser}</div><article class="by-{author} comments-open">'
+        '<header><div><h1>{title}</h1></div><time>May</time></header>{sections}<ol class="comment-list">'
+        "<li><p>{teaser}</ol></article><footer>Imprint</footer>",
+        '<section id="{slug}"><h2>{heading}</h2><p>{text}</section>',
+    ),
+    "portal": (
+        '<form id="all"><table><tr><td class="k3"><a href=/>Home</a> <a href=/a>About</a><td class="k4 in-{topic}">'
+        '<h1>{title}</h1>{sections}<td class="k5"><p>{teaser}</table></form>',
+        "<h2>{heading}</h2><p>{text}",
+    ),
+}
+
 
 def own_text(markup: str) -> str:
     page = Page(markup, Kinds())
-    return page.text_of([page.best()]) if page.best() else ""
+    return page.text_of(article) if (article := page.own_article()) else ""
 
 
 def unmarked_page(number: int, article: str) -> str:
@@ -28,6 +52,41 @@ def unmarked_page(number: int, article: str) -> str:
     return f'<div class="c1"><div class="c2 item-{number}">{paragraphs}</div></div>{small_print}'
 
 
+def generated_page(layout: str, number: int, draw: random.Random) -> tuple[str, str]:
+    """A page and its article. Sections differ greatly in length, and every seventh page has a far longer teaser."""
+    page, section = LAYOUTS[layout]
+
+    def words(count: int) -> str:
+        return " ".join(prose(draw.randrange(10**9), count).split())
+
+    lengths = [200, *draw.choices([2, 8, 40], k=draw.randrange(4))]
+    title, parts = words(4), [(words(2), words(length)) for length in draw.sample(lengths, len(lengths))]
+    slugs = draw.sample(["intro", "related-work", "ad-hoc-tests", "social-costs"], len(parts))
+    sections = "".join(section.format(slug=slug, heading=a, text=b) for slug, (a, b) in zip(slugs, parts))
+    varying = {"author": draw.choice(["ann", "bob", "cy"]), "topic": draw.choice("xyz"), "number": number}
+    markup = page.format(title=title, sections=sections, teaser=words(20 if number % 7 else 900), **varying)
+    return markup, "\n".join([title, *(line for part in parts for line in part)])
+
+
+def plain_vote(markups: list[str]) -> list[str]:
+    """The winning paths of one host's pages."""
+    ballots = {}
+    for page in (Page(markup, Kinds()) for markup in markups):
+        article = page.own_article()
+        ballots[page.text_of(article)] = page.kinds_above(article.root)
+    least = max(2, len(ballots) / 5)
+    counts = Counter((at, name) for path in ballots.values() for at, kind in enumerate(path) for name in kind.names)
+    tally = Counter()
+    for path in ballots.values():
+        steps = []
+        for at, kind in enumerate(path):
+            top = max([least, *(counts[at, name] for name in kind.names)])
+            kept = sorted(name for name in kind.names if counts[at, name] >= top)
+            steps.append(kind.tag + "".join(kept) + "*" * (len(kept) < len(kind.names)))
+        tally[" ".join(steps)] += 1
+    return sorted((path for path in tally if tally[path] >= least), key=lambda path: (-tally[path], path))
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -46,13 +105,51 @@ def unmarked_page(number: int, article: str) -> str:
         ('<div class="has-sidebar tag-ads">a <svg/>text<p class="cookieBanner">no<p ID=FOOTER>no</div>', "a text"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("kept" + "<a " * 50_000, "kept"),
+        (f"a&#{'9' * 5_000};b&#{'0' * 5_000}65;&#{'0' * 5_000}c&#x{'F' * 5_000};", "a\ufffdbA\ufffdc\ufffd"),
+        ("<article><header><div><h1>Title</h1>by Ann</div></header><p>Body</article>", "Title\nBody"),
+        ("<header><h1>Site name</h1></header><p>Body", "Body"),
+        ("<form><input name=state><p>One.<p>Two.</form>", "One.\nTwo."),
+        ('<article><p>Body<section id="related-work"><p>Others tried.</section></article>', "Body\nOthers tried."),
+        ('<p>x = 1 <span class="hljs-comment"># one</span> <span class="ad">Buy</span>', "x = 1 # one"),
+        ('<pre>x = 1 <span class="token comment"># one</span></pre>', "x = 1 # one"),
+        ('<table><tr class="header"><th>Year<tr><td>2020</table>', "Year\n2020"),
+        ('<div class="cookie-notice"><p>We use cookies.</div><footer><div><p>Imprint</div></footer>', ""),
+        ("<h1>" * 5_000 + "nested", "nested"),
     ],
-    ids=range(12),
+    ids=range(22),
 )
 def test_markup(markup, text):
     assert own_text(markup) == text
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    "classes", ["post comments-open", "ad-free", "share-enabled", "sidebar-right", "post sidebar-right", "sponsored"]
+)
+def test_no_class_hides_a_whole_article(tag, classes):
+    body = " ".join(prose(1, 60).split())
+    page = f'<div class="logo">Site name</div><{tag} class="{classes}"><h1>Title</h1><p>{body}</{tag}>'
+    assert own_text(page) == f"Title\n{body}"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>Title</h1><section><p>{}</section><section><p>End.</section></article>",
+        "<div class=k1><h1>Title</h1><div class=k2><p>{}</div><div class=k3><p>End.</div></div>",
+        "<div class=k1><div class=k2><h1>Title</h1></div><div class=k3><div><p>{}</div><p>End.</div></div>",
+        "<div class=k1>Title</div><div class=k1><p>{}</div><div class=k1>End.</div>",
+        "<main><div class=k1>Title</div><div class=k2><div><div><p>{}</div></div></div><div>End.</div></main>",
+        "<div class=k1><h2>Title</h2><table><tr><td class=k2>{}<td class=k3>End.</table></div>",
+    ],
+    ids=range(6),
+)
+def test_short_parts_stay_beside_a_long_one(layout):
+    body = " ".join(prose(1, 2_000).split())
+    page = f"<div class=logo>Site name</div>{layout.format(body)}<div class=k9><p>{SMALL_PRINT}</div>"
+    assert own_text(page) == f"Title\n{body}\nEnd."
+
+
 def test_furniture_goes_inside_and_outside_the_article():
     long = prose(1, 500)
     furniture = (
@@ -74,7 +171,7 @@ def test_a_hosts_pages_outvote_a_misleading_one(spark, max_broadcast_bytes):
     rows += [(7, "//site.example", "<section>A third layout</section>"), (8, None, rows[4][2]), (None, "junk", None)]
     pages = frame(spark, PAGES, rows).select("*", *[F.lit("mine").alias(name) for name in [*CLASHING_NAMES, "text"]])
     assert records(winning_paths(pages)) == [
-        {"host": "site.example", "paths": ["body div.c1 div.c2.item-0", "body main"]}
+        {"host": "site.example", "paths": ["body div.c1 div.c2*", "body main"]}
     ]
 
     extracted = extract_main_text(pages, max_broadcast_bytes=max_broadcast_bytes)
@@ -88,6 +185,35 @@ def test_a_hosts_pages_outvote_a_misleading_one(spark, max_broadcast_bytes):
         assert row["host"] == row["paths"] == row["page"] == "mine"
 
 
+def test_the_vote_overrules_a_class_that_names_furniture(spark):
+    def page(number: int, classes: str) -> str:
+        return f'<div class="k1">Site name</div><div class="{classes}"><p>Article number {number} says this.</div>'
+
+    rows = [(n, "//site.example", page(n, "k2 promo" if n == 4 else "k2")) for n in range(5)]
+    assert own_text(rows[4][2]) == "Site name"
+    found = keyed(extract_main_text(frame(spark, PAGES, rows)), "page_id")
+    assert [found[n]["text"] for n in range(5)] == [f"Article number {n} says this." for n in range(5)]
+
+
+def test_generated_sites_against_a_plain_vote_and_their_known_articles(spark, many_partitions):
+    draw, rows, articles, by_host = random.Random(3), [], [], defaultdict(list)
+    sites = {f"{name}.example": [name] for name in LAYOUTS} | {"mixed.example": ["blog", "portal"]}
+    for host, layouts in sites.items():
+        for turn in range(42):
+            markup, article = generated_page(layouts[turn % len(layouts)], len(rows), draw)
+            rows.append((len(rows), f"https://{host}/{turn}", markup))
+            articles.append(article)
+            by_host[host].append(markup)
+    assert sum(own_text(row[2]) != article for row, article in zip(rows, articles)) == len(rows) / 7
+
+    pages = frame(spark, PAGES, rows).repartition(5)
+    winners = {host: row["paths"] for host, row in keyed(winning_paths(pages), "host").items()}
+    assert winners == {host: plain_vote(markups) for host, markups in by_host.items()}
+    assert winners["blog.example"] == ["body div#page div.k1*"] and len(winners["mixed.example"]) == 2
+    found = keyed(extract_main_text(pages), "page_id")
+    assert [(found[n]["text"], found[n]["by_consensus"]) for n in range(len(rows))] == [(a, True) for a in articles]
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(frame(spark, PAGES, [])).count() == 0
 
