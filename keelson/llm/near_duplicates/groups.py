@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from keelson.llm.arrays import over_texts
 from keelson.llm.near_duplicates.components import star_forest
-from keelson.llm.near_duplicates.hamming_join import SLICE_SIGNATURES, leader_pairs, remaining_pairs, shared_buckets
+from keelson.llm.near_duplicates.crowds import CROWD, crowded_nodes, pairs_in_crowds
+from keelson.llm.near_duplicates.hamming_join import leader_pairs, remaining_pairs, shared_buckets
 from keelson.llm.near_duplicates.pruning import viable_buckets
 from keelson.llm.near_duplicates.shingles import ShingleSets
 from keelson.llm.near_duplicates.signatures import MultiIndex, Similarity
+from keelson.llm.near_duplicates.tiles import SLICE_SIGNATURES
 from keelson.llm.tables import Store, stored, working_tables
 from keelson.llm.text import WORD, digest, or_empty
 from keelson.operators.joins import salted_join
@@ -32,17 +34,18 @@ def near_duplicate_groups(
     text: str = "text",
     block_shingles: int = BLOCK_SHINGLES,
     slice_signatures: int = SLICE_SIGNATURES,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id that it reaches) and `kept` (is that id).
 
     A text without words, null included, is linked with nothing. Texts are compared whole. A null id sorts last,
     repeated rows each get the same result, and an empty table gives an empty result. Other columns are ignored.
-    The last two arguments size the tasks and do not change the result.
+    The last three arguments shape the work and do not change the result.
     """
     with working_tables(docs.sparkSession) as store:
         texts = _texts(docs, doc_id, text)
         sketches = store(_sketch(texts, similarity))
-        nodes = _grouped_nodes(texts, sketches, similarity, store, block_shingles, slice_signatures)
+        nodes = _grouped_nodes(texts, sketches, similarity, store, block_shingles, slice_signatures, crowd)
         roots = nodes.where("node = component").select("component", F.col("first_doc").alias("root_doc"))
         named = store(salted_join(nodes, roots, ["component"], "node").select("digest", "n_copies", "root_doc"))
         rows = salted_join(sketches.drop("signature"), named, ["digest"], "row", size="n_copies")
@@ -60,7 +63,7 @@ def drop_near_duplicates(
     """
     with working_tables(docs.sparkSession) as store:
         texts = _texts(docs, doc_id, text)
-        nodes = _grouped_nodes(texts, _sketch(texts, similarity), similarity, store, BLOCK_SHINGLES, SLICE_SIGNATURES)
+        nodes = _grouped_nodes(texts, _sketch(texts, similarity), similarity, store)
         firsts = stored(nodes.where("node = component").select(_identity("first_doc", "digest")))
     has_words = or_empty(text).rlike(WORD)
     keyed = docs.where(has_words).select(_identity(doc_id, digest(or_empty(text))), F.struct("*").alias("document"))
@@ -88,7 +91,13 @@ def _once(rows: DataFrame) -> DataFrame:
 
 
 def _grouped_nodes(
-    texts: DataFrame, sketches: DataFrame, similarity: Similarity, store: Store, block_shingles: int, slice_size: int
+    texts: DataFrame,
+    sketches: DataFrame,
+    similarity: Similarity,
+    store: Store,
+    block_shingles: int = BLOCK_SHINGLES,
+    slice_size: int = SLICE_SIGNATURES,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """One row per distinct text. Nodes are numbered in order of `first_doc`; `component` is a group's first node."""
     distinct = sketches.groupBy("digest", "n_shingles", "signature").agg(
@@ -107,7 +116,12 @@ def _grouped_nodes(
 
     first_links = _confirm(store(leader_pairs(buckets, candidates, index)), node_texts, similarity)
     stars = star_forest(first_links, store)
-    pairs = remaining_pairs(buckets, store(_with_component(candidates, stars)), index, store, slice_size)
+    candidates = store(_with_component(candidates, stars))
+    crowded = store(crowded_nodes(buckets, candidates, store, crowd))
+    pairs = remaining_pairs(buckets, candidates, index, store, slice_size, crowded)
+    if not crowded.isEmpty():
+        in_crowds = node_texts.join(crowded, "node")
+        pairs = pairs.union(pairs_in_crowds(in_crowds, candidates, similarity, store, slice_size))
     stars = star_forest(stars.unionByName(_confirm(store(pairs), node_texts, similarity)), store)
     return store(_with_component(nodes.drop("signature"), stars))
 

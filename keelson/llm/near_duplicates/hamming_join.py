@@ -7,23 +7,20 @@ linear work. `remaining_pairs` then finds every close pair that this left unconn
 Both compare bounded tiles of a bucket, and return one row of pairs for each two blocks of texts that have any.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm import arrays
+from keelson.llm.near_duplicates import tiles
 from keelson.llm.near_duplicates.signatures import MultiIndex
 from keelson.llm.tables import Store
 from keelson.operators.joins import salted_join
 
-SLICE_SIGNATURES = 2_048
-
 _KEYED_AT_ONCE = 2_048
-_PAIRS_AT_ONCE = _MEMBERS_AT_ONCE = 1 << 14
-_PAIRS = "left_block long, right_block long, lefts array<long>, rights array<long>"
 
 
 def shared_buckets(nodes: DataFrame, index: MultiIndex, store: Store) -> DataFrame:
@@ -42,96 +39,39 @@ def shared_buckets(nodes: DataFrame, index: MultiIndex, store: Store) -> DataFra
 
 def leader_pairs(buckets: DataFrame, nodes: DataFrame, index: MultiIndex) -> DataFrame:
     """The close pairs of a bucket's leader and another member. `nodes` has `node`, `block` and `signature`."""
-    members = nodes.select("node", _member(F.col("node")))
+    member = tiles.as_member("signature", component="node")
+    members = nodes.withColumn("is_passive", F.lit(False)).select("node", member)
     followers = buckets.where("node != leader").select("node", "leader").distinct().join(members, "node")
     placed = followers.select(F.col("leader").alias("key"), F.col("member.block").alias("tile"), "member")
     leaders = placed.select("key", "tile").distinct().join(members.withColumnRenamed("node", "key"), "key")
     sides = leaders.withColumn("is_left", F.lit(True)).unionByName(placed.withColumn("is_left", F.lit(False)))
-    return _compare(sides.withColumn("within", F.lit(False)), index, first_key_only=False)
+    return tiles.bundled(tiles.passing_pairs(sides.withColumn("within", F.lit(False)), _closeness(index, False)))
 
 
 def remaining_pairs(
-    buckets: DataFrame, nodes: DataFrame, index: MultiIndex, store: Store, slice_signatures: int = SLICE_SIGNATURES
+    buckets: DataFrame,
+    nodes: DataFrame,
+    index: MultiIndex,
+    store: Store,
+    slice_signatures: int = tiles.SLICE_SIGNATURES,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
-    """The other close pairs whose nodes differ in `component`, each once.
-
-    A bucket that lies in one component is settled. Any other is cut into slices, and every two slices make a tile,
-    except that the slices of a large bucket's main component are not compared with each other.
-    """
+    """The other close pairs whose nodes differ in `component`, each once, but for the pairs of two `crowded` nodes."""
     followers = buckets.where("node != leader").select("key", "node")
-    shares = followers.join(nodes, "node").groupBy("key", "component").count()
-    main = F.max(F.struct("count", "component")).alias("main")
-    unsettled = shares.groupBy("key").agg(F.sum("count").alias("size"), main).where("main.count < size")
-    members = salted_join(followers, store(unsettled), ["key"], "node", size="size")
-
-    is_large = F.col("size") > slice_signatures
-    in_main = is_large & (F.col("component") == F.col("main.component"))
-    main_size = F.when(is_large, F.col("main.count")).otherwise(0)
-    n_main, n_rest = F.ceil(main_size / slice_signatures), F.ceil((F.col("size") - main_size) / slice_signatures)
-    lot = F.xxhash64("node")
-    own = F.when(in_main, n_rest + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_rest))
-    others = F.sequence(F.lit(0), F.when(in_main, n_rest).otherwise(n_rest + n_main) - 1)
-    sliced = members.join(nodes, "node").select(
-        "key", _member(F.col("component")), own.alias("own"), F.explode(others).alias("other")
-    )
-    sides = sliced.selectExpr(
-        "key",
-        "shiftleft(least(own, other), 32) + greatest(own, other) AS tile",
-        "own <= other AS is_left",
-        "own = other AS within",
-        "member",
-    )
-    return _compare(sides, index, first_key_only=True)
-
-
-def _member(component: Column) -> Column:
-    return F.struct("node", "block", component.alias("component"), "signature").alias("member")
-
-
-def _compare(sides: DataFrame, index: MultiIndex, first_key_only: bool) -> DataFrame:
-    """Compare each tile's left members with its right ones, or with each other if the tile is `within` one slice."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = sum(batch[side].value_lengths().to_numpy() for side in ("lefts", "rights"))
-            for part in arrays.bounded_slices(sizes, _MEMBERS_AT_ONCE):
-                yield from _close_pairs(batch[part], index, first_key_only)
-
-    lefts, rights = (F.collect_list(F.when(F.col("is_left") == side, F.col("member"))) for side in (True, False))
-    tiles = sides.repartition("key", "tile").groupBy("key", "tile", "within")
-    found = tiles.agg(lefts.alias("lefts"), rights.alias("rights")).mapInArrow(compare, _PAIRS)
-    bundles = found.groupBy("left_block", "right_block").agg(F.collect_list(F.struct("lefts", "rights")).alias("parts"))
-    return bundles.withColumns({side: F.flatten(f"parts.{side}") for side in ("lefts", "rights")}).drop("parts")
-
-
-def _close_pairs(tiles: pa.RecordBatch, index: MultiIndex, first_key_only: bool) -> Iterator[pa.RecordBatch]:
-    (lefts, left_offsets), (rights, right_offsets) = map(arrays.flat_lists, (tiles["lefts"], tiles["rights"]))
-    members = pa.concat_arrays([lefts, rights])
-    node, block, component = (members.field(name).to_numpy() for name in ("node", "block", "component"))
-    signatures, keys = index.unpack(members.field("signature")), tiles["key"].to_numpy()
-    tile, every_left = arrays.owners(left_offsets), np.arange(len(lefts))
-    within = tiles["within"].to_numpy(zero_copy_only=False)[tile]
-    first = np.where(within, every_left + 1, len(lefts) + right_offsets[tile])
-    n_partners = np.where(within, left_offsets[tile + 1], len(lefts) + right_offsets[tile + 1]) - first
-    for part in arrays.bounded_slices(n_partners, _PAIRS_AT_ONCE):
-        a, b = np.repeat(every_left[part], n_partners[part]), arrays.ranges(first[part], n_partners[part])
-        apart = component[a] != component[b]
-        a, b = a[apart], b[apart]
-        met_under = keys[tile[a]] if first_key_only else None
-        close = index.close_pairs(signatures.take(a, axis=0), signatures.take(b, axis=0), met_under)
-        if len(close):
-            yield _bundle(a[close], b[close], node, block)
-
-
-def _bundle(a: np.ndarray, b: np.ndarray, node: np.ndarray, block: np.ndarray) -> pa.RecordBatch:
-    a, b = np.where(block[a] <= block[b], (a, b), (b, a))
-    bundle, examples = arrays.rank_rows(np.unique(block[side], return_inverse=True)[1] for side in (a, b))
-    order, offsets = np.argsort(bundle), arrays.offsets_of(np.bincount(bundle))
-    return pa.record_batch(
-        {
-            "left_block": block[a[examples]],
-            "right_block": block[b[examples]],
-            "lefts": arrays.to_lists(node[a[order]], offsets),
-            "rights": arrays.to_lists(node[b[order]], offsets),
-        }
-    )
+    passive = (nodes.limit(0) if crowded is None else crowded).select("node", F.lit(True).alias("is_passive"))
+    members = followers.join(passive, "node", "left").fillna({"is_passive": False})
+    sides = tiles.tile_sides(members, nodes, tiles.as_member("signature"), store, slice_signatures)
+    return tiles.bundled(tiles.passing_pairs(sides, _closeness(index, True)))
+
+
+def _closeness(index: MultiIndex, first_key_only: bool) -> tiles.PairTest:
+    def prepare(members: pa.Array) -> Callable[..., np.ndarray]:
+        signatures = index.unpack(members.field("signature"))
+
+        def passing(a: np.ndarray, b: np.ndarray, keys: np.ndarray) -> np.ndarray:
+            met_under = keys if first_key_only else None
+            return index.close_pairs(signatures.take(a, axis=0), signatures.take(b, axis=0), met_under)
+
+        return passing
+
+    return prepare

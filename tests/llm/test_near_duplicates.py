@@ -8,7 +8,9 @@ import pyarrow as pa
 import pytest
 
 from keelson.llm import queries, sql
+from keelson.llm.near_duplicates import groups
 from keelson.llm.near_duplicates.components import star_forest
+from keelson.llm.near_duplicates.crowds import pairs_in_crowds
 from keelson.llm.near_duplicates.groups import drop_near_duplicates, near_duplicate_groups
 from keelson.llm.near_duplicates.hamming_join import leader_pairs, remaining_pairs, shared_buckets
 from keelson.llm.near_duplicates.signatures import MultiIndex, Similarity
@@ -49,13 +51,21 @@ def edited(text: str, n_edits: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
+def form_letters(count: int, draw: random.Random) -> list[str]:
+    """One made-up template of 300 words, with 12 slots that take one of 30 values each."""
+    template = plain_words(prose(50, 300))
+    fill = [range(30) if place % 25 == 12 else [""] for place in range(300)]
+    return [" ".join(f"{word}{draw.choice(values)}" for word, values in zip(template, fill)) for _ in range(count)]
+
+
 def listed_pairs(*results) -> list[tuple]:
     return sorted(
         tuple(sorted(pair)) for rows in results for row in records(rows) for pair in zip(row["lefts"], row["rights"])
     )
 
 
-def test_families_chains_and_odd_rows_in_small_tiles(spark, many_partitions):
+@pytest.mark.parametrize("crowd", [3, 1_000])
+def test_families_chains_and_odd_rows_in_small_tiles(spark, many_partitions, crowd):
     draw, words = random.Random(1), plain_words(prose(40, 400))
     family = [prose(30, 150)]
     for _ in range(90):
@@ -65,8 +75,40 @@ def test_families_chains_and_odd_rows_in_small_tiles(spark, many_partitions):
     texts = family + chain + at_the_limit + ["ONE", "one ", "one two", "One\ntwo", "one two two", "É", "é", ""]
     draw.shuffle(texts)
     rows, similarity = odd_rows() + [(100 + n, text, None) for n, text in enumerate(texts)], Similarity(3, 85)
-    found = near_duplicate_groups(documents(spark, rows), similarity, block_shingles=8192, slice_signatures=8)
-    assert_same_rows(found, plain_groups(rows, similarity))
+    sizes = {"block_shingles": 8192, "slice_signatures": 8, "crowd": crowd}
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), similarity, **sizes), plain_groups(rows, similarity))
+
+
+def test_few_pairs_of_form_letters_are_measured(spark, monkeypatch):
+    rows = [(number, text, None) for number, text in enumerate(form_letters(600, random.Random(1)))]
+    measured, confirm, similarity = [], groups._confirm, Similarity(3, 85)
+
+    def counting(pairs, *arguments):
+        measured.append(len(listed_pairs(pairs)))
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(groups, "_confirm", counting)
+    expected = plain_groups(rows, similarity)
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), similarity), expected)
+    assert 50 < sum(not row["kept"] for row in expected) and measured[1] < 0.002 * 600 * 599 / 2
+
+
+def test_the_bounds_in_a_crowd_rule_out_no_link(spark):
+    draw, similarity = random.Random(2), Similarity(1, 80)
+    # Sets whose sizes lie on both sides of the one at which parities double in length.
+    sets = [set(draw.sample(range(100), draw.randint(70, 98))) for _ in range(60)]
+    texts = [" ".join(map(str, each)) for each in sets]
+    signatures = similarity.sketch(pa.array(texts)).field("signature").to_pylist()
+    rows = [(n, n // 16, n, signatures[n], len(sets[n]), texts[n]) for n in range(60)]
+    nodes = frame(spark, f"{NODES}, n_shingles long, text string", rows)
+    found = listed_pairs(pairs_in_crowds(nodes, nodes.drop("text"), similarity, stored, slice_size=16))
+    pairs = list(combinations(range(60), 2))
+    links = {(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert len(links) > 100 and links <= set(found) and len(set(found)) == len(found) < len(pairs) / 2
+
+
+def test_an_empty_table(spark):
+    assert records(near_duplicate_groups(documents(spark, []))) == []
 
 
 def test_one_row_of_each_group_stays(spark):
