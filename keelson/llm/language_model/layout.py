@@ -82,10 +82,12 @@ class Layout:
         reach = (shard - self._home(self.hot_firsts, self.hot_seconds)) % self.n_shards < self._spread(self.hot_counts)
         return np.stack([self.hot_firsts, self.hot_seconds, np.zeros_like(self.hot_counts)])[:, reach]
 
-    def route(self, grams: np.ndarray) -> Routed:
+    def route(self, grams: np.ndarray, group_size: int = 1) -> Routed:
+        """Sort trigrams to their shards, or to groups of so many consecutive shards."""
         shards, hot_counts = self._home(grams[0], grams[1]), self.hot_counts_of(grams[0], grams[1])
         hot = np.flatnonzero(hot_counts)
         shards[hot] = (shards[hot] + grams[2, hot] % self._spread(hot_counts[hot])) % self.n_shards
+        shards //= group_size
         ranks, examples = arrays.rank_rows([shards, *grams])
         starts = np.flatnonzero(arrays.run_starts(shards[examples]))
         return Routed(shards[examples[starts]], np.append(starts, len(examples)), grams.take(examples, axis=1), ranks)

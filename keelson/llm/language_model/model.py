@@ -1,8 +1,8 @@
 """Training a trigram model on every n-gram of a corpus, and scoring texts with it.
 
 The model grows with the corpus, so it is never broadcast or collected. It is a folder of tries of bounded size, and
-the texts' trigrams go to them: each block of texts sends every shard one packed message of its distinct trigrams, and
-gets three bytes back for each.
+the texts' trigrams go to them: each block of texts sends out its distinct trigrams in a bounded number of packed
+messages, and gets three bytes back for each trigram.
 
 A-Z are lower-cased, and the tokens of a text are its words and then one end token. A null text is empty, so it has
 just that token. Texts are scored whole, ids may be null or repeat, each repeated row counts and is scored on its own,
@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import arrays
-from keelson.llm.language_model import shards
+from keelson.llm.language_model import exchange, shards
 from keelson.llm.language_model.layout import Layout
-from keelson.llm.language_model.trie import Trie, write_trie
+from keelson.llm.language_model.trie import write_trie
 from keelson.llm.language_model.vocabulary import END, block_trigrams, id_blocks, rank_words, word_blocks
+from keelson.llm.shared_files import full_uri
 from keelson.llm.shipping import broadcast
 from keelson.llm.tables import Store, stored, working_tables
 from keelson.scratch import scratch_folder
@@ -32,7 +33,6 @@ from keelson.sources.files import Folder
 MAX_HOT_PAIRS = 1_000_000
 
 _LAYOUT_FILE, _VOCABULARY, _TRIES = "layout.json", "vocabulary", "tries"
-_MESSAGE_BYTES_AT_ONCE = 4 << 20
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -41,17 +41,18 @@ class Settings:
     """More `smoothing` gives shorter contexts more weight; choose it by the scores of held-out texts.
 
     The rest only sizes the work. A task needs about 25 bytes per byte of its block and 150 per token of its shard, and
-    larger blocks and shards mean fewer messages. Scoring goes in `waves`, of which one has messages on disk at a time.
+    a block sends at most `fan_out` messages. Scoring goes in `waves`, of which one has messages on disk at a time.
     """
 
     smoothing: float = 10.0
     block_bytes: int = 8 << 20
     shard_tokens: int = 1_500_000
     waves: int = 2
+    fan_out: int = 512
 
     def __post_init__(self):
-        if min(self.smoothing, self.block_bytes, self.shard_tokens, self.waves) < 1:
-            raise ValueError("all settings must be at least 1")
+        if min(self.smoothing, self.block_bytes, self.shard_tokens, self.waves, self.fan_out - 1) < 1:
+            raise ValueError("all settings must be at least 1, and fan_out at least 2")
 
 
 class LanguageModel:
@@ -59,6 +60,7 @@ class LanguageModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._tries = full_uri(spark, f"{path}/{_TRIES}")
         self.layout = Layout.from_json(Folder(spark, path).read_text(_LAYOUT_FILE))
         self.vocabulary = spark.read.parquet(f"{path}/{_VOCABULARY}")
 
@@ -71,12 +73,15 @@ class LanguageModel:
         """
         with working_tables(docs.sparkSession) as store:
             words = store(word_blocks(docs, doc_id, text, F.lit(False), settings.block_bytes))
-            return self.score_blocks(store(id_blocks(words, self.vocabulary, store)), settings.waves)
+            return self.score_blocks(store(id_blocks(words, self.vocabulary, store)), settings)
 
-    def score_blocks(self, blocks: DataFrame, waves: int) -> DataFrame:
+    def score_blocks(self, blocks: DataFrame, settings: Settings) -> DataFrame:
         """As `score`, for texts that already are blocks of this model's ids."""
-        wave = F.pmod(F.shiftright("block", 33) + F.col("block"), F.lit(waves))
-        scored = [stored(_score(blocks.where(wave == number), self.layout, self.path)) for number in range(waves)]
+        wave, scored = F.pmod(F.shiftright("block", 33) + F.col("block"), F.lit(settings.waves)), []
+        hops = exchange.group_sizes(self.layout.n_shards, settings.fan_out)
+        for number in range(settings.waves):
+            with working_tables(blocks.sparkSession) as store:
+                scored.append(stored(_score(blocks.where(wave == number), self.layout, self._tries, hops, store)))
         return reduce(DataFrame.union, scored).withColumn("train_tokens", F.lit(self.layout.n_tokens).cast("long"))
 
 
@@ -103,7 +108,7 @@ def train_and_score(
     """Train on the rows for which `training` is true and score all rows, reading the texts only once."""
     with working_tables(docs.sparkSession) as store:
         model, blocks = _train(word_blocks(docs, doc_id, text, training, settings.block_bytes), path, settings, store)
-        return model.score_blocks(blocks, settings.waves)
+        return model.score_blocks(blocks, settings)
 
 
 def _train(words: DataFrame, path: str | None, settings: Settings, store: Store) -> tuple[LanguageModel, DataFrame]:
@@ -115,7 +120,8 @@ def _train(words: DataFrame, path: str | None, settings: Settings, store: Store)
         blocks = store(id_blocks(words, vocabulary, briefly))
     layout = _plan_layout(vocabulary, blocks, settings)
     folder.make_folder(_TRIES)
-    _build_tries(blocks, layout, folder.path)
+    hops = exchange.group_sizes(layout.n_shards, settings.fan_out)
+    _build_tries(blocks, layout, full_uri(spark, folder.path_of(_TRIES)), hops)
     folder.write_text(_LAYOUT_FILE, layout.to_json())
     return LanguageModel(spark, folder.path), blocks
 
@@ -164,63 +170,45 @@ def _plan_layout(vocabulary: DataFrame, blocks: DataFrame, settings: Settings) -
     )
 
 
-def _trie_path(path: str, shard: int) -> str:
-    return f"{path}/{_TRIES}/{shard}.trie"
-
-
-def _build_tries(blocks: DataFrame, layout: Layout, path: str) -> None:
+def _build_tries(blocks: DataFrame, layout: Layout, tries: str, hops: list[int]) -> None:
     spark = blocks.sparkSession
     shared = broadcast(spark, layout)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for routed in map(shared.value.route, _training_trigrams(batches)):
-            counted = pa.array(shards.messages(routed, np.bincount(routed.ranks)), pa.binary())
-            yield pa.record_batch({"shard": routed.shards, "message": counted})
+        for grams in _training_trigrams(batches):
+            routed = shared.value.route(grams, hops[0])
+            yield exchange.outbox(0, routed, np.bincount(routed.ranks))
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
         counted = (message.as_py() for batch in batches for message in batch["message"] if message.is_valid)
-        write_trie(_trie_path(path, shard), shards.trie_levels(shared.value, shard, counted))
+        write_trie(exchange.trie_path(tries, shard), shards.trie_levels(shared.value, shard, counted))
         yield pa.record_batch({"shard": [shard]})
 
     # A shard that gets no trigram is built all the same, so that a missing file is always an error.
     every_shard = spark.range(layout.n_shards).selectExpr("id AS shard", "CAST(NULL AS binary) AS message")
-    sent = blocks.mapInArrow(send_counts, "shard long, message binary").union(every_shard)
-    sent.groupBy("shard").applyInArrow(build, "shard long").count()
+    sent = exchange.deliver_counts(blocks.mapInArrow(send_counts, exchange.MESSAGE_COLUMNS), shared, hops[1:])
+    sent.drop("block").union(every_shard).groupBy("shard").applyInArrow(build, "shard long").count()
 
 
-def _score(blocks: DataFrame, layout: Layout, path: str) -> DataFrame:
+def _score(blocks: DataFrame, layout: Layout, tries: str, hops: list[int], store: Store) -> DataFrame:
     shared = broadcast(blocks.sparkSession, layout)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, tokens, lengths in zip(batch["block"], batch["tokens"], batch["lengths"]):
-                routed = shared.value.route(block_trigrams(tokens.as_py(), lengths.values.to_numpy()))
-                asked = pa.array(shards.messages(routed), pa.binary())
-                yield pa.record_batch({"block": pa.repeat(block, len(asked)), "shard": routed.shards, "message": asked})
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_shard, trie = None, None
-        for batch in batches:
-            shard_ids = batch["shard"].to_numpy()
-            starts = np.flatnonzero(arrays.run_starts(shard_ids)).tolist()
-            for start, stop in zip(starts, [*starts[1:], len(batch)]):
-                if shard_ids[start] != open_shard:
-                    open_shard, trie = shard_ids[start], Trie(_trie_path(path, shard_ids[start]))
-                for part in arrays.text_slices(batch["message"][start:stop], _MESSAGE_BYTES_AT_ONCE):
-                    asked = batch[start:stop][part]
-                    yield asked.set_column(2, "message", pa.array(shards.answer(trie, asked["message"].to_pylist())))
+                grams = block_trigrams(tokens.as_py(), lengths.values.to_numpy())
+                yield exchange.outbox(block.as_py(), shared.value.route(grams, hops[0]))
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         lengths = block["lengths"][0].values.to_numpy()
         grams = block_trigrams(block["tokens"][0].as_py(), lengths)
-        scores = shards.text_scores(shared.value, grams, lengths, answers.sort_by("shard")["message"].to_pylist())
+        codes = shards.read_answers(answers.sort_by("shard")["message"].to_pylist())
+        codes = codes.take(shared.value.route(grams, hops[0]).ranks, axis=1)
+        scores = shards.text_scores(shared.value, grams, lengths, codes)
         return pa.table({"doc_id": block["doc_ids"][0].values, **scores})
 
-    message_columns = "block long, shard long, message binary"
-    # Any task may answer for any shard, so Spark is free to split a shard that is asked much.
-    by_shard = blocks.mapInArrow(ask, message_columns).hint("rebalance", "shard").sortWithinPartitions("shard")
-    answers = by_shard.mapInArrow(answer, message_columns)
+    answers = exchange.fetch_answers(blocks.mapInArrow(ask, exchange.MESSAGE_COLUMNS), shared, tries, hops[1:], store)
     id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
     answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return answered.applyInArrow(add_up, f"doc_id {id_type}, {_SCORES}")

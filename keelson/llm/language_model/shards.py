@@ -36,6 +36,21 @@ def _read(message: bytes) -> np.ndarray:
     return columns
 
 
+def read_together(sent: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of several messages end to end, and where each message ends."""
+    parts = [_read(message) for message in sent]
+    return np.hstack(parts), np.cumsum([part.shape[1] for part in parts])
+
+
+def deal_out(codes: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The codes for messages that were read together, as one answer to each."""
+    return [pack(part) for part in np.hsplit(codes, ends[:-1])]
+
+
+def read_answers(answers: Iterable[bytes]) -> np.ndarray:
+    return np.hstack([unpack(each).astype(np.uint8) for each in answers])
+
+
 def trie_levels(layout: Layout, shard: int, counted: Iterable[bytes]) -> list[Level]:
     """The levels of words, pairs and triples that a shard's messages of counted trigrams give."""
     hot_pairs = layout.hot_pairs_in(shard)
@@ -89,20 +104,15 @@ def answer(trie: Trie, asked: Iterable[bytes]) -> list[bytes]:
 
     Sorted together, the messages share most of their searches.
     """
-    parts = [_read(message) for message in asked]
-    ends = np.cumsum([part.shape[1] for part in parts])
-    grams = np.hstack(parts)
+    grams, ends = read_together(asked)
     ranks, examples = arrays.rank_rows(grams)
     chunks = np.array_split(examples, len(examples) // _GRAMS_PER_SEARCH + 1)
     codes = np.hstack([list(trie.values_along(grams.take(chunk, axis=1))) for chunk in chunks])
-    return [pack(part) for part in np.hsplit(codes.take(ranks, axis=1), ends[:-1])]
+    return deal_out(codes.take(ranks, axis=1), ends)
 
 
-def text_scores(
-    layout: Layout, grams: np.ndarray, lengths: np.ndarray, answers: Iterable[bytes]
-) -> dict[str, np.ndarray]:
-    """Score a block's texts, given the answers to its messages in order of shard."""
-    codes = np.hstack([unpack(each).astype(np.uint8) for each in answers]).take(layout.route(grams).ranks, axis=1)
+def text_scores(layout: Layout, grams: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> dict[str, np.ndarray]:
+    """Score a block's texts, given the codes that were answered for each of its trigrams."""
     counts, starts = layout.counts_of(grams[1]), arrays.offsets_of(lengths)[:-1]
     alone = (counts + 1) / (layout.n_tokens + layout.n_words + 1)
     after_one = layout.dequantise(codes[0]) + _as_context(layout, np.roll(counts, 1))[1] * alone

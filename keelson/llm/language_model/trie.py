@@ -5,17 +5,14 @@ the previous context makes the list increase. A second sequence points to where
 word is thus a successor search for its id, relative to its context (Pibiri and Venturini, 2017).
 """
 
-import uuid
 from collections.abc import Iterator, Sequence
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyarrow import fs
 
 from keelson.llm.arrays import offsets_of, run_starts
 from keelson.llm.language_model import elias_fano
+from keelson.llm.shared_files import new_file, open_file
 
 ABSENT = -1
 
@@ -29,7 +26,7 @@ class Level(NamedTuple):
 
 
 def write_trie(path: str, levels: Sequence[Level]) -> None:
-    """Write under another name first, so that a lost or repeated task leaves no half-written trie."""
+    """Write the levels to a full URI. A lost or repeated task leaves no half-written trie."""
     sections, n_contexts = [], 1
     for parents, words, values in levels:
         gaps = np.where(run_starts(parents), words, np.diff(words, prepend=0))
@@ -39,21 +36,16 @@ def write_trie(path: str, levels: Sequence[Level]) -> None:
         sections += [elias_fano.encode(pointers), elias_fano.encode(offsets_of(gaps)), rows.tobytes()]
         n_contexts = len(words)
     header = [len(levels), *(level.values.shape[1] for level in levels), *map(len, sections)]
-    files, name = _locate(path)
-    draft = f"{name}.{uuid.uuid4().hex}"
-    with files.open_output_stream(draft) as out:
+    with new_file(path) as out:
         for section in [np.array(header, "<i8").tobytes(), *sections]:
             out.write(section + bytes(-len(section) % 8))
-    files.move(draft, name)
 
 
 class Trie:
     """A trie file, memory-mapped if its folder is mounted and otherwise fetched as it is."""
 
     def __init__(self, path: str):
-        files, name = _locate(path)
-        source = pa.memory_map(name) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(name)
-        with source:
+        with open_file(path) as source:
             data = np.frombuffer(source.read_buffer(), np.uint8)
         depth = int(data[:8].view("<i8")[0])
         widths, sizes = np.split(data[8 : 8 + 32 * depth].view("<i8"), [depth])
@@ -79,8 +71,3 @@ class Trie:
         asked, places = asked[is_equal], places[is_equal]
         children[asked] = np.where(places <= pointers[parents[asked] + 1], places - 1, ABSENT)
         return children
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Spark writes it."""
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1) if ":" in path else Path(path).absolute())
