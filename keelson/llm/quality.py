@@ -16,6 +16,7 @@ from keelson.llm.tables import working_tables
 from keelson.llm.text import WORD, count_words, let, or_empty, words_of
 
 SAMPLE_ROWS = 1_000
+TIMINGS = 3
 MIN_WORDS = 50
 
 # Timings below this are noise.
@@ -147,7 +148,9 @@ def estimate_rules(
 ) -> list[RuleEstimate]:
     """Run every rule alone on about `sample_rows` documents drawn from the whole table.
 
-    The time of a pass that applies no rule is taken off. On an empty table no rule rejects anything.
+    Other work on the cluster can only add to a time, so the rules take `TIMINGS` turns and each one's shortest counts.
+    That of a pass without any rule is taken off, and a rule without a measure of its own is free. On an empty table no
+    rule rejects anything.
     """
     texts = docs.select(or_empty(text).alias("text"))
     drawn = texts.sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=0).repartition(1)
@@ -161,10 +164,14 @@ def estimate_rules(
             return share or 0.0, time.perf_counter() - began
 
         reading = Rule("reading", F.octet_length, lambda n, n_words: n < n_words)
-        overhead = min(timed(reading)[1] for _ in range(2))
+        costly = [reading, *(rule for rule in rules if rule.measure)]
+        turns = [[timed(rule) for rule in costly] for _ in range(TIMINGS)]
+        shortest = dict(zip(costly, map(min, zip(*turns))))
+        _, overhead = shortest[reading]
         return [
             RuleEstimate(rule, share, max(seconds - overhead, _CLOCK_RESOLUTION_SECONDS))
-            for rule, (share, seconds) in zip(rules, map(timed, rules))
+            for rule in rules
+            for share, seconds in [shortest.get(rule) or (timed(rule)[0], 0.0)]
         ]
 
 
