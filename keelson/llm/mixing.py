@@ -56,12 +56,19 @@ class Mix:
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return counted.select("doc_id", "source", "size", "source_size", "target", "copies", taken)
 
-    def documents(self) -> DataFrame:
-        """The input rows, unchanged, in the order of the mix and as often as it takes them."""
+    def documents(self, position: str | None = None) -> DataFrame:
+        """The input rows, sorted in the order of the mix and as often as it takes them.
+
+        Spark does not read files back in order, so give a name for the `position` column if the rows are to be stored.
+        It replaces any column of that name; the others are unchanged.
+        """
         keyed = self.docs.select(row_digest().alias("digest"), F.struct("*").alias("document"))
         repeat = F.row_number().over(Window.partitionBy("digest").orderBy("digest"))
         distinct = keyed.withColumn("repeat", repeat).where("repeat = 1")
         scheduled = distinct.join(self.schedule.select("digest", "position"), "digest")
+        if position:
+            numbered = F.col("document").withField(f"`{position}`", F.col("position"))
+            scheduled = scheduled.withColumn("document", numbered)
         return scheduled.orderBy("position").select("document.*")
 
 
@@ -83,7 +90,8 @@ def mix_sources(
 
     A null source is a source of its own, and a source without a positive weight has the target 0. Documents without
     words (null text included) are never taken. Ids may be null or repeat, and each repeated row is a document of its
-    own. An empty table gives an empty mix. Other columns may have any name.
+    own. Finish times that tie fall by a hash of the row, and a text of any length is taken whole or not at all. An
+    empty table gives an empty mix. Other columns may have any name.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative and max_epochs must be at least 1")

@@ -45,6 +45,13 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def exact_json(value: Column) -> Column:
+    """JSON that loses nothing and does not depend on the session's zone. By default, times are cut to milliseconds."""
+    to_micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    formats = {"timestampFormat": f"{to_micros}XXX", "timestampNTZFormat": to_micros}
+    return F.to_json(value, {**formats, "timeZone": "UTC", "ignoreNullFields": "false"})
+
+
 def row_digest() -> Column:
     """Sixteen bytes that stand for a whole row, whatever the types of its columns."""
-    return digest(F.to_json(F.struct("*")))
+    return digest(exact_json(F.struct("*")))

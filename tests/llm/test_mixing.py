@@ -1,6 +1,8 @@
 """Source mixing against plain water-filling and a plain fair queue."""
 
-from collections import Counter
+import heapq
+from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import accumulate
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from keelson.llm import queries
 from keelson.llm.mixing import cycling_weights, mix_sources, named_weights
 from tests.llm.corpus import documents, is_native, odd_rows, plain_words, prose
-from tests.support import assert_same_rows, records
+from tests.support import NOON, assert_same_rows, column, frame, records
 
 
 def plain_targets(sizes: Counter, weights: dict, budget: float, epochs: int = 3) -> dict:
@@ -22,6 +24,26 @@ def plain_targets(sizes: Counter, weights: dict, budget: float, epochs: int = 3)
     return full
 
 
+def plain_fair_queue(rows: list[dict], budget: float, epochs: int = 3) -> list[dict]:
+    """Serve, one at a time, the head of the queue that finishes first. Only the shuffle is taken from the operator."""
+    queues, heads, served, mix = defaultdict(list), [], Counter(), []
+    for row in sorted(rows, key=lambda row: row["served"]):
+        queues[row["source"]] += [row] if row["size"] else []
+    waiting = {source: iter(queue * epochs) for source, queue in queues.items()}
+
+    def advance(source: str | None) -> None:
+        if (row := next(waiting[source], None)) and served[source] < row["target"]:
+            heapq.heappush(heads, ((served[source] + row["size"]) / row["target"], row["digest"], row))
+
+    for source in waiting:
+        advance(source)
+    while heads and served.total() + heads[0][2]["size"] <= budget:
+        mix.append(row := heapq.heappop(heads)[2])
+        served[row["source"]] += row["size"]
+        advance(row["source"])
+    return mix
+
+
 def total_by_source(rows: list[dict], name: str) -> Counter:
     totals = Counter()
     for row in rows:
@@ -85,6 +107,27 @@ def test_every_prefix_of_the_schedule_is_fair(spark, many_partitions):
         assert all(abs(served[source] - served.total() * weight / 4) <= longest for source, weight in weights.items())
 
 
+def test_the_mix_is_that_of_a_plain_fair_queue(spark, many_partitions):
+    mix = mix_sources(documents(spark, uneven_rows()), cycling_weights([1, 2, 3]))
+    queued = records(mix.queues)
+    expected = plain_fair_queue(queued, sum(row["size"] for row in queued))
+    assert column(mix.documents("position"), "doc_id", "position") == [row["doc_id"] for row in expected]
+    taken = Counter(row["doc_id"] for row in expected for _ in range(row["size"]))
+    assert column(mix.report(), "taken", "doc_id") == [taken[number] for number in range(len(queued))]
+
+
+def test_rows_that_differ_by_a_microsecond_stay_apart(spark):
+    times = [(NOON + timedelta(microseconds=a), NOON + timedelta(microseconds=b)) for a, b in [(0, 0), (0, 1), (1, 0)]]
+    schema = "doc_id long, text string, source string, seen timestamp, made timestamp_ntz"
+    docs = frame(spark, schema, [(1, "same text", "a", *pair) for pair in times])
+    assert_same_rows(mix_sources(docs, named_weights({"a": 1})).documents(), docs)
+
+
+def test_an_empty_table(spark):
+    mix = mix_sources(documents(spark, []), cycling_weights([1, 2, 3]))
+    assert records(mix.report()) == records(mix.documents()) == []
+
+
 def test_a_budget_beyond_the_supply_takes_everything(spark):
     docs = documents(spark, odd_rows())
     mix = mix_sources(docs, named_weights({}, others=1), budget_share=5, max_epochs=1)
