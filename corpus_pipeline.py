@@ -1,37 +1,52 @@
 """From raw documents to a tokenised training mix: quality rules, near-duplicate removal, mixing and encoding.
 
 Every stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the last return rows of
-`docs` with their columns unchanged, so extra columns of any name pass through. An empty table stays empty.
+`docs` with their columns unchanged, so extra columns of any name pass through. An empty table stays empty, and every
+stage takes a text whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.llm.mixing import mix_sources
 from keelson.llm.near_duplicates.groups import drop_near_duplicates
+from keelson.llm.ordering import with_written_position
 from keelson.llm.pieces.coding import encode_pieces
 from keelson.llm.quality import drop_low_quality
 from keelson.llm.queries import SOURCE_WEIGHTS, piece_model_path
-from keelson.llm.tables import read_corpus_table, stored
+from keelson.llm.tables import read_corpus_table, stored, working_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a rule rejects, among them those with a null or empty text."""
+    """Drop the documents that a rule rejects, among them those with a null or empty text.
+
+    No text is too long. A measure that ties with its limit passes, and repeated rows all stay or all go.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of texts whose five-word shingles are at least 80% alike, repeated rows included."""
+    """Keep one row of each group of texts whose five-word shingles are at least 80% alike, repeated rows included.
+
+    That is the row with the smallest id, null last. Ids that tie fall by a hash of the text.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a mix with as many words as its input. A document appears up to three times; null is a source too."""
+    """Draw a mix with as many words as its input, sorted so that each prefix has the target shares.
+
+    A document appears up to three times; null is a source too. Finish times that tie fall by a hash of the row.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS).documents()
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens` and `round_trip`, in place of any columns of those names."""
-    return encode_pieces(docs, piece_model_path())
+    """Add `position`, `token_ids`, `n_tokens` and `round_trip`, in place of any columns of those names.
+
+    `position` is a row's place in the mix, from 1, and tells even repeated rows apart. Sort by it to train in that
+    order. A null text has no tokens.
+    """
+    return encode_pieces(with_written_position(docs), piece_model_path())
 
 
 STAGES = [
@@ -43,8 +58,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, passing each result on as Parquet in the shared scratch space."""
+    """Apply the stages to the folder's `documents`, passing each result on as Parquet in the shared scratch space.
+
+    Only the last result stays there.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with working_tables(spark) as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
