@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm import arrays
-from keelson.llm.text import or_empty
+from keelson.llm.ordering import with_next
+from keelson.llm.text import column_named, or_empty
 
 EQUALITY_LANES = 32
 LIKENESS_LANES = 64
@@ -57,6 +58,18 @@ def revise(fingerprints: Column | str, inserted: Column | str, deleted: Column |
     return revised(fingerprints, or_empty(inserted), or_empty(deleted))
 
 
+def splice(fingerprints: Column | str, text: Column, start: Column, stop: Column, replacement: Column) -> Column:
+    """A text's fingerprint once its code points from `start` up to `stop`, counted from 0, are replaced. Null is empty.
+
+    Only the paragraphs that the edit touches are hashed.
+    """
+    text = or_empty(text)
+    before = F.substring_index(F.left(text, start), "\n", -1)
+    removed = F.substr(text, start + 1, stop - start)
+    after = F.substring_index(F.substr(text, stop + 1), "\n", 1)
+    return revise(fingerprints, F.concat(before, or_empty(replacement), after), F.concat(before, removed, after))
+
+
 def likeness(left: Column | str, right: Column | str) -> Column:
     """From two fingerprints, an estimate of the share of their texts' runs of words that both have.
 
@@ -70,23 +83,16 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return estimate(left, right)
 
 
-def compare_versions(text: Column | str, **versions: Column | str) -> Column:
-    """A struct of the text's `fingerprint` and, for each named version, `<name>_fingerprint` and `near_<name>`.
+def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Add `fingerprint`, the next document's fingerprint and text as `next_<name>`, and their likeness `near_next`.
 
-    It gives what `fingerprint` and `likeness` give, with one Python worker for each task instead of two.
+    Ids ascend, nulls last and ties by a hash of the text, and the first document follows the last. Every text is hashed
+    once and shuffled once. Otherwise all is as in `fingerprint_documents`.
     """
-    fields = [f"{name}_fingerprint string, near_{name} double" for name in versions]
-    names = list(versions)
-
-    @F.arrow_udf(", ".join(["fingerprint string", *fields]))
-    def compared(own_texts: pa.Array, *other_texts: pa.Array) -> pa.Array:
-        own = _sum_paragraphs(own_texts)
-        columns = {"fingerprint": _to_hex(own)}
-        for name, other in zip(names, map(_sum_paragraphs, other_texts)):
-            columns |= {f"{name}_fingerprint": _to_hex(other), f"near_{name}": _likeness(own, other)}
-        return arrays.to_struct(**columns)
-
-    return compared(*map(or_empty, [text, *versions.values()]))
+    number, whole = column_named(doc_id), or_empty(column_named(text))
+    order = [F.isnull(number), number, F.xxhash64(whole)]
+    paired = with_next(fingerprint_documents(docs, text), order, ["fingerprint", text], F.octet_length(whole))
+    return paired.withColumn("near_next", likeness("fingerprint", "next_fingerprint"))
 
 
 def _likeness(a: np.ndarray, b: np.ndarray) -> pa.Array:

@@ -28,7 +28,8 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
     loses information: on text that it normalises or does not know, and on its own space sign U+2581.
 
     A null text is empty and has no tokens. Texts and words of any length are encoded whole, repeated rows each on
-    their own, and an empty table gives an empty result. Columns named like the added ones are replaced.
+    their own, and an empty table gives an empty result. Of splits whose scores tie, the one that ends in the longest
+    piece wins. Columns named like the added ones are replaced.
     """
     model = read_piece_model(model_path)
     coders = broadcast(docs.sparkSession, (Encoder(model), Decoder(model)))

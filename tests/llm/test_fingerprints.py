@@ -1,13 +1,17 @@
 """Fingerprints are equal for equal multisets of paragraphs, can be revised, and show how alike texts are."""
 
+import hashlib
 import random
+import struct
 from collections import Counter
 from itertools import combinations
 from statistics import mean
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
-from keelson.llm.fingerprints import compare_versions, fingerprint, fingerprint_documents, likeness, revise
+from keelson.llm.fingerprints import compare_with_next, fingerprint, fingerprint_documents, likeness, revise, splice
 from tests.llm.corpus import documents, odd_rows, plain_words, prose
 from tests.support import column, frame, records
 
@@ -16,6 +20,56 @@ def paragraphs(text: str | None) -> Counter:
     return Counter(line for line in (text or "").split("\n") if plain_words(line))
 
 
+def mixed(state: int, value: int) -> int:
+    """One step of the SplitMix64 generator."""
+    value = ((value ^ state) + 0x9E3779B97F4A7C15) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def plain_fingerprint(text: str | None) -> str:
+    """All lanes, summed one paragraph and one word at a time. A zero stands before a paragraph's first word."""
+    lanes = [0] * 96
+    for paragraph in paragraphs(text).elements():
+        for lane, value in enumerate(struct.unpack("<32I", hashlib.shake_128(paragraph.encode()).digest(128))):
+            lanes[lane] += value
+        words = [0, *(xxhash.xxh3_64_intdigest(word.encode()) for word in plain_words(paragraph))]
+        for end in range(2, len(words) + 1):
+            run, *later = words[max(end - 3, 0) : end]
+            for word in later:
+                run = mixed(mixed(0, run), word)
+            lanes[32 + run % 64] += 1 if run % 128 < 64 else -1
+    return "".join(f"{lane % 2**32:08x}" for lane in lanes)
+
+
+def test_every_lane_against_a_plain_sum(spark):
+    printed = records(fingerprint_documents(documents(spark, odd_rows() + [(0, "a b\n\na b\nc", None)])))
+    assert all(row["fingerprint"] == plain_fingerprint(row["text"]) for row in printed)
+
+
+def test_splicing_equals_fingerprinting_the_edited_text(spark):
+    draw, rows = random.Random(1), [(None, 0, 0, "new"), ("old", 0, 3, None)]
+    for _ in range(300):
+        text, new = ("".join(draw.choices(["a", "bé ", "\n", " ", "😀"], k=draw.randrange(n))) for n in (30, 6))
+        rows.append((text, *sorted(draw.choices(range(len(text) + 1), k=2)), new))
+    table = frame(spark, "text string, start int, stop int, new string", rows)
+    for row in records(table.withColumn("after", splice(fingerprint("text"), *map(F.col, table.columns)))):
+        text, new = row["text"] or "", row["new"] or ""
+        assert row["after"] == plain_fingerprint(text[: row["start"]] + new + text[row["stop"] :])
+
+
+@pytest.mark.parametrize("rows", [[], [(7, "alone", None)], odd_rows()], ids=["empty", "one", "odd"])
+def test_every_document_is_the_next_of_exactly_one(spark, rows):
+    paired = records(compare_with_next(documents(spark, rows)))
+    assert Counter(row["next_text"] for row in paired) == Counter(text for _, text, _ in rows)
+    printed, by_id = {row["text"]: row["fingerprint"] for row in paired}, {row[0]: row[1] for row in rows}
+    for row in paired:
+        assert row["next_fingerprint"] == printed[row["next_text"]] and row["row"] == "mine"
+        assert (row["near_next"] == 1) == (row["fingerprint"] == row["next_fingerprint"])
+        assert row["doc_id"] not in range(1, 7) or row["next_text"] == by_id[row["doc_id"] + 1]
+
+
 def test_fingerprints_are_equal_exactly_if_the_paragraphs_are(spark):
     many = [str(number) for number in range(40_000)]
     texts = ["a\nb", "b\n\n \na\n", "a\nb\nb", "a\na\nb", "ab", "a b", "A\nb", "a\n" * 65_536]
@@ -54,8 +108,6 @@ def test_an_edited_paragraph_stays_alike(spark):
     paragraph = " ".join(plain_words(prose(1, 400)))
     pair = frame(spark, "a string, b string", [(paragraph, f"{paragraph} and more")])
     assert 0.95 < pair.select(likeness(fingerprint("a"), fingerprint("b"))).first()[0] < 1
-    apart = pair.select(fingerprint("a"), fingerprint("b"), likeness(fingerprint("a"), fingerprint("b"))).first()
-    assert pair.select(compare_versions("a", longer="b")).first()[0] == apart
 
 
 def test_an_empty_table(spark):

@@ -5,10 +5,12 @@ from collections import Counter
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from keelson.llm.mixing import mix_sources
+from keelson.llm.queries import SOURCE_WEIGHTS
 from keelson.llm.tables import stored
 from keelson.scratch import scratch_root
 from tests.llm.corpus import documents, odd_rows, plain_words, prose
-from tests.support import local_path, records
+from tests.support import column, local_path, records
 
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path, model_path):
@@ -35,6 +37,16 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path, model_path)
     assert not list(local_path(scratch_root(spark)).glob("work-*"))
 
 
+def test_the_result_can_be_read_in_the_order_of_the_mix(spark, tmp_path, many_partitions):
+    rows = [(6, prose(6, 60_000), "c")] + [(100 + n, prose(n, 60 + 37 * n), "abc"[n % 3]) for n in range(90)]
+    docs = documents(spark, rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    schedule = column(mix_sources(docs, SOURCE_WEIGHTS).schedule, "doc_id", "position")
+    assert column(encoded, "doc_id", "position") == schedule and 6 in schedule and len(encoded.inputFiles()) > 1
+    assert column(encoded, "position", "position") == list(range(1, len(schedule) + 1))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
