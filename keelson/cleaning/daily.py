@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.cleaning.features import with_physics, with_ship_type
+from keelson.cleaning.features import SteadyLimits, with_physics, with_ship_type
 from keelson.cleaning.fuel import with_fuel_target
 from keelson.cleaning.impute import impute_displacement, impute_sea_temp, ship_offsets
 from keelson.cleaning.reports import parse_reports
@@ -54,7 +54,12 @@ CLEAN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CLEAN_COLUMNS.items(
 
 
 def enrich_days(
-    parsed: DataFrame, events: DataFrame, ships: DataFrame, scope: Sequence[str] = (), offsets: DataFrame | None = None
+    parsed: DataFrame,
+    events: DataFrame,
+    ships: DataFrame,
+    scope: Sequence[str] = (),
+    offsets: DataFrame | None = None,
+    steady: SteadyLimits = SteadyLimits(),
 ) -> DataFrame:
     """Scrub, fill and enrich parsed reports, keeping the working columns as well as `CLEAN_COLUMNS`.
 
@@ -68,7 +73,7 @@ def enrich_days(
         .transform(with_maintenance_history, events, scope)
         .transform(impute_sea_temp, scope)
         .transform(impute_displacement, ship_facts, scope)
-        .transform(with_physics)
+        .transform(with_physics, steady)
     )
 
 
@@ -78,14 +83,16 @@ def clean_daily(
     ships: DataFrame,
     needed: Sequence[str] = ("voyage", *MEASUREMENTS),
     n_reports: float = math.inf,
+    steady: SteadyLimits = SteadyLimits(),
 ) -> DataFrame:
     """One clean row per ship and day, from raw reports, aligned maintenance events and the register.
 
-    The last two arguments do not change the rows. `needed` names the cells that their user will need, which are then
-    read only once. Knowing `n_reports` spares a small fleet's median the passes that a large one needs.
+    Two arguments do not change the rows. `needed` names the cells that their user will need, which are then read only
+    once. Knowing `n_reports` spares a small fleet's median the passes that a large one needs.
     """
     parsed = parse_reports(reports, bundled=needed)
-    return enrich_days(parsed, events, ships, offsets=ship_offsets(parsed, n_reports=n_reports)).select(*CLEAN_COLUMNS)
+    offsets = ship_offsets(parsed, n_reports=n_reports)
+    return enrich_days(parsed, events, ships, offsets=offsets, steady=steady).select(*CLEAN_COLUMNS)
 
 
 def read_clean_daily(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

@@ -1,6 +1,7 @@
 """Physical quantities derived from a day's clean measurements."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,6 @@ from keelson.cleaning.reports import DAY_KEY
 from keelson.functions.cells import holds, lookup
 from keelson.maintenance.events import FOULING_WEIGHTS
 
-# A steady day is sailed at full speed nearly throughout, in light wind.
-STEADY_MIN_HOURS = 22
-STEADY_MAX_BEAUFORT = 4
-
 # Directions are reported in compass points from the bow.
 COMPASS_POINTS = 16
 WEATHER_COLUMNS = {
@@ -28,9 +25,20 @@ DISPLACEMENT_EXPONENT = 2 / 3
 PROPELLER_SCORES = {"Good": 1, "Fair": 2, "Poor": 3}
 
 
-def is_steady() -> Column:
-    """Whether the day is steady. This is a flag and not a filter: unsteady days still train the fuel model."""
-    return holds((F.col("hours_full_speed") >= STEADY_MIN_HOURS) & (F.col("wind_scale") <= STEADY_MAX_BEAUFORT))
+@dataclass(frozen=True)
+class SteadyLimits:
+    """A steady day is sailed at full speed nearly throughout, in light wind."""
+
+    min_hours: float = 22
+    max_beaufort: float = 4
+
+    def are_met(self) -> Column:
+        """Whether the day is steady. This is a flag and not a filter: unsteady days still train the fuel model."""
+        return holds((F.col("hours_full_speed") >= self.min_hours) & (F.col("wind_scale") <= self.max_beaufort))
+
+    def in_words(self) -> str:
+        """The limits as a report states them."""
+        return f"at least {self.min_hours:g} hours at full speed in winds up to force {self.max_beaufort:g}"
 
 
 def admiralty_term(speed: Column, displacement: Column) -> Column:
@@ -51,7 +59,7 @@ def weather_vectors(days: DataFrame) -> DataFrame:
     return days.select(*DAY_KEY, *components)
 
 
-def with_physics(days: DataFrame) -> DataFrame:
+def with_physics(days: DataFrame, steady: SteadyLimits = SteadyLimits()) -> DataFrame:
     """Add `trim_m`, `v3d23`, `log_v3d23` and `steady`, and complete `mid_draft`."""
     fore, aft = F.col("fore_draft"), F.col("after_draft")
     power_term = admiralty_term(F.col("speed_through_water"), F.col("displacement"))
@@ -61,7 +69,7 @@ def with_physics(days: DataFrame) -> DataFrame:
             "mid_draft": F.coalesce("mid_draft", (fore + aft) / 2),
             "v3d23": power_term,
             "log_v3d23": F.log(power_term),
-            "steady": is_steady(),
+            "steady": steady.are_met(),
         }
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.cleaning.features import is_steady
+from keelson.cleaning.features import SteadyLimits
 from keelson.cleaning.fuel import with_fuel_target
 from keelson.cleaning.reports import keyed_reports, parse_reports
 from keelson.cleaning.scrub import findings
@@ -17,7 +17,7 @@ SENSOR_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.
 SENSOR_SKETCH_ACCURACY = 2000
 
 
-def ship_profile(reports: DataFrame) -> DataFrame:
+def ship_profile(reports: DataFrame, steady: SteadyLimits = SteadyLimits()) -> DataFrame:
     """For each ship, how much of its reporting is repeated, missing, masked, scrubbed and usable."""
     sent = keyed_reports(reports).groupBy("ship_id").agg(F.count("*").alias("n_reports"))
     days = with_fuel_target(parse_reports(reports))
@@ -28,7 +28,7 @@ def ship_profile(reports: DataFrame) -> DataFrame:
         F.count("predict_fuel").alias("n_predict"),
         F.count_if("is_hidden").alias("n_hidden"),
         F.count("foc_eq24").alias("n_targets"),
-        F.count_if(is_steady()).alias("n_steady"),
+        F.count_if(steady.are_met()).alias("n_steady"),
         _missing_pct("sea_water_temp").alias("sea_temp_missing_pct"),
         _missing_pct("displacement").alias("displacement_missing_pct"),
         F.sum(F.size(findings())).alias("n_audit"),

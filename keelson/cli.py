@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,7 @@ from keelson.streaming.agreement import start_agreement_statistics
 from keelson.streaming.alerts import start_active_alerts, start_alert_dispatch
 from keelson.streaming.inbox import watch_inbox, watch_noon_files, watch_report_files
 from keelson.streaming.inference import load_history, pin_model, start_clean_releases, start_publishing
+from keelson.streaming.keyed_alerts import start_keyed_dispatch
 from keelson.streaming.refresh import start_results_refresh
 from keelson.streaming.reports import start_report_upsert
 from keelson.streaming.uploads import start_upload_cleaning
@@ -52,6 +54,7 @@ _STREAMS = {
     "results": (start_results_refresh, "noon_reports", True),
     "clean-tables": (start_clean_releases, "noon_files", True),
     "alerts": (start_alert_dispatch, "loss_readings", False),
+    "keyed-alerts": (start_keyed_dispatch, "loss_readings", False),
     "active-alerts": (start_active_alerts, "loss_readings", False),
     "agreement": (start_agreement_statistics, "fuel_checks", False),
 }
@@ -109,8 +112,8 @@ def _release(options: argparse.Namespace) -> int:
         verdict = release_raw_table(read_table(spark, options.raw, "noon_reports"), runs, checks)
     else:
         fleet = Fleet(spark, options.clean)
-        reports = fleet.table("noon_reports")
-        verdict = release_clean_table(reports, fleet.events, fleet.ships, runs, checks, options.buckets)
+        release = partial(release_clean_table, fleet.table("noon_reports"), **fleet.cleaning_inputs)
+        verdict = release(runs=runs, more_checks=checks, buckets=options.buckets)
     for name, blocking, n_rows, n_bad in verdict.outcomes:
         print(f"{name:24}{n_bad} bad of {n_rows}{'' if blocking else ' (not blocking)'}")
     print("released" if verdict.passed else "refused")
@@ -146,7 +149,9 @@ def _watch(options: argparse.Namespace) -> None:
     """Run a stream on the files that arrive in an inbox."""
     spark = build_session(options.master)
     start, table, needs_fleet = _STREAMS[options.stream]
-    start = _with_options(start, options, "policy", "buckets")
+    if table == "loss_readings" and options.data_dir and not options.policy:
+        options.policy = Fleet(spark, options.data_dir).policy
+    start = _with_options(start, options, "policy", "buckets", "max_delay")
     if options.csv and table not in _CSV_WATCHERS:
         raise SystemExit("only noon reports can arrive as CSV")
     store = Store(spark, options.output_dir)
@@ -154,10 +159,10 @@ def _watch(options: argparse.Namespace) -> None:
         if not options.data_dir:
             raise SystemExit(f"the {options.stream} stream needs --data-dir for the maintenance log and the register")
         fleet = Fleet(spark, options.data_dir, optional_tables=["noon_reports"])
-        start = partial(start, events=fleet.events, ships=fleet.ships)
+        start = partial(start, **fleet.cleaning_inputs)
         if table == "noon_files":
             load = _with_options(load_history, options, "buckets")
-            load(fleet.table("noon_reports"), fleet.events, fleet.ships, store)
+            load(fleet.table("noon_reports"), store=store, **fleet.cleaning_inputs)
     watch = _CSV_WATCHERS[table] if options.csv else partial(watch_inbox, table=table)
     arriving = watch(spark, options.inbox, max_files=options.max_files)
     start(arriving, store=store, every=options.every).awaitTermination()
@@ -173,6 +178,10 @@ def _boosting(text: str) -> Boosting:
     return Boosting(*map(int, text.split(",")))
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def _with_options(function: Callable, options: argparse.Namespace, *names: str) -> Callable:
     """Bind those of the named options that were given, refusing any that the function has no use for."""
     given = {name: getattr(options, name) for name in names if getattr(options, name)}
@@ -234,10 +243,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("stream", choices=_STREAMS)
     watch.add_argument("inbox")
     watch.add_argument("--output-dir", required=True)
-    watch.add_argument("--data-dir", help="the folder with the maintenance log and the register")
+    watch.add_argument("--data-dir", help="the folder with the maintenance log, the register and any thresholds")
     watch.add_argument("--csv", action="store_true", help="noon reports arrive as CSV files and not as Parquet")
     watch.add_argument("--max-files", type=int, help="the most files to take into one batch")
     watch.add_argument("--buckets", type=int, help="into how many buckets a new stream divides its tables by ship")
+    watch.add_argument("--max-delay", type=_days, metavar="DAYS", help="how long keyed alerts wait for a late reading")
 
     for subparser in (watch, follow):
         subparser.add_argument("--every", help="an interval such as '1 minute'; by default it catches up and stops")

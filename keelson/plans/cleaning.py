@@ -62,7 +62,7 @@ def displacement_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def physics_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's trim, mean draft, Admiralty power term, ship type and steady-sailing flag."""
     fleet = Fleet(spark, data_dir)
-    days = features.with_ship_type(features.with_physics(_with_displacement(fleet)), fleet.ships)
+    days = features.with_ship_type(features.with_physics(_with_displacement(fleet), fleet.steady), fleet.ships)
     return days.select(*DAY_KEY, "trim_m", "mid_draft", "v3d23", "log_v3d23", "ship_type", "steady")
 
 
@@ -74,7 +74,7 @@ def weather_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def steady_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steady days with fouling indicators, propeller score and power-to-speed ratio, ready for analysis."""
     fleet = Fleet(spark, data_dir)
-    return features.steady_features(enrich_days(fleet.parsed, fleet.events, fleet.ships))
+    return features.steady_features(enrich_days(fleet.parsed, **fleet.cleaning_inputs))
 
 
 def clean_daily_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,8 +87,9 @@ def clean_table_gate(
 ) -> DataFrame:
     """Offer the clean and the raw daily table for release, and return what every check found in each."""
     fleet, folder = Fleet(spark, data_dir), output_dir or scratch_folder(spark, "output")
-    reports, runs = fleet.table("noon_reports"), {name: RunTable(spark, f"{folder}/{name}") for name in ("clean", "raw")}
-    gate.release_clean_table(reports, fleet.events, fleet.ships, runs["clean"], checks)
+    reports = fleet.table("noon_reports")
+    runs = {name: RunTable(spark, f"{folder}/{name}") for name in ("clean", "raw")}
+    gate.release_clean_table(reports, fleet.events, fleet.ships, runs["clean"], checks, steady=fleet.steady)
     gate.release_raw_table(reports, runs["raw"], checks)
     clean, raw = (table.last_verdict().select(F.lit(stage).alias("stage"), "*") for stage, table in runs.items())
     return clean.union(raw)
@@ -96,7 +97,8 @@ def clean_table_gate(
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each ship's reporting is repeated, missing, masked, scrubbed and usable."""
-    return profile.ship_profile(Fleet(spark, data_dir).table("noon_reports"))
+    fleet = Fleet(spark, data_dir)
+    return profile.ship_profile(fleet.table("noon_reports"), fleet.steady)
 
 
 def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

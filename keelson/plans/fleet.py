@@ -5,7 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelson.alerts.readings import AlertPolicy
 from keelson.cleaning.daily import CLEAN_DAILY, CORE_CELLS, clean_daily
+from keelson.cleaning.features import SteadyLimits
 from keelson.cleaning.reports import parse_reports
 from keelson.maintenance.events import align_events
 from keelson.model.training import FEATURES, training_rows
@@ -19,6 +21,7 @@ from keelson.sources.tables import read_table
 from keelson.speed_loss.clean_hull import CURVE_CELLS
 from keelson.speed_loss.series import SERIES_COLUMNS, speed_loss_days
 from keelson.speed_loss.state import ship_states
+from keelson.thresholds import read_thresholds
 
 
 class Fleet:
@@ -33,6 +36,16 @@ class Fleet:
         """A raw table; an optional one that is absent has no rows."""
         return read_table(self.spark, self.data_dir, name, optional=name in self.optional_tables)
 
+    @cached_property
+    def steady(self) -> SteadyLimits:
+        """Which of this fleet's days count as steady."""
+        return read_thresholds(self.spark, self.data_dir).steady
+
+    @cached_property
+    def policy(self) -> AlertPolicy:
+        """When this fleet's alerts are sent."""
+        return read_thresholds(self.spark, self.data_dir).alerts
+
     @cached_property
     def ships(self) -> DataFrame:
         """The register."""
@@ -43,6 +56,11 @@ class Fleet:
         """The maintenance log on the day axis."""
         return align_events(self.table("maintenance_events"))
 
+    @property
+    def cleaning_inputs(self) -> dict:
+        """What every job that cleans reports takes besides them, as keyword arguments."""
+        return {"events": self.events, "ships": self.ships, "steady": self.steady}
+
     @cached_property
     def n_reports(self) -> int:
         """The number of raw reports, which Parquet files tell without being read."""
@@ -56,11 +74,11 @@ class Fleet:
     @cached_property
     def clean(self) -> DataFrame:
         """The clean daily table."""
-        return clean_daily(self.table("noon_reports"), self.events, self.ships, n_reports=self.n_reports)
+        return clean_daily(self.table("noon_reports"), n_reports=self.n_reports, **self.cleaning_inputs)
 
     def clean_for(self, *cells: str) -> DataFrame:
         """The clean daily table, planned for a user that needs only what comes from these cells."""
-        return clean_daily(self.table("noon_reports"), self.events, self.ships, cells, self.n_reports)
+        return clean_daily(self.table("noon_reports"), needed=cells, n_reports=self.n_reports, **self.cleaning_inputs)
 
     @cached_property
     def clean_core(self) -> DataFrame:

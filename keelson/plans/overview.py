@@ -93,15 +93,17 @@ def monthly_fleet_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The management report: fleet totals and the five worst ships, also written as Markdown and to an outbox."""
-    priorities = materialize(messages.priority_list(Fleet(spark, data_dir).cards()))
+    fleet = Fleet(spark, data_dir)
+    priorities = materialize(messages.priority_list(fleet.cards()))
     with Store(spark, output_dir).commit() as commit:
-        publish_report(priorities, Accuracy.load(spark, model_dir), commit)
+        publish_report(priorities, Accuracy.load(spark, model_dir), fleet.steady, commit)
     return messages.report_rows(priorities)
 
 
 def threshold_notifications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One message for each ship at or over its own threshold, written to an outbox as text and HTML."""
-    notifications = materialize(messages.notifications(Fleet(spark, data_dir).assessed_cards()))
+    fleet = Fleet(spark, data_dir)
+    notifications = materialize(messages.notifications(fleet.assessed_cards(), fleet.policy))
     with Store(spark, output_dir).commit() as commit:
         commit.replace("notification_outbox", notifications, JSON)
     return notifications.drop("html")

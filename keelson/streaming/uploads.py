@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.cleaning.daily import CLEAN_COLUMNS, enrich_days
+from keelson.cleaning.features import SteadyLimits
 from keelson.cleaning.reports import parse_reports, with_report_key
 from keelson.cleaning.scrub import audit
 from keelson.functions.cells import folder_name
@@ -18,7 +19,12 @@ FILE, FILE_FOLDER = "source_file", "upload"
 
 
 def start_upload_cleaning(
-    reports: DataFrame, events: DataFrame, ships: DataFrame, store: Store, every: str | None = None
+    reports: DataFrame,
+    events: DataFrame,
+    ships: DataFrame,
+    store: Store,
+    every: str | None = None,
+    steady: SteadyLimits = SteadyLimits(),
 ) -> StreamingQuery:
     """Write a clean Parquet folder and a CSV audit folder for each `source_file`, which must arrive whole.
 
@@ -30,7 +36,7 @@ def start_upload_cleaning(
         if store.has_applied("clean", batch_id):
             return
         parsed = materialize(parse_reports(batch, [FILE]))
-        clean = enrich_days(parsed, events, ships, [FILE]).select(FILE, *CLEAN_COLUMNS)
+        clean = enrich_days(parsed, events, ships, [FILE], steady=steady).select(FILE, *CLEAN_COLUMNS)
         sizes = with_report_key(batch).groupBy(FILE)
         sizes = sizes.agg(F.count("*").alias("input_records"), F.count_if(F.isnull("day")).alias("rejected_records"))
         folder = folder_name(F.col(FILE)).alias(FILE_FOLDER)
