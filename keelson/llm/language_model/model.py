@@ -23,7 +23,6 @@ from keelson.llm.language_model import exchange, shards
 from keelson.llm.language_model.layout import Layout
 from keelson.llm.language_model.trie import write_trie
 from keelson.llm.language_model.vocabulary import END, block_trigrams, id_blocks, rank_words, word_blocks
-from keelson.llm.shared_files import full_uri
 from keelson.llm.shipping import broadcast
 from keelson.llm.tables import Store, stored, working_tables
 from keelson.scratch import scratch_folder
@@ -60,7 +59,7 @@ class LanguageModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._tries = full_uri(spark, f"{path}/{_TRIES}")
+        self._tries = Folder(spark, f"{path}/{_TRIES}").uri
         self.layout = Layout.from_json(Folder(spark, path).read_text(_LAYOUT_FILE))
         self.vocabulary = spark.read.parquet(f"{path}/{_VOCABULARY}")
 
@@ -121,7 +120,7 @@ def _train(words: DataFrame, path: str | None, settings: Settings, store: Store)
     layout = _plan_layout(vocabulary, blocks, settings)
     folder.make_folder(_TRIES)
     hops = exchange.group_sizes(layout.n_shards, settings.fan_out)
-    _build_tries(blocks, layout, full_uri(spark, folder.path_of(_TRIES)), hops)
+    _build_tries(blocks, layout, Folder(spark, folder.path_of(_TRIES)).uri, hops)
     folder.write_text(_LAYOUT_FILE, layout.to_json())
     return LanguageModel(spark, folder.path), blocks
 

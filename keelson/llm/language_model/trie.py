@@ -12,7 +12,7 @@ import numpy as np
 
 from keelson.llm.arrays import offsets_of, run_starts
 from keelson.llm.language_model import elias_fano
-from keelson.llm.shared_files import new_file, open_file
+from keelson.sources.task_files import new_file, open_file
 
 ABSENT = -1
 

@@ -24,12 +24,12 @@ from keelson.llm import arrays
 from keelson.llm.records import framing
 from keelson.llm.records.tokenizing import TextEncoder
 from keelson.llm.running import with_running_totals
-from keelson.llm.shared_files import full_uri, new_file, open_file
 from keelson.llm.shipping import broadcast
 from keelson.llm.tables import stored, working_tables
 from keelson.llm.text import column_named, or_empty
 from keelson.scratch import scratch_folder
 from keelson.sources.files import Folder
+from keelson.sources.task_files import new_file, open_file
 
 FILE_BYTES = 256 << 20
 BYTES_PER_READER = 32 << 20
@@ -64,7 +64,7 @@ class RecordSet:
         The ids are an array or, if `packed`, the bytes of little-endian 32-bit integers. Only the wanted frames are
         read, and the job fails at one that is damaged or cut short.
         """
-        folder, id_bytes = full_uri(entries.sparkSession, f"{self.path}/{_RECORDS}"), self.manifest["id_bytes"]
+        folder, id_bytes = Folder(entries.sparkSession, f"{self.path}/{_RECORDS}").uri, self.manifest["id_bytes"]
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -151,7 +151,7 @@ def _write(
     if folder.exists(_RECORDS):
         raise FileExistsError(f"{folder.path} already holds records")
     folder.make_folder(_RECORDS)
-    target = full_uri(spark, folder.path_of(_RECORDS))
+    target = Folder(spark, folder.path_of(_RECORDS)).uri
     id_bytes = 2 if max(vocabulary_size - 1, end_id or 0) < 1 << 16 else 4
 
     def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,8 @@ from keelson.llm import queries
 from keelson.llm.records.checksums import crc32c
 from keelson.llm.records.record_set import RecordSet, write_documents, write_sequences
 from keelson.llm.records.tokenizing import TextEncoder, WordEncoder
-from keelson.llm.shared_files import full_uri, new_file
+from keelson.sources.files import Folder
+from keelson.sources.task_files import new_file
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import frame, records, stored_rows
 
@@ -136,7 +137,7 @@ def test_a_failed_write_leaves_no_readable_set(spark, tmp_path):
 
 
 def test_a_file_is_whole_or_absent_however_often_its_task_runs(spark, tmp_path):
-    uri = f"{full_uri(spark, str(tmp_path))}/part"
+    uri = f"{Folder(spark, str(tmp_path)).uri}/part"
     with pytest.raises(KeyboardInterrupt), new_file(uri) as out:
         out.write(b"ha")
         raise KeyboardInterrupt
