@@ -1,7 +1,9 @@
 """Joins by time, joins on hot keys, and attaching a table's summary to its rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 from operator import or_
 from typing import Literal
 
@@ -13,9 +15,9 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = MAX_SALTS = 10_000
 
-# A lookup spells out up to so many values for the scan. Parquet tests a longer list than `_VALUES_PER_LIST` against a
+# A lookup spells out up to so many values for its scans. Parquet tests a longer list than `_VALUES_PER_LIST` against a
 # page only by the list's least and greatest value, which skips next to nothing.
-MAX_LOOKUP_VALUES, _VALUES_PER_LIST = 1_000, 10
+MAX_LOOKUP_VALUES, _VALUES_PER_LIST, _MAX_SCANS = 1_000, 10, 16
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: str) -> DataFrame:
@@ -65,21 +67,31 @@ def salted_join(
     return salted(rows, F.pmod(F.xxhash64(row_id), salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that agree with one of the keys on all of its columns.
+def lookup_join(stored: DataFrame, keys: DataFrame, folder: str, folder_of_key: Column) -> DataFrame:
+    """The stored rows that agree with one of the keys on all of its columns. Only the keys' folders are read.
 
-    If the keys' first column has few values, they are also pushed into the scan, so that files sorted by that column
-    are read only where they hold them.
+    If the keys' first column has few values, each is also pushed into the scan of its own folder, so that files sorted
+    by that column are read only where they hold it. In any other folder's files it would match a page in vain.
     """
-    leading = keys.columns[0]
-    values = [value for (value,) in keys.select(leading).dropna().distinct().take(MAX_LOOKUP_VALUES + 1)]
-    if len(values) <= MAX_LOOKUP_VALUES:
-        lists = (values[at : at + _VALUES_PER_LIST] for at in range(0, len(values), _VALUES_PER_LIST))
-        stored = stored.where(reduce(or_, map(F.col(leading).isin, lists), F.lit(False)))
-    return stored.join(keys, keys.columns, "semi").select(*stored.columns)
+    leading, by_folder = F.col(keys.columns[0]), defaultdict(list)
+    found = keys.select(folder_of_key, leading).dropna().distinct().take(MAX_LOOKUP_VALUES + 1)
+    if len(found) > MAX_LOOKUP_VALUES:
+        scans = [F.col(folder).isin([name for (name,) in keys.select(folder_of_key).distinct().collect()])]
+    else:
+        for name, value in found:
+            by_folder[name].append(value)
+        shares = (list(by_folder)[first::_MAX_SCANS] for first in range(min(len(by_folder), _MAX_SCANS)))
+        scans = [F.col(folder).isin(names) & _is_any(leading, [*chain(*map(by_folder.get, names))]) for names in shares]
+    nearby = reduce(DataFrame.union, map(stored.where, scans or [F.lit(False)]))
+    return nearby.join(keys, keys.columns, "semi").select(*stored.columns)
 
 
 def attach_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row table, read as a scalar subquery."""
     only_row = summary.select(F.struct(*summary.columns)).scalar()
     return rows.withColumn("_summary", only_row).select(*rows.columns, "_summary.*")
+
+
+def _is_any(column: Column, values: list) -> Column:
+    lists = (values[at : at + _VALUES_PER_LIST] for at in range(0, len(values), _VALUES_PER_LIST))
+    return reduce(or_, map(column.isin, lists))

@@ -93,9 +93,7 @@ class Store:
             return rows
         keyed = Keyed(**table["keyed"])
         if matching is not None:
-            buckets = [row[0] for row in matching.selectExpr(keyed.bucket).distinct().collect()]
-            nearby = rows.where(F.col(_BUCKET).isin(buckets))
-            rows = lookup_join(nearby, matching)
+            rows = lookup_join(rows, matching, _BUCKET, F.expr(keyed.bucket).alias(_BUCKET))
         return _last_revisions(rows, keyed).where(keyed.visible).drop(_BUCKET, _REVISION)
 
     def has_applied(self, step: str, batch_id: int) -> bool:
