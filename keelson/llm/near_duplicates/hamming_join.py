@@ -59,8 +59,8 @@ def remaining_pairs(
     """The other close pairs whose nodes differ in `component`, each once, but for the pairs of two `crowded` nodes."""
     followers = buckets.where("node != leader").select("key", "node")
     passive = (nodes.limit(0) if crowded is None else crowded).select("node", F.lit(True).alias("is_passive"))
-    members = followers.join(passive, "node", "left").fillna({"is_passive": False})
-    sides = tiles.tile_sides(members, nodes, tiles.as_member("signature"), store, slice_signatures)
+    marked = nodes.join(passive, "node", "left").fillna({"is_passive": False})
+    sides = tiles.tile_sides(followers, marked, tiles.as_member("signature"), store, slice_signatures)
     return tiles.bundled(tiles.passing_pairs(sides, _closeness(index, True)))
 
 

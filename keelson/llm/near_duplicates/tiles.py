@@ -28,10 +28,10 @@ _PASSIVE = -1
 def unsettled_groups(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per `key` with a pair to compare: its `size`, and as `main` the largest `party` that has no such pair inside.
 
-    `members` has `key`, `node` and `is_passive`, and `nodes` has `node` and `component`.
+    `members` has `key` and `node`, `nodes` has `node` and `component`, and one of the two has `is_passive`.
     """
     parties = F.array_compact(F.array("component", F.when(F.col("is_passive"), _PASSIVE)))
-    placed = members.join(nodes.select("node", "component"), "node").select("key", F.posexplode(parties))
+    placed = members.join(nodes, "node").select("key", F.posexplode(parties))
     counts = F.count("*").alias("count"), F.count_if(F.col("pos") == 0).alias("size")
     shares = placed.groupBy("key", F.col("col").alias("party")).agg(*counts)
     main = F.max(F.struct("count", "party")).alias("main")
