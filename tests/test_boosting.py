@@ -89,7 +89,8 @@ def test_gross_outliers_move_nothing_and_categories_are_learnt(spark, tmp_path):
     days["log_target"] = 4 + 0.2 * days["last_event_type"].isin(["odd", "rare"])
     # Every twentieth day is given twenty thousand times its fuel on purpose.
     days.loc[::20, "log_target"] += 10
-    FuelModel.fit(as_table(spark, days), features=["last_event_type"], boosting=Boosting(20, 1)).save(str(tmp_path / "m"))
+    fitted = FuelModel.fit(as_table(spark, days), features=["last_event_type"], boosting=Boosting(20, 1))
+    fitted.save(str(tmp_path / "m"))
     model = FuelModel.load(spark, str(tmp_path / "m"))
     assert set(model.encoder.getOrDefault("labels")["last_event_type"]) == {"usual", "odd", "other", "rare", None}
     asked = days.head(6).assign(last_event_type=["usual", "other", None, "never seen", "odd", "rare"])
@@ -127,7 +128,8 @@ def test_tuning_stops_on_noise_and_neither_test_nor_tuning_targets_shape_the_tre
     assert (tuning.n_train, tuning.n_test) == (1300, 200) and 65 <= tuning.n_tune <= 195
     rest = with_tuning_days(table.where("day >= 200"))
     held = model.pipeline.transform(rest.where("is_tuning")).toPandas()
-    assert best[-1] == pytest.approx(np.average(abs(held["log_target"] - held[MODEL_LOG]), weights=held["sample_weight"]))
+    errors = abs(held["log_target"] - held[MODEL_LOG])
+    assert best[-1] == pytest.approx(np.average(errors, weights=held["sample_weight"]))
 
     without_tuning_days = FuelModel.fit(rest.where("NOT is_tuning"), features=FEATURES, boosting=model.boosting)
     assert without_tuning_days.version == model.version and tuning.n_rounds > 0
