@@ -7,7 +7,7 @@ are. Here MLlib only finds the splits. The model starts at the weighted median,
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, repeat
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -79,6 +79,11 @@ class MedianBooster(
 
     def _rounds(self, examples: DataFrame, n_rows: int, validates: bool) -> Iterator[tuple[Node, float | None]]:
         """Each round's tree and the validation loss after it."""
+        if n_rows < 2 * self.getOrDefault(self.minInstancesPerNode):
+            # So few rows cannot be split, and the starting value has left their median error at zero.
+            loss = _losses(examples, [F.col("error")])[0] if validates else None
+            yield from repeat((Node(n_rows, 0.0), loss), self.getMaxIter())
+            return
         nominal = examples.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
         code_counts = {attribute["idx"]: attribute["num_vals"] for attribute in nominal}
         for done in range(0, self.getMaxIter(), self.getOrDefault(self.treesAtOnce)):
