@@ -2,6 +2,7 @@
 
 A term enters a document's signature once for each of `COUNT_STEPS` that its count reaches. The signature can only
 overstate how many that are, and a score rises with every count, so weighted sums of the bitmaps bound it from above.
+Beyond the last step, a count is at most the highest of its document, and the highest of its term in the block.
 """
 
 import heapq
@@ -21,21 +22,22 @@ COUNT_STEPS = (1, 2, 4, 8)
 
 BLOCK_COLUMNS = (
     "n_docs long, n_terms long, doc_ids array<long>, lengths array<long>, peaks array<long>, heights array<long>, "
-    "signatures binary, terms array<string>, n_holding array<int>, counts binary"
+    "signatures binary, terms array<string>, n_holding array<int>, term_peaks array<long>, counts binary"
 )
 
 _TERMS_AT_ONCE = 128
 
 
 def build_block(doc_ids: pa.Array, texts: pa.Array, bits_per_key: int) -> pa.RecordBatch:
-    """One row of `BLOCK_COLUMNS`. `peaks` are the documents' highest counts; `counts` has all, by document."""
+    """One row of `BLOCK_COLUMNS`. Peaks are the documents' and terms' highest counts; `counts` has all of them."""
     by_size = pc.sort_indices(pc.binary_length(texts))
     terms = split_terms(texts.take(by_size))
     width, lengths = max(len(terms.distinct), 1), np.diff(terms.offsets)
     cells, counts = np.unique(arrays.owners(terms.offsets) * width + terms.codes, return_counts=True)
     docs, codes = np.divmod(cells, width)
-    peaks = np.zeros(len(texts), np.int64)
+    peaks, term_peaks = np.zeros(len(texts), np.int64), np.zeros(len(terms.distinct), np.int64)
     np.maximum.at(peaks, docs, counts)
+    np.maximum.at(term_peaks, codes, counts)
     reaching, steps = np.nonzero(counts[:, None] >= COUNT_STEPS)
     keys = arrays.extend_hash(arrays.hash_texts(terms.distinct)[codes[reaching]], steps)
     signatures = Signatures.of(keys, docs[reaching], len(texts), bits_per_key)
@@ -54,6 +56,7 @@ def build_block(doc_ids: pa.Array, texts: pa.Array, bits_per_key: int) -> pa.Rec
             "signatures": [signatures.words.tobytes()],
             "terms": whole(terms.distinct.cast(pa.string())),
             "n_holding": whole(np.bincount(codes).astype(np.int32)),
+            "term_peaks": whole(term_peaks),
             "counts": [pack([np.diff(cells, prepend=0), counts])],
         }
     )
@@ -104,9 +107,11 @@ class Block:
         self.doc_ids = row["doc_ids"][0].values
         words = np.frombuffer(row["signatures"][0].as_py(), "<u8")
         self._signatures = Signatures(row["heights"][0].values.to_numpy(), words)
-        peaks = row["peaks"][0].values.to_numpy()
-        highest = np.vstack([np.minimum(np.array(COUNT_STEPS[1:])[:, None] - 1, peaks), peaks])
-        self._gains = np.diff(saturation(highest, damping), axis=0, prepend=0)
+        self._peaks, self._term_peaks = (row[name][0].values.to_numpy() for name in ("peaks", "term_peaks"))
+        highest = np.array([*(step - 1 for step in COUNT_STEPS[1:]), COUNT_STEPS[-1]])
+        self._levels = saturation(np.minimum(highest[:, None], self._peaks), damping)
+        self._gains = np.diff(self._levels, axis=0, prepend=0)
+        self._codes = pc.index_in(queries.terms, row["terms"][0].values).fill_null(-1).to_numpy()
         self._counts = None
 
     def search(self, leaders: Sequence[Leaders]) -> int:
@@ -128,11 +133,17 @@ class Block:
 
     def upper_bounds(self, span: slice) -> np.ndarray:
         """For every document, a number that its score for the query does not exceed."""
-        reached = np.zeros_like(self._gains)
-        for part in _parts(span):
-            bitmaps = np.bitwise_and.accumulate(self._signatures.bitmaps(self._queries.probes[:, part]), axis=1)
-            reached += np.einsum("t,tsd->sd", self._queries.weights[part], as_flags(bitmaps))[:, : len(self.doc_ids)]
-        return (reached * self._gains).sum(axis=0)
+        reached, beyond = np.zeros_like(self._gains), np.zeros(len(self.doc_ids), np.int64)
+        for known in self._known_terms(span):
+            weights, term_peaks = self._queries.weights[known], self._term_peaks[self._codes[known]]
+            bitmaps = np.bitwise_and.accumulate(self._signatures.bitmaps(self._queries.probes[:, known]), axis=1)
+            flags = as_flags(bitmaps)[..., : len(self.doc_ids)]
+            reached += np.einsum("t,tsd->sd", weights, flags)
+            frequent = np.flatnonzero(term_peaks > COUNT_STEPS[-1])
+            terms, docs = np.divmod(np.flatnonzero(flags[frequent, -1].view(bool)), len(self.doc_ids))
+            utmost = saturation(np.minimum(term_peaks[frequent[terms]], self._peaks[docs]), self._damping[docs])
+            np.add.at(beyond, docs, weights[frequent[terms]] * (utmost - self._levels[-1, docs]))
+        return (reached * self._gains).sum(axis=0) + beyond
 
     def scores(self, span: slice, docs: np.ndarray) -> np.ndarray:
         """The exact scores of some documents. Terms are compared as text, so no clash of hashes can change one."""
@@ -141,14 +152,13 @@ class Block:
             gaps, counts = unpack(self._row["counts"][0].as_py())
             # A last zero is the count of every cell that is not found.
             self._cells, self._counts = np.cumsum(gaps), np.append(counts, 0)
-            self._codes = pc.index_in(self._queries.terms, terms).fill_null(-1).to_numpy()
         totals = np.zeros(len(docs), np.int64)
-        for part in _parts(span):
-            known = part.start + np.flatnonzero(self._codes[part] >= 0)
+        for known in self._known_terms(span):
             counts = self._counts[arrays.find_sorted(self._cells, docs[:, None] * len(terms) + self._codes[known])]
             totals += saturation(counts, self._damping[docs, None]) @ self._queries.weights[known]
         return totals
 
-
-def _parts(span: slice) -> Iterator[slice]:
-    return (slice(at, min(at + _TERMS_AT_ONCE, span.stop)) for at in range(span.start, span.stop, _TERMS_AT_ONCE))
+    def _known_terms(self, span: slice) -> Iterator[np.ndarray]:
+        """Those of a query's terms that the block holds, a few at a time. Any other would set bits only by chance."""
+        known = span.start + np.flatnonzero(self._codes[span] >= 0)
+        return (known[at : at + _TERMS_AT_ONCE] for at in range(0, len(known), _TERMS_AT_ONCE))
