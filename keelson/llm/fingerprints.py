@@ -53,21 +53,28 @@ def revise(fingerprints: Column | str, inserted: Column | str, deleted: Column |
 
     @F.arrow_udf("string")
     def revised(before: pa.Array, more: pa.Array, fewer: pa.Array) -> pa.Array:
-        return _to_hex(_from_hex(before) + _sum_paragraphs(more) - _sum_paragraphs(fewer))
+        return _to_hex(_revised(before, more, fewer))
 
     return revised(fingerprints, or_empty(inserted), or_empty(deleted))
 
 
 def splice(fingerprints: Column | str, text: Column, start: Column, stop: Column, replacement: Column) -> Column:
-    """A text's fingerprint once its code points from `start` up to `stop`, counted from 0, are replaced. Null is empty.
+    """A struct of a text's new `fingerprint` after an edit, and of its `likeness` to the old one. Null is empty.
 
-    Only the paragraphs that the edit touches are hashed.
+    The code points from `start` up to `stop`, counted from 0, are replaced. As in `revise`, only the paragraphs that
+    the edit touches are hashed.
     """
+
+    @F.arrow_udf("fingerprint string, likeness double")
+    def spliced(old: pa.Array, more: pa.Array, fewer: pa.Array) -> pa.Array:
+        new = _revised(old, more, fewer)
+        return arrays.to_struct(fingerprint=_to_hex(new), likeness=_likeness(_from_hex(old), new))
+
     text = or_empty(text)
     before = F.substring_index(F.left(text, start), "\n", -1)
     removed = F.substr(text, start + 1, stop - start)
     after = F.substring_index(F.substr(text, stop + 1), "\n", 1)
-    return revise(fingerprints, F.concat(before, or_empty(replacement), after), F.concat(before, removed, after))
+    return spliced(fingerprints, F.concat(before, or_empty(replacement), after), F.concat(before, removed, after))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -95,6 +102,10 @@ def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     return paired.withColumn("near_next", likeness("fingerprint", "next_fingerprint"))
 
 
+def _revised(fingerprints: pa.Array, inserted: pa.Array, deleted: pa.Array) -> np.ndarray:
+    return _from_hex(fingerprints) + _sum_paragraphs(inserted) - _sum_paragraphs(deleted)
+
+
 def _likeness(a: np.ndarray, b: np.ndarray) -> pa.Array:
     x, y = (lanes[:, EQUALITY_LANES:].astype(np.int32).astype(float) for lanes in (a, b))
     common = (x * y).sum(axis=1)

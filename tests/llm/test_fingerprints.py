@@ -54,9 +54,11 @@ def test_splicing_equals_fingerprinting_the_edited_text(spark):
         text, new = ("".join(draw.choices(["a", "bé ", "\n", " ", "😀"], k=draw.randrange(n))) for n in (30, 6))
         rows.append((text, *sorted(draw.choices(range(len(text) + 1), k=2)), new))
     table = frame(spark, "text string, start int, stop int, new string", rows)
-    for row in records(table.withColumn("after", splice(fingerprint("text"), *map(F.col, table.columns)))):
+    edited = table.withColumn("after", splice(fingerprint("text"), *map(F.col, table.columns)))
+    for row in records(edited.withColumn("near", likeness(fingerprint("text"), "after.fingerprint"))):
         text, new = row["text"] or "", row["new"] or ""
-        assert row["after"] == plain_fingerprint(text[: row["start"]] + new + text[row["stop"] :])
+        expected = plain_fingerprint(text[: row["start"]] + new + text[row["stop"] :])
+        assert row["after"]["fingerprint"] == expected and row["after"]["likeness"] == row["near"]
 
 
 @pytest.mark.parametrize("rows", [[], [(7, "alone", None)], odd_rows()], ids=["empty", "one", "odd"])
