@@ -37,7 +37,7 @@ _PIPELINE, _DESCRIPTION = "pipeline", "model.json"
 class Boosting:
     """How many trees are grown, how deep, and how many at once. `model.tuning` finds the best number for a fleet."""
 
-    rounds: int = 80
+    rounds: int = 120
     depth: int = 5
     trees_at_once: int = 10
 
