@@ -150,4 +150,5 @@ def _decide(
     state.update(memory.as_row())
     lapse_ms = -(-(memory.lapses_at() + _DAY_ZERO_MICROS) // 1000)
     state.setTimeoutTimestamp(max(lapse_ms, state.getCurrentWatermarkMs() + 1))
-    yield rows.loc[is_sent, ["reading_id", "ship_id", "level", "reported_loss_pct"]]
+    # Spark pads the output with null rows, and plain objects keep their values however pandas then widens the columns.
+    yield rows.loc[is_sent, ["reading_id", "ship_id", "level", "reported_loss_pct"]].astype(object)

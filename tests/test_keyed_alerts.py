@@ -85,6 +85,12 @@ def test_nothing_is_lost_or_logged_twice_after_a_crash(spark, store, monkeypatch
     assert not spark.streams.active
 
 
+def test_an_id_of_any_size_is_logged_exactly_among_silent_ships(spark, store):
+    readings = [{**feed((0, 1 if n else 9), ship_id=str(n))[0], "reading_id": 2**62 + 1 + n} for n in range(60)]
+    replay(raw_table(spark, "loss_readings", readings), "loss_readings", F.lit(0), start_patiently, store)
+    assert logged(store) == [2**62 + 1]
+
+
 def test_an_empty_feed_from_the_command_line(spark, store, tmp_path):
     raw_table(spark, "loss_readings", []).write.parquet(str(tmp_path / "inbox"))
     options = ["--output-dir", store.folder.path, "--max-delay", "2"]
