@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm import arrays
 from keelson.llm.near_duplicates import tiles
 from keelson.llm.near_duplicates.signatures import MultiIndex
 from keelson.llm.tables import Store
