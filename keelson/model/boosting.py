@@ -16,6 +16,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.model.binning import Bins
 from keelson.model.stages import Learner, Stage, parameter
 from keelson.model.trees import Node, shapes_of, sum_of_trees, with_leaves
 from keelson.operators.quantiles import weighted_medians
@@ -53,11 +54,13 @@ class MedianBooster(
         n_rows, n_held = dataset.agg(F.count_if(~self.is_held_out()), F.count_if(self.is_held_out())).first()
         if n_rows == 0:
             return self._copyValues(MedianBoosterModel(start=0.0, nodes=[], validationLoss=[]))
-        examples = self._examples(dataset, _task_count(n_rows))
+        inputs, keys, max_bins = map(self.getOrDefault, (self.featuresCol, self.keyCols, self.maxBins))
+        bins = Bins.fit(dataset.where(~self.is_held_out()), inputs, keys, max_bins, _code_counts(dataset, inputs))
+        examples = self._examples(dataset, bins, _task_count(n_rows))
         ((start, _),) = weighted_medians(examples.where("NOT held"), F.lit(0), F.col("error"), "weight", n_rows)
         examples = examples.withColumn("error", F.col("error") - start)
         trees, losses = [], _losses(examples, [F.col("error")]) if n_held else []
-        for tree, loss in self._rounds(examples, n_rows, n_held > 0):
+        for tree, loss in self._rounds(examples, bins, n_rows, n_held > 0):
             trees.append(tree)
             losses += [loss] if n_held else []
             if len(losses) > PATIENCE and min(losses[:-PATIENCE]) - min(losses) <= MIN_GAIN:
@@ -65,46 +68,48 @@ class MedianBooster(
         kept = trees[: losses.index(min(losses))] if losses else trees
         return self._copyValues(MedianBoosterModel(start=start, nodes=kept, validationLoss=losses))
 
-    def _examples(self, dataset: DataFrame, n_tasks: int) -> DataFrame:
+    def _examples(self, dataset: DataFrame, bins: Bins, n_tasks: int) -> DataFrame:
         keys, inputs = self.getOrDefault(self.keyCols), dataset.schema[self.getFeaturesCol()]
         examples = dataset.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
         return materialize(
             examples.select(
-                array_to_vector(F.col(inputs.name)).alias("features", metadata=inputs.metadata),
+                array_to_vector(bins.numbers(F.col(inputs.name))).alias("features", metadata=inputs.metadata),
                 F.round(F.col(self.getWeightCol()) * _WEIGHT_UNITS).cast("long").alias("weight"),
                 self.is_held_out().alias("held"),
                 self.residual().alias("error"),
             )
         )
 
-    def _rounds(self, examples: DataFrame, n_rows: int, validates: bool) -> Iterator[tuple[Node, float | None]]:
+    def _rounds(
+        self, examples: DataFrame, bins: Bins, n_rows: int, validates: bool
+    ) -> Iterator[tuple[Node, float | None]]:
         """Each round's tree and the validation loss after it."""
         if n_rows < 2 * self.getOrDefault(self.minInstancesPerNode):
             # So few rows cannot be split, and the starting value has left their median error at zero.
             loss = _losses(examples, [F.col("error")])[0] if validates else None
             yield from repeat((Node(n_rows, 0.0), loss), self.getMaxIter())
             return
-        nominal = examples.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
-        code_counts = {attribute["idx"]: attribute["num_vals"] for attribute in nominal}
+        code_counts = _code_counts(examples, "features")
+        leaves = [f"leaf_{number}" for number in range(self.getOrDefault(self.treesAtOnce))]
+        reached = [F.col("leaves")[number].cast("int").alias(leaf) for number, leaf in enumerate(leaves)]
         for done in range(0, self.getMaxIter(), self.getOrDefault(self.treesAtOnce)):
             forest = self._grower(done).fit(examples.where("NOT held").withColumn("label", F.signum("error")))
-            leaves = vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves")
-            routed = materialize(forest.transform(examples).select(*examples.columns, leaves))
+            routed = forest.transform(examples).withColumn("leaves", vector_to_array(F.col("leaves")))
+            routed = materialize(routed.select(*examples.columns, *reached))
             narrow = routed.drop("features").persist()
             training, trees, steps = narrow.where("NOT held").coalesce(_task_count(n_rows)), [], ["error"]
             try:
-                for number, shape in enumerate(shapes_of(forest)[: self.getMaxIter() - done]):
-                    leaf = f"leaves[{number}]"
-                    medians = weighted_medians(training, F.expr(leaf), F.expr("".join(steps)), "weight", n_rows)
+                for leaf, shape in zip(leaves, shapes_of(forest)[: self.getMaxIter() - done]):
+                    medians = weighted_medians(training, F.col(leaf), F.expr("".join(steps)), "weight", n_rows)
                     found = [Node(count, self.getStepSize() * median) for median, count in medians]
-                    trees.append(with_leaves(iter(shape), iter(found), code_counts))
+                    trees.append(with_leaves(iter(bins.on_inputs(shape)), iter(found), code_counts))
                     steps.append(f" - array({', '.join(f'{node.value!r}D' for node in found)})[{leaf}]")
                 errors = [F.expr(error) for error in accumulate(steps)][1:]
                 losses = _losses(narrow, errors) if validates else [None] * len(trees)
             finally:
                 narrow.unpersist()
             yield from zip(trees, losses)
-            examples = routed.withColumn("error", errors[-1]).drop("leaves")
+            examples = routed.withColumn("error", errors[-1]).drop(*leaves)
 
     def _grower(self, rounds_done: int) -> RandomForestRegressor:
         at_once = self.getOrDefault(self.treesAtOnce)
@@ -137,6 +142,12 @@ class MedianBoosterModel(Stage, Model, HasFeaturesCol, HasPredictionCol):
         return dataset.withColumn(self.getPredictionCol(), F.col(self.getOrDefault(self.offsetCol)) + correction)
 
 
+def _code_counts(rows: DataFrame, inputs: str) -> dict[int, int]:
+    """The places of the categories among the inputs, each with its number of codes."""
+    nominal = rows.schema[inputs].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
+    return {attribute["idx"]: attribute["num_vals"] for attribute in nominal}
+
+
 def _losses(examples: DataFrame, errors: list[Column]) -> list[float]:
     means = [F.sum(F.abs(error) * F.col("weight")) / F.sum("weight") for error in errors]
     return examples.where("held").agg(F.array(*means).alias("losses")).first().losses

@@ -28,6 +28,7 @@ _HUGE, _SCALE = 2.0**900, 2.0**-64
 # So few values fit a buffer as they are, and need no narrowing down.
 BUFFER_VALUES = 1 << 19
 _BINS = 1024
+_VALUES_PER_TASK = 20_000
 
 
 class _Range(NamedTuple):
@@ -66,6 +67,9 @@ def weighted_medians(
         if ranges:
             low, high = _limits(ranges)
             middle = F.least(F.greatest(middle, low), high)
+    elif at_most > _VALUES_PER_TASK:
+        # Spark would judge the buffers by their few bytes, and have one task merge and sort them all.
+        rows = rows.repartition(math.ceil(at_most / _VALUES_PER_TASK), "key")
     found = rows.groupBy("key").agg(F.percentile(middle, 0.5, F.col("weight")), F.count("*")).collect()
     return [(median, count) for _, median, count in sorted(found)]
 

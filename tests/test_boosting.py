@@ -10,10 +10,11 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import functions as F
 
+from keelson.model.binning import Bins
 from keelson.model.boosting import MIN_GAIN, PATIENCE
 from keelson.model.encoding import MAX_LABELS
 from keelson.model.fuel_model import BACKBONE_LOG, INPUTS, MODEL_LOG, Boosting, FuelModel, fuel_pipeline
-from keelson.model.trees import by_input
+from keelson.model.trees import Split, by_input
 from keelson.model.tuning import tune, with_tuning_days
 from keelson.operators.quantiles import weighted_medians
 from keelson.plans.model import model_tuning_job
@@ -65,6 +66,23 @@ def test_weighted_medians_are_the_same_with_and_without_narrowing(spark, buffer_
     assert found == [(plain_median(values, weights), len(values)) for values, weights in groups]
 
 
+def test_a_split_on_bins_divides_all_rows_as_its_threshold_does_however_they_are_partitioned(spark):
+    rng = np.random.default_rng(2)
+    often_missing = np.where(rng.random(900) < 0.4, 1e300, rng.random(900))
+    inputs = np.array([rng.normal(size=900), often_missing, rng.integers(0, 3, 900), np.ones(900), np.arange(900) % 40])
+    table = frame(spark, "id int, inputs array<double>", enumerate(inputs.T.tolist()))
+    bins, again = (Bins.fit(rows, "inputs", ["id"], 8, [4], sample_rows=200) for rows in (table, table.repartition(5)))
+    np.testing.assert_equal(bins.edges, again.edges)
+    assert [len(bins.edges[place]) for place in (0, 2, 3)] == [7, 2, 0] and bins.edges[1][-1] > 1
+
+    binned = table.select("id", bins.numbers(F.col("inputs")).alias("bins")).toArrow().sort_by("id")
+    numbers = by_input(binned["bins"].combine_chunks())
+    on_bins = [Split(place, at + 0.5) for place, edges in bins.edges.items() for at in range(len(edges))]
+    on_bins += [Split(0, 3.0), Split(4, None, [7, 39])]
+    for split, translated in zip(on_bins, bins.on_inputs(on_bins)):
+        assert (split.goes_left(numbers) == translated.goes_left(inputs)).all()
+
+
 @pytest.mark.parametrize("trees_at_once", [1, 3])
 def test_each_round_moves_every_leaf_by_the_rate_times_its_weighted_median(spark, trees_at_once):
     table = as_table(spark, invented_days(1500))
