@@ -86,11 +86,7 @@ def _list(_options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run a query or job on a data folder."""
     query = _with_options(available_queries()[options.query], options, "output_dir", "model_dir", "policy", "boosting")
-    result = query(build_session(options.master), options.data_dir)
-    if options.save:
-        Layout(options.format).writer(result).save(options.save)
-    else:
-        result.show()
+    _show_or_save(query(build_session(options.master), options.data_dir), options)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -120,6 +116,18 @@ def _release(options: argparse.Namespace) -> int:
     return int(not verdict.passed)
 
 
+def _runs(options: argparse.Namespace) -> None:
+    """List a table's releases, show what has changed since one of them, or go back to one."""
+    runs = RunTable(build_session(options.master), options.runs_dir)
+    if options.changes_since is not None:
+        _show_or_save(runs.changes(options.changes_since, key=options.key), options)
+        return
+    if options.restore is not None:
+        runs.restore(options.restore)
+    for release in runs.releases():
+        print(f"{release.number:<8}{release.run_id}")
+
+
 def _follow(options: argparse.Namespace) -> None:
     """Publish the three documents whenever a clean table is released."""
     spark = build_session(options.master)
@@ -174,6 +182,13 @@ def _outputs(options: argparse.Namespace) -> None:
     print(json.dumps(store.superseded() if options.superseded else store.locations(), indent=2))
 
 
+def _show_or_save(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        Layout(options.format).writer(rows).save(options.save)
+    else:
+        rows.show()
+
+
 def _boosting(text: str) -> Boosting:
     return Boosting(*map(int, text.split(",")))
 
@@ -209,8 +224,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", help="where a job keeps its outputs")
     run.add_argument("--model-dir", help="a saved model to use instead of training one")
     run.add_argument("--boosting", type=_boosting, metavar="ROUNDS[,DEPTH]", help="the size of the fuel model")
-    run.add_argument("--save", help="a new folder for the resulting rows; by default the first few are shown")
-    run.add_argument("--format", choices=FORMATS, default="parquet")
 
     publish = command("publish", _publish)
     publish.add_argument("data_dir", help="the folder with the maintenance log, which may be absent")
@@ -227,6 +240,13 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument("--checks", help="a JSON file of further checks")
     release.add_argument("--buckets", type=int, default=CLEAN_BUCKETS, help="the files of a clean table")
 
+    runs = command("runs", _runs)
+    runs.add_argument("runs_dir", help="the folder of the table's runs")
+    wanted = runs.add_mutually_exclusive_group()
+    wanted.add_argument("--changes-since", type=int, metavar="NUMBER", help="compare this release with the current one")
+    wanted.add_argument("--restore", type=int, metavar="NUMBER", help="make this release's rows the current ones again")
+    runs.add_argument("--key", nargs="+", default=(), help="the columns that tell rows apart; by default ship and day")
+
     follow = command("follow", _follow)
     follow.add_argument("runs_dir", help="the folder in which clean tables are released")
     follow.add_argument("--data-dir", required=True, help="the folder with the maintenance log, which may be absent")
@@ -249,6 +269,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--buckets", type=int, help="into how many buckets a new stream divides its tables by ship")
     watch.add_argument("--max-delay", type=_days, metavar="DAYS", help="how long keyed alerts wait for a late reading")
 
+    for subparser in (run, runs):
+        subparser.add_argument("--save", help="a new folder for the resulting rows; by default the first few are shown")
+        subparser.add_argument("--format", choices=FORMATS, default="parquet")
     for subparser in (watch, follow):
         subparser.add_argument("--every", help="an interval such as '1 minute'; by default it catches up and stops")
     for subparser in (run, watch):
