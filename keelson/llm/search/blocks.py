@@ -81,16 +81,19 @@ class Queries(NamedTuple):
 
 
 class Leaders:
-    """The best documents so far for one query: the highest scores, and among equal ones the smallest ids, null last."""
+    """The best documents so far for one query: the highest scores, and among equal ones the smallest ids, null last.
 
-    def __init__(self, size: int):
-        self.size = size
+    `floor` is a score that enough documents elsewhere are known to reach.
+    """
+
+    def __init__(self, size: int, floor: int = 1):
+        self.size, self._floor = size, floor
         self.hits: list[tuple[int, int | None]] = []
 
     @property
     def least_score(self) -> int:
         """No document with a lower score can join them."""
-        return self.hits[-1][0] if len(self.hits) == self.size else 1
+        return self.hits[-1][0] if len(self.hits) == self.size else self._floor
 
     def offer(self, scores: np.ndarray, doc_ids: pa.Array) -> None:
         """Take in those of the documents that are good enough."""

@@ -4,10 +4,13 @@ The index is a Parquet table with one row per block of documents, written withou
 in batches of bounded size. One scan of the blocks' term lists gives a batch's document frequencies. In a second, every
 task keeps its own best documents per query and rescores only those whose signature allows a score as high. All that is
 shuffled are the frequencies and those few hits, so neither a common term nor a large group of copies makes a hot key.
+
+The second scan goes through the files in growing waves. What a query's last place scores after one wave is a floor for
+all tasks of the next, so the hits that are shuffled grow with the number of waves and not with that of tasks.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +22,15 @@ from keelson.llm import arrays
 from keelson.llm.running import with_running_totals
 from keelson.llm.search.blocks import BLOCK_COLUMNS, Block, Leaders, Queries, build_block
 from keelson.llm.search.scoring import Bm25, terms_of
-from keelson.llm.tables import stored, working_tables
+from keelson.llm.tables import Store, stored, working_tables
 from keelson.llm.text import column_named, or_empty
 from keelson.scratch import scratch_folder
 
 BITS_PER_KEY = 12
 # The texts of a batch of queries exceed this by less than one query. It bounds what is collected and broadcast.
 QUERY_BATCH_BYTES = 2 << 20
+# A wave takes the number of files that have been searched to about this multiple.
+WAVE_GROWTH = 16
 
 # A document or a query counts as at least this many bytes, which bounds their number in a block or a batch.
 _LEAST_DOC_BYTES, _LEAST_QUERY_BYTES = 1024, 256
@@ -95,9 +100,18 @@ class SearchIndex:
             summed = with_running_totals(asked, ["query"], {"so_far": size}, store=store)
             batched = store(summed.withColumn("batch", F.floor((F.col("so_far") - size) / batch_bytes)))
             numbers = [row.batch for row in batched.select("batch").distinct().collect()] or [0]
-            found = [stored(self._rank(batched.where(F.col("batch") == number), top, scoring)) for number in numbers]
+            batches = (batched.where(F.col("batch") == number) for number in numbers)
+            found = [stored(self._rank(batch, top, scoring, store)) for batch in batches]
         return reduce(DataFrame.union, found)
 
+    def waves(self) -> list[DataFrame]:
+        """The blocks in growing parts. Each is a pseudo-random choice of whole files, and opens no others."""
+        ends = [max(len(self.blocks.inputFiles()), 1)]
+        while ends[0]:
+            ends.insert(0, ends[0] // WAVE_GROWTH)
+        draw = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(ends[-1]))
+        return [self.blocks.where((draw >= start) & (draw < end)) for start, end in zip(ends, ends[1:])]
+
     def _weighted_terms(self, batch: DataFrame, scoring: Bm25) -> DataFrame:
         """`query`, `term` and `weight` for the terms that can add to a score."""
         wanted = batch.select("query", F.explode(terms_of(F.col("text"))).alias("term"))
@@ -107,21 +121,32 @@ class SearchIndex:
         weight = F.sum(scoring.weight(F.col("n_holding"), self.n_docs)).alias("weight")
         return wanted.join(frequencies, "term").groupBy("query", "term").agg(weight).where("weight > 0")
 
-    def _rank(self, batch: DataFrame, top: int, scoring: Bm25) -> DataFrame:
+    def _rank(self, batch: DataFrame, top: int, scoring: Bm25, store: Store) -> DataFrame:
         shared = batch.sparkSession.sparkContext.broadcast(self._weighted_terms(batch, scoring).toArrow())
         corpus_size = self.n_docs, self.n_terms
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search(floors: dict[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             queries = Queries.of(shared.value)
-            leaders = [Leaders(top) for _ in queries.numbers]
+            leaders = [Leaders(top, floors.get(number, 1)) for number in queries.numbers]
             for row in (rows.slice(at, 1) for rows in batches for at in range(len(rows))):
                 damping = scoring.damping(row["lengths"][0].values.to_numpy(), *corpus_size)
                 Block(row, queries, damping).search(leaders)
             hits = [(number, *hit) for number, best in zip(queries.numbers, leaders) for hit in best.hits]
             yield pa.RecordBatch.from_struct_array(pa.array(hits, pa.struct(_HITS)))
 
-        blocks = self.blocks.where("n_docs > 0").drop("n_holding")
-        hits = blocks.mapInArrow(search, "query long, score long, doc_id long")
-        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-        best = hits.withColumn("rank", rank).where(F.col("rank") <= top)
+        def hits_in(wave: DataFrame, floors: dict[int, int]) -> DataFrame:
+            blocks = wave.where("n_docs > 0").drop("n_holding")
+            return blocks.mapInArrow(partial(search, floors), "query long, score long, doc_id long")
+
+        first, *later = self.waves()
+        best = _ranked(hits_in(first, {}), top)
+        for wave in later:
+            best = store(best)
+            floors = dict(best.where(F.col("rank") == top).select("query", "score").collect())
+            best = _ranked(best.drop("rank").union(hits_in(wave, floors)), top)
         return best.join(batch, "query").select("query_id", "rank", "doc_id", "score")
+
+
+def _ranked(hits: DataFrame, top: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= top)

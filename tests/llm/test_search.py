@@ -15,7 +15,7 @@ from keelson.llm.search.index import SearchIndex, build_index
 from keelson.llm.search.scoring import Bm25
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.llm.sample import sql_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_scanned
 
 
 def term_counts(text: str | None) -> Counter:
@@ -73,6 +73,24 @@ def test_bounds_are_never_too_low_and_rule_out_most_documents():
     assert block.search([Leaders(10) for _ in asked.spans]) < 0.03 * 30 * 3000
 
 
+def test_waves_read_each_file_once_and_lose_no_tie_at_their_floor(spark, monkeypatch):
+    monkeypatch.setattr("keelson.llm.search.index.WAVE_GROWTH", 4)
+    draw = random.Random(3)
+    docs = [(n, skewed_text(draw, 40) if n % 2 else "the same words", None) for n in range(400)]
+    asked = [(0, "same", None), *((n, skewed_text(draw, n), None) for n in range(1, 12))]
+    index = build_index(documents(spark, docs).repartition(16))
+    waves = index.waves()
+    assert len(waves) == 3 and sum(map(rows_scanned, waves)) == index.blocks.count()
+    found = index.search(documents(spark, asked), 3, query_id="doc_id")
+    assert Counter(map(tuple, found.collect())) == rank_plainly(docs, asked, 3, Bm25())
+
+
+def test_a_floor_admits_its_own_score_and_nothing_lower():
+    leaders = Leaders(3, floor=5)
+    leaders.offer(np.array([4, 5, 9]), pa.array([1, 2, 3]))
+    assert leaders.hits == [(9, 3), (5, 2)] and leaders.least_score == 5
+
+
 def test_indexes_of_two_parts_search_as_one(spark, tmp_path):
     docs, asked = [(n, prose(n), None) for n in range(40)], [(n, prose(n, 24), None) for n in (3, 30)]
     parts = [build_index(documents(spark, docs[at : at + 20]), str(tmp_path / str(at))) for at in (0, 20)]
