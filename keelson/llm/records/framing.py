@@ -14,7 +14,7 @@ from keelson.llm import arrays
 from keelson.llm.records.checksums import masked_crc32c
 
 _HEADER = np.dtype([("doc_id", "<i8"), ("has_doc_id", "<u2"), ("id_bytes", "<u2")])
-_BEFORE_PAYLOAD, _AFTER_PAYLOAD = 12, 4
+BEFORE_PAYLOAD, AFTER_PAYLOAD = 12, 4
 
 
 def frame(payloads: pa.Array) -> pa.Array:
@@ -26,10 +26,22 @@ def frame(payloads: pa.Array) -> pa.Array:
 
 def unframe(frames: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The payloads, and the places of the frames whose length or checksums are wrong."""
-    payloads = pc.binary_slice(frames, _BEFORE_PAYLOAD, -_AFTER_PAYLOAD)
+    payloads = pc.binary_slice(frames, BEFORE_PAYLOAD, -AFTER_PAYLOAD)
     return payloads, pc.indices_nonzero(pc.not_equal(frame(payloads), frames)).to_numpy()
 
 
+def frame_starts(data: np.ndarray) -> np.ndarray:
+    """The places in any bytes where a length of under 4 GB is followed by its checksum."""
+    if len(data) < BEFORE_PAYLOAD:
+        return np.zeros(0, np.int64)
+    heads = np.lib.stride_tricks.sliding_window_view(data, BEFORE_PAYLOAD)
+    places = np.flatnonzero(~heads[:, 4:8].any(axis=1))
+    if not len(places):
+        return places
+    lengths, sums = heads[places, :8].ravel().view("<u8"), heads[places, 8:].ravel().view("<u4")
+    return places[masked_crc32c(_each_as_bytes(lengths)) == sums]
+
+
 def serialize(doc_ids: pa.Array, sequences: pa.Array, id_bytes: int, end_id: int | None) -> pa.Array:
     """The payloads of lists of token ids. A null list is empty."""
     header = np.zeros(len(doc_ids), _HEADER)
@@ -45,10 +57,19 @@ def serialize(doc_ids: pa.Array, sequences: pa.Array, id_bytes: int, end_id: int
 
 def deserialize(payloads: pa.Array, id_bytes: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The payloads' document ids, and their token ids with offsets."""
-    header = arrays.flat_bytes(pc.binary_slice(payloads, 0, _HEADER.itemsize))[0].view(_HEADER)
     data, offsets = arrays.flat_bytes(pc.binary_replace_slice(payloads, 0, _HEADER.itemsize, b""))
-    doc_ids = pa.array(header["doc_id"].copy(), mask=header["has_doc_id"] == 0)
-    return doc_ids, data.view(f"<u{id_bytes}"), offsets // id_bytes
+    return describe(payloads)["doc_id"], data.view(f"<u{id_bytes}"), offsets // id_bytes
+
+
+def describe(payloads: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    """What the payloads tell of themselves: `doc_id`, `n_tokens` and `id_bytes`."""
+    header = arrays.flat_bytes(pc.binary_slice(payloads, 0, _HEADER.itemsize))[0].view(_HEADER)
+    id_bytes = header["id_bytes"].astype(np.int64)
+    return {
+        "doc_id": pa.array(header["doc_id"].copy(), mask=header["has_doc_id"] == 0),
+        "n_tokens": (pc.binary_length(payloads).to_numpy() - _HEADER.itemsize) // id_bytes,
+        "id_bytes": id_bytes,
+    }
 
 
 def _each_as_bytes(values: np.ndarray) -> pa.Array:

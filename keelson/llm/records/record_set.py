@@ -34,7 +34,8 @@ from keelson.sources.task_files import new_file, open_file
 FILE_BYTES = 256 << 20
 BYTES_PER_READER = 32 << 20
 
-_RECORDS, _INDEX, _MANIFEST = "records", "index", "manifest.json"
+RECORDS, SUFFIX = "records", ".tfrecord"
+_INDEX, _MANIFEST = "index", "manifest.json"
 
 
 class RecordSet:
@@ -48,15 +49,16 @@ class RecordSet:
         folder = Folder(spark, path)
         self.path = folder.path
         self.manifest = json.loads(folder.read_text(_MANIFEST))
+        self.records_dir = self.manifest.get("records_dir", folder.path_of(RECORDS))
         self.index = spark.read.parquet(folder.path_of(_INDEX))
 
     def read(self, packed: bool = False) -> DataFrame:
         """All records in the order in which they were written, as `fetch` gives them."""
-        return self.fetch(self._sorted_index(F.col("position")), packed)
+        return self.fetch_sorted(self.index, [F.col("position")], packed)
 
     def shuffled(self, seed: int, packed: bool = False) -> DataFrame:
         """All records in a pseudo-random order that depends only on the seed, as `fetch` gives them."""
-        return self.fetch(self._sorted_index(F.xxhash64(F.lit(seed), "position"), F.col("position")), packed)
+        return self.fetch_sorted(self.index, shuffled_order(seed), packed)
 
     def fetch(self, entries: DataFrame, packed: bool = False) -> DataFrame:
         """For any rows of the index, in their order: `position`, `start`, `doc_id`, `n_tokens` and `token_ids`.
@@ -64,7 +66,7 @@ class RecordSet:
         The ids are an array or, if `packed`, the bytes of little-endian 32-bit integers. Only the wanted frames are
         read, and the job fails at one that is damaged or cut short.
         """
-        folder, id_bytes = Folder(entries.sparkSession, f"{self.path}/{_RECORDS}").uri, self.manifest["id_bytes"]
+        folder, id_bytes = Folder(entries.sparkSession, self.records_dir).uri, self.manifest["id_bytes"]
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -85,11 +87,19 @@ class RecordSet:
         ids_type = "binary" if packed else "array<int>"
         return entries.mapInArrow(read, f"position long, start long, doc_id long, n_tokens long, token_ids {ids_type}")
 
-    def _sorted_index(self, *order: Column) -> DataFrame:
-        """Spark would size the tasks by the index, which is far smaller than the records that it stands for."""
-        cores = self.index.sparkSession.sparkContext.defaultParallelism
-        n_readers = max(self.manifest["n_bytes"] // BYTES_PER_READER, cores)
-        return self.index.repartitionByRange(n_readers, *order).sortWithinPartitions(*order)
+    def fetch_sorted(
+        self, entries: DataFrame, order: Sequence[Column], packed: bool = False, fraction: float = 1.0
+    ) -> DataFrame:
+        """`fetch` in the given order, for entries that stand for about this fraction of the set."""
+        # Spark would size the tasks by the index, which is far smaller than the records that it stands for.
+        cores = entries.sparkSession.sparkContext.defaultParallelism
+        n_readers = max(int(fraction * self.manifest["n_bytes"]) // BYTES_PER_READER, cores)
+        return self.fetch(entries.repartitionByRange(n_readers, *order).sortWithinPartitions(*order), packed)
+
+
+def shuffled_order(seed: int) -> list[Column]:
+    """The sort keys that shuffle an index."""
+    return [F.xxhash64(F.lit(seed), "position"), F.col("position")]
 
 
 def write_documents(
@@ -130,6 +140,19 @@ def write_sequences(
     return _write(sized, lambda ids: ids, vocabulary_size, path, end_id, file_bytes)
 
 
+def write_index(entries: DataFrame, folder: Folder, notes: dict) -> RecordSet:
+    """Complete a set: number the stored entries of its files, and put their totals and the `notes` in the manifest."""
+    totals = {"position": F.lit(1), "start": F.col("n_tokens")}
+    with working_tables(entries.sparkSession) as store:
+        counted = with_running_totals(entries, ["file", "offset"], totals, store=store)
+        before = [(F.col(name) - own).alias(name) for name, own in totals.items()]
+        index = stored(counted.select(*before, *entries.columns), folder.path_of(_INDEX))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_tokens", "n_bytes")]
+    sizes = index.agg(F.count("*").alias("n_records"), *sums).first().asDict()
+    folder.publish_text(_MANIFEST, json.dumps({**sizes, **notes}, indent=2))
+    return RecordSet(entries.sparkSession, folder.path)
+
+
 def _in_order(rows: DataFrame, content: Column, order: Sequence[str], doc_id: str) -> DataFrame:
     """`doc_id` and `content`, sorted. The last key lets even a great many equal rows be shared among tasks."""
     keys = [*map(column_named, (*order, doc_id)), F.xxhash64(content), F.spark_partition_id()]
@@ -148,10 +171,10 @@ def _write(
 ) -> RecordSet:
     spark = rows.sparkSession
     folder = Folder(spark, path or scratch_folder(spark, "records"))
-    if folder.exists(_RECORDS):
+    if folder.exists(RECORDS):
         raise FileExistsError(f"{folder.path} already holds records")
-    folder.make_folder(_RECORDS)
-    target = Folder(spark, folder.path_of(_RECORDS)).uri
+    folder.make_folder(RECORDS)
+    target = Folder(spark, folder.path_of(RECORDS)).uri
     id_bytes = 2 if max(vocabulary_size - 1, end_id or 0) < 1 << 16 else 4
 
     def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,14 +190,7 @@ def _write(
 
     with working_tables(spark) as store:
         entries = store(rows.mapInArrow(write, "doc_id long, n_tokens long, file string, offset long, n_bytes long"))
-        totals = {"position": F.lit(1), "start": F.col("n_tokens")}
-        counted = with_running_totals(entries, ["file", "offset"], totals, store=store)
-        before = [(F.col(name) - own).alias(name) for name, own in totals.items()]
-        index = stored(counted.select(*before, *entries.columns), folder.path_of(_INDEX))
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_tokens", "n_bytes")]
-    sizes = index.agg(F.count("*").alias("n_records"), *sums).first().asDict()
-    folder.write_text(_MANIFEST, json.dumps({**sizes, "id_bytes": id_bytes, "end_id": end_id}, indent=2))
-    return RecordSet(spark, folder.path)
+        return write_index(entries, folder, {"id_bytes": id_bytes, "end_id": end_id})
 
 
 def _write_files(
@@ -182,7 +198,7 @@ def _write_files(
 ) -> Iterator[pa.RecordBatch]:
     """Stream one task's frames into its files, and yield their index entries."""
     for number, pieces in groupby(_by_file(batches, file_bytes), itemgetter(0)):
-        name = f"part-{task:08d}-{number:06d}.tfrecord"
+        name = f"part-{task:08d}-{number:06d}{SUFFIX}"
         with new_file(f"{folder}/{name}") as out:
             for _, piece in pieces:
                 data, offsets = arrays.flat_bytes(piece["frame"])
