@@ -7,7 +7,7 @@ are. Here MLlib only finds the splits. The model starts at the weighted median,
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate, repeat
+from itertools import repeat
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.model.binning import Bins
+from keelson.model.leaf_values import Rounds
 from keelson.model.stages import Learner, Stage, parameter
 from keelson.model.trees import Node, shapes_of, sum_of_trees, with_leaves
 from keelson.operators.quantiles import weighted_medians
@@ -96,19 +97,16 @@ class MedianBooster(
             forest = self._grower(done).fit(examples.where("NOT held").withColumn("label", F.signum("error")))
             routed = forest.transform(examples).withColumn("leaves", vector_to_array(F.col("leaves")))
             routed = materialize(routed.select(*examples.columns, *reached))
-            narrow = routed.drop("features").persist()
-            training, trees, steps = narrow.where("NOT held").coalesce(_task_count(n_rows)), [], ["error"]
+            shapes = [bins.on_inputs(shape) for shape in shapes_of(forest)[: self.getMaxIter() - done]]
+            rounds = Rounds(leaves, [shape.count(None) for shape in shapes], self.getStepSize())
+            training = routed.where("NOT held").drop("features").persist()
             try:
-                for leaf, shape in zip(leaves, shapes_of(forest)[: self.getMaxIter() - done]):
-                    medians = weighted_medians(training, F.col(leaf), F.expr("".join(steps)), "weight", n_rows)
-                    found = [Node(count, self.getStepSize() * median) for median, count in medians]
-                    trees.append(with_leaves(iter(bins.on_inputs(shape)), iter(found), code_counts))
-                    steps.append(f" - array({', '.join(f'{node.value!r}D' for node in found)})[{leaf}]")
-                errors = [F.expr(error) for error in accumulate(steps)][1:]
-                losses = _losses(narrow, errors) if validates else [None] * len(trees)
+                values = rounds.leaves(training)
             finally:
-                narrow.unpersist()
-            yield from zip(trees, losses)
+                training.unpersist()
+            trees = [with_leaves(iter(shape), iter(found), code_counts) for shape, found in zip(shapes, values)]
+            errors = rounds.errors_after(values)
+            yield from zip(trees, _losses(routed, errors) if validates else repeat(None))
             examples = routed.withColumn("error", errors[-1]).drop(*leaves)
 
     def _grower(self, rounds_done: int) -> RandomForestRegressor:
