@@ -86,6 +86,15 @@ def lookup_join(stored: DataFrame, keys: DataFrame, folder: str, folder_of_key:
     return nearby.join(keys, keys.columns, "semi").select(*stored.columns)
 
 
+def pushed_semi_join(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """As `lookup_join`, for keys whose rows may lie in any folder."""
+    leading = F.col(keys.columns[0])
+    values = [value for (value,) in keys.select(leading).dropna().distinct().take(MAX_LOOKUP_VALUES + 1)]
+    if len(values) <= MAX_LOOKUP_VALUES:
+        stored = stored.where(_is_any(leading, values) if values else F.lit(False))
+    return stored.join(keys, keys.columns, "semi").select(*stored.columns)
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row table, read as a scalar subquery."""
     only_row = summary.select(F.struct(*summary.columns)).scalar()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelson.operators.joins import lookup_join
+from keelson.operators.joins import lookup_join, pushed_semi_join
 from keelson.operators.top import first_per_key
 from keelson.scratch import scratch_folder
 from keelson.session import side_by_side
@@ -81,21 +81,33 @@ class Store:
             if entry.startswith(_WRITE) and (path := self.folder.path_of(f"{name}/{entry}")) not in current
         ]
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str, matching: DataFrame | None = None, any_bucket: bool = False) -> DataFrame:
         """The table as last committed.
 
-        Of a keyed table, `matching` picks the rows that agree with one of its own on all of its columns. These must
-        determine the bucket. No other bucket is read, and for a few keys only the pages that hold them.
+        Of a keyed table, `matching` picks the rows that agree with one of its own on all of its columns. Without
+        `any_bucket` these must determine the bucket, and no other is read. For a few keys, only their pages are read.
         """
         table = self._latest()["tables"][name]
         rows = self._scan(name, table, self._folders(table))
         if "keyed" not in table:
             return rows
         keyed = Keyed(**table["keyed"])
-        if matching is not None:
+        if matching is not None and any_bucket:
+            rows = pushed_semi_join(rows, matching)
+        elif matching is not None:
             rows = lookup_join(rows, matching, _BUCKET, F.expr(keyed.bucket).alias(_BUCKET))
         return _last_revisions(rows, keyed).where(keyed.visible).drop(_BUCKET, _REVISION)
 
+    def revision(self, name: str) -> int:
+        """How many upserts a keyed table has had."""
+        return self._latest()["tables"][name]["revision"]
+
+    def revised_since(self, name: str, revision: int) -> DataFrame:
+        """The keys of a keyed table's rows from later upserts. Parquet's statistics rule out the older files."""
+        table = self._latest()["tables"][name]
+        rows = self._scan(name, table, self._folders(table))
+        return rows.where(F.col(_REVISION) > revision).select(*table["keyed"]["key"])
+
     def has_applied(self, step: str, batch_id: int) -> bool:
         """Whether this step of a stream has already committed the micro-batch."""
         return batch_id <= self._latest()["batches"].get(step, -1)
