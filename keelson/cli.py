@@ -134,9 +134,8 @@ def _follow(options: argparse.Namespace) -> None:
     store = Store(spark, options.output_dir)
     if options.new_model_dir:
         pin_model(store, options.new_model_dir)
-    events = align_events(read_table(spark, options.data_dir, "maintenance_events", optional=True))
-    runs = RunTable(spark, options.runs_dir)
-    start_publishing(runs, options.model_dir, events, store, options.every).awaitTermination()
+    runs, fleet_now = RunTable(spark, options.runs_dir), partial(Fleet, spark, options.data_dir, ["maintenance_events"])
+    start_publishing(runs, options.model_dir, lambda: fleet_now().events, store, options.every).awaitTermination()
 
 
 def _check_submission(options: argparse.Namespace) -> int:
@@ -171,6 +170,8 @@ def _watch(options: argparse.Namespace) -> None:
         if table == "noon_files":
             load = _with_options(load_history, options, "buckets")
             load(fleet.table("noon_reports"), store=store, **fleet.cleaning_inputs)
+            fleet_now = partial(Fleet, spark, options.data_dir)
+            start = partial(start, events=lambda: fleet_now().events, ships=lambda: fleet_now().ships)
     watch = _CSV_WATCHERS[table] if options.csv else partial(watch_inbox, table=table)
     arriving = watch(spark, options.inbox, max_files=options.max_files)
     start(arriving, store=store, every=options.every).awaitTermination()
