@@ -38,9 +38,8 @@ def test_the_splits_are_those_of_mllibs_forest(spark, n_trees, n_tasks):
     blocks = materialize(in_blocks(rows, Bins({}), n_tasks))
 
     metadata = {"ml_attr": {"num_attrs": 7, "attrs": {"nominal": [{"idx": 4, "num_vals": 6}]}}}
-    examples = rows.where("NOT held").select(
-        array_to_vector(F.col("inputs")).alias("features", metadata=metadata), F.signum("error").alias("label"), "weight"
-    )
+    features = array_to_vector(F.col("inputs")).alias("features", metadata=metadata)
+    examples = rows.where("NOT held").select(features, F.signum("error").alias("label"), "weight")
     settings = {"maxDepth": 4, "maxBins": 64, "minInstancesPerNode": 40, "bootstrap": False, "weightCol": "weight"}
     share = "0.5" if n_trees > 1 else "all"
     forest = RandomForestRegressor(numTrees=n_trees, featureSubsetStrategy=share, seed=7, **settings).fit(examples)
@@ -68,3 +67,14 @@ def test_the_rows_are_stored_once_and_storing_them_again_changes_no_tree(spark,
 
 def test_a_task_holds_a_bounded_number_of_rows():
     assert all(n_rows / task_count(n_rows, 12) <= 500_000 for n_rows in (1, 10**6, 10**10))
+
+
+def test_scored_days_are_not_shuffled_to_meet_their_ships_effect(spark, capsys):
+    table = as_table(spark, invented_days(100))
+    model = FuelModel.fit(table, features=FEATURES, boosting=Boosting(rounds=0))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        model.predict(table).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in capsys.readouterr().out
