@@ -28,3 +28,10 @@ def test_a_refresh_does_not_write_a_stored_winner_again(spark, store):
     replay(raw_table(spark, "noon_reports", first + late), "noon_reports", delivery, start, store)
     for table in (refresh.PARSED, refresh.CLEAN_DAILY):
         assert spark.read.parquet(store.locations()[table][-1]).select("day", "displacement").collect() == [(2, 4000)]
+
+
+def test_a_table_in_one_folder_is_read_without_a_shuffle(spark, store, capsys):
+    merge_reports(raw_table(spark, "noon_reports", [report("A", 1, voyage="a|~b"), report("A", 1)]), store)
+    store.read(REPORTS).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert store.read(REPORTS).select("report_id", "voyage", "thrust").collect() == [(1, "a|~b", None)]
