@@ -35,3 +35,17 @@ def test_a_table_in_one_folder_is_read_without_a_shuffle(spark, store, capsys):
     store.read(REPORTS).explain()
     assert "Exchange" not in capsys.readouterr().out
     assert store.read(REPORTS).select("report_id", "voyage", "thrust").collect() == [(1, "a|~b", None)]
+
+
+def test_a_streamed_report_is_written_from_its_first_shuffle(spark, store, monkeypatch):
+    rows = raw_table(spark, "noon_reports", [report("A", 1, voyage="first"), report("A", 1), report("A", 200)])
+    hints, hint = [], type(rows).hint
+
+    def noting(table, name, *columns):
+        hints.append(name)
+        return hint(table, name, *columns)
+
+    monkeypatch.setattr(type(rows), "hint", noting)
+    replay(rows, "noon_reports", (F.col("report_id") > 1).cast("int"), reports.start_report_upsert, store)
+    stored = store.read(REPORTS).select("day", "voyage", "n_reports").collect()
+    assert sorted(stored) == [(1, "first", 2), (200, None, 1)] and "rebalance" not in hints
