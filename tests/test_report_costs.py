@@ -49,3 +49,12 @@ def test_a_streamed_report_is_written_from_its_first_shuffle(spark, store, monke
     replay(rows, "noon_reports", (F.col("report_id") > 1).cast("int"), reports.start_report_upsert, store)
     stored = store.read(REPORTS).select("day", "voyage", "n_reports").collect()
     assert sorted(stored) == [(1, "first", 2), (200, None, 1)] and "rebalance" not in hints
+
+
+def test_uploads_are_not_sorted_before_their_shuffle(spark, store, monkeypatch, capsys):
+    stored, materialize = [], uploads.materialize
+    monkeypatch.setattr(uploads, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    start = partial(uploads.start_upload_cleaning, **no_log_or_register(spark))
+    replay(raw_table(spark, "noon_reports", [report("A", 1)]), "noon_reports", F.lit(0), start, store)
+    stored[0].explain()
+    assert "Sort" not in capsys.readouterr().out.split("Exchange")[-1]
