@@ -58,3 +58,18 @@ def test_uploads_are_not_sorted_before_their_shuffle(spark, store, monkeypatch,
     replay(raw_table(spark, "noon_reports", [report("A", 1)]), "noon_reports", F.lit(0), start, store)
     stored[0].explain()
     assert "Sort" not in capsys.readouterr().out.split("Exchange")[-1]
+
+
+def test_clean_days_come_in_the_partitions_of_their_buckets(spark):
+    days = raw_table(spark, "noon_reports", [report(f"S{ship}", 1) for ship in range(30)])
+    clean = clean_daily(days, n_reports=30, partitions=3, **no_log_or_register(spark))
+    places = clean.selectExpr("spark_partition_id()", "pmod(hash(ship_id), 3)", "*").collect()
+    assert {row[:2] for row in places} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_a_larger_fleet_is_released_in_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("keelson.cleaning.gate.MAX_DAYS_PER_BUCKET", 5)
+    days = raw_table(spark, "noon_reports", [report(f"S{ship}", 1) for ship in range(30)])
+    runs = RunTable(spark, str(tmp_path))
+    assert release_clean_table(days, runs=runs, buckets=2, **no_log_or_register(spark)).passed
+    assert (runs.release().clustering.buckets, runs.read().count()) == (8, 30)
