@@ -73,3 +73,9 @@ def test_a_larger_fleet_is_released_in_more_buckets(spark, tmp_path, monkeypatch
     runs = RunTable(spark, str(tmp_path))
     assert release_clean_table(days, runs=runs, buckets=2, **no_log_or_register(spark)).passed
     assert (runs.release().clustering.buckets, runs.read().count()) == (8, 30)
+
+
+def test_parsing_all_reports_sorts_no_split_of_their_files(spark, tmp_path, capsys):
+    raw_table(spark, "noon_reports", [report("A", 1)]).write.parquet(str(tmp_path / "noon_reports.parquet"))
+    noon_parse(spark, str(tmp_path)).explain()
+    assert "Sort" not in capsys.readouterr().out.split("Exchange")[-1]
