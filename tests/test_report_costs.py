@@ -79,3 +79,13 @@ def test_parsing_all_reports_sorts_no_split_of_their_files(spark, tmp_path, caps
     raw_table(spark, "noon_reports", [report("A", 1)]).write.parquet(str(tmp_path / "noon_reports.parquet"))
     noon_parse(spark, str(tmp_path)).explain()
     assert "Sort" not in capsys.readouterr().out.split("Exchange")[-1]
+
+
+def test_versions_are_counted_without_shuffling_their_cells(spark, capsys):
+    # Made up so that the cells would be equal if they were simply strung together.
+    cells = [("1|2", "3"), ("1", "2|3"), (None, ""), ("", None), ("~", ""), ("~", "")]
+    sent = [report("A", 1, avg_speed=one, speed_through_water=other) for one, other in cells]
+    counted = count_repeats(raw_table(spark, "noon_reports", sent))
+    counted.explain()
+    assert not any("avg_speed" in line for line in capsys.readouterr().out.splitlines() if "Exchange" in line)
+    assert counted.select("n_reports", "n_versions").collect() == [(6, 5)]
