@@ -59,3 +59,12 @@ def test_ten_rounds_take_fewer_passes_than_rounds_and_fetch_few_errors(spark, mo
     leaves, (expected, _) = rounds.leaves(table, near_errors=1000), round_by_round(rows, leaf_counts)
     assert [[(leaf.n_rows, leaf.value) for leaf in of_round] for of_round in leaves] == expected
     assert len(fetched) <= 7 and np.isfinite(fetched[-1]["start"].to_numpy()).sum() <= 1000
+
+
+def test_a_leaf_whose_middles_lie_far_apart_does_not_make_the_rounds_go_one_by_one(spark, monkeypatch):
+    rows, leaf_counts = invented_rows("heavy tails", 20_000, [4] * 5), [5, 4, 4, 4, 4]
+    rows["leaf_0"][:40], rows["error"][:40], rows["weight"][:40] = 4, np.tile([-1.0, 1.3], 20), 10
+    table, rounds = spark.createDataFrame(pa.table(rows)), Rounds(list(rows)[:-2], leaf_counts, RATE)
+    monkeypatch.setattr("keelson.model.leaf_values.weighted_medians", None)
+    leaves, (expected, _) = rounds.leaves(table, near_errors=1000), round_by_round(rows, leaf_counts)
+    assert [[(leaf.n_rows, leaf.value) for leaf in of_round] for of_round in leaves] == expected
