@@ -31,3 +31,11 @@ def test_fits_side_by_side_take_fewer_tasks_and_give_the_same_model(spark, monke
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
     alone, (among_five, *_) = fit(), side_by_side(spark, [fit, *[list] * 4])
     assert tasks == [6, 2] and alone.version == among_five.version
+
+
+def test_blocks_reach_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    wide = spark.range(0, 20, 1, 1).selectExpr("binary(repeat(string(id % 10), 1000000)) AS bins")
+    assert max(size for (size,) in wide.mapInArrow(sizes, "size long").collect()) < 6_000_000
