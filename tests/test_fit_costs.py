@@ -33,6 +33,12 @@ def test_fits_side_by_side_take_fewer_tasks_and_give_the_same_model(spark, monke
     assert tasks == [6, 2] and alone.version == among_five.version
 
 
+def test_a_second_fit_reuses_the_random_halves(spark, monkeypatch):
+    first = small_fit(spark)()
+    monkeypatch.setattr(type(spark), "sql", None)
+    assert small_fit(spark)().version == first.version
+
+
 def test_blocks_reach_python_a_few_at_a_time(spark):
     def sizes(batches):
         return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
