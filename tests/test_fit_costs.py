@@ -33,6 +33,22 @@ def test_fits_side_by_side_take_fewer_tasks_and_give_the_same_model(spark, monke
     assert tasks == [6, 2] and alone.version == among_five.version
 
 
+def test_large_fits_make_their_blocks_one_at_a_time(spark, monkeypatch):
+    fit, materialize, steps = small_fit(spark), boosting.materialize, []
+
+    def slowly(rows):
+        steps.append("begin")
+        time.sleep(2)
+        stored = materialize(rows)
+        steps.append("end")
+        return stored
+
+    monkeypatch.setattr(boosting, "materialize", slowly)
+    monkeypatch.setattr(boosting, "task_count", lambda n_rows, cores: cores + 1)
+    one, other = side_by_side(spark, [fit, fit])
+    assert steps == ["begin", "end"] * 2 and one.version == other.version
+
+
 def test_a_second_fit_reuses_the_random_halves(spark, monkeypatch):
     first = small_fit(spark)()
     monkeypatch.setattr(type(spark), "sql", None)
