@@ -49,6 +49,20 @@ def test_large_fits_make_their_blocks_one_at_a_time(spark, monkeypatch):
     assert steps == ["begin", "end"] * 2 and one.version == other.version
 
 
+def test_a_tuning_loss_takes_one_job(spark, monkeypatch):
+    context, losses, calls = spark.sparkContext, boosting._losses, []
+
+    def grouped(*arguments):
+        context.setLocalProperty("spark.jobGroup.id", "tuning losses")
+        calls.append(losses(*arguments))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return list(calls[-1])
+
+    monkeypatch.setattr(boosting, "_losses", grouped)
+    small_fit(spark, 4, tuning_days="is_tuning")()
+    assert len(context.statusTracker().getJobIdsForGroup("tuning losses")) == len(calls) == 3
+
+
 def test_a_second_fit_reuses_the_random_halves(spark, monkeypatch):
     first = small_fit(spark)()
     monkeypatch.setattr(type(spark), "sql", None)
