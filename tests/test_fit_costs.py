@@ -63,6 +63,21 @@ def test_a_tuning_loss_takes_one_job(spark, monkeypatch):
     assert len(context.statusTracker().getJobIdsForGroup("tuning losses")) == len(calls) == 3
 
 
+def test_the_inputs_of_few_rows_are_worked_out_to_place_the_same_edges(spark):
+    n_seen = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("double")
+    def counted(ids: pa.Array) -> pa.Array:
+        n_seen.add(len(ids))
+        return ids.cast(pa.float64())
+
+    fit = partial(Bins.fit, spark.range(0, 20_000, 1, 2).withColumn("x", F.array(counted("id"))), "x", ["id"], 8, (), 500)
+    edges = fit(n_rows=20_000).edges
+    assert 500 <= n_seen.value < 700
+    for n_rows in (0, 10**6):
+        np.testing.assert_equal(fit(n_rows=n_rows).edges, edges)
+
+
 def test_a_second_fit_reuses_the_random_halves(spark, monkeypatch):
     first = small_fit(spark)()
     monkeypatch.setattr(type(spark), "sql", None)
